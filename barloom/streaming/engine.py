@@ -117,13 +117,15 @@ def _poll_vectors(chunks: DataFrame, rules: Sequence[Rule], cache_size: int) ->
     modes = {rule.mode_name for rule in rules}
     intervals = {mode: judged_intervals([rule for rule in rules if rule.mode_name == mode]) for mode in modes}
     windows = gate_windows(rules)
+
+    def play(bars: pd.DataFrame) -> pd.DataFrame:
+        return _play_chunk(bars, intervals, windows, cache_size)
+
     vectors = (
         chunks.withColumn("polled_at", F.unix_micros("polled_at"))
         .repartition(parallelism(chunks.sparkSession), "symbol", CHUNK)
         .groupBy("symbol", CHUNK)
-        .applyInPandas(
-            partial(_play_chunk, intervals, windows, cache_size), f"{_POLL_FIELDS}, {live_features.VECTOR_FIELDS}"
-        )
+        .applyInPandas(play, f"{_POLL_FIELDS}, {live_features.VECTOR_FIELDS}")
     )
     return vectors.withColumns(
         {
@@ -135,7 +137,7 @@ def _poll_vectors(chunks: DataFrame, rules: Sequence[Rule], cache_size: int) ->
 
 
 def _play_chunk(
-    intervals: Mapping[str, Sequence[Interval]], windows: Sequence[int], cache_size: int, bars: pd.DataFrame
+    bars: pd.DataFrame, intervals: Mapping[str, Sequence[Interval]], windows: Sequence[int], cache_size: int
 ) -> pd.DataFrame:
     """Every minute of the chunk has a slot. Polls fill slots, and the cache is the last filled ones."""
     bars = bars.sort_values(list(ARRIVAL_ORDER))

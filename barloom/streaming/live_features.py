@@ -6,7 +6,6 @@ that is updated in place. The parity check holds these formulas to those of the
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -35,7 +34,10 @@ def minute_columns() -> list[Column]:
 def cache_vectors(cache: DataFrame, intervals: Sequence[Interval], min_bars: int = MIN_LIVE_BARS) -> DataFrame:
     """The newest vector of each symbol and interval with ``min_bars`` bars. ``cache`` must be capped per symbol."""
     minutes = cache.select("symbol", *minute_columns()).repartition(parallelism(cache.sparkSession), "symbol")
-    build = partial(_symbol_vectors, intervals, min_bars)
+
+    def build(bars: pd.DataFrame) -> pd.DataFrame:
+        return _symbol_vectors(bars, intervals, min_bars)
+
     vectors = minutes.groupBy("symbol").applyInPandas(build, f"symbol string, {VECTOR_FIELDS}")
     return vectors.withColumn("ts", F.timestamp_micros("micros")).select(
         *INTERVAL_BAR_KEY, "bar_count", "price", *FEATURES
@@ -117,7 +119,7 @@ def spread(values: np.ndarray) -> float:
     return float(((offsets * offsets).sum() - offsets.sum() ** 2 / len(values)) / (len(values) - 1)) ** 0.5
 
 
-def _symbol_vectors(intervals: Sequence[Interval], min_bars: int, minutes: pd.DataFrame) -> pd.DataFrame:
+def _symbol_vectors(minutes: pd.DataFrame, intervals: Sequence[Interval], min_bars: int) -> pd.DataFrame:
     minutes = minutes.sort_values("micros")
     symbol, micros, values = minutes["symbol"].iat[0], minutes["micros"].to_numpy(), minutes[list(VALUES)].to_numpy().T
     vectors = []
