@@ -7,15 +7,22 @@ reads as null and costs neither the other fields nor the job.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_END_MARK = "end of document"
+
 
 def parse_document(text: Column | str) -> Column:
     """The JSON value that makes up all of ``text``; null if the text is null or malformed.
 
-    Spark's parser stops after the first value and would accept two records glued together, so the text
-    is parsed as one member of an enclosing object, where anything left over is an error.
+    Spark's parser stops after the first value and would accept two records glued together. So the text is
+    parsed as the first element of an array, and only counts if the element after it is the end mark.
     """
-    enclosed = F.concat(F.lit('{"text":{"value":'), text, F.lit("}}"))
-    return F.try_variant_get(F.try_parse_json(enclosed), "$.text.value", "variant")
+    enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+
+    def first_element(pair: Column) -> Column:
+        is_whole = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
+        return F.when(is_whole, F.try_variant_get(pair, "$[0]", "variant"))
+
+    return F.transform(F.array(enclosed), first_element)[0]
 
 
 def members(value: Column | str, path: str = "$") -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from barloom.functions.times import whole_units
+from barloom.operators.selection import with_costly_column
 from barloom.operators.series import EARLIER, SO_FAR, WHOLE, over, with_formulas
 from barloom.scratch import materialize
 from barloom.session import parallelism
@@ -48,7 +49,7 @@ def with_balanced_pieces(rows: DataFrame, order: Sequence[str], pieces: int | No
         return F.when(F.get(cuts, below + step - 1) <= place, below + step).otherwise(below)
 
     halving_steps = F.lit([2**power for power in reversed(range(pieces.bit_length()))])
-    return rows.withColumn(PIECE, F.aggregate(halving_steps, F.lit(0), advance))
+    return with_costly_column(rows, PIECE, F.aggregate(halving_steps, F.lit(0), advance))
 
 
 def values_at_ranks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], ranks: str) -> DataFrame:

@@ -41,6 +41,7 @@ def newest(rows: DataFrame, keys: Sequence[str], order: str, count: int, rank: s
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row, even when later filters use it many times.
 
-    A plain projection would be copied into each condition of a filter that is pushed through it.
+    A plain projection would be copied into each condition of a filter that is pushed through it. Over an
+    in-memory table the optimizer would also evaluate it itself, and its lambdas are not thread-safe there.
     """
     return rows.withColumn(name, F.explode(F.array(value)))

@@ -98,7 +98,7 @@ class Series:
         totals = totals or {}
         sliced, slices = self._slices(bars, totals)
         routes = slices.where(f"_bars_before + _bars > series_bars - {count + before}")
-        chunks = self._gather(sliced, routes.withColumn(CHUNK, F.lit(0)), totals)
+        chunks = self._gather(sliced, routes.withColumn(CHUNK, F.col("series_bars")), totals)
         return chunks.add(_own=f"{BARS_AFTER} < {count}")
 
     def _slices(self, bars: DataFrame, totals: Formulas) -> tuple[DataFrame, DataFrame]:

@@ -6,7 +6,8 @@ from barloom.functions.intervals import RIGHT_CLOSED_INTERVALS, WEEKLY
 from barloom.operators import summaries
 from barloom.operators.resample import resample
 from barloom.plans.ingest import IngestRun
-from barloom.plans.store import FROM_HISTORY, BarStore
+from barloom.plans.store import FROM_HISTORY
+from barloom.queries.inputs import open_store
 from barloom.schemas import BAR_COLUMNS
 from barloom.scratch import scratch_folder
 from barloom.sources.flatfiles import watched_bars
@@ -60,8 +61,3 @@ def resample_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     store = open_store(spark, data_dir)
     store.build_timeframes()
     return store.refresh_timeframes(store.upsert_polls(load_table(spark, data_dir, "live_polls")))
-
-
-def open_store(spark: SparkSession, data_dir: str) -> BarStore:
-    """A writable copy of the data folder's history."""
-    return BarStore(spark, scratch_folder(spark, "store")).load_history(load_table(spark, data_dir, "minute_bars"))

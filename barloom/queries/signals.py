@@ -9,10 +9,9 @@ from barloom.functions.trading import should_trade
 from barloom.operators import feed, risk, signals
 from barloom.operators.signals import HELD_SCORE_COLUMNS, SIGNAL_COLUMNS, SIGNAL_SERIES
 from barloom.plans.signals import backfill, export_signals
-from barloom.queries.models import served_model
+from barloom.queries.inputs import engine_rules, served_model
 from barloom.scratch import materialize, scratch_folder
 from barloom.session import concurrently
-from barloom.sources.settings import Rule, rules_from_tables
 from barloom.sources.signal_log import LIVE, SHADOW, read_written_logs, typed_records
 from barloom.sources.tables import load_table, write_table
 
@@ -81,10 +80,5 @@ def dashboard_symbol_menu(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.symbol_menu(feed.newest_events(feed.distinct_events(load_table(spark, data_dir, "signal_lines"))))
 
 
-def engine_rules(spark: SparkSession, data_dir: str) -> list[Rule]:
-    """The rules in the data folder's settings tables."""
-    return rules_from_tables(*(load_table(spark, data_dir, name) for name in ("engine_modes", "interval_weights")))
-
-
 def _held_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.hold_scores(load_table(spark, data_dir, "scored_bars"), engine_rules(spark, data_dir))

@@ -7,9 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.plans.deploy import deploy, retrain
 from barloom.plans.ingest import IngestRun
-from barloom.queries.bars import open_store
-from barloom.queries.models import served_model
-from barloom.queries.signals import engine_rules
+from barloom.queries.inputs import engine_rules, open_store, served_model
 from barloom.scratch import scratch_folder
 from barloom.sources.landing import LandingFolder
 from barloom.sources.polls import POLL_ORDER

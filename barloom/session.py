@@ -22,6 +22,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The feature plans alone need most of the default 100 generated classes, and would keep recompiling.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

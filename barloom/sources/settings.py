@@ -1,7 +1,7 @@
 """The signal engine's settings, flattened into one rule per enabled mode and interval."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -43,16 +43,32 @@ class Rule:
     blocked_hours: tuple[int, ...] = ()
 
 
-def rules_from_tables(modes: DataFrame, weights: DataFrame, flip_buffer: float | None = None) -> list[Rule]:
+def rules_from_tables(modes: DataFrame, weights: DataFrame) -> list[Rule]:
     """The rules that a table of modes and a table of interval weights describe. Null means "not set"."""
     factors = {row.bar_interval: row.weight for row in collect_bounded(weights, MOST_SETTINGS_ROWS, "weights")}
-    enabled = collect_bounded(modes.where("enabled"), MOST_SETTINGS_ROWS, "modes")
-    return [
-        _rule(mode.asDict(recursive=True), interval, factors.get(interval), flip_buffer)
-        for mode in sorted(enabled, key=lambda mode: mode.mode_name)
-        for interval in dict.fromkeys(mode.derived_intervals or ())
-        if interval is not None
-    ]
+    rules = []
+    for row in sorted(collect_bounded(modes.where("enabled"), MOST_SETTINGS_ROWS, "modes"), key=lambda r: r.mode_name):
+        mode = row.asDict(recursive=True)
+        limits = {**(mode["volatility"] or {}), **(mode["atr_limits"] or {})}
+        rules += _mode_rules(row.mode_name, mode, factors, row.blocked_hours, limits)
+    return rules
+
+
+def rules_from_config(config: Mapping[str, Any]) -> list[Rule]:
+    """The rules in a parsed settings file, such as ``examples/engine.yaml``."""
+    rules = []
+    for name, mode in (config.get("modes") or {}).items():
+        if mode.get("enabled"):
+            volatility, atr, hours = (mode.get(gate) or {} for gate in ("volatility", "atr", "time_blocks"))
+            limits = {
+                "window_bars": volatility.get("window"),
+                "std_max": volatility.get("std_max"),
+                "atr_min": atr.get("min"),
+                "atr_max": atr.get("max"),
+                "flip_buffer": config.get("hysteresis_buffer"),
+            }
+            rules += _mode_rules(name, mode, config.get("signal_weights") or {}, hours.get("blocked_hours"), limits)
+    return rules
 
 
 def judged_intervals(rules: Sequence[Rule]) -> list[Interval]:
@@ -69,10 +85,16 @@ def rule_map(rules: Sequence[Rule]) -> Column:
     return F.from_json(F.lit(json.dumps(by_interval)), f"map<string, array<{_RULE_TYPE}>>")
 
 
-def _rule(mode: Mapping[str, Any], interval: str, weight: float | None, flip_buffer: float | None) -> Rule:
-    settings = {"weight": weight, "flip_buffer": flip_buffer, "poll_seconds": mode["poll_seconds"]}
-    for group in ("prob_thresholds", "volatility", "atr_limits"):
-        settings.update(mode[group] or {})
-    hours = tuple(hour for hour in mode["blocked_hours"] or () if hour is not None)
-    chosen = {name: value for name, value in settings.items() if value is not None}
-    return Rule(mode["mode_name"], interval, blocked_hours=hours, **chosen)
+def _mode_rules(
+    name: str,
+    mode: Mapping[str, Any],
+    weights: Mapping[str, float | None],
+    blocked_hours: Sequence[int | None] | None,
+    limits: Mapping[str, Any],
+) -> Iterator[Rule]:
+    hours = tuple(hour for hour in blocked_hours or () if hour is not None)
+    shared = {"poll_seconds": mode.get("poll_seconds"), **(mode.get("prob_thresholds") or {}), **limits}
+    for interval in dict.fromkeys(mode.get("derived_intervals") or ()):
+        given = {key: value for key, value in {**shared, "weight": weights.get(interval)}.items() if value is not None}
+        if interval is not None:
+            yield Rule(name, interval, blocked_hours=hours, **given)

@@ -3,6 +3,8 @@ import os
 import pytest
 
 from barloom.session import build_session
+from barloom.sources.tables import literal_table
+from tests.odd_tables import SCHEMAS, odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,3 +29,14 @@ def data_root() -> str:
 @pytest.fixture
 def out(tmp_path) -> str:
     return str(tmp_path / "out")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return write_tables(spark, str(tmp_path_factory.mktemp("odd tables")), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def table(spark):
+    """Builds the named input table from a list of rows."""
+    return lambda name, rows: literal_table(spark, rows, SCHEMAS[name])
