@@ -85,7 +85,9 @@ def extract(
 
 
 @command
-def resample(spark: SparkSession, bars: str, out: str, intervals: Sequence[str] = (), run_id: int | None = None) -> None:
+def resample(
+    spark: SparkSession, bars: str, out: str, intervals: Sequence[str] = (), run_id: int | None = None
+) -> None:
     """Resample minute bars to coarser timeframes."""
     IngestRun(spark, out, run_id).resample(bars, _timeframes(intervals))
 

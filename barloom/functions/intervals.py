@@ -35,10 +35,10 @@ class Interval:
         width = _width(name)
         return cls(name, width, origin=1, label_offset=width - 1)
 
-    def label(self, ts: Column | str) -> Column:
-        """The label of the bin that holds ``ts``."""
-        micros = F.unix_micros(ts)
-        return F.timestamp_micros(micros - F.pmod(micros - self.origin, self.width) + self.label_offset)
+    def label(self, ts: str) -> Column:
+        """The label of the bin that holds the instant in column ``ts``."""
+        into_bin = f"pmod(unix_micros({ts}) - {self.origin}L, {self.width}L)"
+        return F.expr(f"timestamp_micros(unix_micros({ts}) - {into_bin} + {self.label_offset}L)")
 
 
 def _width(name: str) -> int:

@@ -1,28 +1,47 @@
 """Typed reads from JSON that other programs wrote.
 
-Documents are parsed into VARIANT, which keeps each value's JSON type. A field of the wrong type then
-reads as null and costs neither the other fields nor the job.
+A field of the wrong type reads as null, and costs neither the other fields nor the job. Flat records are
+read by a stated schema. Nested documents whose shape may be off go through VARIANT, which keeps each
+value's JSON type but is several times slower.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END_MARK = "end of document"
+# Spark's parsers stop after the first value and would accept two records glued together. So a text is
+# parsed as the first element of an array, and only counts if the element after it is this mark.
+_END_MARK = "end_of_document"
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_well_formed(text: Column | str) -> Column:
+    """Whether ``text`` is one JSON value and nothing else; never null."""
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    return F.try_variant_get(pair, "$[1]", "string").eqNullSafe(_END_MARK)
 
 
 def parse_document(text: Column | str) -> Column:
-    """The JSON value that makes up all of ``text``; null if the text is null or malformed.
+    """``text`` as a VARIANT; null if it is null or malformed."""
+    return F.when(is_well_formed(text), F.try_parse_json(text))
+
+
+def parse_record(text: Column | str, fields: str) -> Column:
+    """The given scalar ``fields`` of a JSON object; null if ``text`` is anything but one well-formed object."""
+    is_object = F.regexp_like(text, F.lit(r"\A\s*\{")) & is_well_formed(text)
+    return F.when(is_object, F.from_json(text, fields, _STRICT))
 
-    Spark's parser stops after the first value and would accept two records glued together. So the text is
-    parsed as the first element of an array, and only counts if the element after it is the end mark.
-    """
-    enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
 
-    def first_element(pair: Column) -> Column:
-        is_whole = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
-        return F.when(is_whole, F.try_variant_get(pair, "$[0]", "variant"))
+def parse_if_flawless(text: Column | str, fields: str) -> Column:
+    """A JSON object with nested ``fields``, in one pass; null if it is malformed or any value has another type."""
+    enclosed = F.concat(F.lit('{"pair":['), text, F.lit(f',{{"{_END_MARK}":true}}]}}'))
+    schema = f"pair array<struct<{fields}, {_END_MARK} boolean>>, flaw string"
+    parsed = F.from_json(enclosed, schema, {**_STRICT, "columnNameOfCorruptRecord": "flaw"})
 
-    return F.transform(F.array(enclosed), first_element)[0]
+    def checked(result: Column) -> Column:
+        return F.when(result.flaw.isNull() & F.get(result.pair, 1)[_END_MARK], result.pair[0].dropFields(_END_MARK))
+
+    return F.transform(F.array(parsed), checked)[0]
 
 
 def members(value: Column | str, path: str = "$") -> Column:
@@ -52,12 +71,6 @@ def integer_field(document: Column | str, name: str) -> Column:
     return F.when(json_type == "BIGINT", value.try_cast("bigint"))
 
 
-def is_true_field(document: Column | str, name: str) -> Column:
-    """Whether a field is JSON ``true``; never null."""
-    value, json_type = _typed_field(document, name)
-    return F.when(json_type == "BOOLEAN", value.try_cast("boolean")).otherwise(False)
-
-
 def _typed_field(document: Column | str, name: str) -> tuple[Column, Column]:
     value = F.try_variant_get(document, f"$.{name}", "variant")
     return value, F.schema_of_variant(value)

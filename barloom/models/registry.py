@@ -12,8 +12,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.functions.formulas import with_formulas
 from barloom.models.trees import TreeModel, load_model
-from barloom.operators.series import with_formulas
 from barloom.schemas import FEATURES, REGISTRY_SCHEMA
 from barloom.sources.tables import exists, literal_table, write_table
 

@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.formulas import EARLIER, over, with_formulas
 from barloom.operators.percentiles import PERCENTILES
-from barloom.operators.series import EARLIER, over, with_formulas
 from barloom.session import parallelism
 
 _BLOCK_INPUTS = ("_seed", "_draws", "_trade_share", "_win_share")

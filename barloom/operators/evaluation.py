@@ -91,7 +91,7 @@ def threshold_sweep(scores: DataFrame, keys: Sequence[str], percents: range = ra
     guess = "int(least(greatest(model_proba, 0), 1) * 100)"
     reached = f"{guess} - 1 + int(model_proba >= {guess} / 100D) + int(model_proba >= ({guess} + 1) / 100D)"
     levels = judged(scores).groupBy(*keys, "target", F.expr(reached).alias("_reached")).count()
-    swept = levels.selectExpr("*", f"explode(sequence({percents[0]}, {percents[-1]}, {percents.step})) AS threshold_pct")
+    swept = levels.selectExpr("*", f"explode(array({', '.join(map(str, percents))})) AS threshold_pct")
     cell = "2 * target + int(_reached >= threshold_pct)"
     counts = (F.expr(f"sum(IF({cell} = {index}, count, 0)) AS {name}") for index, name in enumerate(OUTCOMES))
     return swept.groupBy(*keys, "threshold_pct").agg(*counts).withColumns(_scores(*map(F.col, ("tp", "fp", "fn"))))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.formulas import over, with_formulas
 from barloom.operators.pieces import PIECE, with_balanced_pieces
 from barloom.operators.selection import newest
-from barloom.operators.series import over, with_formulas
 from barloom.operators.summaries import ALL_SYMBOLS
 from barloom.sources.signal_log import dashboard_events
 

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 
 from barloom.functions import candles
 from barloom.functions.candles import or_epsilon
+from barloom.functions.formulas import SO_FAR, Formulas, over, with_formulas
 from barloom.functions.numeric import is_finite
 from barloom.functions.times import utc_date
 from barloom.operators.rolling import Moments, memory_bars, with_decaying_sums, with_moments
-from barloom.operators.series import BY_SYMBOL, SO_FAR, Chunks, Formulas, Series, over, with_formulas
+from barloom.operators.series import BARS_AFTER, BY_SYMBOL, Chunks, Series
 from barloom.schemas import FEATURES, PRICES, VALUES, VOLUME_FEATURES
 
 # What the whole past contributes to a bar's features. When a series is resumed in the middle, its first
@@ -127,7 +128,8 @@ def last_bar_features(
 ) -> DataFrame:
     """The features of the newest bar of each series that has ``min_bars`` bars, over its whole history."""
     chunks = series.tail(usable_bars(bars), 1, settings.context_bars, candles.TURNOVER)
-    rows = _with_features(chunks, settings).own_rows(max(min_bars, settings.warm_up()))
+    recent = _with_running_values(chunks, settings).where(f"{BARS_AFTER} < {settings.longest_window}")
+    rows = _with_features(recent, settings).own_rows(max(min_bars, settings.warm_up()))
     return rows.select(*series.keys, "ts", "close", *FEATURES)
 
 
@@ -136,7 +138,7 @@ def feature_chunks(
 ) -> Chunks:
     """Chunks with all features, and context for further windows that then need no shuffle of their own."""
     chunks = series.split(usable_bars(bars), max(before, settings.context_bars), after, _turnover(bars))
-    return _with_features(chunks, settings)
+    return _with_features(_with_running_values(chunks, settings), settings)
 
 
 def with_atr(chunks: Chunks, settings: FeatureSettings = STANDARD) -> Chunks:
@@ -144,15 +146,17 @@ def with_atr(chunks: Chunks, settings: FeatureSettings = STANDARD) -> Chunks:
     return _with_mean_range(_with_true_range(chunks), settings)
 
 
+def _with_running_values(chunks: Chunks, settings: FeatureSettings) -> Chunks:
+    """Add what depends on the whole past, and all inputs to the short windows, so that those can be merged."""
+    distance = _DISTANCE if "volume" in chunks.rows.columns else {}
+    return _with_average_moves(_with_true_range(chunks).add(**_PRESSURE, **distance), settings)
+
+
 def _with_features(chunks: Chunks, settings: FeatureSettings) -> Chunks:
-    """All inputs to the windows are added first, which lets the optimizer merge windows into few passes."""
-    inputs, windows = dict(_PRESSURE), _pressure_windows(settings)
-    features = {**candles.WICK_MEASURES, **_strength(settings), "rsi": _RSI}
+    windows, features = _pressure_windows(settings), {**candles.WICK_MEASURES, **_strength(settings), "rsi": _RSI}
     if "volume" in chunks.rows.columns:
-        inputs.update(_DISTANCE)
         windows.append(_distance_window(settings))
         features["stretch_z"] = _stretch(settings)
-    chunks = _with_average_moves(_with_true_range(chunks).add(**inputs), settings)
     return with_moments(_with_mean_range(chunks, settings), *windows).add(**features)
 
 

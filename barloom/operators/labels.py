@@ -4,8 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from barloom.functions.formulas import with_formulas
 from barloom.operators.indicators import STANDARD, FeatureSettings, feature_chunks, usable_bars, with_atr
-from barloom.operators.series import BARS_AFTER, BY_SYMBOL, Chunks, Series, with_formulas
+from barloom.operators.series import BARS_AFTER, BY_SYMBOL, Chunks, Series
 from barloom.schemas import FEATURES, PRICES, VALUES, require_columns
 
 # A volatility-scaled level is an inexact sum, so a price this close to it counts as reaching it.

@@ -12,16 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from barloom.functions.formulas import EARLIER, SO_FAR, WHOLE, over, with_formulas
 from barloom.functions.times import whole_units
 from barloom.operators.selection import with_costly_column
-from barloom.operators.series import EARLIER, SO_FAR, WHOLE, over, with_formulas
 from barloom.scratch import materialize
 from barloom.session import parallelism
 
 PIECE = "_piece"
 PIECE_ROWS = 65_536
 MOST_PIECES = 32_768
-_SAMPLES_PER_PIECE = 8
 
 
 def with_even_pieces(rows: DataFrame, position: Column, width: Column | int = PIECE_ROWS) -> DataFrame:
@@ -45,11 +44,11 @@ def with_balanced_pieces(rows: DataFrame, order: Sequence[str], pieces: int | No
     (text,) = places.selectExpr(f"to_json(array_compact({spaced}))").first()
     cuts = F.sort_array(F.from_json(F.lit(text), ArrayType(sample.schema["place"].dataType)))
 
-    def advance(below: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, below + step - 1) <= place, below + step).otherwise(below)
-
-    halving_steps = F.lit([2**power for power in reversed(range(pieces.bit_length()))])
-    return with_costly_column(rows, PIECE, F.aggregate(halving_steps, F.lit(0), advance))
+    # A binary search, unrolled so that it compiles: ``_below`` ends as the number of cuts up to the row.
+    searched = rows.withColumns({"_place": place, "_cuts": cuts, "_below": F.lit(0)})
+    for step in (2**power for power in reversed(range((pieces - 1).bit_length()))):
+        searched = with_formulas(searched, _below=f"_below + IF(get(_cuts, _below + {step - 1}) <= _place, {step}, 0)")
+    return with_costly_column(searched, PIECE, F.col("_below")).select(*rows.columns, PIECE)
 
 
 def values_at_ranks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], ranks: str) -> DataFrame:

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.formulas import EARLIER, SO_FAR, over, with_formulas
 from barloom.operators.evaluation import DECISION_THRESHOLD, judged, prediction
 from barloom.operators.pieces import PIECE, with_balanced_pieces
-from barloom.operators.series import EARLIER, SO_FAR, over, with_formulas
 
 TRADE_ORDER = ("ts", "score_id")
 

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from barloom.functions.intervals import Interval
 from barloom.functions.numeric import is_finite
 from barloom.functions.times import DAY
-from barloom.schemas import INTERVAL_BAR_KEY, PRICES, VALUES
+from barloom.schemas import INTERVAL_BAR_SCHEMA, PRICES, VALUES
+from barloom.scratch import materialize
+from barloom.sources.tables import literal_table
 
 
 def finite_values() -> list[Column]:
@@ -36,6 +38,13 @@ def resample(bars: DataFrame, intervals: Sequence[Interval], in_symbol_order: bo
     return aggregate_bins(bars, intervals, in_symbol_order=in_symbol_order).where(has_all_prices())
 
 
+def stored_resample(bars: DataFrame, intervals: Sequence[Interval]) -> DataFrame:
+    """``resample`` as an intermediate table, for the series operators, which read their input twice."""
+    if not intervals:
+        return literal_table(bars.sparkSession, [], INTERVAL_BAR_SCHEMA)
+    return materialize(resample(bars, intervals), "interval_bars")
+
+
 def aggregate_bins(
     bars: DataFrame, intervals: Sequence[Interval], flags: Sequence[str] = (), in_symbol_order: bool = False
 ) -> DataFrame:
@@ -55,16 +64,17 @@ def _aligned_bins(
 ) -> DataFrame:
     """Bins of intervals with a common origin nest in a day, so one shuffle by day serves them all."""
     span = Interval("span", math.lcm(DAY, *(each.width for each in intervals)), intervals[0].origin)
-    bars = bars.withColumn("_span", span.label("ts"))
+    # With a binary key Spark skips its small first-level hash map, which this many bins would only overflow.
+    bars = bars.withColumns({"symbol": F.col("symbol").cast("binary"), "_span": span.label("ts")})
     if in_symbol_order:
         bars = bars.repartitionByRange("symbol", "_span")
     elif len(intervals) > 1:
         bars = bars.repartition("symbol", "_span")
-    binned = bars.select("*", F.posexplode(F.array(*(each.label("ts") for each in intervals))).alias("_no", "_bin"))
-    bins = binned.groupBy("symbol", "_span", "_no", "_bin").agg(*bar_aggregates(), *(F.max(f).alias(f) for f in flags))
-    names = F.array(*(F.lit(each.name) for each in intervals))
-    labelled = bins.withColumns({"bar_interval": names[F.col("_no")], "ts": F.col("_bin")})
-    return labelled.select(*INTERVAL_BAR_KEY, *VALUES, *flags)
+    labels = F.posexplode(F.array(*(each.label("ts") for each in intervals))).alias("_no", "_bin")
+    flagged = (F.max(flag).alias(flag) for flag in flags)
+    bins = bars.select("*", labels).groupBy("symbol", "_span", "_no", "_bin").agg(*bar_aggregates(), *flagged)
+    name = F.lit([each.name for each in intervals])[F.col("_no")].alias("bar_interval")
+    return bins.select(F.col("symbol").cast("string"), name, F.col("_bin").alias("ts"), *VALUES, *flags)
 
 
 def bar_aggregates() -> list[Column]:

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.intervals import LIVE_INTERVALS
+from barloom.functions.formulas import with_formulas
 from barloom.functions.times import utc_hour
 from barloom.functions.trading import MIN_LIVE_BARS, position_size
 from barloom.operators.indicators import STANDARD, usable_bars, with_atr
-from barloom.operators.resample import resample
+from barloom.operators.resample import stored_resample
 from barloom.operators.rolling import Moments, with_moments
-from barloom.operators.series import BY_INTERVAL, BY_SYMBOL, Chunks, Series, with_formulas
+from barloom.operators.series import BY_INTERVAL, BY_SYMBOL, Chunks, Series
 from barloom.operators.signals import SIGNAL_SERIES, with_rules
 from barloom.sources.settings import Rule, judged_intervals
 
@@ -25,17 +25,12 @@ _BLOCKS = {
 
 def risk_gates(minute_bars: DataFrame, rules: Sequence[Rule], series: Series = BY_INTERVAL) -> DataFrame:
     """Every rule's gates on each bar of its interval that has enough history to be judged."""
-    chunks = series.split(judged_bars(minute_bars, rules), before=max([STANDARD.atr_bars, *gate_windows(rules)]))
+    bars = stored_resample(minute_bars, judged_intervals(rules))
+    chunks = series.split(bars, before=max([STANDARD.atr_bars, *gate_windows(rules)]))
     gated = with_gates(with_rules(with_close_spreads(with_atr(chunks), rules).own_rows(MIN_LIVE_BARS), rules))
     return gated.select(*SIGNAL_SERIES, "ts", "close_std", "atr", *_BLOCKS, "passes")
 
 
-def judged_bars(minute_bars: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The interval bars that ``rules`` look at."""
-    intervals = judged_intervals(rules)
-    return resample(minute_bars, intervals) if intervals else resample(minute_bars.limit(0), LIVE_INTERVALS)
-
-
 def gate_windows(rules: Sequence[Rule]) -> list[int]:
     """The window lengths that the volatility gates use. One of fewer than 2 bars has no spread."""
     return sorted({rule.window_bars for rule in rules if rule.window_bars >= 2})

@@ -3,7 +3,8 @@
 import math
 from dataclasses import dataclass, replace
 
-from barloom.operators.series import CHUNK, EARLIER, SO_FAR, Chunks, Formulas, over
+from barloom.functions.formulas import EARLIER, SO_FAR, Formulas, over
+from barloom.operators.series import CHUNK, Chunks
 
 # How many spans are pooled at once, in order of preference. Every span costs a window frame.
 _SPAN_COUNTS = (6, 4, 2, 5, 3)

@@ -11,14 +11,16 @@ into chunks of about the same number of bars instead, and each chunk gets a copy
    running sums are those of the whole series.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.formulas import EARLIER, SO_FAR, WHOLE, Formulas, over, with_formulas
 from barloom.functions.intervals import interval_width
 from barloom.functions.times import MINUTE, period_no
+from barloom.scratch import materialize
 
 CHUNK = "_chunk"
 SLICE = "_slice"
@@ -26,23 +28,6 @@ SLICE = "_slice"
 # How many bars of its series follow a row of a chunk.
 BARS_AFTER = "series_bars - bar_no"
 
-SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-
-Formulas = Mapping[str, str]
-
-
-def over(keys: Sequence[str], order: Sequence[str], frame: str = "") -> str:
-    """A SQL window clause."""
-    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    return f"OVER ({partition} ORDER BY {', '.join(order)} {frame})"
-
-
-def with_formulas(rows: DataFrame, **formulas: str) -> DataFrame:
-    """Add or replace columns that are given as SQL expressions."""
-    return rows.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
-
 
 @dataclass(frozen=True)
 class Chunks:
@@ -63,6 +48,9 @@ class Chunks:
     def add(self, **formulas: str) -> "Chunks":
         return replace(self, rows=with_formulas(self.rows, **formulas))
 
+    def where(self, condition: str) -> "Chunks":
+        return replace(self, rows=self.rows.where(condition))
+
     def own_rows(self, first_bar: int = 1) -> DataFrame:
         """Every bar from position ``first_bar`` on, exactly once."""
         return self.rows.where(f"_own AND bar_no >= {first_bar}")
@@ -93,13 +81,19 @@ class Series:
         # A bar belongs to the home of the last bar it looks at, so context is only ever copied forwards.
         return chunks.add(_own=f"coalesce(lead(_at_home, {after}) {chunks.over()}, _in_final)")
 
-    def tail(self, bars: DataFrame, count: int, before: int = 0, totals: Formulas | None = None) -> Chunks:
-        """One chunk per series that owns its newest ``count`` bars. Older history is only summed."""
+    def tail(
+        self, bars: DataFrame, count: int, before: int = 0, totals: Formulas | None = None, lazy: bool = False
+    ) -> Chunks:
+        """One chunk per series that owns its newest ``count`` bars. Older history is only summed.
+
+        Unless ``lazy``, the few slices that are needed are stored first. Spark then knows their size, and
+        while that allows a broadcast the rest of the history is never shuffled.
+        """
         totals = totals or {}
         sliced, slices = self._slices(bars, totals)
         routes = slices.where(f"_bars_before + _bars > series_bars - {count + before}")
-        chunks = self._gather(sliced, routes.withColumn(CHUNK, F.col("series_bars")), totals)
-        return chunks.add(_own=f"{BARS_AFTER} < {count}")
+        routes = with_formulas(routes if lazy else materialize(routes, "routes"), **{CHUNK: "series_bars"})
+        return self._gather(sliced, routes, totals).add(_own=f"{BARS_AFTER} < {count}")
 
     def _slices(self, bars: DataFrame, totals: Formulas) -> tuple[DataFrame, DataFrame]:
         bar_width = interval_width("bar_interval") if "bar_interval" in self.keys else MINUTE
@@ -134,6 +128,6 @@ def route_slices(slices: DataFrame, chunk_bars: int, reach: int) -> DataFrame:
     """
     home, final = f"_bars_before div {chunk_bars}", f"(series_bars - _last_bars) div {chunk_bars}"
     end = "_bars_before + _bars"
-    following = f"sequence(least(({end}) div {chunk_bars}, {final}), least(({end} + {reach}) div {chunk_bars}, {final}))"
-    routes = slices.selectExpr("*", f"explode(array_union(array({home}), {following})) AS {CHUNK}")
+    following = ", ".join(f"least(({end} + {distance}) div {chunk_bars}, {final})" for distance in (0, reach))
+    routes = slices.selectExpr("*", f"explode(array_union(array({home}), sequence({following}))) AS {CHUNK}")
     return with_formulas(routes, _at_home=f"{CHUNK} = {home}", _in_final=f"{CHUNK} = {final}")

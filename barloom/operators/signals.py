@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.formulas import EARLIER, SO_FAR, over, with_formulas
 from barloom.functions.numeric import is_finite
 from barloom.functions.trading import lookback_minutes, should_trade, signal_class, signal_side
 from barloom.operators.pieces import PIECE, with_balanced_pieces
-from barloom.operators.series import EARLIER, SO_FAR, over, with_formulas
 from barloom.sources.settings import Rule, rule_map
 
 SIGNAL_SERIES = ("mode_name", "symbol", "bar_interval")

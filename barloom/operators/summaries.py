@@ -49,7 +49,7 @@ def interval_summary(bars: DataFrame) -> DataFrame:
     )
 
 
-def recent_bars(bars: DataFrame, count: int, series: Series = BY_SYMBOL) -> DataFrame:
+def recent_bars(bars: DataFrame, count: int, series: Series = BY_SYMBOL, lazy: bool = False) -> DataFrame:
     """Each series' newest ``count`` bars, with ``bars_back`` counting from 0 at the newest."""
-    rows = series.tail(bars, count).own_rows()
+    rows = series.tail(bars, count, lazy=lazy).own_rows()
     return rows.selectExpr(*bars.columns, f"int({BARS_AFTER}) AS bars_back")

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.formulas import with_formulas
 from barloom.functions.intervals import LIVE_INTERVALS, RESEARCH_INTERVALS, Interval
 from barloom.functions.trading import MIN_LIVE_BARS
 from barloom.operators.indicators import bar_features, last_bar_features
 from barloom.operators.labels import labelled_features
-from barloom.operators.resample import resample
-from barloom.operators.series import BY_INTERVAL, with_formulas
+from barloom.operators.resample import stored_resample
+from barloom.operators.series import BY_INTERVAL
 from barloom.schemas import BAR_COLUMNS, FEATURES, INTERVAL_BAR_KEY, require_columns
 from barloom.session import collect_bounded
 from barloom.sources.tables import write_table
@@ -33,7 +34,7 @@ def build_timeframe_features(
     bars: DataFrame, out: str, intervals: Sequence[Interval] = RESEARCH_INTERVALS
 ) -> DataFrame:
     """Write the features of every timeframe, with a folder per interval and each symbol's bars together."""
-    features = bar_features(resample(bars, intervals), BY_INTERVAL).select(*INTERVAL_BAR_KEY, "close", *FEATURES)
+    features = bar_features(stored_resample(bars, intervals), BY_INTERVAL).select(*INTERVAL_BAR_KEY, "close", *FEATURES)
     return write_table(features, out, "timeframe_features", partition_by=["bar_interval"])
 
 
@@ -42,7 +43,7 @@ def latest_vectors(bars: DataFrame, feature_order: Sequence[str]) -> DataFrame:
 
     A name that is not a feature of this library keeps its place and gets a null.
     """
-    newest = last_bar_features(resample(bars, LIVE_INTERVALS), MIN_LIVE_BARS, BY_INTERVAL)
+    newest = last_bar_features(stored_resample(bars, LIVE_INTERVALS), MIN_LIVE_BARS, BY_INTERVAL)
     named = with_formulas(newest, _values=f"map({', '.join(f'{name!r}, {name}' for name in FEATURES)})")
     entries = F.posexplode(F.lit(list(feature_order)).cast("array<string>")).alias("feature_no", "feature")
     return named.select("*", entries).selectExpr(

@@ -10,12 +10,13 @@ from barloom.models.trees import TreeModel
 from barloom.operators import risk
 from barloom.operators.indicators import feature_chunks
 from barloom.operators.pieces import PIECE
+from barloom.operators.resample import stored_resample
 from barloom.operators.series import BY_INTERVAL, CHUNK, Series
 from barloom.operators.signals import DECISION_COLUMNS, SIGNAL_COLUMNS, classify, hold_sides, tradable, with_rules
 from barloom.schemas import FEATURES, INTERVAL_BAR_KEY
 from barloom.scratch import materialize
 from barloom.session import concurrently
-from barloom.sources.settings import Rule
+from barloom.sources.settings import Rule, judged_intervals
 from barloom.sources.signal_log import log_lines
 from barloom.sources.tables import write_table
 
@@ -28,7 +29,8 @@ def backfill(
     A bar is scored once, however many modes judge it. Blocked and untraded bars still set the previous
     signal, so they are only dropped after sides have been held.
     """
-    chunks = feature_chunks(risk.judged_bars(bars, rules), series, before=max(risk.gate_windows(rules), default=0))
+    judged = stored_resample(bars, judged_intervals(rules))
+    chunks = feature_chunks(judged, series, before=max(risk.gate_windows(rules), default=0))
     vectors = risk.with_close_spreads(chunks, rules).own_rows(MIN_LIVE_BARS)
     vectors = vectors.selectExpr(*INTERVAL_BAR_KEY, *FEATURES, "close AS price", "close_spreads", f"{CHUNK} AS {PIECE}")
     decisions = risk.with_gates(classify(with_rules(model.score(vectors, FEATURES), rules)))

@@ -2,7 +2,7 @@
 
 from barloom.queries.features_sql import BAR_FEATURES, FEATURE_LIST, indicators
 from barloom.queries.ingest_sql import EXTRACTED_BARS_WITH_FILES
-from barloom.queries.shared_sql import LIVE_LABELS, POLL_RESULTS, POLLED_BARS, VALUES, resampled
+from barloom.queries.shared_sql import LIVE_LABELS, POLLED_BARS, POLL_RESULTS, VALUES, resampled
 from barloom.queries.signals_sql import DASHBOARD_EVENTS, HELD_SCORE_LIST, NEWEST_EVENTS, held_signals
 
 STREAM_BAR_CACHE = f"""

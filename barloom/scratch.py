@@ -1,14 +1,18 @@
 """Intermediate tables on shared storage, which cut lineage and outlive lost executors."""
 
 import atexit
+import itertools
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom.session import is_local
 from barloom.sources.files import OwnFolder
 from barloom.sources.tables import write_table
 
@@ -26,6 +30,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession, label), label)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function like ``materialize`` whose tables last until the block ends, as a stream's must."""
+    folder, numbers = OwnFolder(spark.sparkContext, scratch_folder(spark, "batch")), itertools.count()
+    try:
+        yield lambda rows: write_table(rows, folder.qualified, f"table-{next(numbers)}")
+    finally:
+        folder.remove()
+
+
 @cache
 def _application_folder(context: SparkContext, shared: str | None) -> str:
     shared = shared or context.getCheckpointDir() or _local_folder(context)
@@ -37,7 +51,7 @@ def _application_folder(context: SparkContext, shared: str | None) -> str:
 
 
 def _local_folder(context: SparkContext) -> str:
-    if not context.master.startswith("local"):
+    if not is_local(context):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     folder = tempfile.mkdtemp(prefix="barloom-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
 REQUIRED_SETTINGS = {
@@ -40,9 +40,14 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def is_local(context: SparkContext) -> bool:
+    return context.master.startswith("local")
+
+
 def parallelism(spark: SparkSession) -> int:
-    """How many tasks keep the whole cluster busy."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """How many tasks keep all cores busy, counting on a cluster to grow to its shuffle partitions."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark.sparkContext) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -7,9 +7,10 @@ own header and each rejected line can be traced. Fields are split at commas, wit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.formulas import with_formulas
 from barloom.functions.times import from_epoch_nanos
+from barloom.operators.lookup import lookup
 from barloom.operators.selection import first_per_key, with_costly_column
-from barloom.operators.series import with_formulas
 from barloom.schemas import BAR_COLUMNS, BAR_KEY, VALUES
 
 RAW_SUFFIX = ".csv.gz"
@@ -42,7 +43,7 @@ def with_layout(rows: DataFrame) -> DataFrame:
 def laid_out_lines(lines: DataFrame) -> DataFrame:
     """The data lines of the daily files among ``lines``, each with its file's ``layout``."""
     daily = _daily(lines)
-    return daily.where("line_no != 1").join(_layouts(daily), "file_path", "left")
+    return lookup(daily.where("line_no != 1"), _layouts(daily), ["file_path"])
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -90,7 +91,8 @@ def header_audit(lines: DataFrame) -> DataFrame:
     daily = _daily(lines)
     files = daily.groupBy("file_path").agg(F.expr("count_if(line_no != 1) AS data_lines"))
     absent = ", ".join(f"IF(layout.{column} IS NULL, '{column}', NULL)" for column in REQUIRED_COLUMNS)
-    audited = with_formulas(files.join(_layouts(daily), "file_path", "left"), missing_columns=f"concat_ws(',', {absent})")
+    headed = files.join(_layouts(daily), "file_path", "left")
+    audited = with_formulas(headed, missing_columns=f"concat_ws(',', {absent})")
     return audited.selectExpr(
         "file_path",
         "missing_columns = '' AS usable",
@@ -105,8 +107,8 @@ def file_inventory(lines: DataFrame) -> DataFrame:
     files = lines.groupBy("file_path").agg(F.expr("count(*) AS lines"), F.expr("sum(octet_length(line) + 1L) AS bytes"))
     path = F.col("file_path")
     folder = F.regexp_extract(path, r"(?s)\A(.*)/", 1)
-    kind = F.when(path.endswith(RAW_SUFFIX), "raw").when(path.endswith(PROCESSED_SUFFIX), "processed").otherwise("other")
-    return files.groupBy(folder.alias("folder"), kind.alias("file_kind")).agg(
+    kind = F.when(path.endswith(RAW_SUFFIX), "raw").when(path.endswith(PROCESSED_SUFFIX), "processed")
+    return files.groupBy(folder.alias("folder"), kind.otherwise("other").alias("file_kind")).agg(
         F.count("*").alias("file_count"), F.sum("lines").alias("line_count"), F.sum("bytes").alias("text_bytes")
     )
 

@@ -65,9 +65,11 @@ class LandingFolder:
         once it is complete.
         """
         absent = lines.select("file_path", "line_no", "line").join(self.files(""), "file_path", "left_anti")
-        numbered = absent.selectExpr("*", f"IF(line_no = 1, NULL, floor(line_no / {block_lines})) AS block")
-        members = numbered.groupBy("file_path", "block").applyInArrow(
-            _compress, "file_path string, block bigint, member binary"
+        members = (
+            absent.selectExpr("*", f"IF(line_no = 1, NULL, floor(line_no / {block_lines})) AS block")
+            .repartition("file_path", "block")
+            .groupBy("file_path", "block")
+            .applyInArrow(_compress, "file_path string, block bigint, member binary")
         )
         in_order = members.repartition(parallelism(self.spark), "file_path").sortWithinPartitions("file_path", "block")
         return in_order.mapInArrow(partial(_write_files, self.root), "file_path string, error string")

@@ -30,6 +30,11 @@ def result_times() -> Column:
     return F.transform(F.coalesce("results.t", F.array()), from_epoch_millis)
 
 
+def each_once(polls: DataFrame) -> DataFrame:
+    """One row per poll. Copies are reduced before the shuffle, however many there are."""
+    return polls.dropDuplicates(["poll_id"])
+
+
 def admitted_bars(polls: DataFrame, *more: str) -> DataFrame:
     """One row per admitted result, with its place in the order of arrival and ``more`` of its poll's columns."""
     results = polls.select("*", F.posexplode("results").alias("position", "result"))

@@ -5,21 +5,23 @@ import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.json_fields import elements, integer_field, number_field, parse_document
+from barloom.functions.formulas import SO_FAR, over
+from barloom.functions.json_fields import elements, integer_field, is_well_formed, number_field, parse_if_flawless
 from barloom.functions.times import from_epoch_millis
 from barloom.operators.selection import last_per_key, with_costly_column
-from barloom.operators.series import SO_FAR, over
-from barloom.schemas import BAR_COLUMNS, BAR_KEY, PROVIDER_FIELDS, VALUES
+from barloom.schemas import BAR_COLUMNS, BAR_KEY, PROVIDER_FIELDS, VALUES, doubles
 
 REQUEST_KEY = ("symbol", "request_date")
 
+_BODY_FIELDS = f"results array<struct<t bigint, {doubles(PROVIDER_FIELDS.values())}>>"
+
 
 def response_bars(responses: DataFrame) -> DataFrame:
     """One row per result that has an integer time, in place of ``body``. A malformed body has no results."""
-    results = F.posexplode(elements(parse_document("body"), "$.results")).alias("element_no", "result")
-    values = {name: number_field("result", field) for name, field in PROVIDER_FIELDS.items()}
-    timed = with_costly_column(responses.select("*", results), "ts", _bar_time(F.col("result")))
-    return timed.where("ts IS NOT NULL").withColumns(values).drop("body", "result")
+    results = _parsed(responses).select("*", F.posexplode("_body.results").alias("element_no", "result"))
+    values = {name: F.col(f"result.{field}") for name, field in PROVIDER_FIELDS.items()}
+    bars = results.withColumns({"ts": from_epoch_millis(F.col("result.t")), **values})
+    return bars.where("ts IS NOT NULL").drop("body", "_body", "result")
 
 
 def latest_responses(responses: DataFrame) -> DataFrame:
@@ -74,16 +76,23 @@ def feed_health(responses: DataFrame, watchlist: DataFrame, today: datetime.date
     )
 
 
-def _bar_time(result: Column) -> Column:
-    return from_epoch_millis(integer_field(result, "t"))
+def _parsed(responses: DataFrame) -> DataFrame:
+    """Add ``_body``, null if it is malformed. Only bodies that break the schema are read value by value."""
+
+    def typed(result: Column) -> Column:
+        values = (number_field(result, field).alias(field) for field in PROVIDER_FIELDS.values())
+        return F.struct(integer_field(result, "t").alias("t"), *values)
+
+    salvaged = F.struct(F.transform(elements(F.try_parse_json("body"), "$.results"), typed).alias("results"))
+    body = F.coalesce(parse_if_flawless("body", _BODY_FIELDS), F.when(is_well_formed("body"), salvaged))
+    return with_costly_column(responses, "_body", body)
 
 
 def _with_contents(responses: DataFrame) -> DataFrame:
-    parsed = with_costly_column(responses, "_body", parse_document("body"))
-    timed = with_costly_column(parsed, "_times", F.array_compact(F.transform(elements("_body", "$.results"), _bar_time)))
-    return timed.selectExpr(
+    times = F.array_compact(F.transform("_body.results.t", from_epoch_millis))
+    return _parsed(responses).select(
         *REQUEST_KEY,
-        "_body IS NOT NULL AS well_formed",
-        "bigint(coalesce(array_size(_times), 0)) AS bar_count",
-        "array_max(_times) AS last_ts",
+        F.col("_body").isNotNull().alias("well_formed"),
+        F.coalesce(F.array_size(times), F.lit(0)).cast("bigint").alias("bar_count"),
+        F.array_max(times).alias("last_ts"),
     )

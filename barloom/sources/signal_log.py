@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.functions.json_fields import is_true_field, number_field, parse_document, text_field
+from barloom.functions.json_fields import parse_record
 from barloom.functions.times import iso_text, parse_iso_instant
 from barloom.operators.selection import with_costly_column
 from barloom.sources.tables import exists
@@ -15,10 +15,12 @@ SIGNAL_LOG, ALERT_LOG = "signal_log", "alert_log"
 # In shadow mode the engine logs its signals as usual, but alerts nobody.
 LIVE, SHADOW = "live", "shadow"
 
-_WRITTEN_FIELDS = """
+# The fields of the records that this library writes, and those that only other tools add.
+_OWN_FIELDS = """
     timestamp string, symbol string, interval string, mode string, signal string, direction string,
-    prob double, probability double, price double, confidence_pct bigint, risk_blocked boolean, version string
+    prob double, probability double, price double, confidence_pct double, risk_blocked boolean, version string
 """
+_FOREIGN_FIELDS = "confidence double, reason string, source string"
 
 
 def log_lines(signals: DataFrame, run_mode: str, alert_fields: Mapping[str, str] | None = None) -> dict[str, DataFrame]:
@@ -51,7 +53,7 @@ def json_line(fields: Mapping[str, Column]) -> Column:
 def read_written_logs(spark: SparkSession, folder: str) -> DataFrame:
     """The records that ``log_lines`` put into the logs in ``folder``. ``ts`` is the bar's time, which alerts lack."""
     logs = [f"{folder}/{name}" for name in (SIGNAL_LOG, ALERT_LOG) if exists(spark, f"{folder}/{name}")]
-    records = spark.read.json(logs, _WRITTEN_FIELDS, recursiveFileLookup=True)
+    records = spark.read.json(logs, _OWN_FIELDS, recursiveFileLookup=True)
     form = _record_form(*map(F.col, ("direction", "prob", "probability")))
     return records.select(
         form.alias("record_form"),
@@ -62,7 +64,7 @@ def read_written_logs(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("signal", "direction").alias("signal"),
         F.coalesce("prob", "probability").alias("prob"),
         "price",
-        "confidence_pct",
+        F.col("confidence_pct").cast("bigint"),
         "risk_blocked",
         F.col("version").alias("model_version"),
     )
@@ -70,44 +72,44 @@ def read_written_logs(spark: SparkSession, folder: str) -> DataFrame:
 
 def typed_records(lines: DataFrame) -> DataFrame:
     """Every record of the log in one schema, whichever writer it came from."""
-    confidence = _number("confidence")
-    fraction = F.when(confidence > 1, confidence / 100).otherwise(confidence)
+    # A field marks the form even if it is no number, so the few undecided lines are read again as text.
+    as_text = parse_record("line", "prob string, probability string")
+    given = (F.coalesce(F.col(name).cast("string"), as_text[name]) for name in ("prob", "probability"))
     return _records(lines).select(
         "line_id",
-        _record_form(*map(_text, ("direction", "prob", "probability"))).alias("record_form"),
-        parse_iso_instant(_text("timestamp")).alias("ts"),
-        _text("symbol").alias("symbol"),
-        _text("interval").alias("bar_interval"),
-        _text("mode").alias("mode_name"),
-        _signal().alias("signal"),
-        F.coalesce(_number("prob"), _number("probability"), _number("confidence_pct") / 100, fraction).alias("prob"),
-        _number("price").alias("price"),
-        _text("version").alias("model_version"),
-        is_true_field("_record", "risk_blocked").alias("risk_blocked"),
+        _record_form(F.col("direction"), *given).alias("record_form"),
+        parse_iso_instant(F.col("timestamp")).alias("ts"),
+        "symbol",
+        F.col("interval").alias("bar_interval"),
+        F.col("mode").alias("mode_name"),
+        F.expr("upper(coalesce(signal, direction)) AS signal"),
+        F.expr("coalesce(prob, probability, confidence_pct / 100, confidence / IF(confidence > 1, 100, 1)) AS prob"),
+        "price",
+        F.col("version").alias("model_version"),
+        F.expr("risk_blocked IS TRUE AS risk_blocked"),
     )
 
 
 def dashboard_events(lines: DataFrame, *more: str) -> DataFrame:
     """Every record of the log as the uniform event that the dashboard shows, with ``more`` of its line's columns."""
-    records = _records(lines).withColumn("_confidence", F.coalesce(*map(_number, ("confidence", "prob", "probability"))))
-    percent = F.coalesce(_number("confidence_pct"), F.expr("IF(_confidence <= 1, _confidence * 100, _confidence)"))
-    return records.select(
+    stated = "coalesce(confidence, prob, probability)"
+    return _records(lines).selectExpr(
         "line_id",
-        _text("timestamp").alias("event_time"),
-        _text("symbol").alias("symbol"),
-        _text("interval").alias("bar_interval"),
-        F.coalesce(_signal(), F.lit("")).alias("direction"),
-        percent.try_cast("bigint").alias("confidence_pct"),
-        is_true_field("_record", "risk_blocked").alias("risk_blocked"),
-        _text("reason").alias("meta_reason"),
-        _text("source").alias("meta_source"),
+        "timestamp AS event_time",
+        "symbol",
+        "`interval` AS bar_interval",
+        "upper(coalesce(signal, direction, '')) AS direction",
+        f"try_cast(coalesce(confidence_pct, {stated} * IF({stated} <= 1, 100, 1)) AS bigint) AS confidence_pct",
+        "risk_blocked IS TRUE AS risk_blocked",
+        "reason AS meta_reason",
+        "source AS meta_source",
         *more,
     )
 
 
 def _records(lines: DataFrame) -> DataFrame:
-    objects = lines.where(F.col("line").rlike(r"\A\s*\{"))
-    return with_costly_column(objects, "_record", parse_document("line")).where("_record IS NOT NULL")
+    parsed = with_costly_column(lines, "_record", parse_record("line", f"{_OWN_FIELDS}, {_FOREIGN_FIELDS}"))
+    return parsed.where("_record IS NOT NULL").select(*lines.columns, "_record.*")
 
 
 def _record_form(direction: Column, prob: Column, probability: Column) -> Column:
@@ -117,15 +119,3 @@ def _record_form(direction: Column, prob: Column, probability: Column) -> Column
         .when(probability.isNotNull(), "alert")
         .otherwise("other")
     )
-
-
-def _signal() -> Column:
-    return F.upper(F.coalesce(_text("signal"), _text("direction")))
-
-
-def _text(field: str) -> Column:
-    return text_field("_record", field)
-
-
-def _number(field: str) -> Column:
-    return number_field("_record", field)

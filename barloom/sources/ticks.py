@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.json_fields import integer_field, parse_document
+from barloom.functions.json_fields import parse_record
 from barloom.functions.numeric import is_finite
 
 
 def ticks_from_events(events: DataFrame) -> DataFrame:
     """Read an event log as ticks: the type is the symbol, the value the price and ``props.k`` the size."""
-    size = F.coalesce(integer_field("_props", "k"), F.lit(0)).cast("double")
-    parsed = events.withColumn("_props", parse_document("props")).withColumn("size", size)
-    return parsed.selectExpr("event_type AS symbol", "ts", "event_id AS tick_id", "value AS price", "size")
+    sized = events.withColumn("size", F.coalesce(parse_record("props", "k bigint").k, F.lit(0)).cast("double"))
+    return sized.selectExpr("event_type AS symbol", "ts", "event_id AS tick_id", "value AS price", "size")
 
 
 def bars_from_ticks(ticks: DataFrame, width: str = "1 hour") -> DataFrame:

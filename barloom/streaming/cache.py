@@ -26,7 +26,7 @@ class BarCache(MicroBatchJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         versions = latest_versions(self.minutes.before(batch_id).unionByName(admitted_bars(batch)))
-        self.minutes.save(recent_bars(versions, self.size), batch_id)
+        self.minutes.save(recent_bars(versions, self.size, lazy=True), batch_id)
 
     def result(self) -> DataFrame:
         return self.minutes.latest().select(*BAR_COLUMNS, "poll_id")

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 
 from barloom.schemas import BAR_KEY, BAR_SCHEMA
+from barloom.scratch import temporary_tables
 from barloom.session import concurrently
 from barloom.sources import flatfiles
 from barloom.sources.batch_table import BatchTable
 from barloom.sources.landing import LandingFolder, warn_about_skipped_files
 from barloom.sources.tables import time_span_filter
-from barloom.streaming.jobs import MicroBatchJob, batch_cache
+from barloom.streaming.jobs import MicroBatchJob
 
 
 class DailyFileLoader(MicroBatchJob):
@@ -25,7 +26,7 @@ class DailyFileLoader(MicroBatchJob):
         self.rejected = BatchTable(self.spark, f"{folder}/rejected_lines", flatfiles.REJECT_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with batch_cache() as keep:
+        with temporary_tables(self.spark) as keep:
             parsed = keep(flatfiles.without_unwatched_bars(self.landing.parse(batch), self.watchlist))
             stored = self.bars.read().where(time_span_filter(parsed.where("reason IS NULL")))
             new = flatfiles.first_bars(parsed).join(stored, list(BAR_KEY), "left_anti")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.intervals import Interval
-from barloom.functions.times import DAY, period_no
+from barloom.functions.times import DAY, MINUTE, period_no
 from barloom.functions.trading import MIN_LIVE_BARS
 from barloom.models.trees import TreeModel
 from barloom.operators.pieces import with_even_pieces
@@ -24,15 +24,16 @@ from barloom.operators.selection import last_per_key
 from barloom.operators.series import CHUNK, SLICE, locate_slices
 from barloom.operators.signals import DECISION_COLUMNS, SIGNAL_SERIES, classify, tradable, with_rules
 from barloom.schemas import FEATURES, VALUES
+from barloom.scratch import temporary_tables
 from barloom.session import concurrently, parallelism
 from barloom.sources.batch_table import BatchTable, write_once
-from barloom.sources.polls import ARRIVAL_ORDER, POLL_ORDER, admitted_bars
+from barloom.sources.polls import ARRIVAL_ORDER, POLL_ORDER, admitted_bars, each_once
 from barloom.sources.settings import Rule, judged_intervals
 from barloom.sources.signal_log import LIVE, log_lines
 from barloom.streaming import live_features
 from barloom.streaming.cache import CACHE_BARS, BarCache
 from barloom.streaming.hysteresis import SERIES_FIELDS, last_signals, resume_holding
-from barloom.streaming.jobs import MicroBatchJob, Snapshots, after_state, batch_cache, newer_than_state
+from barloom.streaming.jobs import MicroBatchJob, Snapshots, after_state, newer_than_state
 
 CHUNK_BARS = 2_048
 
@@ -74,7 +75,7 @@ class LiveEngine(MicroBatchJob):
         chunks = _poll_chunks(self.cache.minutes.before(batch_id), batch, self.cache.size, self.chunk_bars)
         scored = self.model.score(_poll_vectors(chunks, self.rules, self.cache.size), FEATURES)
         decisions = with_gates(classify(with_rules(scored, self.rules))).select(*DECISION_COLUMNS, *POLL_ORDER)
-        with batch_cache() as keep:
+        with temporary_tables(self.spark) as keep:
             unseen = keep(newer_than_state(decisions, previous, SIGNAL_SERIES, POLL_ORDER))
             held = keep(resume_holding(previous, with_even_pieces(unseen, F.unix_micros("polled_at"), DAY), POLL_ORDER))
             signals = tradable(held).where("is_new AND passes")
@@ -88,28 +89,30 @@ class LiveEngine(MicroBatchJob):
 
 
 def _poll_chunks(cached: DataFrame, polls: DataFrame, cache_size: int, chunk_bars: int) -> DataFrame:
-    """Per chunk, the admitted bars of its polls (``is_new``) and the earlier bars that may be in its cache.
+    """Per chunk, the admitted bars of its polls (``_judged``) and the earlier bars that may be in its cache.
 
     Days of polling are measured by the distinct minutes of that very day which they brought. Once later
     days have brought ``cache_size`` of those, a bar has left the cache for good, unless it is dated ahead
     of its poll; such a bar goes to all later chunks.
     """
-    bars = after_state(cached, admitted_bars(polls, "mode_name")).withColumn(SLICE, period_no("polled_at", DAY))
+    bars = after_state(cached, admitted_bars(each_once(polls), "mode_name"))
+    bars = bars.withColumns({SLICE: period_no("polled_at", DAY), "_day": period_no("ts", DAY)})
     day_key = ["symbol", SLICE]
-    versions = last_per_key(bars, [*day_key, "ts", "is_new"], ARRIVAL_ORDER).withColumn("_day", period_no("ts", DAY))
-    days = versions.groupBy(*day_key).agg(F.expr(f"count_if(is_new AND _day = {SLICE}) AS _bars"))
+    versions = last_per_key(bars, [*day_key, "ts", "is_new"], ARRIVAL_ORDER)
+    own_minutes = F.collect_set(F.when(F.expr(f"is_new AND _day = {SLICE}"), period_no("ts", MINUTE)))
+    days = bars.groupBy(*day_key).agg(F.size(own_minutes).alias("_bars"))
     days = locate_slices(days, ["symbol"]).selectExpr(
         *day_key,
         f"_bars_before div {chunk_bars} AS _home",
         f"(_bars_before + _bars + {cache_size}) div {chunk_bars} AS _reach",
         f"(series_bars - _last_bars) div {chunk_bars} AS _final",
     )
-    first, last = "IF(is_new, _home + 1, 0)", f"IF(_day > {SLICE}, _final, least(_reach, _final))"
-    context = versions.join(days, day_key).where(f"{first} <= {last}")
-    context = context.selectExpr("*", f"explode(sequence({first}, {last})) AS {CHUNK}")
-    own = bars.where("is_new").join(days, day_key).withColumnRenamed("_home", CHUNK)
-    columns = ["symbol", CHUNK, "mode_name", *ARRIVAL_ORDER, *live_features.minute_columns()]
-    return after_state(context.select(columns), own.select(columns))
+    first = "CASE WHEN _judged THEN _home WHEN is_new THEN _home + 1 ELSE 0 END"
+    last = f"CASE WHEN _judged THEN _home WHEN _day > {SLICE} THEN _final ELSE least(_reach, _final) END"
+    own, context = bars.where("is_new").selectExpr("*", "true AS _judged"), versions.selectExpr("*", "false AS _judged")
+    routed = own.unionByName(context).join(days, day_key).where(f"{first} <= {last}")
+    chunk = F.expr(f"explode(sequence({first}, {last})) AS {CHUNK}")
+    return routed.select("symbol", chunk, "_judged", "mode_name", *ARRIVAL_ORDER, *live_features.minute_columns())
 
 
 def _poll_vectors(chunks: DataFrame, rules: Sequence[Rule], cache_size: int) -> DataFrame:
@@ -144,11 +147,11 @@ def _play_chunk(
     times = np.unique(bars["micros"])
     minutes, filled = np.empty((len(VALUES), len(times))), np.zeros(len(times), bool)
 
-    earlier = bars[~bars["is_new"]].drop_duplicates("micros", keep="last")
+    earlier = bars[~bars["_judged"]].drop_duplicates("micros", keep="last")
     slots = times.searchsorted(earlier["micros"])
     minutes[:, slots], filled[slots] = earlier[list(VALUES)].to_numpy().T, True
 
-    polled = bars[bars["is_new"]].drop_duplicates(["poll_id", "micros"], keep="last", ignore_index=True)
+    polled = bars[bars["_judged"]].drop_duplicates(["poll_id", "micros"], keep="last", ignore_index=True)
     slots, values = times.searchsorted(polled["micros"]), polled[list(VALUES)].to_numpy().T
     polls = polled[["symbol", "mode_name", *POLL_ORDER]].drop_duplicates("poll_id")
 

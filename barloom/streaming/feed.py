@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from barloom.functions.formulas import EARLIER, over, with_formulas
 from barloom.operators import feed
-from barloom.operators.series import EARLIER, over, with_formulas
 from barloom.sources.batch_table import complete_numbers, write_once
 from barloom.sources.signal_log import dashboard_events, json_line
 from barloom.streaming.jobs import MicroBatchJob, Snapshots

@@ -12,10 +12,11 @@ from barloom.operators.indicators import RUNNING_VALUES, STANDARD, feature_chunk
 from barloom.operators.resample import bar_aggregates, finite_values, has_all_prices
 from barloom.operators.series import BARS_AFTER, BY_SYMBOL, Series
 from barloom.schemas import BAR_COLUMNS, BAR_SCHEMA, FEATURES, VALUES, doubles
+from barloom.scratch import temporary_tables
 from barloom.session import concurrently
 from barloom.sources.batch_table import BatchTable
 from barloom.sources.tables import exists, literal_table
-from barloom.streaming.jobs import MicroBatchJob, Snapshots, StreamJob, after_state, batch_cache, newer_than_state
+from barloom.streaming.jobs import MicroBatchJob, Snapshots, StreamJob, after_state, newer_than_state
 
 # Spark's watermark starts at 1970 and would drop older bars as late, so its clock runs this far ahead.
 _CLOCK_LEAD = 365_000 * DAY
@@ -75,7 +76,7 @@ class FeatureTable(MicroBatchJob):
             f"{BARS_AFTER} < {window} AS _in_tail",
             f"IF(bar_no = 1 OR {BARS_AFTER} = {window - 1}, struct({', '.join(RUNNING_VALUES)}), NULL) AS carried",
         )
-        with batch_cache() as keep:
+        with temporary_tables(self.spark) as keep:
             rows = keep(rows)
             concurrently(
                 self.spark,

@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.operators.pieces import PIECE, with_even_pieces
+from barloom.operators.pieces import PIECE, with_balanced_pieces
 from barloom.operators.selection import last_per_key
 from barloom.operators.signals import SIGNAL_SERIES, classify_scores, hold_sides
+from barloom.scratch import temporary_tables
 from barloom.session import concurrently
 from barloom.sources.batch_table import BatchTable
 from barloom.sources.settings import Rule
-from barloom.streaming.jobs import MicroBatchJob, Snapshots, after_state, batch_cache
+from barloom.streaming.jobs import MicroBatchJob, Snapshots, after_state
 
 SERIES_FIELDS = "mode_name string, symbol string, bar_interval string"
 
@@ -40,8 +41,8 @@ class ScoreHysteresis(MicroBatchJob):
         self.signals = BatchTable(spark, f"{folder}/signals", f"score_id bigint, {SERIES_FIELDS}, {outcome}")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        classified = with_even_pieces(classify_scores(batch, self.rules), F.col("score_id"))
-        with batch_cache() as keep:
+        classified = classify_scores(with_balanced_pieces(batch, ["symbol", "bar_interval", "score_id"]), self.rules)
+        with temporary_tables(self.spark) as keep:
             held = keep(resume_holding(self.previous.before(batch_id), classified, ["score_id"]))
             concurrently(
                 self.spark,

@@ -7,14 +7,14 @@ A batch that is run again after a crash therefore sees the same input and leaves
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from barloom.operators.lookup import lookup
 from barloom.session import configure
 from barloom.sources.batch_table import complete_numbers, write_once
 from barloom.sources.files import OwnFolder
@@ -87,18 +87,6 @@ class Snapshots:
             self._made.pop(0).remove()
 
 
-@contextmanager
-def batch_cache() -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Gives a function that persists a DataFrame until the block ends."""
-    with ExitStack() as stack:
-
-        def keep(rows: DataFrame) -> DataFrame:
-            stack.callback(rows.unpersist)
-            return rows.persist()
-
-        yield keep
-
-
 def newer_than_state(rows: DataFrame, state: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The rows that come after everything that ``state`` has seen of their key.
 
@@ -106,7 +94,7 @@ def newer_than_state(rows: DataFrame, state: DataFrame, keys: Sequence[str], ord
     """
     seen = state.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_seen"))
     is_newer = F.col("_seen").isNull() | (F.struct(*order) > F.col("_seen"))
-    return rows.join(seen, list(keys), "left").where(is_newer).drop("_seen")
+    return lookup(rows, seen, keys).where(is_newer).drop("_seen")
 
 
 def after_state(state: DataFrame, rows: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Playing a stored table back as a stream, to backfill a streaming job or try one out on history."""
 
+import math
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,12 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barloom.operators.pieces import PIECE, with_balanced_pieces
-from barloom.session import configure
+from barloom.session import configure, parallelism
 from barloom.sources.files import SharedPath
 from barloom.sources.landing import LandingFolder
 from barloom.streaming.jobs import StreamJob
 
-DELIVERIES = 3
+# A replay has at least this many deliveries, and more if a task's share of one would exceed this many rows.
+FEWEST_DELIVERIES = 3
+DELIVERY_ROWS_PER_TASK = 2_000_000
 
 
 def folder_stream(
@@ -38,11 +41,11 @@ class Replay:
         rows: DataFrame,
         order: Sequence[str],
         folder: str,
-        deliveries: int = DELIVERIES,
+        deliveries: int | None = None,
         as_text: Column | None = None,
     ):
-        self.spark, self.folder, self.count = configure(rows.sparkSession), folder, deliveries
-        cut = with_balanced_pieces(rows, order, deliveries)
+        self.spark, self.folder, self.count = configure(rows.sparkSession), folder, deliveries or _delivery_count(rows)
+        cut = with_balanced_pieces(rows, order, self.count)
         if as_text is not None:
             cut = cut.select(as_text.alias("value"), PIECE)
         file_format = "parquet" if as_text is None else "text"
@@ -70,8 +73,9 @@ class Replay:
         return job.result()
 
 
-def replay_files(lines: DataFrame, landing: LandingFolder, job: StreamJob, deliveries: int = DELIVERIES) -> DataFrame:
+def replay_files(lines: DataFrame, landing: LandingFolder, job: StreamJob, deliveries: int | None = None) -> DataFrame:
     """Land the provider's files in the order of their paths, running ``job`` after each delivery."""
+    deliveries = deliveries or _delivery_count(lines)
     cut = with_balanced_pieces(lines, ["file_path"], deliveries)
     for number in range(deliveries):
         (failure,) = landing.land(cut.where(F.col(PIECE) == number)).agg(F.min("error")).first()
@@ -79,3 +83,7 @@ def replay_files(lines: DataFrame, landing: LandingFolder, job: StreamJob, deliv
             raise OSError(failure)
         job.catch_up(landing.arrivals())
     return job.result()
+
+
+def _delivery_count(rows: DataFrame) -> int:
+    return max(FEWEST_DELIVERIES, math.ceil(rows.count() / (DELIVERY_ROWS_PER_TASK * parallelism(rows.sparkSession))))

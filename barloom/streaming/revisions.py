@@ -7,22 +7,27 @@ That is judged by each symbol's own polls, so a symbol whose feed lags loses not
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.functions.formulas import EARLIER, SO_FAR, over, with_formulas
 from barloom.functions.intervals import LIVE_INTERVALS
 from barloom.functions.times import DAY
+from barloom.operators.lookup import lookup
 from barloom.operators.pieces import PIECE, with_even_pieces
 from barloom.operators.resample import aggregate_bins, has_all_prices
 from barloom.operators.selection import first_per_key
-from barloom.operators.series import EARLIER, SO_FAR, over, with_formulas
 from barloom.schemas import BAR_KEY, INTERVAL_BAR_KEY, INTERVAL_BAR_SCHEMA, VALUES, doubles
+from barloom.scratch import temporary_tables
 from barloom.session import concurrently
 from barloom.sources import polls
 from barloom.sources.batch_table import DELETED, BatchTable
-from barloom.sources.polls import ARRIVAL_ORDER, POLL_ORDER, POLLED_BAR_SCHEMA
-from barloom.streaming.jobs import MicroBatchJob, Snapshots, after_state, batch_cache, newer_than_state
+from barloom.sources.polls import ARRIVAL_ORDER, POLLED_BAR_SCHEMA, POLL_ORDER
+from barloom.streaming.jobs import MicroBatchJob, Snapshots, after_state, newer_than_state
 
 
 class BarChanges(MicroBatchJob):
-    """Passes on only new bars and real corrections, numbering each bar's revisions from 0."""
+    """Passes on only new bars and real corrections, numbering each bar's revisions from 0.
+
+    A window holds one bar's versions, and so at most as many rows as there are polls within the lookback.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -32,7 +37,7 @@ class BarChanges(MicroBatchJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         known = self.open_bars.before(batch_id)
-        versions = after_state(known, polls.admitted_bars(_unseen(batch, known)))
+        versions = after_state(known, polls.admitted_bars(polls.each_once(_unseen(batch, known))))
         beside, so_far = over(BAR_KEY, ARRIVAL_ORDER), over(BAR_KEY, ARRIVAL_ORDER, SO_FAR)
         counting = with_formulas(versions, _counts=f"lead(poll_id) {beside} IS DISTINCT FROM poll_id").where("_counts")
         values = f"struct({', '.join(VALUES)})"
@@ -42,7 +47,7 @@ class BarChanges(MicroBatchJob):
             _is_latest=f"lead(poll_id) {beside} IS NULL",
         )
         revision = f"int(coalesce(first(revision) {so_far}, -1) + count_if(_changed) {so_far})"
-        with batch_cache() as keep:
+        with temporary_tables(self.spark) as keep:
             numbered = keep(with_formulas(compared, revision=revision))
             concurrently(
                 self.spark,
@@ -70,7 +75,7 @@ class LateBars(MicroBatchJob):
         arrived = _unseen(batch, earlier)
         admitted = polls.admitted_bars(arrived).select(self.sightings.columns)
         sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in self.COUNTS]
-        with batch_cache() as keep:
+        with temporary_tables(self.spark) as keep:
             sightings = keep(first_per_key(after_state(self.sightings.before(batch_id), admitted), BAR_KEY, POLL_ORDER))
             tallies = earlier.unionByName(self._poll_tallies(arrived), allowMissingColumns=True)
             tallies = tallies.unionByName(self._sighting_tallies(sightings), allowMissingColumns=True)
@@ -119,7 +124,7 @@ class IntervalBars(MicroBatchJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         known = self.minutes.before(batch_id)
         widest = max(interval.width for interval in LIVE_INTERVALS)
-        with batch_cache() as keep:
+        with temporary_tables(self.spark) as keep:
             minutes = keep(polls.latest_versions(after_state(known, polls.admitted_bars(_unseen(batch, known)))))
             touched = aggregate_bins(minutes, LIVE_INTERVALS, flags=["is_new"]).where("is_new")
             concurrently(
@@ -140,4 +145,4 @@ def _within_reach(bars: DataFrame, margin_micros: int = 0) -> DataFrame:
     """The polled bars that a later poll of their symbol could bring again, and those within a margin of them."""
     horizon = F.max(F.unix_micros("polled_at")) - polls.LONGEST_LOOKBACK - margin_micros
     horizons = bars.groupBy("symbol").agg(horizon.alias("_horizon"))
-    return bars.join(horizons, "symbol").where("unix_micros(ts) >= _horizon")
+    return lookup(bars, horizons, ["symbol"]).where("unix_micros(ts) >= _horizon")

@@ -4,11 +4,14 @@ import datetime
 import math
 import statistics
 from collections import defaultdict
+from operator import itemgetter
 
 from barloom.schemas import PRICES, PROVIDER_FIELDS, VALUES
 from tests.builders import EPOCH, MINUTE
 
 LIVE_MINUTES = {"2m": 2, "3m": 3, "5m": 5, "10m": 10, "4h": 240, "1d": 1440}
+COMBINE = {"open": itemgetter(0), "high": max, "low": min, "close": itemgetter(-1), "volume": sum}
+MILLISECOND = datetime.timedelta(milliseconds=1)
 
 
 def is_finite(value: float | None) -> bool:
@@ -89,7 +92,7 @@ def live_bars(minutes: list[dict], interval: str) -> list[dict]:
             if is_finite(minute[name]):
                 values[name].append(minute[name])
     return [
-        {"ts": label, **dict(zip(VALUES, (v["open"][0], max(v["high"]), min(v["low"]), v["close"][-1], sum(v["volume"]))))}
+        {"ts": label, **{name: combine(v[name]) for name, combine in COMBINE.items()}}
         for label, v in bins.items()
         if all(v[name] for name in PRICES)
     ]
@@ -101,7 +104,10 @@ def probability(model, vector: dict) -> float:
         node = tree[0]
         while node.feature is not None:
             value = None if node.feature in VALUES else vector.get(node.feature)
-            node = tree[node.if_missing if value is None else node.if_less if value < node.threshold else node.if_not_less]
+            if value is None:
+                node = tree[node.if_missing]
+            else:
+                node = tree[node.if_less if value < node.threshold else node.if_not_less]
         log_odds += node.leaf_value
     return 1 / (1 + math.exp(-log_odds))
 
@@ -133,7 +139,7 @@ def engine_signals(polls: list[dict], rules, model_at, cache_size: int = 5000) -
         symbol, mode = poll["symbol"], poll["mode_name"]
         oldest = poll["polled_at"] - (800 if mode == "swing" else 400) * MINUTE
         brought = [
-            {"ts": EPOCH + datetime.timedelta(milliseconds=each["t"]), **{n: each[f] for n, f in PROVIDER_FIELDS.items()}}
+            {"ts": EPOCH + each["t"] * MILLISECOND, **{name: each[field] for name, field in PROVIDER_FIELDS.items()}}
             for each in poll["results"] or ()
             if each and each["t"] is not None
         ]
@@ -150,7 +156,7 @@ def engine_signals(polls: list[dict], rules, model_at, cache_size: int = 5000) -
             signal = previous[series] = next_signal(previous.get(series), prob, rule)
             trades = signal.startswith("STRONG") or (mode == "intraday" and signal != "NEUTRAL")
             if trades and passes(bars, vector["atr"], rule):
-                origin = {"poll_id": poll["poll_id"], "bar_interval": rule.bar_interval, "mode_name": mode, "symbol": symbol}
+                origin = {"poll_id": poll["poll_id"], "bar_interval": rule.bar_interval, "mode_name": mode}
                 verdict = {"signal": signal, "prob": prob, "price": vector["close"], "model_version": model.version}
-                signals.append({**origin, "ts": vector["ts"], **verdict})
+                signals.append({**origin, "symbol": symbol, "ts": vector["ts"], **verdict})
     return signals

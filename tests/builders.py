@@ -27,7 +27,9 @@ def bar(minute: float, *values: float | None, symbol: str = "AAA") -> dict:
     return {"symbol": symbol, "ts": at(minute), **dict(zip(VALUES, values))}
 
 
-def walk(symbol: str, count: int, start: float = 0, gaps: tuple = (1, 1, 1, 1, 2, 7), damage: float = 0.02) -> list[dict]:
+def walk(
+    symbol: str, count: int, start: float = 0, gaps: tuple = (1, 1, 1, 1, 2, 7), damage: float = 0.02
+) -> list[dict]:
     """A random walk in whole cents, with gaps, flat bars, idle bars and a share of damaged values."""
     chance = random.Random(symbol)
     bars, minute, cents = [], start, 5_000
@@ -58,7 +60,8 @@ def overlapping_polls(bars: list[dict], first_id: int, step: int = 12) -> list[d
     chance, polls = random.Random(first_id), []
     for number, end in enumerate(range(step, len(bars), step)):
         brought = [each for each in bars[max(end - 2 * step, 0) : end] if chance.random() < 0.85]
-        brought += [{**each, "high": 70.0, "close": chance.choice([None, NAN, 50.0])} for each in chance.sample(brought, 2)]
+        corrected = chance.sample(brought, 2)
+        brought += [{**each, "high": 70.0, "close": chance.choice([None, NAN, 50.0])} for each in corrected]
         brought.append(chance.choice(bars if chance.random() < 0.03 else bars[:end]))
         mode = chance.choice(["intraday", "intraday", "intraday", "swing", "retired"])
         minute = (bars[end]["ts"] - MONDAY) / MINUTE
@@ -74,7 +77,8 @@ def overlapping_polls(bars: list[dict], first_id: int, step: int = 12) -> list[d
 
 
 def score(score_id: int, proba: float | None, target: int | None = 1, minute: float | None = None, **other) -> dict:
-    row = {"score_id": score_id, "symbol": "AAA", "bar_interval": "2m", "ts": at(score_id if minute is None else minute)}
+    minute = score_id if minute is None else minute
+    row = {"score_id": score_id, "symbol": "AAA", "bar_interval": "2m", "ts": at(minute)}
     return {**row, "model_version": "v1.0", "price": 10.0, "model_proba": proba, "target": target, **other}
 
 

@@ -10,7 +10,10 @@ from barloom.sources.tables import TABLE_SCHEMAS, literal_table, table_path
 from tests import builders
 from tests.builders import HEADER, INF, NAN, SMALL_MODEL, at, bar, csv_line, file_lines, millis, result, score, walk
 
-SCHEMAS = {**TABLE_SCHEMAS, "events": "event_id bigint, ts timestamp_ntz, event_type string, value double, props string"}
+SCHEMAS = {
+    **TABLE_SCHEMAS,
+    "events": "event_id bigint, ts timestamp_ntz, event_type string, value double, props string",
+}
 
 _MINUTES_SINCE_1970 = millis(at(0)) // 60_000
 
@@ -70,7 +73,8 @@ def _minute_bars() -> list[dict]:
 
 
 def _flatfile_lines() -> list[dict]:
-    numbers = ["", "+5", ".5", "5.", "1E+2", "-0", "1e999", " 1", "1d", "NaN", "Infinity", "0x10", "1_0", ".", "1e", '"1"']
+    numbers = ["", "+5", ".5", "5.", "1E+2", "-0", "1e999"]
+    numbers += [" 1", "1d", "NaN", "Infinity", "0x10", "1_0", ".", "1e", '"1"']
     times = ["-1", "-1000", "+1999", "9223372036854775807", "9223372036854775808", "1.0", " 1", ""]
     return [
         *file_lines(
@@ -84,7 +88,11 @@ def _flatfile_lines() -> list[dict]:
         *file_lines("_early/2024-04-01.csv.gz", HEADER, csv_line("AAA", 1, 7), csv_line("TOTAL", 1)),
         *file_lines("../up/a b+c%20=é:/2024-03-04.csv.gz", HEADER, csv_line("AAA", 50)),
         *file_lines("/rooted//2024-04-02.csv.gz", HEADER, csv_line("AAA", 50, 3), csv_line("AAA", 51)),
-        *file_lines("2024-04-03.csv.gz", "LOW,Window-Start,low,HIGH,close,open,Volume,Ticker,_windowstart", "9,x,1,2,3,4,5,AAA,77000"),
+        *file_lines(
+            "2024-04-03.csv.gz",
+            "LOW,Window-Start,low,HIGH,close,open,Volume,Ticker,_windowstart",
+            "9,x,1,2,3,4,5,AAA,77000",
+        ),
         *file_lines("zz/headless.csv.gz", HEADER, csv_line("AAA", 60), first=2),
         *file_lines("zz/only_header.csv.gz", HEADER),
         *file_lines("zz/padded.csv.gz", HEADER.replace("low", " low"), csv_line("AAA", 61)),
@@ -95,7 +103,8 @@ def _flatfile_lines() -> list[dict]:
 
 def _api_responses() -> list[dict]:
     good = [result(bar(minute, 1.5)) for minute in range(3)]
-    mixed = [None, 7, "text", [good[0]], {"t": "1"}, {"t": 1.5}, {"T": 1}, {"t": -5, "o": "1", "h": True, "l": {}, "c": 1e2}]
+    mixed = [None, 7, json.dumps(good[0]), [good[0]], {"t": "1"}, {"t": 1.5}, {"t": 2.0}, {"T": 1}]
+    mixed.append({"t": -5, "o": "1", "h": True, "l": {}, "c": 1e2})
     bodies = [
         ("AAA", 0, json.dumps({"results": good})),
         ("AAA", 1, json.dumps({"results": good})),
@@ -135,7 +144,7 @@ def _scored_bars() -> list[dict]:
 
 
 def _signal_lines() -> list[dict]:
-    times = ["2024-03-10T02:30:00Z", "2024-03-10T02:30:00.5+05:30", "2024-03-10T02:30:00", "2024-02-30T00:00:00Z", "", None]
+    times = [*(f"2024-03-10T02:30:00{end}" for end in ("Z", ".5+05:30", "")), "2024-02-30T00:00:00Z", "", None]
     figures = [0.57, 0.29, 1, 1.5, -0.457, 250, 45.9, "0.7", True, None]
     chance, lines = random.Random(2), []
     for _ in range(900):
@@ -188,7 +197,12 @@ def _engine_modes() -> list[dict]:
             "derived_intervals": ["2m", "4h", "1d", "1w"],
             "volatility": {"window_bars": 170, "std_max": 0.5017},
         },
-        {"mode_name": "tiny", "enabled": True, "derived_intervals": ["3m"], "volatility": {"window_bars": 1, "std_max": -1.0}},
+        {
+            "mode_name": "tiny",
+            "enabled": True,
+            "derived_intervals": ["3m"],
+            "volatility": {"window_bars": 1, "std_max": -1.0},
+        },
         {"mode_name": "idle", "enabled": True},
         {"mode_name": "retired", "enabled": None, "derived_intervals": ["2m"]},
     ]

@@ -76,7 +76,10 @@ def test_keeping_a_store_and_stream_tables_up_to_date(spark, run, tmp_path):
 
 
 def test_health_fails_if_any_check_does(spark, run, tmp_path, capsys):
-    answers = [{"request_id": n, "symbol": "AAA", "request_date": datetime.date(2024, 3, n), "body": "{}"} for n in (1, 2)]
+    answers = [
+        {"request_id": day, "symbol": "AAA", "request_date": datetime.date(2024, 3, day), "body": "{}"}
+        for day in (1, 2)
+    ]
     write_tables(spark, str(tmp_path), {"api_responses": answers})
     feed = "health --responses @api_responses.parquet --symbols AAA"
     assert run(f"{feed} --features @api_responses.parquet") == 0

@@ -16,7 +16,8 @@ from tests.compare import assert_same_rows, records, tuples
 
 
 def counts(spark, tn=0, fp=0, fn=0, tp=0):
-    return literal_table(spark, [{"tn": tn, "fp": fp, "fn": fn, "tp": tp}], "tn bigint, fp bigint, fn bigint, tp bigint")
+    cells = {"tn": tn, "fp": fp, "fn": fn, "tp": tp}
+    return literal_table(spark, [cells], "tn bigint, fp bigint, fn bigint, tp bigint")
 
 
 def test_report_of_a_known_confusion_matrix(spark):
@@ -53,11 +54,13 @@ def test_the_curve_carries_totals_and_peaks_across_many_pieces(table):
 
 def test_exact_percentiles_cope_with_heavy_ties_and_tight_clusters(table):
     chance = random.Random(5)
-    groups = {"one": [0.3], "ties": [0.5] * 900 + [0.7] * 48, "tight": [0.5 + chance.random() * 1e-9 for _ in range(700)]}
+    cluster = [0.5 + chance.random() * 1e-9 for _ in range(700)]
+    groups = {"one": [0.3], "ties": [0.5] * 900 + [0.7] * 48, "tight": cluster}
     rows = [score(0, value, symbol=name) for name, values in groups.items() for value in values]
     found = percentiles.exact_percentiles(table("scored_bars", rows), ["symbol"], "model_proba")
     assert tuples(found, "symbol", "p05", "p50", "p95") == [
-        (name, *(pytest.approx(p, rel=1e-15) for p in np.percentile(values, [5, 50, 95]))) for name, values in groups.items()
+        (name, *(pytest.approx(p, rel=1e-15, abs=0) for p in np.percentile(values, [5, 50, 95])))
+        for name, values in groups.items()
     ]
 
 
@@ -95,7 +98,8 @@ def test_bootstrap_runs_are_distributed_like_draws_from_the_rows(spark, block_dr
 def test_a_run_of_losses_draws_down_from_its_first_total(spark):
     runs = bootstrap.bootstrap_runs(counts(spark, fp=3), [], Resampling(runs=5, block_draws=4))
     assert set(tuples(runs, "draws", "wins", "losses", "drawdown")) == {(10, 0, 10, -9)}
-    bins = tuples(bootstrap.bootstrap_histograms(runs, []).where("metric = 'drawdown'"), "bin_low", "bin_high", "run_count")
+    histogram = bootstrap.bootstrap_histograms(runs, []).where("metric = 'drawdown'")
+    bins = tuples(histogram, "bin_low", "bin_high", "run_count")
     assert (bins[0][0], bins[-1][1], [count for *_, count in bins]) == (-9.5, -8.5, [0] * 15 + [5] + [0] * 14)
 
 
@@ -103,7 +107,8 @@ def test_summaries_and_histograms_describe_the_same_repeatable_runs(spark, odd_d
     runs = queries.bootstrap_runs(spark, odd_dir).toPandas()
     runs = runs.assign(pf=runs["profit_factor"], win_loss_diff=runs["wins"] - runs["losses"])
     summaries, histograms = [], []
-    for (version, group), metric in itertools.product(runs.groupby("model_version"), ("pf", "drawdown", "win_loss_diff")):
+    metrics = ("pf", "drawdown", "win_loss_diff")
+    for (version, group), metric in itertools.product(runs.groupby("model_version"), metrics):
         values, key = group[metric].to_numpy(float), {"model_version": version, "metric": metric}
         spread = dict(zip(("p05", "p50", "p95"), np.percentile(values, [5, 50, 95])))
         summaries.append({**key, "runs": 500, "draws": group["draws"].max(), "mean": values.mean(), **spread})

@@ -29,12 +29,13 @@ TINY_CHUNKS = Series(chunk_bars=50, slice_bars=20)
 @example(gaps=[1] * 80, sizes=(3, 40), before=2, after=2)
 @example(gaps=[500] * 40, sizes=(2, 1), before=25, after=25)
 def test_each_bar_is_owned_once_and_sees_its_neighbours(table, gaps, sizes, before, after):
-    bars = [bar(sum(gaps[:number]) - 300, float(number)) for number in range(1, len(gaps) + 1)]
+    count = len(gaps)
+    bars = [bar(sum(gaps[:number]) - 300, float(number)) for number in range(1, count + 1)]
     chunks = Series(("symbol",), *sizes).split(table("minute_bars", bars), before, after, {"total": "close"})
     seen = chunks.add(back=f"lag(close, {before}) {chunks.over()}", ahead=f"lead(close, {after}) {chunks.over()}")
     assert tuples(seen.own_rows(), "bar_no", "series_bars", "total", "back", "ahead") == [
-        (n, len(bars), n * (n + 1) / 2, n - before if n > before else None, n + after if n + after <= len(bars) else None)
-        for n in range(1, len(bars) + 1)
+        (n, count, n * (n + 1) / 2, n - before if n > before else None, n + after if n + after <= count else None)
+        for n in range(1, count + 1)
     ]
 
 
@@ -69,7 +70,8 @@ def test_rsi_is_exact_across_blocks_and_chunks_and_through_a_long_halt(table):
         gain, loss = max(change, 0.0), max(-change, 0.0)
         if last["rsi"] is not None:
             gain, loss = last["avg_gain"] * 12 / 13 + gain / 13, last["avg_loss"] * 12 / 13 + loss / 13
-        expected.append({"ts": row["ts"], "avg_gain": gain, "avg_loss": loss, "rsi": 100 - 100 / (1 + gain / (loss or 1e-10))})
+        rsi = 100 - 100 / (1 + gain / (loss or 1e-10))
+        expected.append({"ts": row["ts"], "avg_gain": gain, "avg_loss": loss, "rsi": rsi})
     assert 0 < expected[19_999]["avg_gain"] < 1e-100
     computed = indicators.relative_strength(table("minute_bars", history), Series(chunk_bars=4000))
     assert_same_rows(computed.drop("symbol"), expected)

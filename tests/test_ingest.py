@@ -21,7 +21,7 @@ MARCH_4, MARCH_7 = datetime.date(2024, 3, 4), datetime.date(2024, 3, 7)
 
 PROVIDER = [
     *file_lines("a/2024-03-04.csv.gz", HEADER, csv_line("AAA", 0)),
-    *file_lines("a/2024-03-05.csv.gz", HEADER, csv_line("AAA", 1440), csv_line("AAA", 1441), csv_line("ZZZ", 0), "junk"),
+    *file_lines("a/2024-03-05.csv.gz", HEADER, csv_line("AAA", 1440), csv_line("AAA", 1441), csv_line("Z", 0), "junk"),
     *file_lines("b/2024-03-06.csv.gz", HEADER, csv_line("BBB", 2880)),
 ]
 
@@ -42,7 +42,8 @@ def stage_metadata(spark, out: str, stage: str) -> list[dict]:
 
 def test_a_file_is_landed_in_line_order_from_parallel_blocks(spark, table, tmp_path):
     lines = [HEADER, *(csv_line("AAA", minute) for minute in range(60))]
-    failures = LandingFolder(spark, str(tmp_path)).land(table("flatfile_lines", file_lines("x.csv.gz", *lines)[::-1]), 7)
+    backwards = table("flatfile_lines", file_lines("x.csv.gz", *lines)[::-1])
+    failures = LandingFolder(spark, str(tmp_path)).land(backwards, block_lines=7)
     assert not records(failures)
     assert gzip.decompress((tmp_path / "x.csv.gz").read_bytes()).decode().splitlines() == lines
 
@@ -50,7 +51,8 @@ def test_a_file_is_landed_in_line_order_from_parallel_blocks(spark, table, tmp_p
 def test_no_path_leads_out_of_the_landing_folder(spark, table, tmp_path):
     paths = ["../escape.csv.gz", "/absolute.csv.gz", "_hidden/.dot.csv.gz"]
     landing = LandingFolder(spark, str(tmp_path / "landing"))
-    assert not records(landing.land(table("flatfile_lines", [row for path in paths for row in file_lines(path, HEADER)])))
+    lines = table("flatfile_lines", [row for path in paths for row in file_lines(path, HEADER)])
+    assert not records(landing.land(lines))
     assert [path.name for path in tmp_path.iterdir()] == ["landing"]
     assert tuples(landing.files(), "file_path") == [(path,) for path in paths]
 
@@ -129,7 +131,8 @@ def test_a_second_full_run_changes_nothing_and_both_leave_metadata(spark, provid
     figures = {"run_id": 2, "downloaded": 0, "skipped": 3, "rows_total": 4, "symbols_resampled": 2, "raw_files": 3}
     assert figures.items() <= summary.items()
     assert summary["ts_max"] == "2024-03-06T00:00:00+00:00" and summary["resampled_rows"] == 27
-    assert summary["processed_files"] == sum(len(list(Path(out, t).rglob("*.parquet"))) for t in ("minute_bars", "timeframes"))
+    tables = ("minute_bars", "timeframes")
+    assert summary["processed_files"] == sum(len(list(Path(out, name).rglob("*.parquet"))) for name in tables)
     assert {"symbols": {"AAA": {"rows": 3}}} in stage_metadata(spark, out, "extract")
 
     counts = resample_counts(read_metadata(spark, out)).where("run_id = 1 AND bar_interval = '1D'")

@@ -66,7 +66,7 @@ def test_a_registry_can_grow_in_place(spark, registries, out):
 
 
 def test_a_switch_changes_only_the_active_version_and_a_refused_one_nothing(spark, table, registries, out):
-    rows = literal_table(spark, [{"symbol": "AAA", "ts": at(0), "rsi": 80.0}], "symbol string, ts timestamp, rsi double")
+    rows = literal_table(spark, [{"symbol": "A", "ts": at(0), "rsi": 80.0}], "symbol string, ts timestamp, rsi double")
     trees = table("model_trees", tree_rows(SMALL_MODEL) + tree_rows(TreeModel("v2.0", ((leaf(-1.0),),))))
     for version, name in (("v9", "main"), ("v9.0", "absent")):
         with pytest.raises(LookupError):
@@ -87,7 +87,8 @@ def test_the_bootstrap_report_needs_a_target_and_writes_json(spark, out):
 
     scoring.bootstrap_report(SMALL_MODEL, rows, out)
     lines = [json.loads(line) for path in Path(out, "bootstrap_summary").glob("part-*") for line in path.open()]
-    assert {line["metric"]: line["mean"] for line in lines} == {"pf": pytest.approx(1e10), "drawdown": 0, "win_loss_diff": 10}
+    means = {line["metric"]: line["mean"] for line in lines}
+    assert means == {"pf": pytest.approx(1e10), "drawdown": 0, "win_loss_diff": 10}
     assert spark.read.json(f"{out}/bootstrap_histograms").count() == 90
 
 

@@ -8,11 +8,13 @@ from types import SimpleNamespace
 import pytest
 
 from barloom import scratch
+from barloom.operators.lookup import lookup
 from barloom.plans.store import BarStore
 from barloom.queries.catalog import QUERIES
 from barloom.session import collect_bounded
 from barloom.sources.tables import time_span_filter
 from tests.builders import bar, poll
+from tests.compare import tuples
 
 
 def physical_plan(rows, mode: str = "simple") -> str:
@@ -49,6 +51,14 @@ def test_a_time_filter_reaches_every_file_of_the_store(spark, table, out):
     assert plan.count("GreaterThanOrEqual(ts,") == plan.count("ReadSchema") == 3
 
 
+def test_a_lookup_is_broadcast_only_while_it_is_small(spark):
+    rows = spark.range(3000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
+    per_key = spark.range(100).selectExpr("id AS key", "-id AS value")
+    small, large = lookup(rows, per_key, ["key"]), lookup(rows, per_key, ["key"], broadcast_keys=99)
+    assert "_salt" in physical_plan(large) and "_salt" not in physical_plan(small)
+    assert tuples(small) == tuples(large) == tuples(rows.join(per_key, "key", "left"))
+
+
 def test_a_table_that_should_be_small_is_refused_rather_than_cut(spark):
     assert len(collect_bounded(spark.range(3), 3, "rows")) == 3
     with pytest.raises(ValueError, match="more than 2 rows"):

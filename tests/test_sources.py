@@ -22,7 +22,8 @@ def evaluate(spark, expression, texts) -> list:
 
 
 def test_only_whole_strict_json_is_a_document(spark):
-    malformed = ['{"a": 1}x', '{"a": 1}}', '{"a": 1}]', '{"a": 1},{"a": 1}', '{"a": 1,}', '{"a": 1, "b": NaN}', "", None]
+    malformed = ['{"a": 1}x', '{"a": 1}}', '{"a": 1}]', '{"a": 1},{"a": 1}', '{"a": 1,}', '{"a": 1, "b": NaN}']
+    malformed += ["", None]
     numbers = evaluate(spark, lambda text: number_field(parse_document(text), "a"), [*malformed, ' {"a": 1, "a": 2} '])
     assert numbers == [None] * len(malformed) + [2.0]
 

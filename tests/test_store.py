@@ -15,7 +15,8 @@ from tests.compare import assert_same_rows, records, tuples
 
 @pytest.fixture
 def store(spark, table, out):
-    return BarStore(spark, out).load_history(table("minute_bars", [bar(0, 1.0), bar(1, 2.0), bar(30, 3.0), bar(9000, 4.0)]))
+    history = table("minute_bars", [bar(0, 1.0), bar(1, 2.0), bar(30, 3.0), bar(9000, 4.0)])
+    return BarStore(spark, out).load_history(history)
 
 
 def test_appending_twice_adds_each_new_bar_once_and_changes_no_stored_bar(store, table):

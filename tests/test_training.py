@@ -58,7 +58,8 @@ def test_the_split_is_exact_even_and_independent_of_row_order(spark):
     assert tuples(split.where("split_name = 'validation'").groupBy("target").count()) == [(0, 1801), (1, 1)]
     assert tuples(split) == tuples(stratified_split(matrix.orderBy(F.desc("ts")).repartition(5)))
     held_out = (F.col("split_name") == "validation").cast("int")
-    for _, _, share in tuples(split.groupBy("symbol", (F.col("ts") < at(4500)).alias("early")).agg(F.avg(held_out).alias("share"))):
+    halves = split.groupBy("symbol", (F.col("ts") < at(4500)).alias("early"))
+    for _, _, share in tuples(halves.agg(F.avg(held_out).alias("share"))):
         assert abs(share - 0.2) < 1.5 / math.sqrt(1500)
 
 
@@ -94,7 +95,8 @@ class TestStandardFit:
     @pytest.fixture(scope="class")
     @staticmethod
     def rows(spark, fitted, folder):
-        scored = fitted.split.join(spark.read.parquet(f"{folder}/predictions"), ["symbol", "ts", "target", "split_name"])
+        predictions = spark.read.parquet(f"{folder}/predictions")
+        scored = fitted.split.join(predictions, ["symbol", "ts", "target", "split_name"])
         frame = scored.orderBy("symbol", "ts").drop("ts").toPandas()
         return frame[frame["split_name"] == "train"], frame[frame["split_name"] == "validation"]
 
@@ -148,10 +150,11 @@ class TestStandardFit:
 
 def test_training_registers_a_model_that_can_be_served(spark, table, out):
     registries = table("model_registry", [registry_row("main", "v9.0", ["v9.0", "trial"])])
-    (metrics,) = records(training.train_and_register(table("minute_bars", walk("AAA", 600)), registries, out, boosting=QUICK))
+    bars = table("minute_bars", walk("AAA", 600))
+    (metrics,) = records(training.train_and_register(bars, registries, out, boosting=QUICK))
     assert metrics["model_version"] == "v10.0" and metrics["features"] == list(FEATURES)
     written = {path.name for path in Path(out, "models", "v10.0").iterdir()}
-    assert {"trees", "metrics", "confusion_matrix", "class_report", "feature_importance", "bootstrap_summary"} <= written
+    assert {"trees", "metrics", "confusion_matrix", "class_report", "feature_importance", "bootstrap_summary"} < written
 
     registered = registry.read_registry(spark, f"{out}/model_registry")
     assert tuples(registered, "active_version", "versions.model_version") == [("v10.0", ["v9.0", "trial", "v10.0"])]
@@ -161,6 +164,8 @@ def test_training_registers_a_model_that_can_be_served(spark, table, out):
 def test_each_interval_with_enough_rows_gets_its_own_model(spark, table, out):
     bars = table("minute_bars", walk("AAA", 720, start=1, gaps=(1,), damage=0))
     metrics = training.train_per_interval(bars, out, LIVE_INTERVALS, QUICK)
-    assert tuples(metrics.selectExpr("bar_interval", "train_rows + validation_rows AS size")) == [("2m", 226), ("3m", 106)]
-    assert tuples(spark.read.json(f"{out}/interval_models/3m/metrics"), "bar_interval", "features") == [("3m", list(FEATURES))]
+    sizes = metrics.selectExpr("bar_interval", "train_rows + validation_rows AS size")
+    assert tuples(sizes) == [("2m", 226), ("3m", 106)]
+    saved = spark.read.json(f"{out}/interval_models/3m/metrics")
+    assert tuples(saved, "bar_interval", "features") == [("3m", list(FEATURES))]
     assert spark.read.parquet(f"{out}/interval_models/2m/trees").count() == QUICK.trees
