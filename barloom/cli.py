@@ -48,7 +48,7 @@ OPTIONS = {
     "shadow": {"action": "store_true", "help": "log signals, but send no alerts"},
     "start": {"type": datetime.date.fromisoformat, "help": "first day, as YYYY-MM-DD"},
     "store": {"help": "folder of the bar store"},
-    "symbol": {"help": "symbol of files that have no symbol column"},
+    "symbol": {"help": "the symbol to show, or that of files without a symbol column"},
     "symbols": {"nargs": "+", "help": "symbols to work on"},
     "tree_count": {"type": int, "help": "how many trees to fit"},
     "trees": {"help": "table of saved trees; by default the path in the registry"},

@@ -11,6 +11,8 @@ from barloom.functions.intervals import RESEARCH_INTERVALS, Interval
 from barloom.models import registry as registries
 from barloom.models.boosting import STANDARD_BOOSTING, Boosting
 from barloom.models.trees import TreeModel
+from barloom.operators import feed
+from barloom.operators.summaries import ALL_SYMBOLS
 from barloom.plans import deploy, scoring, training
 from barloom.plans.features import build_feature_table, build_timeframe_features
 from barloom.plans.health import Check, check_feature_table, check_feed, check_model, check_parity, feature_parity
@@ -25,7 +27,7 @@ from barloom.sources.responses import feed_health, newest_request_date
 from barloom.sources.run_metadata import read_metadata
 from barloom.sources.settings import Rule, rules_from_config
 from barloom.sources.signal_log import LIVE, SHADOW
-from barloom.sources.tables import by_symbol, literal_table, read_bar_table, write_table
+from barloom.sources.tables import by_symbol, exists, literal_table, read_bar_table, write_table
 from barloom.streaming.cache import BarCache, LatestVectors
 from barloom.streaming.daily_files import DailyFileLoader
 from barloom.streaming.feed import DashboardFeed, SignalFeed
@@ -212,6 +214,16 @@ def activate(
         registries.write_registry(registries.activate(listed, version), out)
 
 
+@command
+def show_model(spark: SparkSession, registry: str) -> None:
+    """Show which model each registry serves, and the saved metrics of the main one's."""
+    listed = registries.read_registry(spark, registry)
+    registries.resolve_all(listed).drop("features").show(truncate=False)
+    metrics_path = registries.resolve(listed).metrics_path
+    if metrics_path and exists(spark, metrics_path):
+        spark.read.json(metrics_path, training.METRICS_SCHEMA).show(truncate=False, vertical=True)
+
+
 @command
 def score(spark: SparkSession, features: str, registry: str, out: str, trees: str | None = None) -> None:
     """Score a feature table with the served model."""
@@ -302,6 +314,14 @@ def follow_log(
     job.start(lines, every).awaitTermination()
 
 
+@command
+def show_feed(spark: SparkSession, out: str, symbol: str = ALL_SYMBOLS) -> None:
+    """Show the menu and the events of the feed that "follow-log --dashboard" keeps in a folder."""
+    events = DashboardFeed(spark, out).result()
+    feed.symbol_menu(events).orderBy("menu_no").show(feed.FEED_ROWS + 1)
+    feed.drill_down(events, symbol).orderBy("feed_rank").drop("event_key").show(feed.FEED_ROWS, truncate=False)
+
+
 @command
 def health(
     spark: SparkSession,

@@ -1,4 +1,4 @@
-"""Joining a large table to one that has a single row per key, when one key may hold most of the rows."""
+"""Joining a large table to a much smaller one that was derived from it, and so grows with it."""
 
 from collections.abc import Sequence
 
@@ -23,3 +23,12 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], broadcast_k
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), _SALTS))
     copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
+
+
+def join_summaries(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join ``rows`` to the summaries of their groups, where no group is large: slices, pieces or days.
+
+    Each partition hashes its few summaries. That needs no sort of the rows and no broadcast, and rows
+    that are partitioned by ``keys`` already do not move.
+    """
+    return rows.join(summaries.hint("shuffle_hash"), list(keys))

@@ -9,7 +9,7 @@ from pyspark.sql.types import NumericType
 
 from barloom.functions.numeric import ratio
 from barloom.operators.pieces import PIECE, values_at_ranks
-from barloom.operators.selection import newest
+from barloom.operators.selection import newest, with_costly_column
 from barloom.operators.summaries import with_total_row
 from barloom.schemas import BAR_KEY, VALUES, require_columns
 from barloom.session import collect_bounded
@@ -41,7 +41,9 @@ def training_matrix(
         table = table.where(F.col("bars_after") >= lookahead)
     elif lookahead:
         table = table.join(newest(table.select(*keys, "ts"), keys, "ts", lookahead), [*keys, "ts"], "left_anti")
-    return table.select(*keys, "ts", *features, "target").dropna(subset=[*features, "target"])
+    is_complete = F.expr(" AND ".join(f"nanvl(`{name}`, NULL) IS NOT NULL" for name in (*features, "target")))
+    complete = with_costly_column(table, "_complete", is_complete).where("_complete")
+    return complete.select(*keys, "ts", *features, "target")
 
 
 def stratified_split(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.formulas import EARLIER, SO_FAR, over, with_formulas
 from barloom.operators.evaluation import DECISION_THRESHOLD, judged, prediction
+from barloom.operators.lookup import join_summaries
 from barloom.operators.pieces import PIECE, with_balanced_pieces
 
 TRADE_ORDER = ("ts", "score_id")
@@ -30,7 +31,7 @@ def pnl_curve(
     totals = with_formulas(totals, _opening=f"coalesce(sum(_net) {across}, 0)")
     totals = with_formulas(totals, _earlier_peak=f"max(_opening + _top) {across}")
 
-    rows = with_formulas(local, _peak=f"max(_pnl) {within}").join(totals, piece_key)
+    rows = join_summaries(with_formulas(local, _peak=f"max(_pnl) {within}"), totals, piece_key)
     rows = with_formulas(rows, pnl="_opening + _pnl", peak="greatest(_earlier_peak, _opening + _peak)")
     return rows.selectExpr("score_id", *keys, "ts", "pnl_step", "pnl", "peak", "pnl - peak AS drawdown")
 

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from barloom.functions.formulas import EARLIER, SO_FAR, WHOLE, Formulas, over, with_formulas
 from barloom.functions.intervals import interval_width
-from barloom.functions.times import MINUTE, period_no
+from barloom.functions.times import MINUTE
+from barloom.operators.lookup import join_summaries
 from barloom.scratch import materialize
 
 CHUNK = "_chunk"
@@ -75,7 +76,8 @@ class Series:
         """
         totals = totals or {}
         sliced, slices = self._slices(bars, totals)
-        chunks = self._gather(sliced, route_slices(slices, self.chunk_bars, before + after), totals)
+        routes = route_slices(slices, self.chunk_bars, before + after)
+        chunks = self._gather(join_summaries(sliced, routes, [*self.keys, SLICE]), totals)
         if not after:
             return chunks.add(_own="_at_home")
         # A bar belongs to the home of the last bar it looks at, so context is only ever copied forwards.
@@ -92,19 +94,21 @@ class Series:
         totals = totals or {}
         sliced, slices = self._slices(bars, totals)
         routes = slices.where(f"_bars_before + _bars > series_bars - {count + before}")
-        routes = with_formulas(routes if lazy else materialize(routes, "routes"), **{CHUNK: "series_bars"})
-        return self._gather(sliced, routes, totals).add(_own=f"{BARS_AFTER} < {count}")
+        key = [*self.keys, SLICE]
+        routed = join_summaries(sliced, routes, key) if lazy else sliced.join(materialize(routes, "routes"), key)
+        return self._gather(routed.withColumn(CHUNK, F.col("series_bars")), totals).add(_own=f"{BARS_AFTER} < {count}")
 
     def _slices(self, bars: DataFrame, totals: Formulas) -> tuple[DataFrame, DataFrame]:
         bar_width = interval_width("bar_interval") if "bar_interval" in self.keys else MINUTE
-        sliced = bars.withColumn(SLICE, period_no("ts", bar_width * self.slice_bars))
+        # A slice that cannot be null spares both scans a filter that would compute it a second time.
+        slice_no = F.coalesce(F.floor(F.unix_micros("ts") / (bar_width * self.slice_bars)), F.lit(0))
+        sliced = bars.withColumn(SLICE, slice_no)
         sums = [F.expr(f"sum({formula}) AS _{name}") for name, formula in totals.items()]
         slices = sliced.groupBy(*self.keys, SLICE).agg(F.expr("count(*) AS _bars"), *sums)
         return sliced, locate_slices(slices, self.keys, [f"_{name}" for name in totals])
 
-    def _gather(self, sliced: DataFrame, routes: DataFrame, totals: Formulas) -> Chunks:
-        # Without the repartition, the windows could inherit the routes' partitioning by whole series.
-        chunks = Chunks(sliced.join(routes, [*self.keys, SLICE]).repartition(*self.keys, CHUNK), self.keys)
+    def _gather(self, routed: DataFrame, totals: Formulas) -> Chunks:
+        chunks = Chunks(routed, self.keys)
         so_far = chunks.over(SO_FAR)
         running = {name: f"first(_{name}_before) {so_far} + sum({term}) {so_far}" for name, term in totals.items()}
         return chunks.add(bar_no=f"first(_bars_before) {so_far} + row_number() {so_far}", **running)

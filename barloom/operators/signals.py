@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barloom.functions.formulas import EARLIER, SO_FAR, over, with_formulas
 from barloom.functions.numeric import is_finite
 from barloom.functions.trading import lookback_minutes, should_trade, signal_class, signal_side
+from barloom.operators.lookup import join_summaries
 from barloom.operators.pieces import PIECE, with_balanced_pieces
 from barloom.sources.settings import Rule, rule_map
 
@@ -88,7 +89,7 @@ def hold_sides(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
     held = "_side * coalesce(_run_side, _open_side) < 0"
     repeated = "IF(_side < 0, coalesce(_buy, _earlier_buy), coalesce(_sell, _earlier_sell))"
-    return local.join(inherited, piece_key).selectExpr(
+    return join_summaries(local, inherited, piece_key).selectExpr(
         *rows.columns, f"IF({held}, {repeated}, raw_signal) AS signal", f"{held} AS held"
     )
 

@@ -88,6 +88,11 @@ def poll_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return polls.poll_checks(load_table(spark, data_dir, "live_polls"))
 
 
+def poll_backoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per mode and symbol, how long to wait before polling a feed that has stopped bringing bars."""
+    return polls.poll_backoff(load_table(spark, data_dir, "live_polls"))
+
+
 def tick_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly bars from an event log that is read as a tick feed."""
     return ticks.bars_from_ticks(ticks.ticks_from_events(load_table(spark, data_dir, "events")))

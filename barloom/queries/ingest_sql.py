@@ -219,6 +219,19 @@ FROM (SELECT DISTINCT * FROM live_polls) LEFT JOIN (
 ) USING (poll_id)
 """
 
+POLL_BACKOFF = f"""
+SELECT mode_name, symbol, last_polled_at,
+       coalesce(list_position(newest_first, 'ok') - 1, len(newest_first)) AS fruitless_polls,
+       [0, 30, 60, 120, 240, 300][least(fruitless_polls, 5) + 1] AS wait_seconds,
+       last_polled_at + to_seconds(wait_seconds) AS retry_at
+FROM (
+    SELECT mode_name, symbol, max(polled_at) AS last_polled_at,
+           list(status ORDER BY polled_at DESC, poll_id DESC) AS newest_first
+    FROM ({POLL_CHECKS}) JOIN (SELECT DISTINCT poll_id, mode_name, polled_at FROM live_polls) USING (poll_id)
+    GROUP BY mode_name, symbol
+)
+"""
+
 TICK_HOURLY_BARS = f"""
 SELECT event_type AS symbol, hour_start AS ts,
        first(value ORDER BY ticks.ts, event_id, value) AS open, max(value) AS high, min(value) AS low,

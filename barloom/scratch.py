@@ -21,8 +21,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path below the cluster's shared folder. It lasts until the application ends."""
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None)
-    return f"{_application_folder(spark.sparkContext, shared)}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_prepared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -30,6 +29,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession, label), label)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but keeping the partitions and their order exactly as they are."""
+    _prepared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Gives a function like ``materialize`` whose tables last until the block ends, as a stream's must."""
@@ -40,6 +45,10 @@ def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], Data
         folder.remove()
 
 
+def _prepared_folder(spark: SparkSession) -> str:
+    return _application_folder(spark.sparkContext, spark.conf.get(SHARED_FOLDER_SETTING, None))
+
+
 @cache
 def _application_folder(context: SparkContext, shared: str | None) -> str:
     shared = shared or context.getCheckpointDir() or _local_folder(context)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.times import MINUTE, from_epoch_millis, local_date, utc_date
 from barloom.functions.trading import LONGEST_LOOKBACK_MINUTES, lookback_minutes
+from barloom.operators.lookup import lookup
 from barloom.operators.selection import last_per_key
 from barloom.schemas import BAR_COLUMNS, BAR_KEY, BAR_SCHEMA, PROVIDER_FIELDS
 
@@ -48,7 +49,7 @@ def latest_versions(bars: DataFrame) -> DataFrame:
     return last_per_key(bars, BAR_KEY, ARRIVAL_ORDER)
 
 
-def poll_checks(polls: DataFrame) -> DataFrame:
+def poll_checks(polls: DataFrame, *more: str) -> DataFrame:
     """Per poll: what it brought, and whether it asked for a date that the exchange has not reached."""
     checked = polls.withColumns(
         {"market_date": local_date("polled_at", EXCHANGE_ZONE), "_admitted": F.filter(result_times(), is_admitted)}
@@ -67,4 +68,21 @@ def poll_checks(polls: DataFrame) -> DataFrame:
         F.expr("bigint(size(_admitted)) AS admitted"),
         F.array_min("_admitted").alias("first_ts"),
         F.array_max("_admitted").alias("last_ts"),
+        *more,
     ).distinct()
+
+
+def poll_backoff(polls: DataFrame, first_wait: int = 30, longest_wait: int = 300) -> DataFrame:
+    """Per mode and symbol: how many polls in a row have brought nothing, and when to ask again.
+
+    The wait, in seconds, doubles with each fruitless poll, so that a dead feed is not hammered. One poll
+    with usable bars ends it.
+    """
+    feed, place = ["mode_name", "symbol"], F.struct(*POLL_ORDER)
+    checks = poll_checks(polls, "mode_name", "polled_at")
+    successes = checks.where("status = 'ok'").groupBy(*feed).agg(F.max(place).alias("_success"))
+    fruitless = F.count_if(F.col("_success").isNull() | (place > F.col("_success"))).alias("fruitless_polls")
+    streaks = lookup(checks, successes, feed).groupBy(*feed).agg(F.max("polled_at").alias("last_polled_at"), fruitless)
+    wait = f"IF(fruitless_polls = 0, 0, int(least({first_wait} * pow(2, fruitless_polls - 1), {longest_wait})))"
+    retry_at = f"timestamp_micros(unix_micros(last_polled_at) + {wait} * 1000000L)"
+    return streaks.selectExpr("*", f"{wait} AS wait_seconds", f"{retry_at} AS retry_at")

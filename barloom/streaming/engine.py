@@ -9,7 +9,6 @@ are played in parallel.
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from barloom.functions.intervals import Interval
 from barloom.functions.times import DAY, MINUTE, period_no
 from barloom.functions.trading import MIN_LIVE_BARS
 from barloom.models.trees import TreeModel
+from barloom.operators.lookup import join_summaries
 from barloom.operators.pieces import with_even_pieces
 from barloom.operators.risk import gate_windows, with_gates
 from barloom.operators.selection import last_per_key
@@ -110,7 +110,7 @@ def _poll_chunks(cached: DataFrame, polls: DataFrame, cache_size: int, chunk_bar
     first = "CASE WHEN _judged THEN _home WHEN is_new THEN _home + 1 ELSE 0 END"
     last = f"CASE WHEN _judged THEN _home WHEN _day > {SLICE} THEN _final ELSE least(_reach, _final) END"
     own, context = bars.where("is_new").selectExpr("*", "true AS _judged"), versions.selectExpr("*", "false AS _judged")
-    routed = own.unionByName(context).join(days, day_key).where(f"{first} <= {last}")
+    routed = join_summaries(own.unionByName(context), days, day_key).where(f"{first} <= {last}")
     chunk = F.expr(f"explode(sequence({first}, {last})) AS {CHUNK}")
     return routed.select("symbol", chunk, "_judged", "mode_name", *ARRIVAL_ORDER, *live_features.minute_columns())
 
@@ -142,26 +142,18 @@ def _poll_vectors(chunks: DataFrame, rules: Sequence[Rule], cache_size: int) ->
 def _play_chunk(
     bars: pd.DataFrame, intervals: Mapping[str, Sequence[Interval]], windows: Sequence[int], cache_size: int
 ) -> pd.DataFrame:
-    """Every minute of the chunk has a slot. Polls fill slots, and the cache is the last filled ones."""
-    bars = bars.sort_values(list(ARRIVAL_ORDER))
-    times = np.unique(bars["micros"])
-    minutes, filled = np.empty((len(VALUES), len(times))), np.zeros(len(times), bool)
-
-    earlier = bars[~bars["_judged"]].drop_duplicates("micros", keep="last")
-    slots = times.searchsorted(earlier["micros"])
-    minutes[:, slots], filled[slots] = earlier[list(VALUES)].to_numpy().T, True
-
-    polled = bars[bars["_judged"]].drop_duplicates(["poll_id", "micros"], keep="last", ignore_index=True)
-    slots, values = times.searchsorted(polled["micros"]), polled[list(VALUES)].to_numpy().T
+    """Fill a cache with the chunk's earlier bars, then merge its polls one by one and take the vectors."""
+    bars, cache = bars.sort_values(list(ARRIVAL_ORDER)), live_features.MinuteCache(cache_size)
+    cache.merge(*live_features.minute_arrays(bars[~bars["_judged"]]))
+    polled = bars[bars["_judged"]].reset_index()
+    micros, values = live_features.minute_arrays(polled)
     polls = polled[["symbol", "mode_name", *POLL_ORDER]].drop_duplicates("poll_id")
 
     vectors = []
     for poll, start, end in zip(polls.to_dict("records"), polls.index, [*polls.index[1:], len(polled)]):
-        minutes[:, slots[start:end]], filled[slots[start:end]] = values[:, start:end], True
-        kept = np.flatnonzero(filled)[-cache_size:]
-        cache = times[kept], minutes.take(kept, axis=1)
+        cache.merge(micros[start:end], values[:, start:end])
         for interval in intervals.get(poll["mode_name"], ()):
-            labels, judged = live_features.interval_bars(*cache, interval)
+            labels, judged = cache.bars(interval)
             if len(labels) >= MIN_LIVE_BARS:
                 closes = judged[VALUES.index("close")]
                 spreads = [live_features.spread(closes[-size:]) if size <= len(closes) else None for size in windows]

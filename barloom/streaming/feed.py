@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from barloom.functions.formulas import EARLIER, over, with_formulas
 from barloom.operators import feed
+from barloom.operators.lookup import join_summaries
 from barloom.sources.batch_table import complete_numbers, write_once
 from barloom.sources.signal_log import dashboard_events, json_line
 from barloom.streaming.jobs import MicroBatchJob, Snapshots
@@ -119,5 +120,5 @@ def _number_lines(batch: DataFrame, batch_id: int) -> DataFrame:
     """A part is the share of a file that one task reads, in order. Only one row per part is ordered globally."""
     earlier_lines = f"coalesce(sum(count) {over([], ['part'], EARLIER)}, 0)"
     starts = with_formulas(batch.groupBy("part").count(), _start=f"{batch_id * _LINES_PER_BATCH}L + {earlier_lines}")
-    placed = batch.withColumn("_place", F.monotonically_increasing_id()).join(starts, "part")
+    placed = join_summaries(batch.withColumn("_place", F.monotonically_increasing_id()), starts, ["part"])
     return placed.selectExpr(f"_start + row_number() {over(['part'], ['_place'])} AS line_id", "value AS line")

@@ -2,7 +2,7 @@
 
 The VWAP starts at the cache's first minute, and that moves on with every poll, so polls cannot share
 windows. As a join this would pair each poll with all 5,000 cached minutes; here the cache is an array
-that is updated in place. The parity check holds these formulas to those of the batch operators.
+that each poll updates. The parity check holds these formulas to those of the batch operators.
 """
 
 from collections.abc import Sequence
@@ -25,6 +25,8 @@ UNCHANGED_BARS = Interval("1m", width=1)
 
 VECTOR_FIELDS = f"bar_interval string, micros bigint, bar_count bigint, price double, {doubles(FEATURES)}"
 
+Bars = tuple[np.ndarray, np.ndarray]
+
 
 def minute_columns() -> list[Column]:
     """A minute bar as the builder takes it: epoch ``micros``, and values that are finite or missing."""
@@ -44,24 +46,45 @@ def cache_vectors(cache: DataFrame, intervals: Sequence[Interval], min_bars: int
     )
 
 
-def interval_bars(micros: np.ndarray, values: np.ndarray, interval: Interval) -> tuple[np.ndarray, np.ndarray]:
-    """Labels and values of the bins that have all four prices. ``values`` has a row for each of the five."""
-    bins = (micros - interval.origin) // interval.width
-    starts = np.flatnonzero(np.diff(bins, prepend=bins[:1] - 1))
-    places = np.arange(len(bins))
-    opens, highs, lows, closes, volumes = values
-    bars = np.stack(
-        [
-            np.append(opens, np.nan)[np.minimum.reduceat(np.where(np.isnan(opens), len(bins), places), starts)],
-            np.fmax.reduceat(highs, starts),
-            np.fmin.reduceat(lows, starts),
-            np.append(closes, np.nan)[np.maximum.reduceat(np.where(np.isnan(closes), -1, places), starts)],
-            np.add.reduceat(np.where(np.isnan(volumes), 0, volumes), starts),
-        ]
-    )
-    complete = ~np.isnan(bars).any(axis=0)
-    labels = bins[starts[complete]] * interval.width + interval.origin + interval.label_offset
-    return labels, bars.compress(complete, axis=1)
+class MinuteCache:
+    """One symbol's ``size`` newest minutes. Arrays of values have a row for each of the five."""
+
+    def __init__(self, size: int):
+        self.size = size
+        self.micros, self.values = np.empty(0, np.int64), np.empty((len(VALUES), 0))
+        self._built: dict[Interval, Bars] = {}
+
+    def merge(self, micros: np.ndarray, values: np.ndarray) -> None:
+        """Take in minutes in their order of arrival; the last version of each wins."""
+        if not len(micros):
+            return
+        untouched = self.micros.searchsorted(micros.min())
+        times, latest = np.unique(np.concatenate([micros[::-1], self.micros[untouched:]]), return_index=True)
+        versions = np.concatenate([values[:, ::-1], self.values[:, untouched:]], axis=1)[:, latest]
+        self.micros = np.concatenate([self.micros[:untouched], times])[-self.size :]
+        self.values = np.concatenate([self.values[:, :untouched], versions], axis=1)[:, -self.size :]
+        for interval, (starts, bars) in self._built.items():
+            valid = starts.searchsorted(_bin_start(times[0], interval))
+            self._built[interval] = starts[:valid], bars[:, :valid]
+
+    def bars(self, interval: Interval) -> Bars:
+        """Labels and values of the bins that have all four prices.
+
+        Only the first bin, which may have lost minutes, and those from the earliest change on are built anew.
+        """
+        starts, bars = self._built.get(interval, (self.micros[:0], self.values[:, :0]))
+        first = starts.searchsorted(self.micros[0])
+        if first == len(starts):
+            parts = [_aggregate(self.micros, self.values, interval)]
+        else:
+            head, tail = self.micros.searchsorted([starts[first], starts[-1] + interval.width])
+            parts = [
+                _aggregate(self.micros[:head], self.values[:, :head], interval),
+                (starts[first:], bars[:, first:]),
+                _aggregate(self.micros[tail:], self.values[:, tail:], interval),
+            ]
+        starts, bars = self._built[interval] = tuple(np.concatenate(arrays, axis=-1) for arrays in zip(*parts))
+        return starts + interval.label_offset, bars
 
 
 def newest_vector(labels: np.ndarray, bars: np.ndarray, settings: FeatureSettings = STANDARD) -> dict:
@@ -119,12 +142,40 @@ def spread(values: np.ndarray) -> float:
     return float(((offsets * offsets).sum() - offsets.sum() ** 2 / len(values)) / (len(values) - 1)) ** 0.5
 
 
+def minute_arrays(minutes: pd.DataFrame) -> Bars:
+    """The times and values of rows with the ``minute_columns``."""
+    return minutes["micros"].to_numpy(), minutes[list(VALUES)].to_numpy().T
+
+
+def _bin_start(micros: np.ndarray, interval: Interval) -> np.ndarray:
+    return micros - (micros - interval.origin) % interval.width
+
+
+def _aggregate(micros: np.ndarray, values: np.ndarray, interval: Interval) -> Bars:
+    """Starts and values of the bins that have all four prices."""
+    if not len(micros):
+        return micros, values
+    starts, firsts = np.unique(_bin_start(micros, interval), return_index=True)
+    places = np.arange(len(micros))
+    opens, highs, lows, closes, volumes = values
+    bars = np.array(
+        [
+            np.append(opens, np.nan)[np.minimum.reduceat(np.where(np.isnan(opens), len(micros), places), firsts)],
+            np.fmax.reduceat(highs, firsts),
+            np.fmin.reduceat(lows, firsts),
+            np.append(closes, np.nan)[np.maximum.reduceat(np.where(np.isnan(closes), -1, places), firsts)],
+            np.add.reduceat(np.where(np.isnan(volumes), 0, volumes), firsts),
+        ]
+    )
+    complete = ~np.isnan(bars).any(axis=0)
+    return starts[complete], bars.compress(complete, axis=1)
+
+
 def _symbol_vectors(minutes: pd.DataFrame, intervals: Sequence[Interval], min_bars: int) -> pd.DataFrame:
-    minutes = minutes.sort_values("micros")
-    symbol, micros, values = minutes["symbol"].iat[0], minutes["micros"].to_numpy(), minutes[list(VALUES)].to_numpy().T
-    vectors = []
+    symbol, cache, vectors = minutes["symbol"].iat[0], MinuteCache(len(minutes)), []
+    cache.merge(*minute_arrays(minutes))
     for interval in intervals:
-        labels, bars = interval_bars(micros, values, interval)
+        labels, bars = cache.bars(interval)
         if len(labels) >= min_bars:
             vectors.append({"symbol": symbol, "bar_interval": interval.name, **newest_vector(labels, bars)})
     return pd.DataFrame(vectors)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barloom.functions.formulas import EARLIER, SO_FAR, over, with_formulas
 from barloom.functions.intervals import LIVE_INTERVALS
 from barloom.functions.times import DAY
-from barloom.operators.lookup import lookup
+from barloom.operators.lookup import join_summaries, lookup
 from barloom.operators.pieces import PIECE, with_even_pieces
 from barloom.operators.resample import aggregate_bins, has_all_prices
 from barloom.operators.selection import first_per_key
@@ -106,7 +106,7 @@ class LateBars(MicroBatchJob):
         fronts = fronts.selectExpr(*day_key, f"max(_front) {over(['symbol'], [PIECE], EARLIER)} AS _earlier_front")
         days = with_formulas(days, _day_front=f"max(ts) {over(day_key, [*POLL_ORDER, 'ts'], SO_FAR)}")
         late = "int(ts < greatest(_earlier_front, _day_front))"
-        new = days.join(fronts, day_key).where("is_new")
+        new = join_summaries(days, fronts, day_key).where("is_new")
         return new.selectExpr("symbol", f"1 - {late} AS fresh", f"{late} AS late", "-1 AS repeats")
 
 

@@ -28,7 +28,7 @@ def test_every_option_belongs_to_a_command():
     assert used == set(cli.OPTIONS)
 
 
-def test_from_provider_files_to_the_dashboard(spark, run, tmp_path):
+def test_from_provider_files_to_the_dashboard(spark, run, tmp_path, capsys):
     lines = [
         f"AAA,{b['volume']},{b['open']},{b['close']},{b['high']},{b['low']},{millis(b['ts']) * 10**6}"
         for b in walk("AAA", 600, damage=0)
@@ -52,6 +52,11 @@ def test_from_provider_files_to_the_dashboard(spark, run, tmp_path):
     assert set(tuples(DashboardFeed(spark, f"{tmp_path}/feed").result(), "symbol", "bar_interval")) >= {("AAA", "2m")}
     assert not (tmp_path / "engine" / "alert_log").exists()
 
+    capsys.readouterr()
+    assert run("show-model --registry @lab/model_registry") == run("show-feed --out @feed --symbol AAA") == 0
+    shown = capsys.readouterr().out
+    assert "validation_auc" in shown and "|AAA   |2m" in shown
+
 
 def test_the_engine_does_not_start_without_a_model(run, tmp_path):
     assert run(f"engine --inbox @ --registry @absent --settings {SETTINGS} --out @engine --once") == 2

@@ -1,5 +1,6 @@
 """Resampling: which bin a minute falls into, and what missing values do to it."""
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -7,11 +8,13 @@ from hypothesis import strategies as st
 from barloom.functions.intervals import LIVE_INTERVALS, RESEARCH_INTERVALS, WEEKLY, Interval
 from barloom.operators.resample import resample
 from barloom.schemas import VALUES
+from barloom.streaming.live_features import MinuteCache
 from tests import brute_force
-from tests.builders import INF, NAN, at, bar
+from tests.builders import INF, NAN, at, bar, millis
 from tests.compare import assert_same_rows, tuples
 
 _VALUE = st.one_of(st.integers(1, 50).map(float), st.sampled_from([None, NAN, INF]))
+_POLL = st.lists(st.tuples(st.integers(-20, 20), st.tuples(*[_VALUE] * 5)), min_size=1)
 
 
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)
@@ -26,6 +29,22 @@ def test_live_bars_equal_a_loop(table, minutes):
     assert_same_rows(resample(table("minute_bars", bars), LIVE_INTERVALS), expected)
 
 
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.tuples(_POLL, st.sets(st.sampled_from(LIVE_INTERVALS))), min_size=4), st.integers(1, 25))
+def test_the_live_cache_keeps_its_bars_in_step_with_merges_and_evictions(polls, size):
+    cache, minutes = MinuteCache(size), {}
+    for brought, intervals in polls:
+        bars = [bar(minute, *values) for minute, values in brought]
+        values = np.array([values for _, values in brought], float).T
+        cache.merge(np.array([millis(each["ts"]) * 1000 for each in bars]), np.where(np.isinf(values), NAN, values))
+        minutes = dict(sorted({**minutes, **{each["ts"]: each for each in bars}}.items())[-size:])
+        for interval in intervals:
+            labels, built = cache.bars(interval)
+            expected = brute_force.live_bars(list(minutes.values()), interval.name)
+            assert labels.tolist() == [millis(row["ts"]) * 1000 for row in expected]
+            assert built.T.tolist() == [[row[name] for name in VALUES] for row in expected]
+
+
 def test_a_minute_on_an_edge_opens_a_research_bar_and_closes_a_live_bar(table):
     bars = table("minute_bars", [bar(4, 1.0), bar(5, 2.0), bar(6, 3.0)])
     both = resample(bars, [Interval.left_closed("5min"), Interval.right_closed("5m")])
