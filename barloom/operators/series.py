@@ -62,7 +62,8 @@ class Series:
     """Which columns identify a series, and how finely long series are cut.
 
     Keys and ``ts`` must not be null, and ``ts`` must be unique within a series. The two sizes only
-    affect how work is spread, never the result.
+    affect how work is spread, never the result. A slice lasts ``slice_bars`` bar widths and is never cut,
+    so a feed with many bars per minute wants a smaller number.
     """
 
     keys: tuple[str, ...] = ("symbol",)

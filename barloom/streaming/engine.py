@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.functions.formulas import EARLIER, SO_FAR, WHOLE, over, with_formulas
 from barloom.functions.intervals import Interval
 from barloom.functions.times import DAY, MINUTE, period_no
 from barloom.functions.trading import MIN_LIVE_BARS
@@ -21,7 +22,7 @@ from barloom.operators.lookup import join_summaries
 from barloom.operators.pieces import with_even_pieces
 from barloom.operators.risk import gate_windows, with_gates
 from barloom.operators.selection import last_per_key
-from barloom.operators.series import CHUNK, SLICE, locate_slices
+from barloom.operators.series import CHUNK
 from barloom.operators.signals import DECISION_COLUMNS, SIGNAL_SERIES, classify, tradable, with_rules
 from barloom.schemas import FEATURES, VALUES
 from barloom.scratch import temporary_tables
@@ -35,8 +36,9 @@ from barloom.streaming.cache import CACHE_BARS, BarCache
 from barloom.streaming.hysteresis import SERIES_FIELDS, last_signals, resume_holding
 from barloom.streaming.jobs import MicroBatchJob, Snapshots, after_state, newer_than_state
 
-CHUNK_BARS = 2_048
+CHUNK_BARS = 4_096
 
+_DAY_KEY = ("symbol", "_poll_day")
 _SIGNAL_SCHEMA = """
     poll_id bigint, bar_interval string, mode_name string, symbol string, ts timestamp,
     signal string, prob double, price double, model_version string
@@ -88,29 +90,39 @@ class LiveEngine(MicroBatchJob):
             )
 
 
+def _day_routes(bars: DataFrame, cache_size: int, chunk_bars: int) -> DataFrame:
+    """Per symbol and day of polling: its chunk, the last chunk that its bars can reach, and the final one.
+
+    Days are packed into chunks by the bars that their polls brought. Once later days have brought
+    ``cache_size`` distinct minutes of their own, a day's bars have left the cache for good.
+    """
+    own_minutes = F.collect_set(F.when(F.expr("is_new AND _bar_day = _poll_day"), period_no("ts", MINUTE)))
+    days = bars.groupBy(*_DAY_KEY).agg(F.count_if("is_new").alias("_bars"), F.size(own_minutes).alias("_minutes"))
+    in_order, so_far, earlier = (over(["symbol"], ["_poll_day"], frame) for frame in ("", SO_FAR, EARLIER))
+    days = with_formulas(
+        days, _pack=f"coalesce(sum(_bars) {earlier}, 0) div {chunk_bars}", _minutes=f"sum(_minutes) {so_far}"
+    )
+    days = with_formulas(days, _home=f"dense_rank() {over(['symbol'], ['_pack'])} - 1")
+    days = with_formulas(days, _next=f"coalesce(lead(_home) {in_order}, _home)")
+    while_cached = over(["symbol"], ["_minutes"], f"RANGE BETWEEN UNBOUNDED PRECEDING AND {cache_size} FOLLOWING")
+    whole = over(["symbol"], ["_minutes"], WHOLE)
+    return days.selectExpr(*_DAY_KEY, "_home", f"max(_next) {while_cached} AS _reach", f"max(_home) {whole} AS _final")
+
+
 def _poll_chunks(cached: DataFrame, polls: DataFrame, cache_size: int, chunk_bars: int) -> DataFrame:
     """Per chunk, the admitted bars of its polls (``_judged``) and the earlier bars that may be in its cache.
 
-    Days of polling are measured by the distinct minutes of that very day which they brought. Once later
-    days have brought ``cache_size`` of those, a bar has left the cache for good, unless it is dated ahead
-    of its poll; such a bar goes to all later chunks.
+    Of the earlier bars, each day passes on only its last version. A bar that is dated ahead of its poll may
+    stay in the cache for any time, so it goes to all later chunks.
     """
     bars = after_state(cached, admitted_bars(each_once(polls), "mode_name"))
-    bars = bars.withColumns({SLICE: period_no("polled_at", DAY), "_day": period_no("ts", DAY)})
-    day_key = ["symbol", SLICE]
-    versions = last_per_key(bars, [*day_key, "ts", "is_new"], ARRIVAL_ORDER)
-    own_minutes = F.collect_set(F.when(F.expr(f"is_new AND _day = {SLICE}"), period_no("ts", MINUTE)))
-    days = bars.groupBy(*day_key).agg(F.size(own_minutes).alias("_bars"))
-    days = locate_slices(days, ["symbol"]).selectExpr(
-        *day_key,
-        f"_bars_before div {chunk_bars} AS _home",
-        f"(_bars_before + _bars + {cache_size}) div {chunk_bars} AS _reach",
-        f"(series_bars - _last_bars) div {chunk_bars} AS _final",
-    )
+    bars = bars.withColumns({"_poll_day": period_no("polled_at", DAY), "_bar_day": period_no("ts", DAY)})
+    versions = last_per_key(bars, [*_DAY_KEY, "ts", "is_new"], ARRIVAL_ORDER)
+    days = _day_routes(bars, cache_size, chunk_bars)
     first = "CASE WHEN _judged THEN _home WHEN is_new THEN _home + 1 ELSE 0 END"
-    last = f"CASE WHEN _judged THEN _home WHEN _day > {SLICE} THEN _final ELSE least(_reach, _final) END"
+    last = "CASE WHEN _judged THEN _home WHEN _bar_day > _poll_day THEN _final ELSE _reach END"
     own, context = bars.where("is_new").selectExpr("*", "true AS _judged"), versions.selectExpr("*", "false AS _judged")
-    routed = join_summaries(own.unionByName(context), days, day_key).where(f"{first} <= {last}")
+    routed = join_summaries(own.unionByName(context), days, _DAY_KEY).where(f"{first} <= {last}")
     chunk = F.expr(f"explode(sequence({first}, {last})) AS {CHUNK}")
     return routed.select("symbol", chunk, "_judged", "mode_name", *ARRIVAL_ORDER, *live_features.minute_columns())
 

@@ -17,6 +17,7 @@ from barloom.operators.matrix import stratified_split, training_matrix
 from barloom.plans import training
 from barloom.plans.features import build_feature_table
 from barloom.queries import features as queries
+from barloom.queries.catalog import QUERIES
 from barloom.schemas import FEATURES
 from barloom.sources.tables import literal_table
 from tests import newton_boosting
@@ -169,3 +170,23 @@ def test_each_interval_with_enough_rows_gets_its_own_model(spark, table, out):
     saved = spark.read.json(f"{out}/interval_models/3m/metrics")
     assert tuples(saved, "bar_interval", "features") == [("3m", list(FEATURES))]
     assert spark.read.parquet(f"{out}/interval_models/2m/trees").count() == QUICK.trees
+
+
+@pytest.mark.parametrize(
+    ("name", "key"),
+    [
+        ("stratified_split", ["symbol", "ts"]),
+        ("holdout_predictions", ["symbol", "ts"]),
+        ("train_model", ["model_version"]),
+        ("feature_importance", ["feature"]),
+        ("boosting_loss_curve", ["round_no"]),
+        ("train_and_tune_threshold", ["threshold_pct"]),
+        ("train_per_interval", ["bar_interval"]),
+        ("retrain_and_deploy", ["poll_id", "bar_interval"]),
+    ],
+)
+def test_training_queries_give_one_full_row_per_key_on_awkward_rows(spark, odd_dir, monkeypatch, name, key):
+    monkeypatch.setattr(training, "fit", lambda split, features, _: fit(split, features, QUICK))
+    rows = records(QUERIES[name](spark, odd_dir))
+    assert 0 < len(rows) == len({tuple(row[column] for column in key) for row in rows})
+    assert not any(None in row.values() for row in rows)
