@@ -9,6 +9,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from barloom import commands
@@ -79,7 +80,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = configure(SparkSession.getActiveSession() or build_session(master))
     try:
         checks = command(spark, **options) or ()
-    except (LookupError, ValueError) as refusal:
+    except (AnalysisException, FileNotFoundError, LookupError, ValueError) as refusal:
         logging.getLogger(__package__).error("%s", refusal)
         return 2
     for check in checks:

@@ -22,6 +22,7 @@ from barloom.functions.intervals import interval_width
 from barloom.functions.times import MINUTE
 from barloom.operators.lookup import join_summaries
 from barloom.scratch import materialize
+from barloom.session import parallelism
 
 CHUNK = "_chunk"
 SLICE = "_slice"
@@ -109,7 +110,8 @@ class Series:
         return sliced, locate_slices(slices, self.keys, [f"_{name}" for name in totals])
 
     def _gather(self, routed: DataFrame, totals: Formulas) -> Chunks:
-        chunks = Chunks(routed, self.keys)
+        # Windows cost much more than their bytes suggest, so Spark must not merge these partitions by size.
+        chunks = Chunks(routed.repartition(parallelism(routed.sparkSession), *self.keys, CHUNK), self.keys)
         so_far = chunks.over(SO_FAR)
         running = {name: f"first(_{name}_before) {so_far} + sum({term}) {so_far}" for name, term in totals.items()}
         return chunks.add(bar_no=f"first(_bars_before) {so_far} + row_number() {so_far}", **running)

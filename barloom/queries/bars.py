@@ -11,7 +11,7 @@ from barloom.queries.inputs import open_store
 from barloom.schemas import BAR_COLUMNS
 from barloom.scratch import scratch_folder
 from barloom.sources.flatfiles import watched_bars
-from barloom.sources.tables import load_table, table_path
+from barloom.sources.tables import load_table, spread_out, table_path
 
 WARM_UP_BARS = 400
 
@@ -52,7 +52,7 @@ def store_append_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_upsert_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the history after merging the polls, with what became of each bar."""
     store = open_store(spark, data_dir)
-    store.upsert_polls(load_table(spark, data_dir, "live_polls"))
+    store.upsert_polls(spread_out(load_table(spark, data_dir, "live_polls")))
     return store.minutes.read().selectExpr(*BAR_COLUMNS, f"IF(origin = '{FROM_HISTORY}', 'kept', origin) AS outcome")
 
 
@@ -60,4 +60,4 @@ def resample_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the timeframes, merge the polls into the history, and give the bars that this replaces or adds."""
     store = open_store(spark, data_dir)
     store.build_timeframes()
-    return store.refresh_timeframes(store.upsert_polls(load_table(spark, data_dir, "live_polls")))
+    return store.refresh_timeframes(store.upsert_polls(spread_out(load_table(spark, data_dir, "live_polls"))))

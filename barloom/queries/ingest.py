@@ -8,7 +8,7 @@ from barloom.plans.ingest import IngestRun, quarantine, save_replay_bars, summar
 from barloom.schemas import BAR_COLUMNS
 from barloom.scratch import scratch_folder
 from barloom.sources import flatfiles, polls, responses, run_metadata, ticks
-from barloom.sources.tables import load_table
+from barloom.sources.tables import load_table, spread_out
 
 SYNC_START, SYNC_END = datetime.date(2024, 1, 1), datetime.date(2024, 12, 31)
 
@@ -52,17 +52,17 @@ def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary per past ingest run, from whatever metadata its stages left."""
-    return summarize_runs(load_table(spark, data_dir, "run_metas"), scratch_folder(spark, "runs"))
+    return summarize_runs(spread_out(load_table(spark, data_dir, "run_metas")), scratch_folder(spark, "runs"))
 
 
 def run_resample_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bars each past run resampled per symbol and timeframe."""
-    return run_metadata.resample_counts(load_table(spark, data_dir, "run_metas"))
+    return run_metadata.resample_counts(spread_out(load_table(spark, data_dir, "run_metas")))
 
 
 def api_response_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar of every API response, typed."""
-    bars = responses.response_bars(load_table(spark, data_dir, "api_responses"))
+    bars = responses.response_bars(spread_out(load_table(spark, data_dir, "api_responses")))
     return bars.select("request_id", "element_no", "request_date", *BAR_COLUMNS)
 
 
@@ -85,12 +85,12 @@ def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poll_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per poll, how many of its bars lie within the lookback and whether its date is ahead of the exchange."""
-    return polls.poll_checks(load_table(spark, data_dir, "live_polls"))
+    return polls.poll_checks(spread_out(load_table(spark, data_dir, "live_polls")))
 
 
 def poll_backoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per mode and symbol, how long to wait before polling a feed that has stopped bringing bars."""
-    return polls.poll_backoff(load_table(spark, data_dir, "live_polls"))
+    return polls.poll_backoff(spread_out(load_table(spark, data_dir, "live_polls")))
 
 
 def tick_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:

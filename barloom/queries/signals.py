@@ -13,7 +13,7 @@ from barloom.queries.inputs import engine_rules, served_model
 from barloom.scratch import materialize, scratch_folder
 from barloom.session import concurrently
 from barloom.sources.signal_log import LIVE, SHADOW, read_written_logs, typed_records
-from barloom.sources.tables import load_table, write_table
+from barloom.sources.tables import load_table, spread_out, write_table
 
 
 def signal_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def signal_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log's records, whatever their form, as one typed table."""
-    records = typed_records(load_table(spark, data_dir, "signal_lines"))
+    records = typed_records(spread_out(load_table(spark, data_dir, "signal_lines")))
     return write_table(records, scratch_folder(spark, "log"), "signal_records")
 
 

@@ -18,8 +18,9 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from barloom.session import parallelism, warn_about
 from barloom.sources.files import SharedPath
@@ -28,7 +29,8 @@ from barloom.sources.flatfiles import RAW_SUFFIX, parse_lines, with_layout
 BLOCK_LINES = 100_000
 BLOCK_BYTES = 1 << 20
 
-# Gzip cannot be split. Beyond this size one task only unpacks a file, and others parse its blocks.
+# A compressed file up to the first size is always parsed by the task that unpacks it, one beyond the second never.
+SMALL_FILE_BYTES = 128 << 10
 LARGE_FILE_BYTES = 32 << 20
 
 UNREADABLE = "unreadable_file"
@@ -74,12 +76,9 @@ class LandingFolder:
         in_order = members.repartition(parallelism(self.spark), "file_path").sortWithinPartitions("file_path", "block")
         return in_order.mapInArrow(partial(_write_files, self.root), "file_path string, error string")
 
-    def parse(self, files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+    def parse(self, files: DataFrame) -> DataFrame:
         """``parse_lines`` over the listed files. A damaged archive gives one rejected row and no bars."""
-        unpack = partial(_read_files, self.root)
-        small = files.where(F.col("length") <= large_file_bytes).mapInArrow(unpack, _BLOCK_SCHEMA)
-        large = files.where(F.col("length") > large_file_bytes).mapInArrow(unpack, _BLOCK_SCHEMA)
-        blocks = small.unionByName(large.repartition("file_path", "first_line_no"))
+        blocks = self._unpack(files)
         lines = with_layout(blocks.withColumn("header", F.col("header").cast("string"))).selectExpr(
             "*", r"posexplode(split(string(text), '\n')) AS (offset, line)"
         )
@@ -87,7 +86,18 @@ class LandingFolder:
         reason = F.when(F.col("damaged"), UNREADABLE).otherwise(F.col("reason"))
         return parse_lines(lines).withColumn("reason", reason).drop("damaged")
 
-    def _listing(self, reader, suffix: str) -> DataFrame:
+    def _unpack(self, files: DataFrame) -> DataFrame:
+        """Gzip cannot be split, so the blocks of a file that is more than one task's share are dealt out."""
+        total, largest = files.selectExpr("coalesce(sum(length), 0)", "coalesce(max(length), 0)").first()
+        share = min(max(total // parallelism(self.spark), SMALL_FILE_BYTES), LARGE_FILE_BYTES)
+        read = partial(_read_files, self.root)
+        blocks = files.where(F.col("length") <= share).mapInArrow(read, _BLOCK_SCHEMA)
+        if largest <= share:
+            return blocks
+        large = files.where(F.col("length") > share).mapInArrow(read, _BLOCK_SCHEMA)
+        return blocks.unionByName(large.repartition(parallelism(self.spark), "file_path", "first_line_no"))
+
+    def _listing(self, reader: DataFrameReader | DataStreamReader, suffix: str) -> DataFrame:
         reader = reader.format("binaryFile").schema(_LISTING_SCHEMA)
         listed = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}").load(self.root)
         stored = F.substr("path", F.lit(len(self.root) + 2))

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barloom import schemas
-from barloom.session import configure
+from barloom.session import configure, parallelism
 from barloom.sources.files import SharedPath
 
 TABLE_SCHEMAS = {
@@ -46,6 +46,14 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def spread_out(stored: DataFrame) -> DataFrame:
+    """Spread a stored table over the cores if its files are too small to make enough tasks.
+
+    For rows that unpack into many, such as JSON bodies and polls, a few megabytes are a lot for one task.
+    """
+    return stored.hint("rebalance") if stored.rdd.getNumPartitions() <= parallelism(stored.sparkSession) else stored
+
+
 def read_bar_table(spark: SparkSession, path: str) -> DataFrame:
     """The bar table at ``path``; fails naming the required columns that it lacks."""
     bars = configure(spark).read.parquet(path)

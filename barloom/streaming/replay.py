@@ -11,6 +11,7 @@ from barloom.operators.pieces import PIECE, with_balanced_pieces
 from barloom.session import configure, parallelism
 from barloom.sources.files import SharedPath
 from barloom.sources.landing import LandingFolder
+from barloom.sources.tables import spread_out
 from barloom.streaming.jobs import StreamJob
 
 # A replay has at least this many deliveries, and more if a task's share of one would exceed this many rows.
@@ -45,7 +46,7 @@ class Replay:
         as_text: Column | None = None,
     ):
         self.spark, self.folder, self.count = configure(rows.sparkSession), folder, deliveries or _delivery_count(rows)
-        cut = with_balanced_pieces(rows, order, self.count)
+        cut = spread_out(with_balanced_pieces(rows, order, self.count))
         if as_text is not None:
             cut = cut.select(as_text.alias("value"), PIECE)
         file_format = "parquet" if as_text is None else "text"

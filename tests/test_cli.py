@@ -58,6 +58,10 @@ def test_from_provider_files_to_the_dashboard(spark, run, tmp_path, capsys):
     assert "validation_auc" in shown and "|AAA   |2m" in shown
 
 
+def test_an_absent_input_is_refused(run):
+    assert run("build-features --bars @absent --out @lab") == 2
+
+
 def test_the_engine_does_not_start_without_a_model(run, tmp_path):
     assert run(f"engine --inbox @ --registry @absent --settings {SETTINGS} --out @engine --once") == 2
     assert not (tmp_path / "engine").exists()

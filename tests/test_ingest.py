@@ -9,10 +9,11 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from barloom.plans.ingest import IngestRun, save_replay_bars, summarize_runs
 from barloom.schemas import BAR_COLUMNS
-from barloom.sources.landing import LandingFolder
+from barloom.sources.landing import SMALL_FILE_BYTES, LandingFolder
 from barloom.sources.run_metadata import read_metadata, resample_counts
 from tests.builders import HEADER, at, bar, csv_line, file_lines, result
 from tests.compare import assert_same_rows, records, tuples
@@ -57,11 +58,13 @@ def test_no_path_leads_out_of_the_landing_folder(spark, table, tmp_path):
     assert tuples(landing.files(), "file_path") == [(path,) for path in paths]
 
 
-def test_a_large_file_is_parsed_by_several_tasks_with_the_same_line_numbers(spark, tmp_path):
+def test_a_large_file_is_dealt_out_in_blocks_with_the_same_line_numbers(spark, tmp_path):
     lines = [HEADER, *(csv_line("AAA", minute) for minute in range(70_000))]
     (tmp_path / "big.csv.gz").write_bytes(gzip.compress("\r\n".join(lines).encode()))
     landing = LandingFolder(spark, str(tmp_path))
-    parsed = landing.parse(landing.files(), large_file_bytes=1000)
+    assert (tmp_path / "big.csv.gz").stat().st_size > SMALL_FILE_BYTES
+    parsed = landing.parse(landing.files())
+    assert parsed.select(F.spark_partition_id()).distinct().count() > 1
     assert tuples(parsed, "line_no", "ts", "reason") == [(minute + 2, at(minute), None) for minute in range(70_000)]
 
 
