@@ -8,12 +8,11 @@ summary row per piece. All they ask of the column ``PIECE`` is that it never dec
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from barloom.functions.formulas import EARLIER, SO_FAR, WHOLE, over, with_formulas
-from barloom.functions.times import whole_units
+from barloom.functions.times import DAY, period_no
 from barloom.operators.selection import with_costly_column
 from barloom.scratch import materialize
 from barloom.session import parallelism
@@ -23,9 +22,9 @@ PIECE_ROWS = 65_536
 MOST_PIECES = 32_768
 
 
-def with_even_pieces(rows: DataFrame, position: Column, width: Column | int = PIECE_ROWS) -> DataFrame:
-    """Pieces of equal width, for an integer order whose density is bounded, such as unique ids."""
-    return rows.withColumn(PIECE, whole_units(position, width))
+def with_daily_pieces(rows: DataFrame, ts: str) -> DataFrame:
+    """One piece per UTC day of the column ``ts``, for groups that grow at a bounded rate, such as a symbol's polls."""
+    return rows.withColumn(PIECE, period_no(ts, DAY))
 
 
 def with_balanced_pieces(rows: DataFrame, order: Sequence[str], pieces: int | None = None) -> DataFrame:
@@ -40,15 +39,16 @@ def with_balanced_pieces(rows: DataFrame, order: Sequence[str], pieces: int | No
     place = F.struct(*order)
     sample = rows.select(place.alias("place")).sample(min(1.0, max(8 * pieces, 1024) / total), seed=0)
     places = sample.selectExpr("sort_array(collect_list(place)) AS places")
-    spaced = f"transform(sequence(1L, {pieces}), k -> get(places, int(k * size(places) div {pieces})))"
-    (text,) = places.selectExpr(f"to_json(array_compact({spaced}))").first()
-    cuts = F.sort_array(F.from_json(F.lit(text), ArrayType(sample.schema["place"].dataType)))
+    spaced = f"transform(sequence(1L, {pieces}), k -> to_json(get(places, int(k * size(places) div {pieces}))))"
+    (cuts,) = places.selectExpr(f"array_compact({spaced})").first()
 
-    # A binary search, unrolled so that it compiles: ``_below`` ends as the number of cuts up to the row.
-    searched = rows.withColumns({"_place": place, "_cuts": cuts, "_below": F.lit(0)})
+    # A binary search with one projection per level, so that it compiles and each cut is in the plan once.
+    searched, level_type = rows.withColumns({"_place": place, "_node": F.lit(0)}), places.schema["places"].dataType
     for step in (2**power for power in reversed(range((pieces - 1).bit_length()))):
-        searched = with_formulas(searched, _below=f"_below + IF(get(_cuts, _below + {step - 1}) <= _place, {step}, 0)")
-    return with_costly_column(searched, PIECE, F.col("_below")).select(*rows.columns, PIECE)
+        level = F.from_json(F.lit(f"[{','.join(cuts[step - 1 :: 2 * step])}]"), level_type)
+        goes_right = F.when(F.get(level, "_node") <= F.col("_place"), 1).otherwise(0)
+        searched = searched.withColumn("_node", 2 * F.col("_node") + goes_right)
+    return with_costly_column(searched, PIECE, F.col("_node")).select(*rows.columns, PIECE)
 
 
 def values_at_ranks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], ranks: str) -> DataFrame:

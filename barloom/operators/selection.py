@@ -28,14 +28,14 @@ def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pic
 def newest(rows: DataFrame, keys: Sequence[str], order: str, count: int, rank: str = "_rank") -> DataFrame:
     """Each key's ``count`` rows with the greatest ``order``, numbered from 1 in column ``rank``.
 
-    A key's rows first compete within salted groups, so the final ranking sees at most
-    ``SALTS * count`` of them.
+    Rows first compete within groups of input partitions, so the final ranking sees at most
+    ``SALTS * count`` rows of a key. Spark applies each limit before its shuffle as well.
     """
-    salt = F.pmod(F.xxhash64(order), SALTS)
-    for groups in ([*keys, salt], keys):
+    rows = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
+    for groups in ([*keys, "_salt"], keys):
         place = F.row_number().over(Window.partitionBy(*groups).orderBy(F.desc(order)))
         rows = rows.withColumn(rank, place).where(F.col(rank) <= count)
-    return rows
+    return rows.drop("_salt")
 
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -19,7 +19,7 @@ from barloom.functions.times import DAY, MINUTE, period_no
 from barloom.functions.trading import MIN_LIVE_BARS
 from barloom.models.trees import TreeModel
 from barloom.operators.lookup import join_summaries
-from barloom.operators.pieces import with_even_pieces
+from barloom.operators.pieces import with_daily_pieces
 from barloom.operators.risk import gate_windows, with_gates
 from barloom.operators.selection import last_per_key
 from barloom.operators.series import CHUNK
@@ -79,7 +79,7 @@ class LiveEngine(MicroBatchJob):
         decisions = with_gates(classify(with_rules(scored, self.rules))).select(*DECISION_COLUMNS, *POLL_ORDER)
         with temporary_tables(self.spark) as keep:
             unseen = keep(newer_than_state(decisions, previous, SIGNAL_SERIES, POLL_ORDER))
-            held = keep(resume_holding(previous, with_even_pieces(unseen, F.unix_micros("polled_at"), DAY), POLL_ORDER))
+            held = keep(resume_holding(previous, with_daily_pieces(unseen, "polled_at"), POLL_ORDER))
             signals = tradable(held).where("is_new AND passes")
             logs = log_lines(signals, self.run_mode).items()
             concurrently(

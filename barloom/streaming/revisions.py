@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from barloom.functions.formulas import EARLIER, SO_FAR, over, with_formulas
 from barloom.functions.intervals import LIVE_INTERVALS
-from barloom.functions.times import DAY
 from barloom.operators.lookup import join_summaries, lookup
-from barloom.operators.pieces import PIECE, with_even_pieces
+from barloom.operators.pieces import PIECE, with_daily_pieces
 from barloom.operators.resample import aggregate_bins, has_all_prices
 from barloom.operators.selection import first_per_key
 from barloom.schemas import BAR_KEY, INTERVAL_BAR_KEY, INTERVAL_BAR_SCHEMA, VALUES, doubles
@@ -100,7 +99,7 @@ class LateBars(MicroBatchJob):
     @staticmethod
     def _sighting_tallies(sightings: DataFrame) -> DataFrame:
         """With each poll's bars in time order, a bar is late exactly if a later bar was sighted before it."""
-        days = with_even_pieces(sightings, F.unix_micros("polled_at"), DAY)
+        days = with_daily_pieces(sightings, "polled_at")
         day_key = ["symbol", PIECE]
         fronts = days.groupBy(*day_key).agg(F.max("ts").alias("_front"))
         fronts = fronts.selectExpr(*day_key, f"max(_front) {over(['symbol'], [PIECE], EARLIER)} AS _earlier_front")

@@ -10,11 +10,15 @@ from barloom import cli, commands
 from barloom.plans import health
 from barloom.plans.store import BarStore
 from barloom.streaming.feed import DashboardFeed
-from tests.builders import HEADER, bar, file_lines, millis, overlapping_polls, poll, score, walk
+from tests.builders import HEADER, bar, csv_line, file_lines, millis, overlapping_polls, poll, score, walk
 from tests.compare import tuples
 from tests.odd_tables import write_tables
 
-SETTINGS = Path(__file__).parents[1] / "examples" / "engine.yaml"
+
+@pytest.fixture
+def settings() -> Path:
+    pytest.importorskip("yaml")
+    return Path(__file__).parents[1] / "examples" / "engine.yaml"
 
 
 @pytest.fixture
@@ -28,7 +32,7 @@ def test_every_option_belongs_to_a_command():
     assert used == set(cli.OPTIONS)
 
 
-def test_from_provider_files_to_the_dashboard(spark, run, tmp_path, capsys):
+def test_from_provider_files_to_the_dashboard(spark, run, settings, tmp_path, capsys):
     lines = [
         f"AAA,{b['volume']},{b['open']},{b['close']},{b['high']},{b['low']},{millis(b['ts']) * 10**6}"
         for b in walk("AAA", 600, damage=0)
@@ -38,7 +42,7 @@ def test_from_provider_files_to_the_dashboard(spark, run, tmp_path, capsys):
         "live_polls": overlapping_polls(walk("AAA", 500), 0),
     }
     write_tables(spark, str(tmp_path), tables)
-    served = f"--registry @lab/model_registry --settings {SETTINGS}"
+    served = f"--registry @lab/model_registry --settings {settings}"
 
     assert run("ingest --provider @flatfile_lines.parquet --symbols AAA --out @data") == 0
     assert run("train --bars @data/minute_bars --out @lab --tree-count 2") == 0
@@ -58,16 +62,27 @@ def test_from_provider_files_to_the_dashboard(spark, run, tmp_path, capsys):
     assert "validation_auc" in shown and "|AAA   |2m" in shown
 
 
+def test_the_ingest_stages_can_be_run_one_by_one(spark, run, tmp_path):
+    write_tables(spark, str(tmp_path), {"flatfile_lines": file_lines("2024-03-04.csv.gz", HEADER, csv_line("AAA", 0))})
+    days, into = "--start 2024-03-04 --end 2024-03-05", "--out @data --run-id 5"
+    assert run(f"sync --provider @flatfile_lines.parquet --landing @landing {days} {into}") == 0
+    assert run(f"extract --landing @landing --symbols AAA {into}") == 0
+    assert run(f"resample --bars @data/minute_bars --intervals 5min 2H {into}") == 0
+    assert run("run-summary --out @data") == 0
+    summary = spark.read.json(f"{tmp_path}/data/run_summary")
+    assert tuples(summary, "run_id", "downloaded", "missing", "rows_total", "resampled_rows") == [(5, 1, 1, 1, 2)]
+
+
 def test_an_absent_input_is_refused(run):
     assert run("build-features --bars @absent --out @lab") == 2
 
 
-def test_the_engine_does_not_start_without_a_model(run, tmp_path):
-    assert run(f"engine --inbox @ --registry @absent --settings {SETTINGS} --out @engine --once") == 2
+def test_the_engine_does_not_start_without_a_model(run, settings, tmp_path):
+    assert run(f"engine --inbox @ --registry @absent --settings {settings} --out @engine --once") == 2
     assert not (tmp_path / "engine").exists()
 
 
-def test_keeping_a_store_and_stream_tables_up_to_date(spark, run, tmp_path):
+def test_keeping_a_store_and_stream_tables_up_to_date(spark, run, settings, tmp_path):
     tables = {"minute_bars": [bar(0, 1.0)], "live_polls": [poll(1, 5, [bar(1, 2.0)])], "scored_bars": [score(1, 0.9)]}
     write_tables(spark, str(tmp_path), tables)
     (tmp_path / "more.csv").write_text("timestamp,open,high,low,close,volume\n2024-03-04T00:02:00Z,3,3,3,3,1\n")
@@ -76,7 +91,7 @@ def test_keeping_a_store_and_stream_tables_up_to_date(spark, run, tmp_path):
     inputs = "--history @minute_bars.parquet --bars @more/minute_bars --polls @live_polls.parquet"
     assert run(f"update-store --store @store {inputs} --compact") == 0
     assert run("follow --job changes --inbox @live_polls.parquet --out @polls") == 0
-    assert run(f"follow-scores --inbox @scored_bars.parquet --settings {SETTINGS} --out @scores") == 0
+    assert run(f"follow-scores --inbox @scored_bars.parquet --settings {settings} --out @scores") == 0
 
     days = BarStore(spark, f"{tmp_path}/store").timeframes.read().where("bar_interval = '1D'")
     assert tuples(days, "open", "close", "volume") == [(1.0, 3.0, 3.0)]

@@ -4,7 +4,6 @@ import datetime
 from pathlib import Path
 
 import pytest
-import yaml
 from pyspark.sql import functions as F
 
 from barloom.functions.json_fields import number_field, parse_document
@@ -62,6 +61,7 @@ def test_a_bar_file_without_time_or_volume_is_refused_by_name(spark, table, out)
 
 
 def test_the_example_settings_become_rules():
+    yaml = pytest.importorskip("yaml")
     config = yaml.safe_load((Path(__file__).parents[1] / "examples" / "engine.yaml").read_text())
     config["modes"]["off"] = {"enabled": False, "derived_intervals": ["2m"]}
     rules = rules_from_config({**config, "hysteresis_buffer": 0.05})
