@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.formulas import EARLIER, SO_FAR, over, with_formulas
 from barloom.functions.intervals import LIVE_INTERVALS
+from barloom.functions.times import DAY
 from barloom.operators.lookup import join_summaries, lookup
 from barloom.operators.pieces import PIECE, with_daily_pieces
 from barloom.operators.resample import aggregate_bins, has_all_prices
@@ -51,7 +52,7 @@ class BarChanges(MicroBatchJob):
             concurrently(
                 self.spark,
                 lambda: self.changes.write(numbered.where("_changed"), batch_id),
-                lambda: self.open_bars.save(_within_reach(numbered.where("_is_latest")), batch_id),
+                lambda: self.open_bars.save(_within_reach(numbered.where("_is_latest"), numbered), batch_id),
             )
 
     def result(self) -> DataFrame:
@@ -82,7 +83,7 @@ class LateBars(MicroBatchJob):
             concurrently(
                 self.spark,
                 lambda: self.counts.save(totals.select("*", "_last.*"), batch_id),
-                lambda: self.sightings.save(_within_reach(sightings), batch_id),
+                lambda: self.sightings.save(_within_reach(sightings, sightings), batch_id),
             )
 
     def result(self) -> DataFrame:
@@ -112,9 +113,12 @@ class LateBars(MicroBatchJob):
 class IntervalBars(MicroBatchJob):
     """Keeps a table of live interval bars, the unfinished ones included, in step with the polls.
 
-    A correction can lower a high, so the bins that it touches are built again from their minutes.
+    A correction can lower a high, so the bins that it touches are built again from their minutes. The
+    latest poll wins whenever it arrives, so a poll may be delivered up to ``GRACE`` after newer ones.
     """
 
+    GRACE = DAY
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.minutes = Snapshots(spark, f"{folder}/open_minutes", POLLED_BAR_SCHEMA)
@@ -123,13 +127,14 @@ class IntervalBars(MicroBatchJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         known = self.minutes.before(batch_id)
         widest = max(interval.width for interval in LIVE_INTERVALS)
+        arrived = _within_reach(polls.admitted_bars(batch), known, self.GRACE)
         with temporary_tables(self.spark) as keep:
-            minutes = keep(polls.latest_versions(after_state(known, polls.admitted_bars(_unseen(batch, known)))))
+            minutes = keep(polls.latest_versions(after_state(known, arrived)))
             touched = aggregate_bins(minutes, LIVE_INTERVALS, flags=["is_new"]).where("is_new")
             concurrently(
                 self.spark,
                 lambda: self.bars.write(touched.withColumn(DELETED, ~has_all_prices()), batch_id),
-                lambda: self.minutes.save(_within_reach(minutes, widest), batch_id),
+                lambda: self.minutes.save(_within_reach(minutes, minutes, self.GRACE + widest), batch_id),
             )
 
     def result(self) -> DataFrame:
@@ -140,8 +145,8 @@ def _unseen(batch: DataFrame, state: DataFrame) -> DataFrame:
     return newer_than_state(batch, state, ["symbol"], POLL_ORDER)
 
 
-def _within_reach(bars: DataFrame, margin_micros: int = 0) -> DataFrame:
-    """The polled bars that a later poll of their symbol could bring again, and those within a margin of them."""
+def _within_reach(bars: DataFrame, seen: DataFrame, margin_micros: int = 0) -> DataFrame:
+    """The bars that a poll after their symbol's last one in ``seen`` could bring, and those within a margin of them."""
     horizon = F.max(F.unix_micros("polled_at")) - polls.LONGEST_LOOKBACK - margin_micros
-    horizons = bars.groupBy("symbol").agg(horizon.alias("_horizon"))
-    return lookup(bars, horizons, ["symbol"]).where("unix_micros(ts) >= _horizon")
+    horizons = seen.groupBy("symbol").agg(horizon.alias("_horizon"))
+    return lookup(bars, horizons, ["symbol"]).where("_horizon IS NULL OR unix_micros(ts) >= _horizon").drop("_horizon")
