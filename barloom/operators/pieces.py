@@ -37,7 +37,7 @@ def with_balanced_pieces(rows: DataFrame, order: Sequence[str], pieces: int | No
     total = max(rows.count(), 1)
     pieces = min(pieces or max(parallelism(rows.sparkSession), math.ceil(total / PIECE_ROWS)), MOST_PIECES)
     place = F.struct(*order)
-    sample = rows.select(place.alias("place")).sample(min(1.0, max(8 * pieces, 1024) / total), seed=0)
+    sample = rows.select(place.alias("place")).sample(fraction=min(1.0, max(8 * pieces, 1024) / total), seed=0)
     places = sample.selectExpr("sort_array(collect_list(place)) AS places")
     spaced = f"transform(sequence(1L, {pieces}), k -> to_json(get(places, int(k * size(places) div {pieces}))))"
     (cuts,) = places.selectExpr(f"array_compact({spaced})").first()

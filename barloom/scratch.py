@@ -17,6 +17,7 @@ from barloom.sources.files import OwnFolder
 from barloom.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -45,6 +46,17 @@ def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], Data
         folder.remove()
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees an action's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def _prepared_folder(spark: SparkSession) -> str:
     return _application_folder(spark.sparkContext, spark.conf.get(SHARED_FOLDER_SETTING, None))
 

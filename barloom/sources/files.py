@@ -1,7 +1,15 @@
 """Folder operations on whatever file system Spark is configured for."""
 
+import re
+from dataclasses import dataclass
+from urllib.parse import quote
+
+from pyarrow.fs import FileSystem
 from pyspark import SparkContext
 
+# Hadoop's names for the file systems that Arrow can open too, and Arrow's names for them.
+_ARROW_SCHEMES = {name: name for name in ("file", "hdfs", "s3", "gs", "abfs", "abfss")} | {"s3a": "s3"}
+
 
 class SharedPath:
     """A path as Spark resolves it: local, on HDFS or in an object store."""
@@ -16,6 +24,11 @@ class SharedPath:
         """The absolute path with its scheme."""
         return self._files.makeQualified(self._path).toString()
 
+    @property
+    def resolved(self) -> str:
+        """Like ``qualified``, for an existing path, but on the file system behind any mount table."""
+        return self._files.resolvePath(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -46,3 +59,24 @@ class OwnFolder(SharedPath):
 
     def remove_at_exit(self) -> None:
         self._files.deleteOnExit(self._path)
+
+
+@dataclass(frozen=True)
+class TaskFolder:
+    """A shared folder whose files Python tasks open themselves, with the credentials of their environment."""
+
+    uri: str
+
+    @classmethod
+    def at(cls, folder: SharedPath) -> "TaskFolder":
+        """Fails at once, before any task starts, if tasks could not open the folder's file system."""
+        scheme, host, path = re.fullmatch(r"([\w+.-]+):(?://([^/]*))?(.*)", folder.resolved, re.DOTALL).groups("")
+        if scheme not in _ARROW_SCHEMES:
+            raise ValueError(f"tasks cannot open {folder.qualified}: use one of {', '.join(_ARROW_SCHEMES)}")
+        found = cls(f"{_ARROW_SCHEMES[scheme]}://{host}{quote(path)}")
+        found.open()
+        return found
+
+    def open(self) -> tuple[FileSystem, str]:
+        """The file system, and the folder's path in it."""
+        return FileSystem.from_uri(self.uri)
