@@ -12,17 +12,22 @@ from pyspark.sql import functions as F
 # parsed as the first element of an array, and only counts if the element after it is this mark.
 _END_MARK = "end_of_document"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_UNLIMITED = dict.fromkeys(["maxStringLen", "maxNumLen"], str(2**31 - 1))
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **_UNLIMITED}
+
+# The VARIANT parser refuses very long strings and numbers. No text this short can reach one of its limits.
+_WITHIN_ALL_LIMITS = 1_000
 
 
 def is_well_formed(text: Column | str) -> Column:
-    """Whether ``text`` is one JSON value and nothing else; never null."""
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    return F.try_variant_get(pair, "$[1]", "string").eqNullSafe(_END_MARK)
+    """Whether ``text``, of any length, is one JSON value and nothing else; never null."""
+    pair = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
+    unlimited = F.when(F.octet_length(text) > _WITHIN_ALL_LIMITS, F.get(F.from_json(pair, "array<string>", _STRICT), 1))
+    return F.coalesce(F.try_variant_get(F.try_parse_json(pair), "$[1]", "string"), unlimited).eqNullSafe(_END_MARK)
 
 
 def parse_document(text: Column | str) -> Column:
-    """``text`` as a VARIANT; null if it is null or malformed."""
+    """``text`` as a VARIANT; null if it is null, malformed, or beyond the limits of that type."""
     return F.when(is_well_formed(text), F.try_parse_json(text))
 
 

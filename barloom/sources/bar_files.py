@@ -1,40 +1,80 @@
 """Bar files from other tools: Parquet or CSV, with column names in any case."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import io
+import re
+from collections.abc import Iterator
+from functools import partial, reduce
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from barloom.schemas import VALUES, require_columns
+from barloom.session import collect_bounded
+from barloom.sources.files import SharedPath, TaskFolder
+
+MOST_LAYOUTS = 1_000
 
 _COLUMN_TYPES = {"timestamp": TimestampType(), **dict.fromkeys(VALUES, DoubleType())}
 
 
 def read_bar_files(spark: SparkSession, path: str, file_format: str, default_symbol: str | None = None) -> DataFrame:
-    """Bars, with ``source_format``, from files that have a ``timestamp``, four prices and a volume.
+    """Bars, with ``source_format``, from a file or folder of files that have a ``timestamp``, prices and a volume.
 
-    Files without a symbol column get ``default_symbol``. Times without an offset are UTC. A CSV file whose
-    header differs from its neighbours', or a value of the wrong type, fails the read: no bar is lost.
+    Each file is read by its own columns. One without a symbol column gets ``default_symbol``, and one that
+    lacks another column fails the read by name, as does a value of the wrong type: no bar is lost. Times
+    without an offset are UTC.
     """
-    readers = {"csv": _read_csv, "parquet": lambda session, source: session.read.parquet(source)}
+    readers = {"csv": _read_csv, "parquet": lambda reader, files: reader.parquet(*files)}
     if file_format not in readers:
         raise ValueError(f"bar files must be csv or parquet, not {file_format!r}")
-    files = readers[file_format](spark, path)
-    files = files.toDF(*(name.lower() for name in files.columns))
-    if "symbol" not in files.columns and default_symbol is not None:
-        files = files.withColumn("symbol", F.lit(default_symbol))
-    require_columns(files, ["symbol", *_COLUMN_TYPES], path)
-    return files.select(
-        F.col("symbol").cast("string"),
-        _instant(files).alias("ts"),
-        *(F.col(name).cast("double") for name in VALUES),
-        F.lit(file_format).alias("source_format"),
-    )
-
-
-def _read_csv(spark: SparkSession, path: str) -> DataFrame:
-    names = spark.read.csv(path, header=True).columns
+    tables = []
+    for files in _files_by_layout(spark, path, file_format):
+        reader = spark.read if files[0] == "" else spark.read.option("basePath", path)
+        rows = readers[file_format](reader, [path + re.sub(r"[][{}*?\\]", r"\\\g<0>", name) for name in files])
+        tables.append(_as_bars(rows, default_symbol, path + files[0]))
+    if not tables:
+        raise FileNotFoundError(f"there are no bar files in {path}")
+    return reduce(DataFrame.unionByName, tables).withColumn("source_format", F.lit(file_format))
+
+
+def _files_by_layout(spark: SparkSession, path: str, file_format: str) -> list[list[str]]:
+    """What each file adds to ``path``, grouped by header or schema. Tasks read just those."""
+    listing, root = spark.read.format("binaryFile").load(path), SharedPath(spark.sparkContext, path)
+    names = listing.select(F.substr("path", F.lit(len(root.qualified) + 1)).alias("name"))
+    layouts = names.mapInArrow(partial(_read_layouts, TaskFolder.at(root), file_format), "name string, layout binary")
+    groups = layouts.groupBy("layout").agg(F.sort_array(F.collect_list("name")).alias("names"))
+    return sorted(row.names for row in collect_bounded(groups, MOST_LAYOUTS, "layouts of bar files"))
+
+
+def _read_layouts(root: TaskFolder, file_format: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, folder = root.open()
+
+    def layout(name: str) -> bytes:
+        if file_format == "csv":
+            with files.open_input_stream(folder + name) as stream:
+                return io.BufferedReader(stream).readline().strip()
+        return str([(field.name, field.type) for field in pq.read_schema(folder + name, filesystem=files)]).encode()
+
+    for batch in batches:
+        yield batch.append_column("layout", pa.array(map(layout, batch["name"].to_pylist()), pa.binary()))
+
+
+def _read_csv(reader: DataFrameReader, files: list[str]) -> DataFrame:
+    names = reader.csv(files[0], header=True).columns
     schema = StructType([StructField(name, _COLUMN_TYPES.get(name.lower(), StringType())) for name in names])
-    return spark.read.option("timeZone", "UTC").csv(path, schema, header=True, enforceSchema=False, mode="FAILFAST")
+    return reader.option("timeZone", "UTC").csv(files, schema, header=True, enforceSchema=False, mode="FAILFAST")
+
+
+def _as_bars(rows: DataFrame, default_symbol: str | None, origin: str) -> DataFrame:
+    rows = rows.toDF(*(name.lower() for name in rows.columns))
+    if "symbol" not in rows.columns and default_symbol is not None:
+        rows = rows.withColumn("symbol", F.lit(default_symbol))
+    require_columns(rows, ["symbol", *_COLUMN_TYPES], origin)
+    values = (F.col(name).cast("double") for name in VALUES)
+    return rows.select(F.col("symbol").cast("string"), _instant(rows).alias("ts"), *values)
 
 
 def _instant(files: DataFrame) -> Column:

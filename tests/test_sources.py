@@ -3,6 +3,8 @@
 import datetime
 from pathlib import Path
 
+import pyarrow.csv
+import pyarrow.parquet
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from barloom.functions.json_fields import number_field, parse_document
 from barloom.functions.times import iso_text, parse_iso_instant
 from barloom.sources.bar_files import read_bar_files
 from barloom.sources.settings import Rule, rules_from_config
+from barloom.sources.signal_log import typed_records
 from barloom.sources.tables import literal_table
 from tests.builders import at, bar
 from tests.compare import records, tuples
@@ -60,6 +63,35 @@ def test_a_bar_file_without_time_or_volume_is_refused_by_name(spark, table, out)
         read_bar_files(spark, out, "parquet")
 
 
+@pytest.mark.parametrize("names", ["ab", "ba"])
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_each_bar_file_is_read_by_its_own_columns(spark, tmp_path, file_format, names):
+    def write(name: str, **columns) -> None:
+        prices = dict.fromkeys(["open", "high", "low"], [1.0])
+        save = {"parquet": pyarrow.parquet.write_table, "csv": pyarrow.csv.write_csv}[file_format]
+        save(pyarrow.table({"timestamp": [at(0)], **prices, **columns}), tmp_path / f"{name} [1].{file_format}")
+
+    write(names[0], symbol=["REAL"], close=[2.5], volume=[1.5])
+    write(names[1], Close=[3], Volume=[7])
+    bars = read_bar_files(spark, str(tmp_path), file_format, "DEFAULT")
+    assert tuples(bars, "symbol", "ts", "close", "volume") == [("DEFAULT", at(0), 3, 7), ("REAL", at(0), 2.5, 1.5)]
+    write("c", symbol=["REAL"], close=[1.0])
+    with pytest.raises(ValueError, match=r"c \[1\].* lacks required columns: volume"):
+        read_bar_files(spark, str(tmp_path), file_format, "DEFAULT")
+
+
+def test_a_folder_per_symbol_names_the_symbol(spark, table, out):
+    table("minute_bars", [bar(0, 1.0)]).withColumnRenamed("ts", "timestamp").write.parquet(out, partitionBy="symbol")
+    assert tuples(read_bar_files(spark, out, "parquet", "DEFAULT"), "symbol") == [("AAA",)]
+
+
+def test_an_oversized_record_is_kept_unless_it_is_malformed(spark):
+    reason, ending = F.repeat(F.col("id").cast("string"), 21_000_000), F.lit(['"}', '"', '"}{}'])[F.col("id")]
+    line = F.concat(F.lit('{"symbol": "AAA", "reason": "'), reason, ending)
+    lines = spark.range(3).select(F.col("id").alias("line_id"), line.alias("line"))
+    assert tuples(typed_records(lines), "line_id", "symbol") == [(0, "AAA")]
+
+
 def test_the_example_settings_become_rules():
     yaml = pytest.importorskip("yaml")
     config = yaml.safe_load((Path(__file__).parents[1] / "examples" / "engine.yaml").read_text())
