@@ -7,6 +7,7 @@ bars with a null or non-finite value.
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barloom.functions import candles
 from barloom.functions.candles import or_epsilon
@@ -130,7 +131,7 @@ def last_bar_features(
     chunks = series.tail(usable_bars(bars), 1, settings.context_bars, candles.TURNOVER)
     recent = _with_running_values(chunks, settings).where(f"{BARS_AFTER} < {settings.longest_window}")
     rows = _with_features(recent, settings).own_rows(max(min_bars, settings.warm_up()))
-    return rows.select(*series.keys, "ts", "close", *FEATURES)
+    return rows.select(*series.keys, "ts", F.col("series_bars").alias("bar_count"), "close", *FEATURES)
 
 
 def feature_chunks(

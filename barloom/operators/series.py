@@ -9,9 +9,13 @@ into chunks of about the same number of bars instead, and each chunk gets a copy
    which later chunks need it as context. Sparse series fill their chunks just as dense ones do.
 3. Bars follow their slice, and windows run per chunk. With the totals from step 2, positions and
    running sums are those of the whole series.
+
+The routes of step 2 are stored and measured. While they are small enough to broadcast, the bars are shuffled
+once, into their chunks. Beyond that they first meet their routes in a shuffle by slice.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -20,13 +24,15 @@ from pyspark.sql import functions as F
 from barloom.functions.formulas import EARLIER, SO_FAR, WHOLE, Formulas, over, with_formulas
 from barloom.functions.intervals import interval_width
 from barloom.functions.times import MINUTE
-from barloom.operators.lookup import join_summaries
+from barloom.operators.lookup import BROADCAST_BYTES, join_summaries
 from barloom.scratch import materialize
 from barloom.session import parallelism
 
 CHUNK = "_chunk"
 SLICE = "_slice"
 
+CHUNKS_PER_TASK = 8
+
 # How many bars of its series follow a row of a chunk.
 BARS_AFTER = "series_bars - bar_no"
 
@@ -62,14 +68,17 @@ class Chunks:
 class Series:
     """Which columns identify a series, and how finely long series are cut.
 
-    Keys and ``ts`` must not be null, and ``ts`` must be unique within a series. The two sizes only
+    Keys and ``ts`` must not be null, and ``ts`` must be unique within a series. The sizes only
     affect how work is spread, never the result. A slice lasts ``slice_bars`` bar widths and is never cut,
-    so a feed with many bars per minute wants a smaller number.
+    so a feed with many bars per minute wants a smaller number. A stream passes a ``store`` whose tables
+    last only as long as its batch.
     """
 
     keys: tuple[str, ...] = ("symbol",)
     chunk_bars: int = 65_536
     slice_bars: int = 1_440
+    broadcast_bytes: int = BROADCAST_BYTES
+    store: Callable[[DataFrame], DataFrame] | None = None
 
     def split(self, bars: DataFrame, before: int, after: int = 0, totals: Formulas | None = None) -> Chunks:
         """Chunks in which every own bar sees the ``before`` bars before it and the ``after`` after it.
@@ -79,7 +88,7 @@ class Series:
         totals = totals or {}
         sliced, slices = self._slices(bars, totals)
         routes = route_slices(slices, self.chunk_bars, before + after)
-        chunks = self._gather(join_summaries(sliced, routes, [*self.keys, SLICE]), totals)
+        chunks = self._gather(sliced, routes, totals)
         if not after:
             return chunks.add(_own="_at_home")
         # A bar belongs to the home of the last bar it looks at, so context is only ever copied forwards.
@@ -90,15 +99,14 @@ class Series:
     ) -> Chunks:
         """One chunk per series that owns its newest ``count`` bars. Older history is only summed.
 
-        Unless ``lazy``, the few slices that are needed are stored first. Spark then knows their size, and
-        while that allows a broadcast the rest of the history is never shuffled.
+        While the few slices that are needed can be broadcast, the rest of the history is never shuffled.
+        With ``lazy`` they are not stored first, which suits bars that are mostly kept and costly to compute.
         """
         totals = totals or {}
         sliced, slices = self._slices(bars, totals)
         routes = slices.where(f"_bars_before + _bars > series_bars - {count + before}")
-        key = [*self.keys, SLICE]
-        routed = join_summaries(sliced, routes, key) if lazy else sliced.join(materialize(routes, "routes"), key)
-        return self._gather(routed.withColumn(CHUNK, F.col("series_bars")), totals).add(_own=f"{BARS_AFTER} < {count}")
+        chunks = self._gather(sliced, routes.withColumn(CHUNK, F.col("series_bars")), totals, lazy)
+        return chunks.add(_own=f"{BARS_AFTER} < {count}")
 
     def _slices(self, bars: DataFrame, totals: Formulas) -> tuple[DataFrame, DataFrame]:
         bar_width = interval_width("bar_interval") if "bar_interval" in self.keys else MINUTE
@@ -109,9 +117,17 @@ class Series:
         slices = sliced.groupBy(*self.keys, SLICE).agg(F.expr("count(*) AS _bars"), *sums)
         return sliced, locate_slices(slices, self.keys, [f"_{name}" for name in totals])
 
-    def _gather(self, routed: DataFrame, totals: Formulas) -> Chunks:
+    def _gather(self, sliced: DataFrame, routes: DataFrame, totals: Formulas, lazy: bool = False) -> Chunks:
+        key, tasks, size = [*self.keys, SLICE], parallelism(sliced.sparkSession), math.inf
+        if not lazy:
+            routes = self.store(routes) if self.store else materialize(routes, "routes")
+            row_bytes = F.octet_length(F.concat_ws("", *self.keys)) + 8 * len(routes.columns)
+            size, bars = (total or 0 for total in routes.agg(F.sum(row_bytes), F.sum("_bars")).first())
+            tasks = max(tasks, math.ceil(bars / (CHUNKS_PER_TASK * self.chunk_bars)))
+        is_small = size <= self.broadcast_bytes
+        routed = sliced.join(F.broadcast(routes), key) if is_small else join_summaries(sliced, routes, key)
         # Windows cost much more than their bytes suggest, so Spark must not merge these partitions by size.
-        chunks = Chunks(routed.repartition(parallelism(routed.sparkSession), *self.keys, CHUNK), self.keys)
+        chunks = Chunks(routed.repartition(tasks, *self.keys, CHUNK), self.keys)
         so_far = chunks.over(SO_FAR)
         running = {name: f"first(_{name}_before) {so_far} + sum({term}) {so_far}" for name, term in totals.items()}
         return chunks.add(bar_no=f"first(_bars_before) {so_far} + row_number() {so_far}", **running)

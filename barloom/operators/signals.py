@@ -64,6 +64,10 @@ def hold_sides(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     pieces before it: the side of the open run, and the latest signal of either side.
     """
     piece_key = [*SIGNAL_SERIES, PIECE]
+    # Rows and piece ends share one shuffle only if they need the same of it. So all other columns break ties,
+    # and the piece cannot be null, which would give just one of them a filter.
+    rows = rows.withColumn(PIECE, F.coalesce(PIECE, F.lit(0)))
+    order = [*order, *(f"`{name}`" for name in rows.columns if name not in (*piece_key, *order))]
     beside, so_far = over(piece_key, order), over(piece_key, order, SO_FAR)
     local = with_formulas(
         rows.withColumn("_side", signal_side(F.col("raw_signal"))),

@@ -20,6 +20,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` prints."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
+
+
 def records(table: DataFrame | pa.Table | list[dict]) -> list[dict]:
     """Rows as dictionaries, with instants in UTC."""
     if isinstance(table, DataFrame):
