@@ -20,7 +20,7 @@ from barloom.schemas import BAR_COLUMNS, INTERVAL_BAR_SCHEMA
 from barloom.scratch import materialize
 from barloom.session import collect_bounded, concurrently, warn_about
 from barloom.sources import flatfiles, responses, run_metadata
-from barloom.sources.landing import LandingFolder, warn_about_skipped_files
+from barloom.sources.landing import LandingFolder, warn_about_skipped_files, without_unreadable_files
 from barloom.sources.run_metadata import document, write_stage_metadata
 from barloom.sources.tables import by_symbol, exists, literal_table, read_bar_table, write_report, write_table
 
@@ -96,6 +96,7 @@ class IngestRun:
         started = time.monotonic()
         folder = LandingFolder(self.spark, landing)
         parsed = materialize(flatfiles.without_unwatched_bars(folder.parse(folder.files()), watchlist), "parsed_lines")
+        parsed = without_unreadable_files(parsed)
         watched = flatfiles.first_bars(parsed).select(*BAR_COLUMNS)
         bars, _ = concurrently(
             self.spark,

@@ -1,6 +1,7 @@
 """Folder operations on whatever file system Spark is configured for."""
 
 import re
+from contextlib import closing
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -15,7 +16,7 @@ class SharedPath:
     """A path as Spark resolves it: local, on HDFS or in an object store."""
 
     def __init__(self, context: SparkContext, path: str):
-        self._path_class = context._jvm.org.apache.hadoop.fs.Path
+        self._jvm, self._path_class = context._jvm, getattr(context._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
@@ -37,6 +38,14 @@ class SharedPath:
         matches = self._files.globStatus(self._path_class(self._path, pattern))
         return [match.getPath().toString() for match in matches or ()]
 
+    def names(self) -> list[str]:
+        """The names of what this folder holds, from one listing; none if it does not exist."""
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)] if self.exists() else []
+
+    def read_text(self) -> str:
+        with closing(self._files.open(self._path)) as stream:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 

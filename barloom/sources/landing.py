@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from barloom.operators.lookup import lookup
 from barloom.session import parallelism, warn_about
-from barloom.sources.files import SharedPath
+from barloom.sources.files import SharedPath, TaskFolder
 from barloom.sources.flatfiles import RAW_SUFFIX, parse_lines, with_layout
 
 BLOCK_LINES = 100_000
@@ -42,13 +43,13 @@ log = logging.getLogger(__name__)
 
 
 class LandingFolder:
-    """A folder that every executor can reach. It is created if it does not exist."""
+    """A folder that every executor can reach. It is created if need be, and refused if tasks could not open it."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         path = SharedPath(spark.sparkContext, folder)
         path.make_folder()
-        self.root = path.qualified
+        self.root, self._in_tasks = path.qualified, TaskFolder.at(path)
 
     def files(self, suffix: str = RAW_SUFFIX) -> DataFrame:
         """``file_path`` and ``length`` of the landed files at any depth."""
@@ -74,10 +75,14 @@ class LandingFolder:
             .applyInArrow(_compress, "file_path string, block bigint, member binary")
         )
         in_order = members.repartition(parallelism(self.spark), "file_path").sortWithinPartitions("file_path", "block")
-        return in_order.mapInArrow(partial(_write_files, self.root), "file_path string, error string")
+        return in_order.mapInArrow(partial(_write_files, self._in_tasks), "file_path string, error string")
 
     def parse(self, files: DataFrame) -> DataFrame:
-        """``parse_lines`` over the listed files. A damaged archive gives one rejected row and no bars."""
+        """``parse_lines`` over the listed files. A damaged, missing or forbidden one ends in a rejected row.
+
+        Each archive is unpacked once, and damage may show only at its end. So store the result, and pass it
+        through ``without_unreadable_files``.
+        """
         blocks = self._unpack(files)
         lines = with_layout(blocks.withColumn("header", F.col("header").cast("string"))).selectExpr(
             "*", r"posexplode(split(string(text), '\n')) AS (offset, line)"
@@ -90,7 +95,7 @@ class LandingFolder:
         """Gzip cannot be split, so the blocks of a file that is more than one task's share are dealt out."""
         total, largest = files.selectExpr("coalesce(sum(length), 0)", "coalesce(max(length), 0)").first()
         share = min(max(total // parallelism(self.spark), SMALL_FILE_BYTES), LARGE_FILE_BYTES)
-        read = partial(_read_files, self.root)
+        read = partial(_read_files, self._in_tasks)
         blocks = files.where(F.col("length") <= share).mapInArrow(read, _BLOCK_SCHEMA)
         if largest <= share:
             return blocks
@@ -105,6 +110,15 @@ class LandingFolder:
         return listed.select(file_path.alias("file_path"), stored.alias("stored_as"), "length")
 
 
+def without_unreadable_files(stored: DataFrame) -> DataFrame:
+    """Parsed lines in which an unreadable file is nothing but its one rejected row."""
+    is_mark = F.col("reason").eqNullSafe(UNREADABLE)
+    marks = stored.where(is_mark).selectExpr("file_path", "true AS _is_unreadable")
+    if marks.isEmpty():
+        return stored
+    return lookup(stored, marks, ["file_path"]).where(is_mark | F.isnull("_is_unreadable")).select(stored.columns)
+
+
 def warn_about_skipped_files(rejected: DataFrame) -> None:
     """Log the files that were rejected as a whole."""
     skipped = rejected.where(F.col("reason").isin("bad_header", UNREADABLE))
@@ -116,11 +130,6 @@ def _stored_name(file_path: str) -> str:
     return re.sub(r"(?:^|(?<=/))[/._]", lambda match: f"%{ord(match[0]):02X}", quote(file_path))
 
 
-def _open_folder(root: str) -> tuple[FileSystem, str]:
-    scheme, host, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", root).groups("")
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}{quote(path)}")
-
-
 def _compress(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
     text = "\n".join([*block.sort_by("line_no")["line"].to_pylist(), ""])
     # Readers take "\r\n" for a line end, so a line that itself ends in "\r" needs that longer ending.
@@ -128,8 +137,8 @@ def _compress(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
     return pa.table({"file_path": [key[0]], "block": pa.array([key[1].as_py()], pa.int64()), "member": [member]})
 
 
-def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, folder = _open_folder(root)
+def _write_files(root: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, folder = root.open()
     rows = itertools.chain.from_iterable(batch.to_pylist() for batch in batches)
     for file_path, members in itertools.groupby(rows, key=lambda row: row["file_path"]):
         try:
@@ -151,28 +160,24 @@ def _write_file(files: FileSystem, path: str, members: Iterable[dict]) -> None:
     files.move(partial_path, path)
 
 
-def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, folder = _open_folder(root)
+def _read_files(root: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, folder = root.open()
     for file in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
         for block in _read_file(files, f"{folder}/{file['stored_as']}"):
             yield pa.RecordBatch.from_pylist([{"file_path": file["file_path"], **block}])
 
 
 def _read_file(files: FileSystem, path: str) -> Iterator[dict]:
-    """Blocks of whole data lines. The archive is checked first, as damage only shows at its end."""
+    """Blocks of whole data lines, then a mark if the file proves unreadable. Other errors make Spark try again."""
     try:
         with files.open_input_stream(path, compression=None) as raw, gzip.open(raw) as archive:
-            while archive.read(BLOCK_BYTES):
-                pass
-    except (gzip.BadGzipFile, EOFError, zlib.error) as error:
+            header, line_no = _without_line_ends(archive.readline()), 2
+            while block := archive.read(BLOCK_BYTES) + archive.readline():
+                text = _without_line_ends(block)
+                yield {"header": header, "first_line_no": line_no, "text": text, "damaged": False}
+                line_no += text.count(b"\n") + 1
+    except (FileNotFoundError, PermissionError, gzip.BadGzipFile, EOFError, zlib.error) as error:
         yield {"header": b"", "first_line_no": 0, "text": str(error).encode(), "damaged": True}
-        return
-    with files.open_input_stream(path, compression=None) as raw, gzip.open(raw) as archive:
-        header, line_no = _without_line_ends(archive.readline()), 2
-        while block := archive.read(BLOCK_BYTES) + archive.readline():
-            text = _without_line_ends(block)
-            yield {"header": header, "first_line_no": line_no, "text": text, "damaged": False}
-            line_no += text.count(b"\n") + 1
 
 
 def _without_line_ends(lines: bytes) -> bytes:

@@ -1,6 +1,7 @@
 """Playing a stored table back as a stream, to backfill a streaming job or try one out on history."""
 
 import math
+import uuid
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barloom.operators.pieces import PIECE, with_balanced_pieces
+from barloom.scratch import scratch_folder
 from barloom.session import configure, parallelism
 from barloom.sources.files import SharedPath
 from barloom.sources.landing import LandingFolder
-from barloom.sources.tables import spread_out
+from barloom.sources.tables import spread_out, write_table
 from barloom.streaming.jobs import StreamJob
 
 # A replay has at least this many deliveries, and more if a task's share of one would exceed this many rows.
@@ -34,7 +36,8 @@ def folder_stream(
 class Replay:
     """A table written as replay files: consecutive stretches of ``order`` that are delivered one by one.
 
-    The files are Parquet, or lines of text if ``as_text`` says how to write a row as one.
+    The files are Parquet, or lines of text if ``as_text`` says how to write a row as one. Replays in
+    the same ``folder`` share an inbox, so a job can play one after the other.
     """
 
     def __init__(
@@ -44,23 +47,25 @@ class Replay:
         folder: str,
         deliveries: int | None = None,
         as_text: Column | None = None,
+        fewest_deliveries: int = FEWEST_DELIVERIES,
     ):
-        self.spark, self.folder, self.count = configure(rows.sparkSession), folder, deliveries or _delivery_count(rows)
+        self.spark, self.count = configure(rows.sparkSession), deliveries or _delivery_count(rows, fewest_deliveries)
+        self._name = uuid.uuid4().hex[:12]
+        self._waiting, self.inbox = f"{folder}/waiting-{self._name}", f"{folder}/inbox"
         cut = spread_out(with_balanced_pieces(rows, order, self.count))
         if as_text is not None:
             cut = cut.select(as_text.alias("value"), PIECE)
         file_format = "parquet" if as_text is None else "text"
-        cut.withColumnRenamed(PIECE, "delivery").write.save(f"{folder}/waiting", file_format, partitionBy="delivery")
-        self.inbox = f"{folder}/inbox"
+        cut.withColumnRenamed(PIECE, "delivery").write.save(self._waiting, file_format, partitionBy="delivery")
         SharedPath(self.spark.sparkContext, self.inbox).make_folder()
         self.stream = folder_stream(self.spark, self.inbox, cut.drop(PIECE).schema, file_format)
 
     def deliveries(self) -> Iterator[int]:
         """Move one stretch after the other into the folder that ``stream`` reads, pausing after each."""
         for number in range(self.count):
-            waiting = SharedPath(self.spark.sparkContext, f"{self.folder}/waiting/delivery={number}")
+            waiting = SharedPath(self.spark.sparkContext, f"{self._waiting}/delivery={number}")
             if waiting.exists():
-                waiting.move_to(f"{self.inbox}/{number:06d}")
+                waiting.move_to(f"{self.inbox}/{self._name}-{number:06d}")
                 yield number
 
     def play(self, job: StreamJob) -> DataFrame:
@@ -76,15 +81,16 @@ class Replay:
 
 def replay_files(lines: DataFrame, landing: LandingFolder, job: StreamJob, deliveries: int | None = None) -> DataFrame:
     """Land the provider's files in the order of their paths, running ``job`` after each delivery."""
-    deliveries = deliveries or _delivery_count(lines)
-    cut = with_balanced_pieces(lines, ["file_path"], deliveries)
+    deliveries = deliveries or _delivery_count(lines, FEWEST_DELIVERIES)
+    cut = with_balanced_pieces(lines, ["file_path"], deliveries).withColumnRenamed(PIECE, "delivery")
+    staged = write_table(cut, scratch_folder(lines.sparkSession, "replay"), "lines", partition_by=["delivery"])
     for number in range(deliveries):
-        (failure,) = landing.land(cut.where(F.col(PIECE) == number)).agg(F.min("error")).first()
+        (failure,) = landing.land(staged.where(F.col("delivery") == number)).agg(F.min("error")).first()
         if failure:
             raise OSError(failure)
         job.catch_up(landing.arrivals())
     return job.result()
 
 
-def _delivery_count(rows: DataFrame) -> int:
-    return max(FEWEST_DELIVERIES, math.ceil(rows.count() / (DELIVERY_ROWS_PER_TASK * parallelism(rows.sparkSession))))
+def _delivery_count(rows: DataFrame, fewest: int) -> int:
+    return max(fewest, math.ceil(rows.count() / (DELIVERY_ROWS_PER_TASK * parallelism(rows.sparkSession))))

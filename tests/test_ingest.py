@@ -6,17 +6,24 @@ The CSV lines and the damaged archives are made up for these tests.
 import datetime
 import gzip
 import json
+import re
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
+from pyarrow.fs import LocalFileSystem
 from pyspark.sql import functions as F
 
 from barloom.plans.ingest import IngestRun, save_replay_bars, summarize_runs
 from barloom.schemas import BAR_COLUMNS
+from barloom.scratch import materialize
+from barloom.sources import landing as landing_module
+from barloom.sources.files import TaskFolder
 from barloom.sources.landing import SMALL_FILE_BYTES, LandingFolder
 from barloom.sources.run_metadata import read_metadata, resample_counts
+from barloom.streaming.replay import replay_files
 from tests.builders import HEADER, at, bar, csv_line, file_lines, result
-from tests.compare import assert_same_rows, records, tuples
+from tests.compare import assert_same_rows, physical_plan, records, tuples
 
 MARCH_4, MARCH_7 = datetime.date(2024, 3, 4), datetime.date(2024, 3, 7)
 
@@ -111,6 +118,39 @@ def test_extract_skips_damaged_and_unusable_files_whole(spark, watchlist, tmp_pa
     assert "cut.csv.gz: unreadable_file" in caplog.text and "columns.csv.gz: bad_header" in caplog.text
 
 
+def test_an_archive_is_unpacked_once_and_late_damage_takes_all_its_rows(spark, tmp_path, monkeypatch):
+    archive = gzip.compress("\n".join([HEADER, *(csv_line("AAA", minute) for minute in range(70_000))]).encode())
+    for name, content in {"whole": archive, "cut": archive[:-20], "gone": archive}.items():
+        (tmp_path / f"{name}.csv.gz").write_bytes(content)
+    folder = LandingFolder(spark, str(tmp_path))
+    listed = materialize(folder.files(), "listing")
+    (tmp_path / "gone.csv.gz").unlink()
+    parsed = landing_module.without_unreadable_files(materialize(folder.parse(listed), "parsed"))
+    assert tuples(parsed.groupBy("file_path", "reason").count()) == [
+        ("cut.csv.gz", "unreadable_file", 1),
+        ("gone.csv.gz", "unreadable_file", 1),
+        ("whole.csv.gz", None, 70_000),
+    ]
+
+    opened, open_archive = [], gzip.open
+    monkeypatch.setattr(gzip, "open", lambda raw: opened.append(raw) or open_archive(raw))
+    assert len(list(landing_module._read_file(LocalFileSystem(), f"{tmp_path}/whole.csv.gz"))) > len(opened) == 1
+
+
+def test_a_file_system_that_tasks_cannot_open_is_refused_at_once():
+    with pytest.raises(ValueError, match="tasks cannot open ftp://host/landing"):
+        TaskFolder.at(SimpleNamespace(resolved="ftp://host/landing", qualified="ftp://host/landing"))
+
+
+def test_each_delivery_of_a_file_replay_reads_only_its_own_lines(spark, provider, tmp_path, monkeypatch):
+    folder, plans = LandingFolder(spark, str(tmp_path)), []
+    land = folder.land
+    monkeypatch.setattr(folder, "land", lambda lines: plans.append(physical_plan(lines, "formatted")) or land(lines))
+    landed = replay_files(provider, folder, SimpleNamespace(catch_up=lambda _: None, result=folder.files), deliveries=3)
+    assert landed.count() == 3
+    assert all(re.search(rf"PartitionFilters: .*delivery#\d+ = {n}", plan) for n, plan in enumerate(plans))
+
+
 def test_an_empty_extract_keeps_its_schema_and_is_not_resampled(spark, watchlist, tmp_path, out, caplog):
     run = IngestRun(spark, out)
     assert run.extract(str(tmp_path / "nothing"), watchlist).isEmpty()
