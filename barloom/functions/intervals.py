@@ -59,6 +59,10 @@ RESEARCH_INTERVALS = tuple(
 RIGHT_CLOSED_INTERVALS = tuple(map(Interval.right_closed, ("2m", "3m", "5m", "10m", "4h", "1d")))
 LIVE_INTERVALS = (*RIGHT_CLOSED_INTERVALS, WEEKLY)
 
+# The live engine can also judge its minutes as they are, which bins of one microsecond leave them.
+SINGLE_MINUTES = Interval("1m", width=1)
+ENGINE_INTERVALS = (SINGLE_MINUTES, *LIVE_INTERVALS)
+
 
 def interval_width(name: str) -> Column:
     """The width of the interval that column ``name`` names; a minute for any other name."""

@@ -13,7 +13,7 @@ from barloom.operators.indicators import last_bar_features, usable_bars
 from barloom.operators.summaries import recent_bars
 from barloom.schemas import BAR_COLUMNS, BAR_KEY, FEATURES
 from barloom.scratch import materialize
-from barloom.streaming.live_features import UNCHANGED_BARS, cache_vectors
+from barloom.streaming.live_features import cache_vectors
 
 PARITY_BARS = 400
 FEWEST_PARITY_BARS = 200
@@ -67,7 +67,7 @@ def feature_parity(bars: DataFrame) -> DataFrame:
     recent = materialize(recent_bars(usable_bars(bars), PARITY_BARS).select(*BAR_COLUMNS), "recent_bars")
     sides = {
         "research_value": last_bar_features(recent, FEWEST_PARITY_BARS),
-        "live_value": cache_vectors(recent, [UNCHANGED_BARS], FEWEST_PARITY_BARS),
+        "live_value": cache_vectors(recent, FEWEST_PARITY_BARS),
         "history_value": last_bar_features(bars, FEWEST_PARITY_BARS),
     }
     research, live, history = (side.unpivot(BAR_KEY, FEATURES, "feature", name) for name, side in sides.items())

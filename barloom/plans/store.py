@@ -10,7 +10,7 @@ from barloom.schemas import BAR_COLUMNS, BAR_KEY, BAR_SCHEMA, INTERVAL_BAR_KEY,
 from barloom.scratch import materialize
 from barloom.sources.batch_table import DELETED, BatchTable
 from barloom.sources.polls import admitted_bars, latest_versions
-from barloom.sources.tables import time_span_filter
+from barloom.sources.tables import touched_days_filter
 
 # How a minute bar came into the store: with the history, from a daily file, or from a poll that
 # inserted it or replaced an earlier version.
@@ -21,12 +21,12 @@ class BarStore:
     """Two batch tables in one folder, for one writer at a time.
 
     A change is one new batch, so a stop leaves the store as it was before or after, and a change only
-    reads the stretch of history that it overlaps.
+    reads the days that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.minutes = BatchTable(spark, f"{folder}/minutes", f"{BAR_SCHEMA}, origin string", BAR_KEY)
-        self.timeframes = BatchTable(spark, f"{folder}/timeframes", INTERVAL_BAR_SCHEMA, INTERVAL_BAR_KEY)
+        self.minutes = BatchTable(spark, f"{folder}/minutes", f"{BAR_SCHEMA}, origin string", BAR_KEY, _layout())
+        self.timeframes = BatchTable(spark, f"{folder}/timeframes", INTERVAL_BAR_SCHEMA, INTERVAL_BAR_KEY, _layout())
 
     def load_history(self, bars: DataFrame) -> "BarStore":
         """Start the store as a copy of ``bars``. A store that holds bars already stays as it is."""
@@ -38,13 +38,13 @@ class BarStore:
     def append_new(self, bars: DataFrame) -> DataFrame:
         """Add and return those of ``bars`` that the store lacks. A stored bar is never changed."""
         offered = materialize(bars.select(*BAR_COLUMNS), "offered_bars")
-        new = offered.join(self.minutes.read().where(time_span_filter(offered)), list(BAR_KEY), "left_anti")
+        new = offered.join(self.minutes.read().where(touched_days_filter(offered)), list(BAR_KEY), "left_anti")
         return self.minutes.write(new.withColumn("origin", F.lit(FROM_FILE)))
 
     def upsert_polls(self, polls: DataFrame) -> DataFrame:
         """Merge and return the latest version of each polled bar. It replaces a stored bar whole."""
         polled = materialize(latest_versions(admitted_bars(polls)).select(*BAR_COLUMNS), "polled_bars")
-        merged = _with_is_new(polled, self.minutes.read().where(time_span_filter(polled)), BAR_KEY)
+        merged = _with_is_new(polled, self.minutes.read().where(touched_days_filter(polled)), BAR_KEY)
         return self.minutes.write(merged.withColumn("origin", F.when(F.col("is_new"), INSERTED).otherwise(REPLACED)))
 
     def build_timeframes(self) -> None:
@@ -56,7 +56,7 @@ class BarStore:
 
         Returns those that have all four prices, with ``is_new``. The others are removed from the table.
         """
-        nearby, day = time_span_filter(changed, margin_micros=DAY), period_no("ts", DAY).alias("_day")
+        nearby, day = touched_days_filter(changed, margin_days=1), period_no("ts", DAY).alias("_day")
         days = changed.select("symbol", day).distinct()
         minutes = self.minutes.read().where(nearby).select("*", day).join(days, days.columns, "left_semi")
         marked = minutes.join(changed.selectExpr(*BAR_KEY, "true AS _changed"), list(BAR_KEY), "left")
@@ -69,7 +69,7 @@ class BarStore:
     def compact(self) -> None:
         """Fold the accumulated changes into new snapshots, which makes reading a plain scan again."""
         for table in (self.minutes, self.timeframes):
-            table.compact(_layout())
+            table.compact()
 
 
 def _layout() -> list[Column]:

@@ -4,9 +4,12 @@ Each batch is a folder of its own, and counts only once Spark has left its succe
 that was cut short is invisible, and one that is complete is never written twice.
 """
 
+import math
 import re
 from collections.abc import Sequence
 from functools import reduce
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +17,12 @@ from pyspark.sql.types import StructType
 
 from barloom.operators.selection import last_per_key
 from barloom.session import configure
-from barloom.sources.files import SharedPath
+from barloom.sources.files import OwnFolder, SharedPath
 from barloom.sources.tables import exists, literal_table
 
 MARKER = "_SUCCESS"
 DELETED = "deleted"
+FOLD_FACTOR = 16
 
 
 def write_once(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
@@ -34,66 +38,121 @@ def complete_numbers(spark: SparkSession, path: str, kind: str) -> list[int]:
     return sorted(int(re.search(rf"=(\d+)/{MARKER}$", marker)[1]) for marker in markers)
 
 
+class _Part(NamedTuple):
+    """A folder that stands for the ``span`` batches up to ``last``. A snapshot stands for all of them."""
+
+    last: int
+    span: float
+
+    @property
+    def name(self) -> str:
+        kind = {1: "batch", math.inf: "snapshot"}.get(self.span, f"fold{self.span}")
+        return f"{kind}={self.last}"
+
+
 class BatchTable:
     """An optional snapshot, and the batches written since.
 
     With ``keys``, a later row replaces an earlier one with the same key, or removes it if its column
-    ``deleted`` is true. An upsert thus costs what changed, not what is stored, and cannot harm a stored
-    row. ``compact`` folds the batches into a new snapshot; older folders are then no longer read.
+    ``deleted`` is true. An upsert thus costs what changed, not what is stored, and cannot harm a stored row.
+
+    Every 16 batches are folded into one folder, every 16 of those into one again, and so on, sorted by
+    ``order``. A read therefore opens few folders, and a row is rewritten only a few times. Folders that
+    this object made are removed one fold after they were superseded; others are just no longer read.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = (), order: Sequence[Column | str] = ()
+    ):
         self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
-        self.columns = StructType.fromDDL(schema).fieldNames()
+        self.columns, self.order = StructType.fromDDL(schema).fieldNames(), order or keys
+        self._made: dict[_Part, OwnFolder] = {}
 
     def is_set_up(self) -> bool:
         return self._next_number() > 0
 
     def write(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add ``rows`` as the batch with the given number, or as the next one, and return that batch."""
-        batch_id = self._next_number() if batch_id is None else batch_id
+        batch = _Part(self._next_number() if batch_id is None else batch_id, 1)
+        self._fold_before(batch.last)
         columns = [*self.columns, DELETED] if DELETED in rows.columns else self.columns
-        write_once(rows.select(columns), f"{self.path}/batch={batch_id}")
-        return self._batches([batch_id]).select(columns)
+        self._write_part(rows.select(columns), batch)
+        return self._changes([batch]).select(columns)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content, in one step."""
-        write_once(rows.select(self.columns), f"{self.path}/snapshot={self._next_number()}")
-
-    def compact(self, order: Sequence[Column | str]) -> None:
-        """Fold all batches into a snapshot that is sorted by ``order``. A stream may go on writing meanwhile."""
-        snapshot, batch_ids = self._contents()
-        if batch_ids:
-            rows = self._merge(snapshot, batch_ids).repartitionByRange(*order).sortWithinPartitions(*order)
-            write_once(rows, f"{self.path}/snapshot={batch_ids[-1]}")
-
-    def read(self) -> DataFrame:
-        """The table's content now. Filters on the keys reach the files."""
-        return self._merge(*self._contents())
-
-    def _contents(self) -> tuple[int, list[int]]:
-        snapshot = max(complete_numbers(self.spark, self.path, "snapshot"), default=-1)
-        return snapshot, [number for number in complete_numbers(self.spark, self.path, "batch") if number > snapshot]
+        self._write_part(rows.select(self.columns), _Part(self._next_number(), math.inf))
+
+    def compact(self) -> None:
+        """Fold everything into a snapshot, which makes reading a plain scan."""
+        parts = self._parts()
+        if parts and parts[0].span < math.inf:
+            self._write_part(self._laid_out(self._content(parts)), _Part(parts[0].last, math.inf))
+
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The table's content now, or as it was ``before`` a batch. Filters on the keys reach the files."""
+        return self._content(self._parts(before))
+
+    def _parts(self, before: float = math.inf) -> list[_Part]:
+        """The fewest complete folders that stand for all batches before a number, the newest first."""
+        listed = []
+        for name in SharedPath(self.spark.sparkContext, self.path).names():
+            if found := re.fullmatch(r"(batch|snapshot|fold(\d+))=(\d+)", name):
+                listed.append(_Part(int(found[3]), math.inf if found[1] == "snapshot" else int(found[2] or 1)))
+        parts = []
+        for part in sorted(listed, reverse=True):
+            if part.last < before and exists(self.spark, f"{self.path}/{part.name}/{MARKER}"):
+                parts.append(part)
+                before = part.last - part.span + 1
+        return parts
 
     def _next_number(self) -> int:
-        snapshot, batch_ids = self._contents()
-        return max([snapshot, *batch_ids]) + 1
-
-    def _batches(self, batch_ids: Sequence[int]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, {DELETED} boolean, batch bigint").option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/batch={number}" for number in batch_ids))
-
-    def _merge(self, snapshot: int, batch_ids: Sequence[int]) -> DataFrame:
-        parts = []
-        if snapshot >= 0:
-            parts.append(self.spark.read.schema(self.schema).parquet(f"{self.path}/snapshot={snapshot}"))
-        if batch_ids:
-            changes = self._batches(batch_ids)
+        return max((part.last + 1 for part in self._parts()), default=0)
+
+    def _fold_before(self, batch_id: int) -> None:
+        span = 1
+        while batch_id and batch_id % (span * FOLD_FACTOR) == 0:
+            span *= FOLD_FACTOR
+        live = self._parts(batch_id) if span > 1 else []
+        folded = [part for part in live if part.span < span and part.last >= batch_id - span]
+        if not folded:
+            return
+        for part in [part for part in self._made if part.last < batch_id and part not in live]:
+            self._made.pop(part).remove()
+        if live[-1].last >= batch_id - span:
+            self._write_part(self._laid_out(self._content(live)), _Part(batch_id - 1, math.inf))
+        else:
+            self._write_part(self._laid_out(self._changes(folded)), _Part(batch_id - 1, span))
+
+    def _write_part(self, rows: DataFrame, part: _Part) -> None:
+        path = f"{self.path}/{part.name}"
+        if not exists(self.spark, path):
+            self._made[part] = OwnFolder(self.spark.sparkContext, path)
+        write_once(rows, path)
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        if not self.order:
+            return rows.hint("rebalance")
+        return rows.repartitionByRange(*self.order).sortWithinPartitions(*self.order)
+
+    def _changes(self, parts: Sequence[_Part]) -> DataFrame:
+        """What some batches and folds add up to, with the rows that delete a key."""
+        scans = []
+        for kind, alike in groupby(parts, key=lambda part: part.name.partition("=")[0]):
+            reader = self.spark.read.schema(f"{self.schema}, {DELETED} boolean, {kind} bigint")
+            scans.append(reader.option("basePath", self.path).parquet(*(f"{self.path}/{part.name}" for part in alike)))
+        changes = reduce(DataFrame.union, scans).toDF(*self.columns, DELETED, "_last")
+        return (last_per_key(changes, self.keys, ["_last"]) if self.keys and len(parts) > 1 else changes).drop("_last")
+
+    def _content(self, parts: Sequence[_Part]) -> DataFrame:
+        snapshots = [f"{self.path}/{part.name}" for part in parts if part.span == math.inf]
+        tables = [self.spark.read.schema(self.schema).parquet(path) for path in snapshots]
+        if later := [part for part in parts if part.span < math.inf]:
+            changes = self._changes(later)
             if self.keys:
-                parts = [part.join(changes, self.keys, "left_anti") for part in parts]
-                latest = last_per_key(changes, self.keys, ["batch"]) if len(batch_ids) > 1 else changes
-                changes = latest.where(~F.col(DELETED).eqNullSafe(True))
-            parts.append(changes)
-        if not parts:
+                tables = [table.join(changes, self.keys, "left_anti") for table in tables]
+                changes = changes.where(~F.col(DELETED).eqNullSafe(True))
+            tables.append(changes)
+        if not tables:
             return literal_table(self.spark, [], self.schema)
-        return reduce(DataFrame.unionByName, (part.select(self.columns) for part in parts))
+        return reduce(DataFrame.unionByName, (table.select(self.columns) for table in tables))

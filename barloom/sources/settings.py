@@ -1,15 +1,18 @@
 """The signal engine's settings, flattened into one rule per enabled mode and interval."""
 
 import json
+import logging
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from pathlib import Path
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.intervals import LIVE_INTERVALS, Interval
 from barloom.session import collect_bounded
+from barloom.sources.files import SharedPath
 
 MOST_SETTINGS_ROWS = 10_000
 
@@ -18,6 +21,23 @@ _RULE_TYPE = """struct<
     strong_buy: double, buy: double, sell: double, strong_sell: double, flip_buffer: double,
     window_bars: int, std_max: double, atr_min: double, atr_max: double, blocked_hours: array<int>>"""
 
+# The names that a settings file may use. A star stands for any name.
+_THRESHOLDS = ("strong_buy", "buy", "sell", "strong_sell")
+_MODE_LAYOUT = {
+    **dict.fromkeys(["enabled", "poll_seconds", "derived_intervals"]),
+    "prob_thresholds": dict.fromkeys(_THRESHOLDS),
+    "volatility": dict.fromkeys(["window", "std_max"]),
+    "atr": dict.fromkeys(["min", "max"]),
+    "time_blocks": dict.fromkeys(["blocked_hours"]),
+}
+_FILE_LAYOUT = {
+    **dict.fromkeys(["symbols", "signal_weights", "hysteresis_buffer"]),
+    "model": dict.fromkeys(["registry_path", "active_version"]),
+    "modes": {"*": _MODE_LAYOUT},
+}
+
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -43,6 +63,16 @@ class Rule:
     blocked_hours: tuple[int, ...] = ()
 
 
+@dataclass(frozen=True)
+class EngineSettings:
+    """Without ``symbols``, all are judged. A ``pinned_version`` takes the place of the registry's override."""
+
+    rules: Sequence[Rule]
+    symbols: Sequence[str] | None = None
+    registry_path: str | None = None
+    pinned_version: str | None = None
+
+
 def rules_from_tables(modes: DataFrame, weights: DataFrame) -> list[Rule]:
     """The rules that a table of modes and a table of interval weights describe. Null means "not set"."""
     factors = {row.bar_interval: row.weight for row in collect_bounded(weights, MOST_SETTINGS_ROWS, "weights")}
@@ -71,10 +101,25 @@ def rules_from_config(config: Mapping[str, Any]) -> list[Rule]:
     return rules
 
 
-def judged_intervals(rules: Sequence[Rule]) -> list[Interval]:
-    """The live intervals that some rule names. Rules for any other interval never see a bar."""
+def read_settings(spark: SparkSession, path: str) -> EngineSettings:
+    """The settings in a YAML or JSON file, here or on shared storage. Names that mean nothing draw a warning."""
+    stored = SharedPath(spark.sparkContext, path)
+    text = stored.read_text() if not Path(path).is_file() and stored.exists() else Path(path).read_text()
+    config = (json.loads(text) if path.endswith(".json") else _parse_yaml(text)) or {}
+    if unknown := list(_unknown_names(config, _FILE_LAYOUT)):
+        log.warning("unknown settings in %s are ignored: %s", path, ", ".join(unknown))
+    symbols, model = config.get("symbols"), config.get("model") or {}
+    if symbols is not None and not (isinstance(symbols, list) and all(isinstance(name, str) for name in symbols)):
+        raise ValueError(f"the symbols in {path} must be a list of strings; quote names such as ON or 7203")
+    return EngineSettings(rules_from_config(config), symbols, model.get("registry_path"), model.get("active_version"))
+
+
+def judged_intervals(rules: Sequence[Rule], known: Sequence[Interval] = LIVE_INTERVALS) -> list[Interval]:
+    """The ``known`` intervals that some rule names. A rule for any other draws a warning, and never sees a bar."""
     named = {rule.bar_interval for rule in rules}
-    return [interval for interval in LIVE_INTERVALS if interval.name in named]
+    if others := named - {interval.name for interval in known}:
+        log.warning("this job does not judge the intervals %s", ", ".join(sorted(others)))
+    return [interval for interval in known if interval.name in named]
 
 
 def rule_map(rules: Sequence[Rule]) -> Column:
@@ -85,6 +130,22 @@ def rule_map(rules: Sequence[Rule]) -> Column:
     return F.from_json(F.lit(json.dumps(by_interval)), f"map<string, array<{_RULE_TYPE}>>")
 
 
+def _parse_yaml(text: str) -> Any:
+    try:
+        import yaml
+    except ImportError as error:
+        raise ValueError("reading YAML settings needs the package PyYAML") from error
+    return yaml.safe_load(text)
+
+
+def _unknown_names(config: Mapping[str, Any], layout: Mapping[str, Any], prefix: str = "") -> Iterator[str]:
+    for name, value in config.items():
+        if name not in layout and "*" not in layout:
+            yield f"{prefix}{name}"
+        elif (inner := layout.get(name, layout.get("*"))) and isinstance(value, Mapping):
+            yield from _unknown_names(value, inner, f"{prefix}{name}.")
+
+
 def _mode_rules(
     name: str,
     mode: Mapping[str, Any],
@@ -93,7 +154,8 @@ def _mode_rules(
     limits: Mapping[str, Any],
 ) -> Iterator[Rule]:
     hours = tuple(hour for hour in blocked_hours or () if hour is not None)
-    shared = {"poll_seconds": mode.get("poll_seconds"), **(mode.get("prob_thresholds") or {}), **limits}
+    thresholds = {name: (mode.get("prob_thresholds") or {}).get(name) for name in _THRESHOLDS}
+    shared = {"poll_seconds": mode.get("poll_seconds"), **thresholds, **limits}
     for interval in dict.fromkeys(mode.get("derived_intervals") or ()):
         given = {key: value for key, value in {**shared, "weight": weights.get(interval)}.items() if value is not None}
         if interval is not None:

@@ -23,11 +23,14 @@ _OWN_FIELDS = """
 _FOREIGN_FIELDS = "confidence double, reason string, source string"
 
 
-def log_lines(signals: DataFrame, run_mode: str, alert_fields: Mapping[str, str] | None = None) -> dict[str, DataFrame]:
+def log_lines(
+    signals: DataFrame, run_mode: str, alert_fields: Mapping[str, Column | str] | None = None
+) -> dict[str, DataFrame]:
     """The lines that ``signals`` add to each log, by the log's name.
 
     Each signal gives the signal log a record for the dashboard and one for the stream. In live mode it also
-    gives the alert log a record with the time of writing and any further ``alert_fields``.
+    gives the alert log a record with the time of writing and any further ``alert_fields``. Those are
+    constants or columns of the signal, and replace a standard field of the same name.
     """
     if run_mode not in (LIVE, SHADOW):
         raise ValueError(f"the run mode must be {LIVE} or {SHADOW}, not {run_mode!r}")

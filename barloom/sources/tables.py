@@ -5,6 +5,7 @@ lies in the folder is left alone.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import zip_longest
 from typing import Any
 
 import pyarrow as pa
@@ -14,9 +15,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barloom import schemas
+from barloom.functions.times import DAY, period_no
 from barloom.session import configure, parallelism
 from barloom.sources.files import SharedPath
 
+MOST_TIME_RANGES = 32
+
 TABLE_SCHEMAS = {
     "minute_bars": schemas.BAR_SCHEMA,
     "flatfile_lines": schemas.FILE_LINE_SCHEMA,
@@ -95,9 +99,22 @@ def by_symbol(bars: DataFrame) -> DataFrame:
     return bars.repartitionByRange("symbol", "ts").sortWithinPartitions("symbol", "ts")
 
 
-def time_span_filter(rows: DataFrame, margin_micros: int = 0) -> Column:
-    """Whether ``ts`` lies in the time span of ``rows``. Its bounds are constants, so it reaches a scan."""
-    first, last = rows.agg(F.min(F.unix_micros("ts")), F.max(F.unix_micros("ts"))).first()
-    if first is None:
-        return F.lit(False)
-    return F.col("ts").between(*(F.timestamp_micros(F.lit(t)) for t in (first - margin_micros, last + margin_micros)))
+def touched_days_filter(rows: DataFrame, margin_days: int = 0) -> Column:
+    """Whether ``ts`` lies on or near a UTC day that ``rows`` touch. Its bounds are constants, so it reaches a scan.
+
+    It has at most ``MOST_TIME_RANGES`` ranges: beyond that, the narrowest gaps between them pass too.
+    """
+    days = rows.select(period_no("ts", DAY).alias("day")).where("day IS NOT NULL").distinct()
+    days = days.selectExpr("day", "lag(day) OVER (ORDER BY day) AS before", "max(day) OVER () AS last")
+    gap = F.col("day") - F.col("before")
+    starts = days.where(gap.isNull() | (gap > 2 * margin_days + 1)).orderBy(gap.desc_nulls_first(), "day")
+    starts = sorted(starts.limit(MOST_TIME_RANGES).collect())
+
+    def instant(micros: int) -> Column:
+        return F.timestamp_micros(F.lit(min(max(micros, -(2**63)), 2**63 - 1)))
+
+    touched = F.lit(False)
+    for start, following in zip_longest(starts, starts[1:]):
+        last = (following.before if following else start.last) + margin_days
+        touched |= F.col("ts").between(instant((start.day - margin_days) * DAY), instant((last + 1) * DAY - 1))
+    return touched

@@ -1,19 +1,26 @@
 """Each symbol's newest minute bars, kept up to date from polls, and the feature vectors that they give."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.functions.intervals import LIVE_INTERVALS
+from barloom.functions.trading import MIN_LIVE_BARS
+from barloom.operators.indicators import last_bar_features
+from barloom.operators.resample import resample
+from barloom.operators.series import BY_INTERVAL
 from barloom.operators.summaries import recent_bars
 from barloom.schemas import BAR_COLUMNS, FEATURES, doubles
+from barloom.scratch import temporary_tables
 from barloom.sources.polls import POLLED_BAR_SCHEMA, admitted_bars, latest_versions
-from barloom.streaming.jobs import MicroBatchJob, Snapshots
-from barloom.streaming.live_features import cache_vectors
+from barloom.streaming.jobs import MicroBatchJob
+from barloom.streaming.state import State, symbol_scope
 
 CACHE_BARS = 5_000
 
 
 class BarCache(MicroBatchJob):
-    """The ``size`` newest minutes per symbol, each in the version that arrived last.
+    """The ``size`` newest minutes per symbol, each in the version of the latest poll, whenever that is delivered.
 
     A minute that has left the cache could never get back in, so trimming once per batch gives the same
     cache as trimming after every poll.
@@ -22,14 +29,18 @@ class BarCache(MicroBatchJob):
     def __init__(self, spark: SparkSession, folder: str, size: int = CACHE_BARS):
         super().__init__(spark, folder)
         self.size = size
-        self.minutes = Snapshots(spark, f"{folder}/cache", POLLED_BAR_SCHEMA)
+        self.minutes = State(spark, f"{folder}/cache", POLLED_BAR_SCHEMA, ["ts"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        versions = latest_versions(self.minutes.before(batch_id).unionByName(admitted_bars(batch)))
-        self.minutes.save(recent_bars(versions, self.size, lazy=True), batch_id)
+        self.merge(symbol_scope(batch)(self.minutes.read(batch_id)), batch, batch_id)
+
+    def merge(self, cached: DataFrame, polls: DataFrame, batch_id: int) -> None:
+        """Take ``polls`` into the ``cached`` minutes of their symbols."""
+        versions = latest_versions(cached.unionByName(admitted_bars(polls)))
+        self.minutes.save(cached, recent_bars(versions, self.size, lazy=True), batch_id)
 
     def result(self) -> DataFrame:
-        return self.minutes.latest().select(*BAR_COLUMNS, "poll_id")
+        return self.minutes.read().select(*BAR_COLUMNS, "poll_id")
 
 
 class LatestVectors(MicroBatchJob):
@@ -39,14 +50,15 @@ class LatestVectors(MicroBatchJob):
         super().__init__(spark, folder)
         self.cache = BarCache(spark, folder, cache_size)
         schema = f"symbol string, bar_interval string, ts timestamp, bar_count bigint, {doubles(['price', *FEATURES])}"
-        self.vectors = Snapshots(spark, f"{folder}/vectors", schema)
+        self.vectors = State(spark, f"{folder}/vectors", schema, ["bar_interval"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.cache.process(batch, batch_id)
-        polled = batch.select("symbol").distinct()
-        caches = self.cache.minutes.before(batch_id + 1).join(polled, "symbol", "left_semi")
-        unchanged = self.vectors.before(batch_id).join(polled, "symbol", "left_anti")
-        self.vectors.save(unchanged.unionByName(cache_vectors(caches, LIVE_INTERVALS)), batch_id)
+        polled = symbol_scope(batch)
+        self.cache.merge(polled(self.cache.minutes.read(batch_id)), batch, batch_id)
+        with temporary_tables(self.spark) as keep:
+            bars = keep(resample(polled(self.cache.minutes.read(batch_id + 1)), LIVE_INTERVALS))
+            newest = last_bar_features(bars, MIN_LIVE_BARS, replace(BY_INTERVAL, store=keep))
+            self.vectors.save(polled(self.vectors.read(batch_id)), newest.withColumnRenamed("close", "price"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.vectors.latest()
+        return self.vectors.read()

@@ -7,8 +7,8 @@ from barloom.scratch import temporary_tables
 from barloom.session import concurrently
 from barloom.sources import flatfiles
 from barloom.sources.batch_table import BatchTable
-from barloom.sources.landing import LandingFolder, warn_about_skipped_files
-from barloom.sources.tables import time_span_filter
+from barloom.sources.landing import LandingFolder, warn_about_skipped_files, without_unreadable_files
+from barloom.sources.tables import touched_days_filter
 from barloom.streaming.jobs import MicroBatchJob
 
 
@@ -16,19 +16,20 @@ class DailyFileLoader(MicroBatchJob):
     """Appends the watched bars of ``landing.arrivals()`` that the minute table lacks; the first arrival wins.
 
     A file may restate a bar of any age, so no watermark could bound a de-duplication state. New bars are
-    checked against the table itself instead, and only against the stretch of time that they span.
+    checked against the table itself instead, and only against the days that they touch.
     """
 
     def __init__(self, landing: LandingFolder, folder: str, watchlist: DataFrame):
         super().__init__(landing.spark, folder)
         self.landing, self.watchlist = landing, watchlist
-        self.bars = BatchTable(self.spark, f"{folder}/minute_bars", f"{BAR_SCHEMA}, file_path string")
+        self.bars = BatchTable(self.spark, f"{folder}/minute_bars", f"{BAR_SCHEMA}, file_path string", order=["ts"])
         self.rejected = BatchTable(self.spark, f"{folder}/rejected_lines", flatfiles.REJECT_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with temporary_tables(self.spark) as keep:
             parsed = keep(flatfiles.without_unwatched_bars(self.landing.parse(batch), self.watchlist))
-            stored = self.bars.read().where(time_span_filter(parsed.where("reason IS NULL")))
+            parsed = without_unreadable_files(parsed)
+            stored = self.bars.read().where(touched_days_filter(parsed.where("reason IS NULL")))
             new = flatfiles.first_bars(parsed).join(stored, list(BAR_KEY), "left_anti")
             concurrently(
                 self.spark,

@@ -10,21 +10,21 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.formulas import EARLIER, SO_FAR, WHOLE, over, with_formulas
-from barloom.functions.intervals import Interval
+from barloom.functions.intervals import ENGINE_INTERVALS, Interval
 from barloom.functions.times import DAY, MINUTE, period_no
-from barloom.functions.trading import MIN_LIVE_BARS
+from barloom.functions.trading import MIN_LIVE_BARS, should_trade
 from barloom.models.trees import TreeModel
 from barloom.operators.lookup import join_summaries
 from barloom.operators.pieces import with_daily_pieces
 from barloom.operators.risk import gate_windows, with_gates
 from barloom.operators.selection import last_per_key
 from barloom.operators.series import CHUNK
-from barloom.operators.signals import DECISION_COLUMNS, SIGNAL_SERIES, classify, tradable, with_rules
-from barloom.schemas import FEATURES, VALUES
+from barloom.operators.signals import DECISION_COLUMNS, classify, with_rules
+from barloom.schemas import FEATURES
 from barloom.scratch import temporary_tables
 from barloom.session import concurrently, parallelism
 from barloom.sources.batch_table import BatchTable, write_once
@@ -33,21 +33,27 @@ from barloom.sources.settings import Rule, judged_intervals
 from barloom.sources.signal_log import LIVE, log_lines
 from barloom.streaming import live_features
 from barloom.streaming.cache import CACHE_BARS, BarCache
-from barloom.streaming.hysteresis import SERIES_FIELDS, last_signals, resume_holding
-from barloom.streaming.jobs import MicroBatchJob, Snapshots, after_state, newer_than_state
+from barloom.streaming.hysteresis import last_signal_state, last_signals, resume_holding
+from barloom.streaming.jobs import MicroBatchJob
+from barloom.streaming.state import PollLedger, after_state, symbol_scope
 
 CHUNK_BARS = 4_096
 
 _DAY_KEY = ("symbol", "_poll_day")
-_SIGNAL_SCHEMA = """
+_DECISION_SCHEMA = """
     poll_id bigint, bar_interval string, mode_name string, symbol string, ts timestamp,
-    signal string, prob double, price double, model_version string
+    signal string, prob double, price double, model_version string, emitted boolean
 """
 _POLL_FIELDS = "symbol string, mode_name string, polled_at bigint, poll_id bigint, spreads array<double>"
 
 
 class LiveEngine(MicroBatchJob):
-    """Appends signals to a table and to the JSON-lines logs. A new engine on the same folder carries on."""
+    """Appends its decisions to a table, and the signals among them to the JSON-lines logs.
+
+    A new engine on the same folder carries on. Given ``symbols``, it ignores the polls of all others. A poll
+    that is delivered after a newer one of its symbol still fills the cache, but its moment to trade has
+    passed: it is listed in ``late_rows`` instead of being judged.
+    """
 
     def __init__(
         self,
@@ -56,36 +62,62 @@ class LiveEngine(MicroBatchJob):
         rules: Sequence[Rule],
         model: TreeModel,
         run_mode: str = LIVE,
+        symbols: Sequence[str] | None = None,
+        alert_fields: Mapping[str, Column | str] | None = None,
         cache_size: int = CACHE_BARS,
         chunk_bars: int = CHUNK_BARS,
     ):
         super().__init__(spark, folder)
         self.rules, self.model, self.run_mode, self.chunk_bars = rules, model, run_mode, chunk_bars
-        self.cache = BarCache(spark, folder, cache_size)
-        remembered = f"{SERIES_FIELDS}, signal string, polled_at timestamp, poll_id bigint"
-        self.previous = Snapshots(spark, f"{folder}/last_signals", remembered)
-        self.signals = BatchTable(spark, f"{folder}/signals", _SIGNAL_SCHEMA)
+        self.symbols, self.alert_fields = symbols, alert_fields
+        self.intervals = {
+            mode: judged_intervals([rule for rule in rules if rule.mode_name == mode], ENGINE_INTERVALS)
+            for mode in {rule.mode_name for rule in rules}
+        }
+        self.cache, self.ledger = BarCache(spark, folder, cache_size), PollLedger(spark, folder)
+        self.previous = last_signal_state(spark, folder)
+        self.decisions = BatchTable(spark, f"{folder}/decisions", _DECISION_SCHEMA)
+
+    def with_model(self, model: TreeModel) -> "LiveEngine":
+        """A new engine with the same folder and settings."""
+        settings = self.run_mode, self.symbols, self.alert_fields, self.cache.size, self.chunk_bars
+        return LiveEngine(self.spark, self.folder, self.rules, model, *settings)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        concurrently(self.spark, lambda: self._send(batch, batch_id), lambda: self.cache.process(batch, batch_id))
+        if self.symbols is not None:
+            batch = batch.where(F.col("symbol").isin(list(self.symbols)))
+        polled, unseen = concurrently(
+            self.spark, lambda: symbol_scope(batch), lambda: self.ledger.unseen(batch, batch_id, lambda _: F.lit(True))
+        )
+        cached = polled(self.cache.minutes.read(batch_id))
+        concurrently(
+            self.spark,
+            lambda: self._send(unseen, cached, polled(self.previous.read(batch_id)), batch_id),
+            lambda: self.cache.merge(cached, unseen, batch_id),
+            lambda: self.ledger.record(unseen, batch_id),
+        )
 
     def result(self) -> DataFrame:
-        return self.signals.read()
+        return self.decisions.read().where("emitted").drop("emitted")
+
+    def late_rows(self) -> DataFrame:
+        return self.ledger.late_polls()
 
-    def _send(self, batch: DataFrame, batch_id: int) -> None:
-        previous = self.previous.before(batch_id)
-        chunks = _poll_chunks(self.cache.minutes.before(batch_id), batch, self.cache.size, self.chunk_bars)
-        scored = self.model.score(_poll_vectors(chunks, self.rules, self.cache.size), FEATURES)
-        decisions = with_gates(classify(with_rules(scored, self.rules))).select(*DECISION_COLUMNS, *POLL_ORDER)
+    def _send(self, polls: DataFrame, cached: DataFrame, previous: DataFrame, batch_id: int) -> None:
+        known = cached.unionByName(admitted_bars(polls.where("is_late")))
+        chunks = _poll_chunks(known, polls.where("NOT is_late"), self.cache.size, self.chunk_bars)
+        vectors = _poll_vectors(chunks, self.intervals, gate_windows(self.rules), self.cache.size)
+        gated = with_gates(classify(with_rules(self.model.score(vectors, FEATURES), self.rules)))
         with temporary_tables(self.spark) as keep:
-            unseen = keep(newer_than_state(decisions, previous, SIGNAL_SERIES, POLL_ORDER))
-            held = keep(resume_holding(previous, with_daily_pieces(unseen, "polled_at"), POLL_ORDER))
-            signals = tradable(held).where("is_new AND passes")
-            logs = log_lines(signals, self.run_mode).items()
+            judged = keep(gated.select(*DECISION_COLUMNS, *POLL_ORDER))
+            held = keep(resume_holding(previous, with_daily_pieces(judged, "polled_at"), POLL_ORDER))
+            emitted = F.col("passes") & should_trade(F.col("signal"), F.col("mode_name"))
+            decisions = held.where("is_new").withColumn("emitted", emitted)
+            logs = log_lines(decisions.where("emitted"), self.run_mode, self.alert_fields).items()
             concurrently(
                 self.spark,
-                lambda: self.signals.write(signals, batch_id),
-                lambda: self.previous.save(last_signals(held, POLL_ORDER), batch_id),
+                lambda: self.decisions.write(decisions, batch_id),
+                lambda: self.previous.save(previous, last_signals(held, POLL_ORDER), batch_id),
                 *(partial(write_once, rows, f"{self.folder}/{name}/batch={batch_id}", "text") for name, rows in logs),
             )
 
@@ -127,11 +159,10 @@ def _poll_chunks(cached: DataFrame, polls: DataFrame, cache_size: int, chunk_bar
     return routed.select("symbol", chunk, "_judged", "mode_name", *ARRIVAL_ORDER, *live_features.minute_columns())
 
 
-def _poll_vectors(chunks: DataFrame, rules: Sequence[Rule], cache_size: int) -> DataFrame:
+def _poll_vectors(
+    chunks: DataFrame, intervals: Mapping[str, Sequence[Interval]], windows: Sequence[int], cache_size: int
+) -> DataFrame:
     """The feature vector and ``close_spreads`` of each poll and interval that has enough bars."""
-    modes = {rule.mode_name for rule in rules}
-    intervals = {mode: judged_intervals([rule for rule in rules if rule.mode_name == mode]) for mode in modes}
-    windows = gate_windows(rules)
 
     def play(bars: pd.DataFrame) -> pd.DataFrame:
         return _play_chunk(bars, intervals, windows, cache_size)
@@ -155,7 +186,8 @@ def _play_chunk(
     bars: pd.DataFrame, intervals: Mapping[str, Sequence[Interval]], windows: Sequence[int], cache_size: int
 ) -> pd.DataFrame:
     """Fill a cache with the chunk's earlier bars, then merge its polls one by one and take the vectors."""
-    bars, cache = bars.sort_values(list(ARRIVAL_ORDER)), live_features.MinuteCache(cache_size)
+    bars = bars.sort_values(list(ARRIVAL_ORDER))
+    cache = live_features.MinuteCache(bars["micros"].to_numpy(), cache_size, max(windows, default=0))
     cache.merge(*live_features.minute_arrays(bars[~bars["_judged"]]))
     polled = bars[bars["_judged"]].reset_index()
     micros, values = live_features.minute_arrays(polled)
@@ -165,10 +197,7 @@ def _play_chunk(
     for poll, start, end in zip(polls.to_dict("records"), polls.index, [*polls.index[1:], len(polled)]):
         cache.merge(micros[start:end], values[:, start:end])
         for interval in intervals.get(poll["mode_name"], ()):
-            labels, judged = cache.bars(interval)
-            if len(labels) >= MIN_LIVE_BARS:
-                closes = judged[VALUES.index("close")]
-                spreads = [live_features.spread(closes[-size:]) if size <= len(closes) else None for size in windows]
-                vector = live_features.newest_vector(labels, judged)
-                vectors.append({**poll, "spreads": spreads, "bar_interval": interval.name, **vector})
+            series = cache.series(interval)
+            if len(series) >= MIN_LIVE_BARS:
+                vectors.append({**poll, "spreads": list(map(series.spread_of_closes, windows)), **series.vector()})
     return pd.DataFrame(vectors)

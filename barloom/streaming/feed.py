@@ -9,9 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from barloom.functions.formulas import EARLIER, over, with_formulas
 from barloom.operators import feed
 from barloom.operators.lookup import join_summaries
-from barloom.sources.batch_table import complete_numbers, write_once
+from barloom.sources.batch_table import BatchTable, complete_numbers, write_once
 from barloom.sources.signal_log import dashboard_events, json_line
-from barloom.streaming.jobs import MicroBatchJob, Snapshots
+from barloom.streaming.jobs import MicroBatchJob
 
 # Lines that have no number of their own are numbered from their batch's id times this.
 _LINES_PER_BATCH = 2**36
@@ -100,14 +100,14 @@ class DashboardFeed(LogFollower):
     def __init__(self, spark: SparkSession, folder: str, numbered: bool = False, size: int = feed.FEED_ROWS):
         super().__init__(spark, folder, numbered)
         self.size = size
-        self.feed = Snapshots(spark, f"{folder}/feed", _FEED_SCHEMA)
+        self.feed = BatchTable(spark, f"{folder}/feed", _FEED_SCHEMA, ["feed_rank"])
 
     def serve(self, lines: DataFrame, batch_id: int) -> None:
-        shown = self.feed.before(batch_id).drop("feed_rank")
-        self.feed.save(feed.newest_events(feed.distinct_events(lines, shown), self.size), batch_id)
+        shown = self.feed.read(batch_id).drop("feed_rank")
+        self.feed.write(feed.newest_events(feed.distinct_events(lines, shown), self.size), batch_id)
 
     def result(self) -> DataFrame:
-        return self.feed.latest()
+        return self.feed.read()
 
 
 def _split_numbers(batch: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Streams over minute bars that arrive once each and in time order, as in a replay of the history."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -8,15 +10,17 @@ from barloom.functions.intervals import Interval
 from barloom.functions.numeric import floor_to
 from barloom.functions.times import DAY
 from barloom.functions.trading import DEFAULT_LOOKBACK_MINUTES
-from barloom.operators.indicators import RUNNING_VALUES, STANDARD, feature_chunks
+from barloom.operators.indicators import RUNNING_VALUES, STANDARD, feature_chunks, usable_bars
+from barloom.operators.lookup import lookup
 from barloom.operators.resample import bar_aggregates, finite_values, has_all_prices
 from barloom.operators.series import BARS_AFTER, BY_SYMBOL, Series
-from barloom.schemas import BAR_COLUMNS, BAR_SCHEMA, FEATURES, VALUES, doubles
+from barloom.schemas import BAR_COLUMNS, BAR_KEY, BAR_SCHEMA, FEATURES, VALUES, doubles
 from barloom.scratch import temporary_tables
 from barloom.session import concurrently
 from barloom.sources.batch_table import BatchTable
-from barloom.sources.tables import exists, literal_table
-from barloom.streaming.jobs import MicroBatchJob, Snapshots, StreamJob, after_state, newer_than_state
+from barloom.sources.tables import exists, literal_table, touched_days_filter
+from barloom.streaming.jobs import MicroBatchJob, StreamJob
+from barloom.streaming.state import State, after_state, symbol_scope
 
 # Spark's watermark starts at 1970 and would drop older bars as late, so its clock runs this far ahead.
 _CLOCK_LEAD = 365_000 * DAY
@@ -56,33 +60,48 @@ class FeatureTable(MicroBatchJob):
     """Extends a feature table bar by bar, with the values that a batch run over the whole history gives.
 
     The state is each symbol's last window of bars. The oldest of them carries the running sums and
-    averages of everything before it, so nothing is capped and a symbol may be silent for any time.
+    averages of everything before it, so nothing is capped and a symbol may be silent for any time. A new bar
+    that is delivered after a later one would change features already written, and goes to ``late_rows``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, series: Series = BY_SYMBOL):
         super().__init__(spark, folder)
         self.series = series
-        self.tails = Snapshots(spark, f"{folder}/tails", f"{BAR_SCHEMA}, carried struct<{doubles(RUNNING_VALUES)}>")
-        schema = f"symbol string, ts timestamp, {doubles(['close', *FEATURES])}"
-        self.features = BatchTable(spark, f"{folder}/features", schema)
+        self.tails = State(spark, f"{folder}/tails", f"{BAR_SCHEMA}, carried struct<{doubles(RUNNING_VALUES)}>", ["ts"])
+        schema = f"symbol string, ts timestamp, {doubles(['close', *FEATURES])}, is_warm boolean"
+        self.features = BatchTable(spark, f"{folder}/features", schema, order=["ts"])
+        self.late_bars = BatchTable(spark, f"{folder}/late_bars", BAR_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        tails, window = self.tails.before(batch_id), STANDARD.longest_window
-        chunks = feature_chunks(after_state(tails, newer_than_state(batch, tails, ["symbol"], ["ts"])), self.series)
-        rows = chunks.own_rows().selectExpr(
-            *BAR_COLUMNS,
-            *FEATURES,
-            f"is_new AND bar_no >= {STANDARD.warm_up()} AS _emitted",
-            f"{BARS_AFTER} < {window} AS _in_tail",
-            f"IF(bar_no = 1 OR {BARS_AFTER} = {window - 1}, struct({', '.join(RUNNING_VALUES)}), NULL) AS carried",
-        )
+        tails, window = symbol_scope(batch)(self.tails.read(batch_id)), STANDARD.longest_window
+        arrived = lookup(usable_bars(batch), tails.groupBy("symbol").agg(F.max("ts").alias("_newest")), ["symbol"])
+        overtaken = arrived.where("ts <= _newest")
+        bars = after_state(tails, arrived.where("_newest IS NULL OR ts > _newest").drop("_newest"))
         with temporary_tables(self.spark) as keep:
+            chunks = feature_chunks(bars, replace(self.series, store=keep))
+            running = f"struct({', '.join(RUNNING_VALUES)})"
+            rows = chunks.own_rows().selectExpr(
+                *BAR_COLUMNS,
+                *FEATURES,
+                "is_new",
+                f"bar_no >= {STANDARD.warm_up()} AS is_warm",
+                f"{BARS_AFTER} < {window} AS _in_tail",
+                f"IF(bar_no = 1 OR {BARS_AFTER} = {window - 1}, {running}, NULL) AS carried",
+            )
             rows = keep(rows)
             concurrently(
                 self.spark,
-                lambda: self.features.write(rows.where("_emitted"), batch_id),
-                lambda: self.tails.save(rows.where("_in_tail"), batch_id),
+                lambda: self.features.write(rows.where("is_new"), batch_id),
+                lambda: self.tails.save(tails, rows.where("_in_tail"), batch_id),
+                lambda: self._set_aside(overtaken, batch_id),
             )
 
     def result(self) -> DataFrame:
-        return self.features.read()
+        return self.features.read().where("is_warm").drop("is_warm")
+
+    def late_rows(self) -> DataFrame:
+        return self.late_bars.read().distinct()
+
+    def _set_aside(self, overtaken: DataFrame, batch_id: int) -> None:
+        taken_in = self.features.read(batch_id).where(touched_days_filter(overtaken))
+        self.late_bars.write(overtaken.join(taken_in, list(BAR_KEY), "left_anti"), batch_id)

@@ -12,13 +12,18 @@ from barloom.scratch import temporary_tables
 from barloom.session import concurrently
 from barloom.sources.batch_table import BatchTable
 from barloom.sources.settings import Rule
-from barloom.streaming.jobs import MicroBatchJob, Snapshots, after_state
+from barloom.streaming.jobs import MicroBatchJob
+from barloom.streaming.state import State, after_state, symbol_scope
 
 SERIES_FIELDS = "mode_name string, symbol string, bar_interval string"
 
 _BEFORE_ALL_PIECES = -(2**63)
 
 
+def last_signal_state(spark: SparkSession, folder: str) -> State:
+    return State(spark, f"{folder}/last_signals", f"{SERIES_FIELDS}, signal string", ["mode_name", "bar_interval"])
+
+
 def resume_holding(previous: DataFrame, rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """``hold_sides`` over classified rows in pieces, with each series' ``previous`` signal put before them."""
     remembered = previous.withColumnRenamed("signal", "raw_signal").withColumn(PIECE, F.lit(_BEFORE_ALL_PIECES))
@@ -36,18 +41,19 @@ class ScoreHysteresis(MicroBatchJob):
     def __init__(self, spark: SparkSession, folder: str, rules: Sequence[Rule]):
         super().__init__(spark, folder)
         self.rules = rules
-        self.previous = Snapshots(spark, f"{folder}/last_signals", f"{SERIES_FIELDS}, signal string")
+        self.previous = last_signal_state(spark, folder)
         outcome = "ts timestamp, prob double, raw_signal string, signal string, held boolean"
         self.signals = BatchTable(spark, f"{folder}/signals", f"score_id bigint, {SERIES_FIELDS}, {outcome}")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         classified = classify_scores(with_balanced_pieces(batch, ["symbol", "bar_interval", "score_id"]), self.rules)
+        previous = symbol_scope(batch)(self.previous.read(batch_id))
         with temporary_tables(self.spark) as keep:
-            held = keep(resume_holding(self.previous.before(batch_id), classified, ["score_id"]))
+            held = keep(resume_holding(previous, classified, ["score_id"]))
             concurrently(
                 self.spark,
                 lambda: self.signals.write(held.where("is_new"), batch_id),
-                lambda: self.previous.save(last_signals(held, ["score_id"]), batch_id),
+                lambda: self.previous.save(previous, last_signals(held, ["score_id"]), batch_id),
             )
 
     def result(self) -> DataFrame:

@@ -1,24 +1,17 @@
-"""What the streaming jobs share: their life cycle and their state.
+"""The life cycle that the streaming jobs share.
 
 Spark refuses row windows on streams, and its keyed state would pass all of a busy symbol's rows through
-one task. So most jobs hand each micro-batch to the batch operators, together with a snapshot of what
-they must remember. Batch N reads snapshot N-1 and writes snapshot N and its output, each at most once.
-A batch that is run again after a crash therefore sees the same input and leaves the same result.
+one task. So most jobs hand each micro-batch to the batch operators, together with what they remember of its
+symbols. Batch N reads its tables as they were before N, and adds to each at most once. A batch that is run
+again after a crash therefore sees the same input and leaves the same result.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
-from barloom.operators.lookup import lookup
 from barloom.session import configure
-from barloom.sources.batch_table import complete_numbers, write_once
-from barloom.sources.files import OwnFolder
-from barloom.sources.tables import exists, literal_table
 
 
 class StreamJob(ABC):
@@ -35,6 +28,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has produced so far."""
 
+    def late_rows(self) -> DataFrame | None:
+        """The rows that were delivered too late to take full effect, if the job sets such rows aside."""
+        return None
+
     def start(self, stream: DataFrame, every_seconds: float | None = None) -> StreamingQuery:
         """Run a batch at the given period or, without one, work off what has arrived and stop."""
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
@@ -56,48 +53,3 @@ class MicroBatchJob(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.process)
-
-
-class Snapshots:
-    """A job's state after each batch, as a Parquet table of bounded size per key."""
-
-    KEPT = 3
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark, self.path, self.schema = spark, path, schema
-        self.columns = StructType.fromDDL(schema).fieldNames()
-        self._made: list[OwnFolder] = []
-
-    def before(self, batch_id: int) -> DataFrame:
-        """The state that batch ``batch_id`` starts from."""
-        if batch_id == 0:
-            return literal_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/snapshot={batch_id - 1}")
-
-    def latest(self) -> DataFrame:
-        return self.before(max(complete_numbers(self.spark, self.path, "snapshot"), default=-1) + 1)
-
-    def save(self, rows: DataFrame, batch_id: int) -> None:
-        """Save the state after a batch, and remove all but the last few of the snapshots that this run made."""
-        path = f"{self.path}/snapshot={batch_id}"
-        if not exists(self.spark, path):
-            self._made.append(OwnFolder(self.spark.sparkContext, path))
-        write_once(rows.select(self.columns), path)
-        while len(self._made) > self.KEPT:
-            self._made.pop(0).remove()
-
-
-def newer_than_state(rows: DataFrame, state: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The rows that come after everything that ``state`` has seen of their key.
-
-    Streams are read in ``order``, so any other row is one that was delivered before.
-    """
-    seen = state.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_seen"))
-    is_newer = F.col("_seen").isNull() | (F.struct(*order) > F.col("_seen"))
-    return lookup(rows, seen, keys).where(is_newer).drop("_seen")
-
-
-def after_state(state: DataFrame, rows: DataFrame) -> DataFrame:
-    """State rows and new rows in one table, told apart by ``is_new``."""
-    old, new = state.withColumn("is_new", F.lit(False)), rows.withColumn("is_new", F.lit(True))
-    return old.unionByName(new, allowMissingColumns=True)

@@ -1,11 +1,12 @@
-"""The live feature builder: the newest bar's features from a symbol's bounded cache of minutes.
+"""The live engine's kernel: the newest bar's features from a symbol's bounded cache, after every poll.
 
 The VWAP starts at the cache's first minute, and that moves on with every poll, so polls cannot share
-windows. As a join this would pair each poll with all 5,000 cached minutes; here the cache is an array
-that each poll updates. The parity check holds these formulas to those of the batch operators.
+windows. As a join this would pair each poll with all 5,000 cached minutes. Here a poll rewrites only its own
+minutes and their bins, and the settled middle of the cache is summed once for many polls. The parity check
+holds these formulas to those of the batch operators.
 """
 
-from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -13,169 +14,213 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.candles import EPSILON
-from barloom.functions.intervals import Interval
-from barloom.functions.trading import MIN_LIVE_BARS
-from barloom.operators.indicators import STANDARD, FeatureSettings
+from barloom.functions.intervals import SINGLE_MINUTES, Interval
+from barloom.operators.indicators import STANDARD
 from barloom.operators.resample import finite_values
-from barloom.schemas import FEATURES, INTERVAL_BAR_KEY, VALUES, doubles
+from barloom.schemas import BAR_KEY, FEATURES, VALUES, doubles
 from barloom.session import parallelism
 
-# Bins of one microsecond leave every bar as it is.
-UNCHANGED_BARS = Interval("1m", width=1)
+VECTOR_FIELDS = f"bar_interval string, micros bigint, price double, {doubles(FEATURES)}"
 
-VECTOR_FIELDS = f"bar_interval string, micros bigint, bar_count bigint, price double, {doubles(FEATURES)}"
-
-Bars = tuple[np.ndarray, np.ndarray]
+# This many bars at either end stay out of the settled middle, to absorb evictions and corrections.
+_SLACK_BARS = 64
+_CLOSE = VALUES.index("close")
 
 
 def minute_columns() -> list[Column]:
-    """A minute bar as the builder takes it: epoch ``micros``, and values that are finite or missing."""
+    """A minute bar as the kernel takes it: epoch ``micros``, and values that are finite or missing."""
     return [F.unix_micros("ts").alias("micros"), *finite_values()]
 
 
-def cache_vectors(cache: DataFrame, intervals: Sequence[Interval], min_bars: int = MIN_LIVE_BARS) -> DataFrame:
-    """The newest vector of each symbol and interval with ``min_bars`` bars. ``cache`` must be capped per symbol."""
-    minutes = cache.select("symbol", *minute_columns()).repartition(parallelism(cache.sparkSession), "symbol")
+def minute_arrays(minutes: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The times of rows with the ``minute_columns``, and their values with a row for each of the five."""
+    return minutes["micros"].to_numpy(), minutes[list(VALUES)].to_numpy().T
+
+
+def cache_vectors(minutes: DataFrame, min_bars: int) -> DataFrame:
+    """The kernel's features of each symbol's newest minute. ``minutes`` must be capped per symbol."""
 
-    def build(bars: pd.DataFrame) -> pd.DataFrame:
-        return _symbol_vectors(bars, intervals, min_bars)
+    def build(rows: pd.DataFrame) -> pd.DataFrame:
+        cache = MinuteCache(rows["micros"].to_numpy(), len(rows))
+        cache.merge(*minute_arrays(rows))
+        series = cache.series(SINGLE_MINUTES)
+        return pd.DataFrame([{"symbol": rows["symbol"].iat[0], **series.vector()}] if len(series) >= min_bars else [])
 
-    vectors = minutes.groupBy("symbol").applyInPandas(build, f"symbol string, {VECTOR_FIELDS}")
-    return vectors.withColumn("ts", F.timestamp_micros("micros")).select(
-        *INTERVAL_BAR_KEY, "bar_count", "price", *FEATURES
-    )
+    spread_out = minutes.select("symbol", *minute_columns()).repartition(parallelism(minutes.sparkSession), "symbol")
+    vectors = spread_out.groupBy("symbol").applyInPandas(build, f"symbol string, {VECTOR_FIELDS}")
+    return vectors.withColumn("ts", F.timestamp_micros("micros")).select(*BAR_KEY, *FEATURES)
 
 
 class MinuteCache:
-    """One symbol's ``size`` newest minutes. Arrays of values have a row for each of the five."""
+    """One symbol's ``size`` newest minutes, in a slot for each of the ``times`` that polls are going to bring."""
 
-    def __init__(self, size: int):
-        self.size = size
-        self.micros, self.values = np.empty(0, np.int64), np.empty((len(VALUES), 0))
-        self._built: dict[Interval, Bars] = {}
+    def __init__(self, times: np.ndarray, size: int, recent_bars: int = 0):
+        self.times, self._room = np.unique(times), size
+        self.values, self._is_filled = np.full((len(VALUES), len(self.times)), np.nan), np.zeros(len(self.times), bool)
+        self.first = self.end = 0
+        self._recent_bars, self._series = max(recent_bars, STANDARD.longest_window), {}
 
     def merge(self, micros: np.ndarray, values: np.ndarray) -> None:
         """Take in minutes in their order of arrival; the last version of each wins."""
-        if not len(micros):
+        slots, latest = np.unique(self.times.searchsorted(micros[::-1]), return_index=True)
+        slots, latest = slots[slots >= self.first], latest[slots >= self.first]
+        if not len(slots):
+            return
+        self._room -= np.count_nonzero(~self._is_filled[slots])
+        self.values[:, slots], self._is_filled[slots] = values[:, ::-1][:, latest], True
+        self.end = max(self.end, slots[-1] + 1)
+        while self._room < 0:
+            self._room, self.first = self._room + self._is_filled[self.first], self.first + 1
+        for series in self._series.values():
+            series.changed = min(series.changed[0], slots[0]), max(series.changed[1], slots[-1])
+
+    def series(self, interval: Interval) -> "CachedSeries":
+        """The cache's complete bars of an interval, as they are now."""
+        if interval not in self._series:
+            self._series[interval] = CachedSeries(self, interval, self._recent_bars)
+        self._series[interval].catch_up()
+        return self._series[interval]
+
+
+class _Totals(NamedTuple):
+    """What a run of bars adds to the VWAP's sums and to the RSI's averages."""
+
+    bars: int = 0
+    value: float = 0.0
+    volume: float = 0.0
+    gain: float = 0.0
+    loss: float = 0.0
+    close: float | None = None
+
+    @classmethod
+    def of(cls, bars: np.ndarray, close_before: float | None) -> "_Totals":
+        _, highs, lows, closes, volumes = bars
+        path = closes if close_before is None else np.concatenate([[close_before], closes])
+        changes = path[1:] - path[:-1]
+        changes[close_before is None :] /= STANDARD.rsi_bars
+        changes *= STANDARD.rsi_decay ** np.arange(len(changes) - 1, -1, -1)
+        turnover = (highs + lows + closes) / 3 @ volumes, volumes.sum()
+        return cls(len(closes), *turnover, np.maximum(changes, 0).sum(), np.maximum(-changes, 0).sum(), closes[-1])
+
+    def then(self, later: "_Totals") -> "_Totals":
+        fade = STANDARD.rsi_decay**later.bars
+        sums = self.bars + later.bars, self.value + later.value, self.volume + later.volume
+        return _Totals(*sums, self.gain * fade + later.gain, self.loss * fade + later.loss, later.close)
+
+
+class CachedSeries:
+    """An interval's bars as totals over the older ones, followed by at least ``recent_bars`` in full."""
+
+    def __init__(self, cache: MinuteCache, interval: Interval, recent_bars: int):
+        self._cache, self._interval, self._recent_bars = cache, interval, recent_bars
+        starts = cache.times - (cache.times - interval.origin) % interval.width
+        self._starts, firsts, self._bin_of = np.unique(starts, return_index=True, return_inverse=True)
+        self._bounds, self._bins = np.append(firsts, len(starts)), np.full((len(VALUES), len(firsts)), np.nan)
+        self._is_complete, self._first_slot = np.zeros(len(firsts), bool), cache.first
+        self.changed, self._middle = (cache.first, cache.end - 1), None
+
+    def __len__(self) -> int:
+        return self._past.bars + len(self._recent)
+
+    def catch_up(self) -> None:
+        cache, (earliest, latest) = self._cache, self.changed
+        first, end = self._bin_of[cache.first], self._bin_of[cache.end - 1] + 1
+        has_evicted = cache.first != self._first_slot
+        self._first_slot, self.changed = cache.first, (len(cache.times), 0)
+        if has_evicted:
+            self._rebuild(first, first)
+        if latest >= (earliest := max(earliest, cache.first)):
+            self._rebuild(self._bin_of[earliest], self._bin_of[latest])
+            if self._middle and self._bin_of[earliest] < self._middle[1]:
+                self._middle = None
+        if self._middle:
+            head, self._recent = self._complete(first, self._middle[0]), self._complete(self._middle[1], end)
+            if len(head) >= 2 and 0 <= len(self._recent) - self._recent_bars <= 3 * _SLACK_BARS:
+                if has_evicted:
+                    self._past = _Totals.of(self._bins[:, head], None).then(self._middle[2])
+                return
+        self._settle(self._complete(first, end))
+
+    def spread_of_closes(self, bars: int) -> float | None:
+        return _spread(self._bins[_CLOSE, self._recent[-bars:]]) if bars <= len(self._recent) else None
+
+    def vector(self) -> dict:
+        """The last bar's ``VECTOR_FIELDS``."""
+        bars, past = self._bins[:, self._recent], self._past
+        _, highs, lows, closes, volumes = bars
+        opened, high, low, close, _ = bars[:, -1].tolist()
+        span, totals = (high - low) or EPSILON, past.then(_Totals.of(bars, past.close))
+
+        last = bars[:, -STANDARD.pressure_bars :]
+        up, down = (last[0] - last[2]) - (last[1] - last[3]), (last[1] - last[0]) - (last[3] - last[2])
+        deltas = np.where(up != 0, up, down)
+        rise_spread = _spread(np.maximum(deltas, 0)) * STANDARD.sensitivity or EPSILON
+        fall_spread = _spread(np.minimum(deltas, 0)) * STANDARD.sensitivity or EPSILON
+
+        window = slice(-STANDARD.stretch_bars, None)
+        value = past.value + ((highs + lows + closes) / 3 * volumes).cumsum()[window]
+        volume = past.volume + volumes.cumsum()[window]
+        vwaps = np.divide(value, volume, out=closes[window].copy(), where=(volumes[window] != 0) & (volume != 0))
+        distances = closes[window] - vwaps
+
+        tops, bottoms = highs[-STANDARD.atr_bars :], lows[-STANDARD.atr_bars :]
+        previous = closes[-STANDARD.atr_bars - 1 : -1]
+        true_ranges = np.maximum(tops - bottoms, np.maximum(abs(tops - previous), abs(bottoms - previous)))
+
+        return {
+            "bar_interval": self._interval.name,
+            "micros": self._starts[self._recent[-1]] + self._interval.label_offset,
+            "price": close,
+            "uptop": high - close,
+            "upbot": opened - low,
+            "dntop": high - opened,
+            "dnbot": close - low,
+            "up_delta": up[-1],
+            "down_delta": down[-1],
+            "delta": deltas[-1],
+            "pos_std_dev": rise_spread,
+            "neg_std_dev": fall_spread,
+            "strength": abs(deltas[-1]) / (fall_spread if deltas[-1] < 0 else rise_spread),
+            "bear_rejection_ratio": (high - close) / span,
+            "bull_rejection_ratio": (close - low) / span,
+            "vwap": vwaps[-1],
+            "stretch_z": (distances[-1] - distances).sum() / len(distances) / (_spread(distances) or EPSILON),
+            "rsi": 100 - 100 / (1 + totals.gain / (totals.loss or EPSILON)),
+            "atr": true_ranges.sum() / STANDARD.atr_bars,
+        }
+
+    def _settle(self, complete: np.ndarray) -> None:
+        tail = self._recent_bars + _SLACK_BARS
+        if len(complete) <= _SLACK_BARS + tail:
+            self._past, self._middle, self._recent = _Totals(), None, complete
             return
-        untouched = self.micros.searchsorted(micros.min())
-        times, latest = np.unique(np.concatenate([micros[::-1], self.micros[untouched:]]), return_index=True)
-        versions = np.concatenate([values[:, ::-1], self.values[:, untouched:]], axis=1)[:, latest]
-        self.micros = np.concatenate([self.micros[:untouched], times])[-self.size :]
-        self.values = np.concatenate([self.values[:, :untouched], versions], axis=1)[:, -self.size :]
-        for interval, (starts, bars) in self._built.items():
-            valid = starts.searchsorted(_bin_start(times[0], interval))
-            self._built[interval] = starts[:valid], bars[:, :valid]
-
-    def bars(self, interval: Interval) -> Bars:
-        """Labels and values of the bins that have all four prices.
-
-        Only the first bin, which may have lost minutes, and those from the earliest change on are built anew.
-        """
-        starts, bars = self._built.get(interval, (self.micros[:0], self.values[:, :0]))
-        first = starts.searchsorted(self.micros[0])
-        if first == len(starts):
-            parts = [_aggregate(self.micros, self.values, interval)]
-        else:
-            head, tail = self.micros.searchsorted([starts[first], starts[-1] + interval.width])
-            parts = [
-                _aggregate(self.micros[:head], self.values[:, :head], interval),
-                (starts[first:], bars[:, first:]),
-                _aggregate(self.micros[tail:], self.values[:, tail:], interval),
+        head = _Totals.of(self._bins[:, complete[:_SLACK_BARS]], None)
+        middle = _Totals.of(self._bins[:, complete[_SLACK_BARS:-tail]], head.close)
+        self._past, self._recent = head.then(middle), complete[-tail:]
+        self._middle = complete[_SLACK_BARS], complete[-tail], middle
+
+    def _complete(self, first: int, end: int) -> np.ndarray:
+        return first + self._is_complete[first:end].nonzero()[0]
+
+    def _rebuild(self, first: int, last: int) -> None:
+        """A bin is complete with all four prices. A single minute also needs its volume."""
+        bounds = np.maximum(self._bounds[first : last + 2], self._cache.first)
+        bins = self._cache.values[:, bounds[0] : bounds[-1]]
+        if self._interval != SINGLE_MINUTES:
+            (opens, highs, lows, closes, volumes), is_missing = bins, np.isnan(bins)
+            firsts, places = bounds[:-1] - bounds[0], np.arange(len(opens))
+            bins = [
+                np.append(opens, np.nan)[np.minimum.reduceat(np.where(is_missing[0], len(opens), places), firsts)],
+                np.fmax.reduceat(highs, firsts),
+                np.fmin.reduceat(lows, firsts),
+                np.append(closes, np.nan)[np.maximum.reduceat(np.where(is_missing[_CLOSE], -1, places), firsts)],
+                np.add.reduceat(np.where(is_missing[-1], 0, volumes), firsts),
             ]
-        starts, bars = self._built[interval] = tuple(np.concatenate(arrays, axis=-1) for arrays in zip(*parts))
-        return starts + interval.label_offset, bars
-
-
-def newest_vector(labels: np.ndarray, bars: np.ndarray, settings: FeatureSettings = STANDARD) -> dict:
-    """The last bar's ``VECTOR_FIELDS``, other than the interval's name."""
-    _, highs, lows, closes, volumes = bars
-    opened, high, low, close, _ = bars[:, -1].tolist()
-    span = (high - low) or EPSILON
-
-    recent = bars[:, -settings.pressure_bars :]
-    up, down = (recent[0] - recent[2]) - (recent[1] - recent[3]), (recent[1] - recent[0]) - (recent[3] - recent[2])
-    deltas = np.where(up != 0, up, down)
-    rise_spread = spread(np.maximum(deltas, 0)) * settings.sensitivity or EPSILON
-    fall_spread = spread(np.minimum(deltas, 0)) * settings.sensitivity or EPSILON
-
-    window = slice(-settings.stretch_bars, None)
-    value, volume = ((highs + lows + closes) / 3 * volumes).cumsum()[window], volumes.cumsum()[window]
-    vwaps = np.divide(value, volume, out=closes[window].copy(), where=(volumes[window] != 0) & (volume != 0))
-    distances = closes[window] - vwaps
-
-    changes = closes[1:] - closes[:-1]
-    weights = np.exp(np.arange(len(changes) - 1, -1, -1) * np.log(settings.rsi_decay))
-    weights[1:] /= settings.rsi_bars
-    gain, loss = (weights * np.maximum(changes, 0)).sum(), (weights * np.maximum(-changes, 0)).sum()
-
-    tops, bottoms = highs[-settings.atr_bars :], lows[-settings.atr_bars :]
-    previous = closes[-settings.atr_bars - 1 : -1]
-    true_ranges = np.maximum(tops - bottoms, np.maximum(abs(tops - previous), abs(bottoms - previous)))
-
-    return {
-        "micros": labels[-1],
-        "bar_count": len(labels),
-        "price": close,
-        "uptop": high - close,
-        "upbot": opened - low,
-        "dntop": high - opened,
-        "dnbot": close - low,
-        "up_delta": up[-1],
-        "down_delta": down[-1],
-        "delta": deltas[-1],
-        "pos_std_dev": rise_spread,
-        "neg_std_dev": fall_spread,
-        "strength": abs(deltas[-1]) / (fall_spread if deltas[-1] < 0 else rise_spread),
-        "bear_rejection_ratio": (high - close) / span,
-        "bull_rejection_ratio": (close - low) / span,
-        "vwap": vwaps[-1],
-        "stretch_z": (distances[-1] - distances).sum() / len(distances) / (spread(distances) or EPSILON),
-        "rsi": 100 - 100 / (1 + gain / (loss or EPSILON)),
-        "atr": true_ranges.sum() / settings.atr_bars,
-    }
-
-
-def spread(values: np.ndarray) -> float:
+        self._bins[:, first : last + 1] = bins
+        self._is_complete[first : last + 1] = ~np.isnan(self._bins[:, first : last + 1]).any(axis=0)
+
+
+def _spread(values: np.ndarray) -> float:
     """The sample standard deviation; exactly zero for equal values."""
     offsets = values - values[-1]
     return float(((offsets * offsets).sum() - offsets.sum() ** 2 / len(values)) / (len(values) - 1)) ** 0.5
-
-
-def minute_arrays(minutes: pd.DataFrame) -> Bars:
-    """The times and values of rows with the ``minute_columns``."""
-    return minutes["micros"].to_numpy(), minutes[list(VALUES)].to_numpy().T
-
-
-def _bin_start(micros: np.ndarray, interval: Interval) -> np.ndarray:
-    return micros - (micros - interval.origin) % interval.width
-
-
-def _aggregate(micros: np.ndarray, values: np.ndarray, interval: Interval) -> Bars:
-    """Starts and values of the bins that have all four prices."""
-    if not len(micros):
-        return micros, values
-    starts, firsts = np.unique(_bin_start(micros, interval), return_index=True)
-    places = np.arange(len(micros))
-    opens, highs, lows, closes, volumes = values
-    bars = np.array(
-        [
-            np.append(opens, np.nan)[np.minimum.reduceat(np.where(np.isnan(opens), len(micros), places), firsts)],
-            np.fmax.reduceat(highs, firsts),
-            np.fmin.reduceat(lows, firsts),
-            np.append(closes, np.nan)[np.maximum.reduceat(np.where(np.isnan(closes), -1, places), firsts)],
-            np.add.reduceat(np.where(np.isnan(volumes), 0, volumes), firsts),
-        ]
-    )
-    complete = ~np.isnan(bars).any(axis=0)
-    return starts[complete], bars.compress(complete, axis=1)
-
-
-def _symbol_vectors(minutes: pd.DataFrame, intervals: Sequence[Interval], min_bars: int) -> pd.DataFrame:
-    symbol, cache, vectors = minutes["symbol"].iat[0], MinuteCache(len(minutes)), []
-    cache.merge(*minute_arrays(minutes))
-    for interval in intervals:
-        labels, bars = cache.bars(interval)
-        if len(labels) >= min_bars:
-            vectors.append({"symbol": symbol, "bar_interval": interval.name, **newest_vector(labels, bars)})
-    return pd.DataFrame(vectors)

@@ -1,13 +1,14 @@
 """Streams over polls that follow how bars arrive, change and add up.
 
-A poll only admits bars within its lookback, so each job forgets a bar once no later poll can touch it.
-That is judged by each symbol's own polls, so a symbol whose feed lags loses nothing.
+A poll only admits bars within its lookback, so changes and counts forget a bar once no later poll can touch
+it. That is judged by each symbol's own polls, so a symbol whose feed lags loses nothing. A poll that is
+delivered out of order is taken in unless it reaches back to forgotten bars, and then it goes to ``late_rows``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.functions.formulas import EARLIER, SO_FAR, over, with_formulas
+from barloom.functions.formulas import EARLIER, SO_FAR, WHOLE, over, with_formulas
 from barloom.functions.intervals import LIVE_INTERVALS
 from barloom.functions.times import DAY
 from barloom.operators.lookup import join_summaries, lookup
@@ -20,26 +21,35 @@ from barloom.session import concurrently
 from barloom.sources import polls
 from barloom.sources.batch_table import DELETED, BatchTable
 from barloom.sources.polls import ARRIVAL_ORDER, POLLED_BAR_SCHEMA, POLL_ORDER
-from barloom.streaming.jobs import MicroBatchJob, Snapshots, after_state, newer_than_state
+from barloom.sources.tables import touched_days_filter
+from barloom.streaming.jobs import MicroBatchJob
+from barloom.streaming.state import PollLedger, State, after_state, symbol_scope
 
 
 class BarChanges(MicroBatchJob):
     """Passes on only new bars and real corrections, numbering each bar's revisions from 0.
 
     A window holds one bar's versions, and so at most as many rows as there are polls within the lookback.
+    A version that is older than one already passed on corrects nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.open_bars = Snapshots(spark, f"{folder}/open_bars", f"{POLLED_BAR_SCHEMA}, revision int")
+        self.ledger = PollLedger(spark, folder)
+        self.open_bars = State(spark, f"{folder}/open_bars", f"{POLLED_BAR_SCHEMA}, revision int", ["ts"])
         schema = f"symbol string, ts timestamp, revision int, poll_id bigint, {doubles(VALUES)}"
         self.changes = BatchTable(spark, f"{folder}/changes", schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        known = self.open_bars.before(batch_id)
-        versions = after_state(known, polls.admitted_bars(polls.each_once(_unseen(batch, known))))
-        beside, so_far = over(BAR_KEY, ARRIVAL_ORDER), over(BAR_KEY, ARRIVAL_ORDER, SO_FAR)
-        counting = with_formulas(versions, _counts=f"lead(poll_id) {beside} IS DISTINCT FROM poll_id").where("_counts")
+        known = symbol_scope(batch)(self.open_bars.read(batch_id))
+        unseen = self.ledger.unseen(batch, batch_id, _reaches_forgotten_bars)
+        versions = after_state(known, polls.admitted_bars(polls.each_once(unseen.where("NOT is_late"))))
+        beside, so_far, whole = (over(BAR_KEY, ARRIVAL_ORDER, frame) for frame in ("", SO_FAR, WHOLE))
+        counting = with_formulas(
+            versions,
+            _ends_poll=f"lead(poll_id) {beside} IS DISTINCT FROM poll_id",
+            _is_overtaken=f"min(is_new) {so_far} != min(is_new) {whole}",
+        ).where("_ends_poll AND NOT _is_overtaken")
         values = f"struct({', '.join(VALUES)})"
         compared = with_formulas(
             counting,
@@ -52,12 +62,16 @@ class BarChanges(MicroBatchJob):
             concurrently(
                 self.spark,
                 lambda: self.changes.write(numbered.where("_changed"), batch_id),
-                lambda: self.open_bars.save(_within_reach(numbered.where("_is_latest"), numbered), batch_id),
+                lambda: self.open_bars.save(known, _within_reach(numbered.where("_is_latest"), numbered), batch_id),
+                lambda: self.ledger.record(unseen, batch_id),
             )
 
     def result(self) -> DataFrame:
         return self.changes.read()
 
+    def late_rows(self) -> DataFrame:
+        return self.ledger.late_polls()
+
 
 class LateBars(MicroBatchJob):
     """Counts, per symbol, the polls and how many of their results were fresh, late, repeated or unusable."""
@@ -66,28 +80,33 @@ class LateBars(MicroBatchJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        poll = "symbol string, polled_at timestamp, poll_id bigint"
-        self.sightings = Snapshots(spark, f"{folder}/first_sightings", f"{poll}, ts timestamp")
-        self.counts = Snapshots(spark, f"{folder}/counts", ", ".join([poll, *(f"{n} bigint" for n in self.COUNTS)]))
+        self.ledger = PollLedger(spark, folder)
+        sighting = "symbol string, polled_at timestamp, poll_id bigint, ts timestamp"
+        self.sightings = State(spark, f"{folder}/first_sightings", sighting, ["ts"])
+        self.counts = State(spark, f"{folder}/counts", "symbol string" + "".join(f", {n} bigint" for n in self.COUNTS))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self.counts.before(batch_id)
-        arrived = _unseen(batch, earlier)
+        polled, unseen = symbol_scope(batch), self.ledger.unseen(batch, batch_id, _reaches_forgotten_bars)
+        earlier, sighted = polled(self.counts.read(batch_id)), polled(self.sightings.read(batch_id))
+        arrived = unseen.where("NOT is_late")
         admitted = polls.admitted_bars(arrived).select(self.sightings.columns)
         sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in self.COUNTS]
         with temporary_tables(self.spark) as keep:
-            sightings = keep(first_per_key(after_state(self.sightings.before(batch_id), admitted), BAR_KEY, POLL_ORDER))
+            sightings = keep(first_per_key(after_state(sighted, admitted), BAR_KEY, ["is_new", *POLL_ORDER]))
             tallies = earlier.unionByName(self._poll_tallies(arrived), allowMissingColumns=True)
             tallies = tallies.unionByName(self._sighting_tallies(sightings), allowMissingColumns=True)
-            totals = tallies.groupBy("symbol").agg(F.max(F.struct(*POLL_ORDER)).alias("_last"), *sums)
             concurrently(
                 self.spark,
-                lambda: self.counts.save(totals.select("*", "_last.*"), batch_id),
-                lambda: self.sightings.save(_within_reach(sightings, sightings), batch_id),
+                lambda: self.counts.write(tallies.groupBy("symbol").agg(*sums), batch_id),
+                lambda: self.sightings.save(sighted, _within_reach(sightings, sightings), batch_id),
+                lambda: self.ledger.record(unseen, batch_id),
             )
 
     def result(self) -> DataFrame:
-        return self.counts.latest().select("symbol", *self.COUNTS)
+        return self.counts.read()
+
+    def late_rows(self) -> DataFrame:
+        return self.ledger.late_polls()
 
     @staticmethod
     def _poll_tallies(arrived: DataFrame) -> DataFrame:
@@ -95,7 +114,7 @@ class LateBars(MicroBatchJob):
         times = polls.result_times()
         results, timed, admitted = map(F.size, (times, F.array_compact(times), F.filter(times, polls.is_admitted)))
         tallies = {"polls": F.lit(1), "repeats": admitted, "too_old": timed - admitted, "no_time": results - timed}
-        return arrived.withColumns(tallies).select("symbol", *POLL_ORDER, *tallies).distinct()
+        return arrived.withColumns(tallies).select("symbol", "poll_id", *tallies).distinct()
 
     @staticmethod
     def _sighting_tallies(sightings: DataFrame) -> DataFrame:
@@ -113,40 +132,38 @@ class LateBars(MicroBatchJob):
 class IntervalBars(MicroBatchJob):
     """Keeps a table of live interval bars, the unfinished ones included, in step with the polls.
 
-    A correction can lower a high, so the bins that it touches are built again from their minutes. The
-    latest poll wins whenever it arrives, so a poll may be delivered up to ``GRACE`` after newer ones.
+    A correction can lower a high, so the bins that it touches are built again from a table of all polled
+    minutes, of which only the days around it are read. The latest poll wins, however late it is delivered.
     """
 
-    GRACE = DAY
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.minutes = Snapshots(spark, f"{folder}/open_minutes", POLLED_BAR_SCHEMA)
+        self.minutes = BatchTable(spark, f"{folder}/minutes", POLLED_BAR_SCHEMA, BAR_KEY)
         self.bars = BatchTable(spark, f"{folder}/interval_bars", INTERVAL_BAR_SCHEMA, INTERVAL_BAR_KEY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        known = self.minutes.before(batch_id)
-        widest = max(interval.width for interval in LIVE_INTERVALS)
-        arrived = _within_reach(polls.admitted_bars(batch), known, self.GRACE)
+        arrived, widest = polls.admitted_bars(batch), max(interval.width for interval in LIVE_INTERVALS)
+        known = symbol_scope(batch)(self.minutes.read(batch_id)).where(touched_days_filter(arrived, widest // DAY))
         with temporary_tables(self.spark) as keep:
             minutes = keep(polls.latest_versions(after_state(known, arrived)))
             touched = aggregate_bins(minutes, LIVE_INTERVALS, flags=["is_new"]).where("is_new")
             concurrently(
                 self.spark,
                 lambda: self.bars.write(touched.withColumn(DELETED, ~has_all_prices()), batch_id),
-                lambda: self.minutes.save(_within_reach(minutes, minutes, self.GRACE + widest), batch_id),
+                lambda: self.minutes.write(minutes.where("is_new"), batch_id),
             )
 
     def result(self) -> DataFrame:
         return self.bars.read()
 
 
-def _unseen(batch: DataFrame, state: DataFrame) -> DataFrame:
-    return newer_than_state(batch, state, ["symbol"], POLL_ORDER)
+def _reaches_forgotten_bars(newest_poll: Column) -> Column:
+    oldest_bar = F.array_min(F.filter(polls.result_times(), polls.is_admitted))
+    return F.unix_micros(oldest_bar) < F.unix_micros(newest_poll.polled_at) - polls.LONGEST_LOOKBACK
 
 
-def _within_reach(bars: DataFrame, seen: DataFrame, margin_micros: int = 0) -> DataFrame:
-    """The bars that a poll after their symbol's last one in ``seen`` could bring, and those within a margin of them."""
-    horizon = F.max(F.unix_micros("polled_at")) - polls.LONGEST_LOOKBACK - margin_micros
+def _within_reach(bars: DataFrame, seen: DataFrame) -> DataFrame:
+    """The bars that a poll after their symbol's last one in ``seen`` could bring."""
+    horizon = F.max(F.unix_micros("polled_at")) - polls.LONGEST_LOOKBACK
     horizons = seen.groupBy("symbol").agg(horizon.alias("_horizon"))
-    return lookup(bars, horizons, ["symbol"]).where("_horizon IS NULL OR unix_micros(ts) >= _horizon").drop("_horizon")
+    return lookup(bars, horizons, ["symbol"]).where("unix_micros(ts) >= _horizon").drop("_horizon")

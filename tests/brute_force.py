@@ -10,6 +10,7 @@ from barloom.schemas import PRICES, PROVIDER_FIELDS, VALUES
 from tests.builders import EPOCH, MINUTE
 
 LIVE_MINUTES = {"2m": 2, "3m": 3, "5m": 5, "10m": 10, "4h": 240, "1d": 1440}
+ENGINE_INTERVALS = ("1m", *LIVE_MINUTES, "1w")
 COMBINE = {"open": itemgetter(0), "high": max, "low": min, "close": itemgetter(-1), "volume": sum}
 MILLISECOND = datetime.timedelta(milliseconds=1)
 
@@ -80,13 +81,16 @@ def targets(bars: list[dict]) -> list[int]:
 
 def live_bars(minutes: list[dict], interval: str) -> list[dict]:
     """One symbol's minutes, which must be in time order, as bars of a live interval."""
+    if interval == "1m":
+        return [minute for minute in minutes if all(is_finite(minute[name]) for name in VALUES)]
     bins = defaultdict(lambda: defaultdict(list))
     for minute in minutes:
         if interval == "1w":
             midnight = minute["ts"].replace(hour=0, minute=0, second=0, microsecond=0)
             label = midnight + datetime.timedelta(days=6 - midnight.weekday())
         else:
-            label = minute["ts"] + (EPOCH - minute["ts"]) % (LIVE_MINUTES[interval] * MINUTE)
+            width = (LIVE_MINUTES.get(interval) or int(interval.removesuffix("m"))) * MINUTE
+            label = minute["ts"] + (EPOCH - minute["ts"]) % width
         values = bins[label]
         for name in VALUES:
             if is_finite(minute[name]):
@@ -132,21 +136,34 @@ def passes(bars: list[dict], atr: float, rule) -> bool:
     return within_limits and bars[-1]["ts"].hour not in rule.blocked_hours
 
 
-def engine_signals(polls: list[dict], rules, model_at, cache_size: int = 5000) -> list[dict]:
+def trades(signal: str, rule) -> bool:
+    return signal.startswith("STRONG") or (rule.mode_name == "intraday" and signal != "NEUTRAL")
+
+
+def in_order(polls: list[dict]) -> list[dict]:
+    return sorted({poll["poll_id"]: poll for poll in polls}.values(), key=itemgetter("polled_at", "poll_id"))
+
+
+def merged(cache: dict, poll: dict, size: int) -> dict:
+    """A symbol's minutes by time, after it has taken in what the poll admits."""
+    oldest = poll["polled_at"] - (800 if poll["mode_name"] == "swing" else 400) * MINUTE
+    brought = [
+        {"ts": EPOCH + each["t"] * MILLISECOND, **{name: each[field] for name, field in PROVIDER_FIELDS.items()}}
+        for each in poll["results"] or ()
+        if each and each["t"] is not None
+    ]
+    admitted = {minute["ts"]: minute for minute in brought if minute["ts"] >= oldest}
+    return dict(sorted({**cache, **admitted}.items())[-size:])
+
+
+def engine_decisions(polls: list[dict], rules, model_at, cache_size: int = 5000) -> list[dict]:
     """The live engine, one poll after the other. ``model_at`` gives the model that judges a poll."""
-    caches, previous, signals = defaultdict(dict), {}, []
-    for poll in sorted({p["poll_id"]: p for p in polls}.values(), key=lambda p: (p["polled_at"], p["poll_id"])):
+    caches, previous, decisions = defaultdict(dict), {}, []
+    for poll in in_order(polls):
         symbol, mode = poll["symbol"], poll["mode_name"]
-        oldest = poll["polled_at"] - (800 if mode == "swing" else 400) * MINUTE
-        brought = [
-            {"ts": EPOCH + each["t"] * MILLISECOND, **{name: each[field] for name, field in PROVIDER_FIELDS.items()}}
-            for each in poll["results"] or ()
-            if each and each["t"] is not None
-        ]
-        admitted = {minute["ts"]: minute for minute in brought if minute["ts"] >= oldest}
-        caches[symbol] = dict(sorted({**caches[symbol], **admitted}.items())[-cache_size:])
+        caches[symbol] = merged(caches[symbol], poll, cache_size)
         for rule in rules:
-            if not admitted or rule.mode_name != mode or rule.bar_interval not in (*LIVE_MINUTES, "1w"):
+            if not merged({}, poll, 1) or rule.mode_name != mode or rule.bar_interval not in ENGINE_INTERVALS:
                 continue
             bars = live_bars(list(caches[symbol].values()), rule.bar_interval)
             if len(bars) < 150:
@@ -154,9 +171,12 @@ def engine_signals(polls: list[dict], rules, model_at, cache_size: int = 5000) -
             (vector,), model, series = features(bars, len(bars)), model_at(poll), (mode, symbol, rule.bar_interval)
             prob = probability(model, vector) * rule.weight
             signal = previous[series] = next_signal(previous.get(series), prob, rule)
-            trades = signal.startswith("STRONG") or (mode == "intraday" and signal != "NEUTRAL")
-            if trades and passes(bars, vector["atr"], rule):
-                origin = {"poll_id": poll["poll_id"], "bar_interval": rule.bar_interval, "mode_name": mode}
-                verdict = {"signal": signal, "prob": prob, "price": vector["close"], "model_version": model.version}
-                signals.append({**origin, "symbol": symbol, "ts": vector["ts"], **verdict})
-    return signals
+            origin = {"poll_id": poll["poll_id"], "bar_interval": rule.bar_interval, "mode_name": mode}
+            verdict = {"signal": signal, "prob": prob, "price": vector["close"], "model_version": model.version}
+            emitted = trades(signal, rule) and passes(bars, vector["atr"], rule)
+            decisions.append({**origin, "symbol": symbol, "ts": vector["ts"], **verdict, "emitted": emitted})
+    return decisions
+
+
+def engine_signals(polls: list[dict], rules, model_at, cache_size: int = 5000) -> list[dict]:
+    return [row for row in engine_decisions(polls, rules, model_at, cache_size) if row.pop("emitted")]

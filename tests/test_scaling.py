@@ -1,26 +1,22 @@
 """What keeps the jobs viable on a cluster: plan shapes, size checks and where intermediate tables go."""
 
-import contextlib
-import io
 import re
 from types import SimpleNamespace
 
 import pytest
 
 from barloom import scratch
+from barloom.operators.indicators import bar_features
 from barloom.operators.lookup import lookup
+from barloom.operators.series import CHUNKS_PER_TASK, Series
+from barloom.plans import signals
 from barloom.plans.store import BarStore
 from barloom.queries.catalog import QUERIES
-from barloom.session import collect_bounded
-from barloom.sources.tables import time_span_filter
-from tests.builders import bar, poll
-from tests.compare import tuples
-
-
-def physical_plan(rows, mode: str = "simple") -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        rows.explain(mode)
-    return text.getvalue()
+from barloom.session import collect_bounded, parallelism
+from barloom.sources import tables
+from barloom.sources.tables import load_table, touched_days_filter
+from tests.builders import at, bar, poll, walk
+from tests.compare import assert_same_rows, physical_plan, tuples
 
 
 @pytest.mark.parametrize(
@@ -47,10 +43,47 @@ def test_all_right_closed_intervals_share_one_shuffle(spark, odd_dir):
 def test_a_time_filter_reaches_every_file_of_the_store(spark, table, out):
     store = BarStore(spark, out).load_history(table("minute_bars", [bar(0, 1.0)]))
     changed = store.upsert_polls(table("live_polls", [poll(1, 5, [bar(1, 1.0)])]))
-    plan = physical_plan(store.minutes.read().where(time_span_filter(changed)), "formatted")
+    plan = physical_plan(store.minutes.read().where(touched_days_filter(changed)), "formatted")
     assert plan.count("GreaterThanOrEqual(ts,") == plan.count("ReadSchema") == 3
 
 
+def test_one_old_bar_does_not_widen_the_scan(table, monkeypatch):
+    history = table("minute_bars", [bar(1440 * day + 5, 1.0) for day in range(-50, 50)])
+    changed = table("minute_bars", [bar(1440 * day, 1.0) for day in (-40, 30, 31, 34)])
+
+    def days_read(margin_days: int) -> list[int]:
+        return [(ts - at(0)).days for (ts,) in tuples(history.where(touched_days_filter(changed, margin_days)), "ts")]
+
+    assert days_read(0) == [-40, 30, 31, 34]
+    assert days_read(1) == [-41, -40, -39, *range(29, 36)]
+    monkeypatch.setattr(tables, "MOST_TIME_RANGES", 2)
+    assert days_read(0) == [-40, *range(30, 35)]
+    assert history.where(touched_days_filter(changed.limit(0))).isEmpty()
+
+
+def test_bars_are_shuffled_once_while_their_routes_are_small(spark, odd_dir):
+    bars = load_table(spark, odd_dir, "minute_bars")
+    broadcast, shuffled = bar_features(bars), bar_features(bars, Series(broadcast_bytes=0))
+    assert physical_plan(broadcast).count("Exchange hashpartitioning") == 1
+    assert "Broadcast" not in physical_plan(shuffled)
+    assert_same_rows(shuffled, broadcast)
+
+
+def test_tasks_grow_with_the_chunks(spark, table):
+    tasks = 3 * parallelism(spark)
+    bars = table("minute_bars", walk("AAA", tasks * CHUNKS_PER_TASK * 5))
+    assert Series(chunk_bars=5, slice_bars=1).split(bars, before=0).rows.rdd.getNumPartitions() >= tasks
+
+
+@pytest.mark.parametrize("name", ["signal_hysteresis", "signal_backfill"])
+def test_holding_sides_computes_and_shuffles_its_input_once(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(signals, "write_table", lambda rows, *_: rows)
+    held = QUERIES[name](spark, odd_dir)
+    held.collect()
+    executed = physical_plan(held).partition("== Initial Plan ==")[0]
+    assert re.search(r"ReusedExchange .*raw_signal.*hashpartitioning\(mode_name", executed)
+
+
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark):
     rows = spark.range(3000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
     per_key = spark.range(100).selectExpr("id AS key", "-id AS value")

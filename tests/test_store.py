@@ -59,6 +59,6 @@ def test_a_complete_batch_is_never_written_twice_and_batches_go_on_after_compact
     assert bars.read().isEmpty()
     bars.write(table("minute_bars", [bar(0, 1.0), bar(1, 1.0)]), batch_id=0)
     bars.write(table("minute_bars", [bar(0, 2.0)]), batch_id=0)
-    bars.compact(BAR_KEY)
+    bars.compact()
     bars.write(table("minute_bars", [bar(1, 3.0)]), batch_id=1)
     assert tuples(bars.read(), "close") == [(1.0,), (3.0,)]
