@@ -3,6 +3,7 @@
 Changes return a new registry table and leave the given one as it is.
 """
 
+import itertools
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -15,7 +16,9 @@ from pyspark.sql import functions as F
 from barloom.functions.formulas import with_formulas
 from barloom.models.trees import TreeModel, load_model
 from barloom.schemas import FEATURES, REGISTRY_SCHEMA
-from barloom.sources.tables import exists, literal_table, write_table
+from barloom.sources.batch_table import complete_numbers, write_once
+from barloom.sources.files import OwnFolder, SharedPath
+from barloom.sources.tables import exists, literal_table
 
 REGISTRY_TABLE = "model_registry"
 MAIN = "main"
@@ -23,6 +26,9 @@ DEFAULT_VERSION = "legacy"
 FIRST_VERSION = "v1.0"
 MOST_REGISTRIES = 10_000
 
+# What Spark's errors say about a file that is not Parquet, is cut short, or holds some other table.
+_SIGNS_OF_DAMAGE = ("is not a Parquet file", "can not read class", "ParquetDecodingException", "DATA_TYPE_MISMATCH")
+
 log = logging.getLogger(__name__)
 
 
@@ -43,12 +49,21 @@ class Resolution:
 
 
 def read_registry(spark: SparkSession, path: str) -> DataFrame:
-    """The registry table at ``path``, detached from its files. An absent or unreadable one is empty."""
-    if exists(spark, path):
+    """The newest complete snapshot at ``path``, or the plain table there, detached from its files.
+
+    An absent registry is empty, and so is a damaged one, unless an earlier snapshot is sound. Any other
+    error may pass, so it is raised rather than taken for an empty registry.
+    """
+    folder = SharedPath(spark.sparkContext, path)
+    copies = [[f"{path}/snapshot={number}"] for number in reversed(complete_numbers(spark, path, "snapshot"))]
+    plain = folder.glob("*.parquet") if folder.glob("snapshot=*") else [path] * folder.exists()
+    for files in filter(None, [*copies, plain]):
         try:
-            table = spark.read.schema(REGISTRY_SCHEMA).parquet(path).limit(MOST_REGISTRIES + 1).toArrow()
-        except (PySparkException, Py4JJavaError):
-            log.warning("the registry at %s is unreadable and counts as empty", path)
+            table = spark.read.schema(REGISTRY_SCHEMA).parquet(*files).limit(MOST_REGISTRIES + 1).toArrow()
+        except (PySparkException, Py4JJavaError) as error:
+            if not any(sign in str(error) for sign in _SIGNS_OF_DAMAGE):
+                raise
+            log.warning("the registry at %s is damaged, and is passed over", files[0])
         else:
             if table.num_rows > MOST_REGISTRIES:
                 raise ValueError(f"more than {MOST_REGISTRIES} registries")
@@ -57,7 +72,18 @@ def read_registry(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_registry(registries: DataFrame, out: str) -> DataFrame:
-    return write_table(registries.coalesce(1), out, REGISTRY_TABLE)
+    """Add a numbered snapshot to the folder's registry. Earlier ones stay, so a stop half-way loses nothing."""
+    spark, path = registries.sparkSession, f"{out}/{REGISTRY_TABLE}"
+    number = max(complete_numbers(spark, path, "snapshot"), default=-1) + 1
+    write_once(registries.coalesce(1), f"{path}/snapshot={number}")
+    return read_registry(spark, path)
+
+
+def new_model_folder(spark: SparkSession, out: str, version: str) -> str:
+    """``out/models/<version>``, or a numbered neighbour if that exists: no saved model is ever overwritten."""
+    names = (version if attempt == 1 else f"{version}-{attempt}" for attempt in itertools.count(1))
+    free = next(path for name in names if not exists(spark, path := f"{out}/models/{name}"))
+    return OwnFolder(spark.sparkContext, free).qualified
 
 
 def resolve_all(registries: DataFrame) -> DataFrame:
@@ -103,6 +129,22 @@ def load_served_model(registries: DataFrame, trees: DataFrame | None = None, nam
     return load_model(trees, served.model_version)
 
 
+def load_chosen_model(
+    spark: SparkSession, path: str | None, pinned_version: str | None = None, trees: DataFrame | None = None
+) -> TreeModel:
+    """The model that the registry at ``path`` serves, or would serve with ``pinned_version`` as its override."""
+    if not path:
+        raise ValueError("no model registry is named")
+    registries = read_registry(spark, path)
+    return load_served_model(pin(registries, pinned_version) if pinned_version else registries, trees)
+
+
+def pin(registries: DataFrame, version: str | None, name: str = MAIN) -> DataFrame:
+    """Set the named registry's override, or clear it."""
+    override = F.when(F.col("registry_name") == name, F.lit(version)).otherwise(F.col("override_version"))
+    return registries.withColumn("override_version", override)
+
+
 def activate(registries: DataFrame, version: str, name: str = MAIN) -> DataFrame:
     """Make a listed version the active one; ``LookupError`` for an absent registry or unlisted version."""
     listing = _named(registries, name).select(F.array_contains("versions.model_version", version)).first()

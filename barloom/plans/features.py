@@ -20,14 +20,17 @@ FEATURE_TABLE = "feature_table"
 
 
 def build_feature_table(bars: DataFrame, out: str, symbols: Sequence[str] | None = None) -> DataFrame:
-    """Write the labelled table that models are trained on. Asking for a symbol without bars is an error."""
+    """Write the labelled table that models are trained on. Asking for a symbol without bars is an error.
+
+    The table keeps ``bars_after``, so that training can leave out each symbol's last bars with a plain filter.
+    """
     require_columns(bars, BAR_COLUMNS, "the bar table")
     if symbols is not None:
         bars = bars.where(F.col("symbol").isin(list(symbols)))
         found = {row.symbol for row in collect_bounded(bars.select("symbol").distinct(), len(symbols), "symbols")}
         if missing := [symbol for symbol in symbols if symbol not in found]:
             raise LookupError(f"the bar table has no bars for {', '.join(missing)}")
-    return write_table(labelled_features(bars).select(*BAR_COLUMNS, *FEATURES, "target"), out, FEATURE_TABLE)
+    return write_table(labelled_features(bars), out, FEATURE_TABLE)
 
 
 def build_timeframe_features(

@@ -2,24 +2,60 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.numeric import ratio
 from barloom.models import registry
 from barloom.models.trees import TreeModel
-from barloom.operators import bootstrap
+from barloom.operators import bootstrap, evaluation
 from barloom.operators.bootstrap import STANDARD_RESAMPLING, Resampling
-from barloom.operators.evaluation import OUTCOMES, accuracy, log_loss, outcome_counts, prediction
+from barloom.operators.evaluation import DECISION_THRESHOLD, OUTCOMES, accuracy, log_loss, outcome_counts, prediction
 from barloom.operators.matrix import feature_columns
 from barloom.schemas import BAR_KEY, require_columns
+from barloom.scratch import materialize
 from barloom.session import concurrently
 from barloom.sources.tables import write_report, write_table
 
 
-def score_table(model: TreeModel, table: DataFrame, out: str) -> DataFrame:
-    """Write the model's probability and prediction for every row of a labelled feature table."""
-    scored = model.score(table).withColumn("model_pred", prediction())
-    return write_table(scored.select(*BAR_KEY, "model_version", "model_proba", "model_pred", "target"), out, "scores")
+def score_table(model: TreeModel, table: DataFrame, out: str, threshold: float = DECISION_THRESHOLD) -> DataFrame:
+    """Write the model's probability, and its prediction at ``threshold``, for every row of a labelled table."""
+    return _write_scores(model.score(table), out, threshold)
+
+
+def write_class_reports(counts: DataFrame, out: str) -> None:
+    """Write the confusion matrix and the per-class report of one row of ``outcome_counts``."""
+    concurrently(
+        counts.sparkSession,
+        lambda: write_report(evaluation.confusion_matrix(counts, []), out, "confusion_matrix"),
+        lambda: write_report(evaluation.classification_report(counts, []), out, "class_report"),
+    )
+
+
+def tune_and_rescore(model: TreeModel, matrix: DataFrame, out: str) -> DataFrame:
+    """Find the threshold with the best F1 over all rows, apply it, and return per symbol what that changes.
+
+    Rows are scored once. The threshold with its scores, the predictions and the class reports are written.
+    """
+    scored = materialize(model.score(matrix).select(*BAR_KEY, "model_version", "model_proba", "target"), "scored")
+    best = evaluation.best_thresholds(evaluation.threshold_sweep(scored, ["model_version"]), ["model_version"])
+    chosen = write_report(best, out, "threshold").first()
+    percent = chosen.threshold_pct if chosen else round(100 * DECISION_THRESHOLD)
+    scores = _write_scores(scored, out, percent / 100)
+    write_class_reports(outcome_counts(scores, [], threshold=percent / 100), out)
+
+    def f1_score(predicted: Column) -> Column:
+        return ratio(2 * F.sum(predicted * F.col("target")), F.sum(predicted + F.col("target")))
+
+    changes = outcome_counts(
+        scores,
+        ["symbol", "model_version"],
+        f1_score(F.col("model_pred")).alias("f1_score"),
+        f1_score(prediction()).alias("default_f1_score"),
+        F.count_if(F.col("model_pred") != prediction()).alias("flipped"),
+        threshold=percent / 100,
+    )
+    return changes.select("symbol", "model_version", F.lit(percent).alias("threshold_pct"), *changes.columns[2:])
 
 
 def compare_models(models: Iterable[TreeModel], matrix: DataFrame) -> DataFrame:
@@ -82,3 +118,8 @@ def bootstrap_report(
         lambda: write_report(bootstrap.bootstrap_histograms(runs, []), out, "bootstrap_histograms"),
     )
     return summary
+
+
+def _write_scores(scored: DataFrame, out: str, threshold: float) -> DataFrame:
+    predicted = prediction(threshold).alias("model_pred")
+    return write_table(scored.select(*BAR_KEY, "model_version", "model_proba", predicted, "target"), out, "scores")

@@ -85,7 +85,7 @@ def atr_barrier_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the labelled feature table that models are trained on."""
     bars = read_bar_table(spark, table_path(data_dir, "minute_bars"))
-    return build_feature_table(bars, scratch_folder(spark, "features"))
+    return build_feature_table(bars, scratch_folder(spark, "features")).drop("bars_after")
 
 
 def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,6 +68,29 @@ FROM ({scored(TRAINING_MATRIX, "symbol, ts", "SELECT model_version FROM model_tr
 GROUP BY model_version
 """
 
+APPLY_TUNED_THRESHOLD = f"""
+WITH counts AS MATERIALIZED (
+    SELECT symbol, model_version, threshold_pct,
+           count(*) FILTER (NOT called AND target = 0) AS tn, count(*) FILTER (called AND target = 0) AS fp,
+           count(*) FILTER (NOT called AND target = 1) AS fn, count(*) FILTER (called AND target = 1) AS tp,
+           coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1_score
+    FROM (
+        SELECT *, model_proba >= threshold_pct / 100 AS called
+        FROM (
+            SELECT symbol, model_version, model_proba, target, unnest(range(10, 91))::INT AS threshold_pct
+            FROM ({scored(TRAINING_MATRIX, "symbol, ts", SERVED_VERSION)})
+        )
+    )
+    GROUP BY symbol, model_version, threshold_pct
+)
+SELECT tuned.*, usual.f1_score AS default_f1_score, abs(tuned.tp + tuned.fp - usual.tp - usual.fp) AS flipped
+FROM counts AS tuned JOIN counts AS usual USING (symbol)
+WHERE usual.threshold_pct = 50 AND tuned.threshold_pct = (
+    SELECT threshold_pct FROM counts GROUP BY threshold_pct
+    ORDER BY coalesce(sum(2 * tp) / nullif(sum(2 * tp + fp + fn), 0), 0) DESC, threshold_pct LIMIT 1
+)
+"""
+
 _SWITCHED_VERSION = f"""
 SELECT IF(override_version <> '', ({SERVED_VERSION}), 'v9.0') FROM model_registry WHERE registry_name = 'main'
 """

@@ -5,7 +5,7 @@ import math
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import PySparkException, PythonException
 
 from barloom.models import registry
 from barloom.models.trees import Node, TreeModel
@@ -54,6 +54,34 @@ def test_an_absent_or_unreadable_registry_is_empty(spark, tmp_path):
         assert (served.model_version, served.next_version) == ("legacy", "v1.0")
 
 
+def test_a_passing_read_error_is_not_taken_for_an_empty_registry(spark, registries, out, monkeypatch):
+    def time_out(_):
+        raise PySparkException("made-up time-out")
+
+    registry.write_registry(registries, out)
+    monkeypatch.setattr(type(registries), "toArrow", time_out)
+    with pytest.raises(PySparkException, match="time-out"):
+        registry.read_registry(spark, f"{out}/model_registry")
+
+
+def test_a_plain_registry_table_outlives_an_unfinished_first_snapshot(spark, registries, out):
+    registries.write.parquet(out)
+    Path(out, "snapshot=0").mkdir()
+    assert registry.resolve(registry.read_registry(spark, out)).model_version == "v2.0"
+
+
+def test_the_tuned_threshold_is_applied_and_written_with_its_reports(spark, out):
+    """The model says 0.269 below x = 1 and 0.450 from there on, so thresholds from 0.27 to 0.45 do best."""
+    rows = [{"symbol": "AB"[n // 3], "ts": at(n), "x": n % 3, "target": int(n in (1, 2, 4))} for n in range(6)]
+    matrix = literal_table(spark, rows, "symbol string, ts timestamp, x double, target int")
+    changes = scoring.tune_and_rescore(TreeModel("v", (stump("x", 1, -1, -0.2),)), matrix, out)
+    assert tuples(changes) == [("A", "v", 27, 1, 0, 0, 2, 1, 0, 2), ("B", "v", 27, 1, 1, 0, 1, 2 / 3, 0, 2)]
+    assert tuples(spark.read.json(f"{out}/threshold"), "precision_score", "recall_score") == [(0.75, 1)]
+    assert tuples(spark.read.parquet(f"{out}/scores").groupBy("model_pred").count()) == [(0, 2), (1, 4)]
+    assert tuples(spark.read.json(f"{out}/confusion_matrix"), "row_count") == [(0,), (1,), (2,), (3,)]
+    assert scoring.tune_and_rescore(SMALL_MODEL, matrix.limit(0), out).isEmpty()
+
+
 def test_a_registry_can_grow_in_place(spark, registries, out):
     registry.write_registry(registries, out)
     stored = registry.read_registry(spark, f"{out}/model_registry")
@@ -75,8 +103,8 @@ def test_a_switch_changes_only_the_active_version_and_a_refused_one_nothing(spar
 
     changes = scoring.switch_and_rescore(registries, "v9.0", rows, out, trees)
     assert tuples(changes, "old_version", "new_version", "old_positives", "flipped") == [("v2.0", "v9.0", 0, 1)]
-    main, other = records(registries)
-    assert records(spark.read.parquet(f"{out}/model_registry")) == [{**main, "active_version": "v9.0"}, other]
+    (main, other), stored = records(registries), registry.read_registry(spark, f"{out}/model_registry")
+    assert records(stored) == [{**main, "active_version": "v9.0"}, other]
 
 
 def test_the_bootstrap_report_needs_a_target_and_writes_json(spark, out):

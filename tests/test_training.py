@@ -19,6 +19,7 @@ from barloom.plans.features import build_feature_table
 from barloom.queries import features as queries
 from barloom.queries.catalog import QUERIES
 from barloom.schemas import FEATURES
+from barloom.scratch import materialize
 from barloom.sources.tables import literal_table
 from tests import newton_boosting
 from tests.builders import NAN, at, registry_row, walk
@@ -78,13 +79,45 @@ def test_validation_rows_have_no_influence_on_the_fit(spark, out):
     assert honest.save("v", out) == other.save("v", out)
 
 
+def test_a_fit_does_not_depend_on_the_number_of_cores(spark, out, monkeypatch):
+    noise = "pmod(xxhash64(id), 1000) / 1000"
+    columns = "'AAA' AS symbol", "timestamp_seconds(id) AS ts", "double(id % 997) AS x", "'train' AS split_name"
+    split, models = spark.range(90_000).selectExpr(*columns, f"int({noise} < x / 997) AS target"), []
+    for cores in (2, 16):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        models.append(fit(split.repartition(cores), ["x"], QUICK).save("v", out))
+    assert models[0] == models[1]
+
+
+def test_a_stop_while_registering_loses_no_earlier_entry_or_model(spark, table, out, monkeypatch):
+    def train(symbol: str) -> None:
+        listed = registry.read_registry(spark, f"{out}/model_registry")
+        training.train_and_register(table("minute_bars", walk(symbol, 600)), listed, out, boosting=QUICK)
+
+    def crash(rows, path: str) -> None:
+        Path(path).mkdir()
+        Path(path, "part-0.parquet").write_text("half a file, made up for the test")
+        raise OSError("made-up crash")
+
+    train("AAA")
+    first = registry.load_chosen_model(spark, f"{out}/model_registry")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        patch.setattr(registry, "write_once", crash)
+        train("BBB")
+    assert registry.load_chosen_model(spark, f"{out}/model_registry") == first
+    train("CCC")
+    assert registry.load_chosen_model(spark, f"{out}/model_registry").version == "v2.0"
+    assert registry.load_chosen_model(spark, f"{out}/model_registry", pinned_version="v1.0") == first
+    assert sorted(path.name for path in Path(out, "models").iterdir()) == ["v1.0", "v2.0", "v2.0-2"]
+
+
 class TestStandardFit:
     """One fit with the standard settings on the sample history."""
 
     @pytest.fixture(scope="class")
     @staticmethod
     def fitted(spark, data_root):
-        return training.fit_matrix(queries.training_matrix(spark, f"{data_root}/sf0.01"))
+        return training.fit_matrix(materialize(queries.training_matrix(spark, f"{data_root}/sf0.01"), "matrix"))
 
     @pytest.fixture(scope="class")
     @staticmethod
@@ -124,6 +157,16 @@ class TestStandardFit:
         assert metrics["validation_auc"] == pytest.approx(exact)
         assert exact == pytest.approx(newton_boosting.area_under_roc(yardstick[0], targets), abs=0.03)
 
+    def test_a_fit_on_a_bounded_sample_is_as_good_and_still_scores_every_row(self, fitted, rows, yardstick, out):
+        (train, held_out), bound = rows, len(rows[0]) // 2
+        bounded = fit(fitted.split, fitted.features, Boosting(max_fit_rows=bound))
+        (metrics,) = records(training.evaluate(bounded, bounded.save("bounded", out), out))
+        root = bounded.ensemble.trees[0]._java_obj.rootNode()
+        assert root.impurityStats().rawCount() == pytest.approx(0.8 * bound, rel=0.05)
+        assert (metrics["train_rows"], bounded.positive_weight) == (len(train), fitted.positive_weight)
+        independent = newton_boosting.area_under_roc(yardstick[0], held_out["target"].to_numpy())
+        assert metrics["validation_auc"] == pytest.approx(independent, abs=0.03)
+
     def test_the_loss_curve_falls_and_ends_at_the_models_loss(self, fitted, rows, yardstick):
         curve, (train, held_out) = records(fitted.loss_curve()), rows
         losses = [curve[number - 1]["train_log_loss"] for number in (1, 10, 50, 100)]
