@@ -13,11 +13,21 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from barloom import commands
+from barloom.models.boosting import STANDARD_BOOSTING
 from barloom.queries.catalog import QUERIES
 from barloom.session import build_session, configure
 
+
+def instant(text: str) -> datetime.datetime:
+    parsed = datetime.datetime.fromisoformat(text)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=datetime.UTC)
+
+
 OPTIONS = {
+    "alert_fields": {"nargs": "+", "help": "more fields for each alert: NAME=TEXT, or a column such as poll_id"},
+    "backtest": {"action": "store_true", "help": "also report how often the signals met a profit or a stop"},
     "bars": {"help": "Parquet table of minute bars"},
+    "boosting": {"nargs": "+", "metavar": "NAME=NUMBER", "help": f"any of {', '.join(vars(STANDARD_BOOSTING))}"},
     "compact": {"action": "store_true", "help": "fold the store's changes into new snapshots afterwards"},
     "dashboard": {"action": "store_true", "help": "keep the 200 newest events instead of appending all of them"},
     "data": {"help": "folder with one <table>.parquet per input table"},
@@ -29,7 +39,7 @@ OPTIONS = {
     "files": {"help": "file or folder to read"},
     "from_end": {"action": "store_true", "help": "skip what the log holds now"},
     "history": {"help": "bar table that a new store starts as"},
-    "inbox": {"help": "folder into which the stream's Parquet files are delivered, in order"},
+    "inbox": {"help": "folder into which the stream's Parquet files are delivered"},
     "intervals": {"nargs": "+", "help": "timeframes such as 5min or 4H; by default the nine research ones"},
     "job": {"choices": tuple(commands.FOLLOWERS), "help": "what to keep up to date"},
     "landing": {"help": "folder of the provider's gzip CSV files"},
@@ -43,14 +53,16 @@ OPTIONS = {
     "polls": {"help": "Parquet table of polls"},
     "provider": {"help": "Parquet table of the provider's files, one row per line"},
     "registry": {"help": "model registry table"},
+    "release_at": {"type": instant, "help": "ISO time of the release; by default in the middle of the polls"},
     "responses": {"help": "Parquet table of API responses"},
     "run_id": {"type": int, "help": "number under which stages file their metadata; by default the time"},
-    "settings": {"help": "YAML file, or a data folder with the tables engine_modes and interval_weights"},
+    "settings": {"help": "YAML or JSON file, or a data folder with the tables engine_modes and interval_weights"},
     "shadow": {"action": "store_true", "help": "log signals, but send no alerts"},
     "start": {"type": datetime.date.fromisoformat, "help": "first day, as YYYY-MM-DD"},
     "store": {"help": "folder of the bar store"},
     "symbol": {"help": "the symbol to show, or that of files without a symbol column"},
     "symbols": {"nargs": "+", "help": "symbols to work on"},
+    "threshold": {"type": float, "help": "least probability that predicts 1"},
     "tree_count": {"type": int, "help": "how many trees to fit"},
     "trees": {"help": "table of saved trees; by default the path in the registry"},
     "version": {"help": "model version, such as v2.0"},

@@ -1,10 +1,13 @@
 """The entry points behind the command line: each opens its inputs by path and runs one job."""
 
 import datetime
+import json
+import logging
 from collections.abc import Callable, Sequence
-from pathlib import Path
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barloom import schemas
 from barloom.functions.intervals import RESEARCH_INTERVALS, Interval
@@ -12,12 +15,14 @@ from barloom.models import registry as registries
 from barloom.models.boosting import STANDARD_BOOSTING, Boosting
 from barloom.models.trees import TreeModel
 from barloom.operators import feed
+from barloom.operators.evaluation import DECISION_THRESHOLD, outcome_counts
+from barloom.operators.labels import labelled_features
+from barloom.operators.matrix import training_matrix
 from barloom.operators.summaries import ALL_SYMBOLS
-from barloom.plans import deploy, scoring, training
+from barloom.plans import deploy, scoring, signals, training
 from barloom.plans.features import build_feature_table, build_timeframe_features
 from barloom.plans.health import Check, check_feature_table, check_feed, check_model, check_parity, feature_parity
 from barloom.plans.ingest import MINUTE_TABLE, IngestRun, save_replay_bars, summarize_runs
-from barloom.plans.signals import backfill
 from barloom.plans.store import BarStore
 from barloom.queries.catalog import QUERIES
 from barloom.queries.inputs import engine_rules
@@ -25,7 +30,7 @@ from barloom.sources.bar_files import read_bar_files
 from barloom.sources.landing import LandingFolder
 from barloom.sources.responses import feed_health, newest_request_date
 from barloom.sources.run_metadata import read_metadata
-from barloom.sources.settings import Rule, rules_from_config
+from barloom.sources.settings import EngineSettings, Rule, read_settings
 from barloom.sources.signal_log import LIVE, SHADOW
 from barloom.sources.tables import by_symbol, exists, literal_table, read_bar_table, write_table
 from barloom.streaming.cache import BarCache, LatestVectors
@@ -33,8 +38,10 @@ from barloom.streaming.daily_files import DailyFileLoader
 from barloom.streaming.feed import DashboardFeed, SignalFeed
 from barloom.streaming.history import ClosedBars, FeatureTable
 from barloom.streaming.hysteresis import ScoreHysteresis
+from barloom.streaming.jobs import StreamJob
 from barloom.streaming.replay import folder_stream
 from barloom.streaming.revisions import BarChanges, IntervalBars, LateBars
+from barloom.streaming.state import PollLedger
 
 COMMANDS: list[Callable] = []
 
@@ -49,6 +56,8 @@ FOLLOWERS = {
     "features": (FeatureTable, schemas.BAR_SCHEMA),
 }
 
+log = logging.getLogger(__name__)
+
 
 def command(function: Callable) -> Callable:
     COMMANDS.append(function)
@@ -173,17 +182,22 @@ def train(
     registry: str | None = None,
     symbols: Sequence[str] | None = None,
     tree_count: int = STANDARD_BOOSTING.trees,
+    boosting: Sequence[str] = (),
+    threshold: float = DECISION_THRESHOLD,
 ) -> None:
     """Train, evaluate and register the next model version. By default the output folder's registry grows."""
     listed = registries.read_registry(spark, registry or f"{out}/{registries.REGISTRY_TABLE}")
-    metrics = training.train_and_register(read_bar_table(spark, bars), listed, out, symbols, Boosting(tree_count))
+    history, how = read_bar_table(spark, bars), _boosting(tree_count, boosting)
+    metrics = training.train_and_register(history, listed, out, symbols, how, threshold=threshold)
     metrics.show(truncate=False, vertical=True)
 
 
 @command
-def train_intervals(spark: SparkSession, bars: str, out: str, tree_count: int = STANDARD_BOOSTING.trees) -> None:
+def train_intervals(
+    spark: SparkSession, bars: str, out: str, tree_count: int = STANDARD_BOOSTING.trees, boosting: Sequence[str] = ()
+) -> None:
     """Train and evaluate one model per live interval."""
-    training.train_per_interval(read_bar_table(spark, bars), out, boosting=Boosting(tree_count)).show()
+    training.train_per_interval(read_bar_table(spark, bars), out, boosting=_boosting(tree_count, boosting)).show()
 
 
 @command
@@ -195,11 +209,12 @@ def retrain(
     symbols: Sequence[str] = (),
     watchlist: str | None = None,
     tree_count: int = STANDARD_BOOSTING.trees,
+    boosting: Sequence[str] = (),
 ) -> None:
     """Add landed files to the store and train on it. An engine started afterwards serves the new model."""
     listed = registries.read_registry(spark, f"{out}/{registries.REGISTRY_TABLE}")
     watched = _watchlist(spark, symbols, watchlist)
-    deploy.retrain(BarStore(spark, store), landing, watched, listed, out, Boosting(tree_count))
+    deploy.retrain(BarStore(spark, store), landing, watched, listed, out, _boosting(tree_count, boosting))
 
 
 @command
@@ -225,9 +240,17 @@ def show_model(spark: SparkSession, registry: str) -> None:
 
 
 @command
-def score(spark: SparkSession, features: str, registry: str, out: str, trees: str | None = None) -> None:
-    """Score a feature table with the served model."""
-    scoring.score_table(_model(spark, registry, trees), spark.read.parquet(features), out)
+def score(
+    spark: SparkSession,
+    features: str,
+    registry: str,
+    out: str,
+    trees: str | None = None,
+    threshold: float = DECISION_THRESHOLD,
+) -> None:
+    """Score a feature table with the served model, and write its confusion matrix and per-class report."""
+    scores = scoring.score_table(_model(spark, registry, trees), spark.read.parquet(features), out, threshold)
+    scoring.write_class_reports(outcome_counts(scores, [], threshold=threshold), out)
 
 
 @command
@@ -236,12 +259,29 @@ def bootstrap(spark: SparkSession, features: str, registry: str, out: str, trees
     scoring.bootstrap_report(_model(spark, registry, trees), spark.read.parquet(features), out).show()
 
 
+@command
+def tune(spark: SparkSession, bars: str, registry: str, out: str, trees: str | None = None) -> None:
+    """Find the served model's best threshold on a history, rescore it at that, and show what changes."""
+    matrix = training_matrix(labelled_features(read_bar_table(spark, bars)))
+    scoring.tune_and_rescore(_model(spark, registry, trees), matrix, out).show()
+
+
 @command
 def backfill_signals(
-    spark: SparkSession, bars: str, settings: str, registry: str, out: str, trees: str | None = None
+    spark: SparkSession,
+    bars: str,
+    settings: str,
+    out: str,
+    registry: str | None = None,
+    trees: str | None = None,
+    backtest: bool = False,
 ) -> None:
     """Write every signal that the engine would have sent over a history."""
-    backfill(read_bar_table(spark, bars), _rules(spark, settings), _model(spark, registry, trees), out)
+    chosen, history = _settings(spark, settings, registry), read_bar_table(spark, bars)
+    if chosen.symbols is not None:
+        history = history.where(F.col("symbol").isin(list(chosen.symbols)))
+    model = _model(spark, chosen.registry_path, trees, chosen.pinned_version)
+    (signals.backtest if backtest else signals.backfill)(history, chosen.rules, model, out)
 
 
 @command
@@ -249,19 +289,42 @@ def engine(
     spark: SparkSession,
     inbox: str,
     settings: str,
-    registry: str,
     out: str,
+    registry: str | None = None,
     trees: str | None = None,
+    alert_fields: Sequence[str] = (),
     shadow: bool = False,
     once: bool = False,
     every: float | None = None,
     max_files: int | None = None,
 ) -> None:
     """Run the live signal engine on arriving polls, by default as often as the most eager mode polls."""
-    rules, listed = _rules(spark, settings), registries.read_registry(spark, registry)
-    job = deploy.deploy(listed, rules, out, _table(spark, trees), SHADOW if shadow else LIVE)
-    period = None if once else every or min((rule.poll_seconds for rule in rules), default=Rule.poll_seconds)
-    job.start(folder_stream(spark, inbox, schemas.POLL_SCHEMA, max_files=max_files), period).awaitTermination()
+    chosen, run_mode = _settings(spark, settings, registry), SHADOW if shadow else LIVE
+    job = deploy.engine_from_settings(spark, chosen, out, _table(spark, trees), run_mode, _alert_fields(alert_fields))
+    period = None if once else every or min((rule.poll_seconds for rule in chosen.rules), default=Rule.poll_seconds)
+    _follow(job, folder_stream(spark, inbox, schemas.POLL_SCHEMA, max_files=max_files), period)
+
+
+@command
+def replay_release(
+    spark: SparkSession,
+    polls: str,
+    settings: str,
+    store: str,
+    landing: str,
+    watchlist: str,
+    out: str,
+    registry: str | None = None,
+    trees: str | None = None,
+    release_at: datetime.datetime | None = None,
+    tree_count: int = STANDARD_BOOSTING.trees,
+    boosting: Sequence[str] = (),
+) -> None:
+    """Replay polls across a release: run the engine, ingest and retrain, and restart it on the new model."""
+    chosen, how = _settings(spark, settings, registry), _boosting(tree_count, boosting)
+    job = deploy.engine_from_settings(spark, chosen, f"{out}/engine", _table(spark, trees))
+    inputs = spark.read.parquet(polls), BarStore(spark, store), landing, spark.read.parquet(watchlist)
+    deploy.replay_release(job, *inputs, registries.read_registry(spark, chosen.registry_path), out, release_at, how)
 
 
 @command
@@ -270,13 +333,24 @@ def follow(
 ) -> None:
     """Keep a table up to date from arriving polls or minute bars."""
     follower, schema = FOLLOWERS[job]
-    follower(spark, out).start(folder_stream(spark, inbox, schema, max_files=max_files), every).awaitTermination()
+    _follow(follower(spark, out), folder_stream(spark, inbox, schema, max_files=max_files), every)
+
+
+@command
+def late_rows(spark: SparkSession, out: str, job: str | None = None) -> list[Check]:
+    """Count and show the rows that reached a job, by default the engine, too late to take full effect."""
+    late = FOLLOWERS[job][0](spark, out).late_rows() if job else PollLedger(spark, out).late_polls()
+    if late is None:
+        raise ValueError(f"the job {job} sets no rows aside")
+    late.show()
+    count = late.count()
+    return [Check("late rows", not count, f"{count} set aside")]
 
 
 @command
 def follow_scores(spark: SparkSession, inbox: str, settings: str, out: str, every: float | None = None) -> None:
     """Turn arriving scores into signals that do not flip sides."""
-    job = ScoreHysteresis(spark, out, _rules(spark, settings))
+    job = ScoreHysteresis(spark, out, _settings(spark, settings).rules)
     job.start(folder_stream(spark, inbox, schemas.SCORE_SCHEMA), every).awaitTermination()
 
 
@@ -372,15 +446,28 @@ def _timeframes(names: Sequence[str]) -> Sequence[Interval]:
     return [Interval.left_closed(name) for name in dict.fromkeys(names)] or RESEARCH_INTERVALS
 
 
-def _model(spark: SparkSession, registry: str, trees: str | None) -> TreeModel:
-    return registries.load_served_model(registries.read_registry(spark, registry), _table(spark, trees))
+def _model(spark: SparkSession, registry: str | None, trees: str | None, pinned: str | None = None) -> TreeModel:
+    return registries.load_chosen_model(spark, registry, pinned, _table(spark, trees))
+
+
+def _settings(spark: SparkSession, path: str, registry: str | None = None) -> EngineSettings:
+    is_file = path.endswith((".yaml", ".yml", ".json"))
+    settings = read_settings(spark, path) if is_file else EngineSettings(engine_rules(spark, path))
+    return replace(settings, registry_path=registry or settings.registry_path)
+
+
+def _boosting(tree_count: int, entries: Sequence[str]) -> Boosting:
+    given = {name: json.loads(value) for name, _, value in (entry.partition("=") for entry in entries)}
+    if unknown := given.keys() - vars(STANDARD_BOOSTING).keys():
+        raise ValueError(f"unknown training settings: {', '.join(sorted(unknown))}")
+    return replace(Boosting(tree_count), **given)
+
+
+def _alert_fields(entries: Sequence[str]) -> dict[str, Column | str]:
+    return {name: value if has_value else F.col(name) for name, has_value, value in (e.partition("=") for e in entries)}
 
 
-def _rules(spark: SparkSession, settings: str) -> list[Rule]:
-    if not settings.endswith((".yaml", ".yml")):
-        return engine_rules(spark, settings)
-    try:
-        import yaml
-    except ImportError as error:
-        raise ValueError("reading YAML settings needs the package PyYAML") from error
-    return rules_from_config(yaml.safe_load(Path(settings).read_text()))
+def _follow(job: StreamJob, stream: DataFrame, every: float | None) -> None:
+    job.start(stream, every).awaitTermination()
+    if (late := job.late_rows()) is not None and (count := late.count()):
+        log.warning("%d rows were delivered too late to take full effect; late-rows lists them", count)

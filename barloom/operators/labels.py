@@ -35,6 +35,16 @@ def barrier_labels(bars: DataFrame, series: Series = BY_SYMBOL, barriers: Barrie
     return rows.select(*series.keys, "ts", "profit_step", "stop_step", "target")
 
 
+def barrier_outcomes(
+    bars: DataFrame, first_bar: int, series: Series = BY_SYMBOL, barriers: Barriers = FRACTIONS_OF_CLOSE
+) -> DataFrame:
+    """What followed each bar from position ``first_bar`` on. A series' last ``horizon + 1`` bars are pending."""
+    chunks = _with_fixed_barriers(series.split(usable_bars(bars), before=0, after=barriers.horizon), barriers)
+    outcome = f"""CASE WHEN {BARS_AFTER} <= {barriers.horizon} THEN 'pending' WHEN target = 1 THEN 'profit'
+                  WHEN stop_step IS NOT NULL THEN 'stop' ELSE 'timeout' END AS outcome"""
+    return chunks.own_rows(first_bar).selectExpr(*series.keys, "ts", outcome)
+
+
 def atr_barrier_labels(
     bars: DataFrame,
     series: Series = BY_SYMBOL,

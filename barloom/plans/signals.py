@@ -4,15 +4,25 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barloom.functions.trading import MIN_LIVE_BARS
 from barloom.models.trees import TreeModel
 from barloom.operators import risk
 from barloom.operators.indicators import feature_chunks
+from barloom.operators.labels import barrier_outcomes
 from barloom.operators.pieces import PIECE
 from barloom.operators.resample import stored_resample
 from barloom.operators.series import BY_INTERVAL, CHUNK, Series
-from barloom.operators.signals import DECISION_COLUMNS, SIGNAL_COLUMNS, classify, hold_sides, tradable, with_rules
+from barloom.operators.signals import (
+    DECISION_COLUMNS,
+    SIGNAL_COLUMNS,
+    SIGNAL_SERIES,
+    classify,
+    hold_sides,
+    tradable,
+    with_rules,
+)
 from barloom.schemas import FEATURES, INTERVAL_BAR_KEY
 from barloom.scratch import materialize
 from barloom.session import concurrently
@@ -30,12 +40,30 @@ def backfill(
     signal, so they are only dropped after sides have been held.
     """
     judged = stored_resample(bars, judged_intervals(rules))
-    chunks = feature_chunks(judged, series, before=max(risk.gate_windows(rules), default=0))
-    vectors = risk.with_close_spreads(chunks, rules).own_rows(MIN_LIVE_BARS)
-    vectors = vectors.selectExpr(*INTERVAL_BAR_KEY, *FEATURES, "close AS price", "close_spreads", f"{CHUNK} AS {PIECE}")
-    decisions = risk.with_gates(classify(with_rules(model.score(vectors, FEATURES), rules)))
-    held = hold_sides(materialize(decisions.select(*DECISION_COLUMNS, PIECE), "decisions"), ["ts"])
-    return write_table(tradable(held).where("passes").select(*SIGNAL_COLUMNS), out, "signals")
+    return write_table(_signals(judged, rules, model, series), out, "signals")
+
+
+def backtest(
+    bars: DataFrame, rules: Sequence[Rule], model: TreeModel, out: str, series: Series = BY_INTERVAL
+) -> DataFrame:
+    """Write the ``backfill`` signals, and a report of how often each class met a profit, a stop or neither.
+
+    ``profit_rate`` leaves out the signals that are still pending, and ``base_rate`` is the same rate over all
+    judged bars of the series. Sell signals meet the same barriers, so good ones have few profits.
+    """
+    judged, keys = stored_resample(bars, judged_intervals(rules)), ["symbol", "bar_interval"]
+    signals, outcomes = concurrently(
+        bars.sparkSession,
+        lambda: write_table(_signals(judged, rules, model, series), out, "signals"),
+        lambda: materialize(barrier_outcomes(judged, MIN_LIVE_BARS, series), "outcomes"),
+    )
+    rate = F.expr("try_divide(count_if(outcome = 'profit'), count_if(outcome != 'pending'))")
+    names = {"profit": "profits", "stop": "stops", "timeout": "timeouts", "pending": "pending"}
+    counts = (F.count_if(F.col("outcome") == outcome).alias(name) for outcome, name in names.items())
+    classes = signals.join(outcomes, list(INTERVAL_BAR_KEY)).groupBy(*SIGNAL_SERIES, "signal")
+    classes = classes.agg(F.count("*").alias("signals"), *counts, rate.alias("profit_rate"))
+    report = classes.join(outcomes.groupBy(*keys).agg(rate.alias("base_rate")), keys)
+    return write_table(report.select(*classes.columns, "base_rate"), out, "backtest")
 
 
 def export_signals(signals: DataFrame, out: str, run_mode: str) -> None:
@@ -43,3 +71,12 @@ def export_signals(signals: DataFrame, out: str, run_mode: str) -> None:
     logs = log_lines(signals, run_mode)
     writes = (partial(lines.write.mode("append").text, f"{out}/{name}") for name, lines in logs.items())
     concurrently(signals.sparkSession, *writes)
+
+
+def _signals(judged: DataFrame, rules: Sequence[Rule], model: TreeModel, series: Series) -> DataFrame:
+    chunks = feature_chunks(judged, series, before=max(risk.gate_windows(rules), default=0))
+    vectors = risk.with_close_spreads(chunks, rules).own_rows(MIN_LIVE_BARS)
+    vectors = vectors.selectExpr(*INTERVAL_BAR_KEY, *FEATURES, "close AS price", "close_spreads", f"{CHUNK} AS {PIECE}")
+    decisions = risk.with_gates(classify(with_rules(model.score(vectors, FEATURES), rules)))
+    held = hold_sides(decisions.select(*DECISION_COLUMNS, PIECE), ["ts"])
+    return tradable(held).where("passes").select(*SIGNAL_COLUMNS)

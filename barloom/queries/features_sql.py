@@ -63,7 +63,7 @@ def indicators(bars: str, keys: str = "symbol") -> str:
     """
 
 
-def _labelled(bars: str, profit_level: str, stop_level: str) -> str:
+def _labelled(bars: str, profit_level: str, stop_level: str, keys: str = "symbol") -> str:
     return f"""
     SELECT *, (bars_after >= 16 AND profit_step IS NOT NULL AND (stop_step IS NULL OR stop_step > profit_step))::INT
               AS target
@@ -74,7 +74,7 @@ def _labelled(bars: str, profit_level: str, stop_level: str) -> str:
         FROM (
             SELECT *, list(high) OVER ahead AS highs, list(low) OVER ahead AS lows
             FROM ({bars})
-            WINDOW ahead AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 1 FOLLOWING AND 15 FOLLOWING)
+            WINDOW ahead AS (PARTITION BY {keys} ORDER BY ts ROWS BETWEEN 1 FOLLOWING AND 15 FOLLOWING)
         )
     )
     """
@@ -92,6 +92,9 @@ MINUTE_INDICATORS = indicators(USABLE_BARS)
 LIVE_INDICATORS = indicators(resampled("FROM minute_bars", LIVE_LABELS), "symbol, bar_interval")
 _PRICE_INDICATORS = indicators(f"SELECT * REPLACE (0 AS volume) FROM minute_bars WHERE {FINITE_PRICES}")
 _LABELLED = _labelled(MINUTE_INDICATORS, "close * 1.006::DOUBLE", "close * 0.997::DOUBLE")
+LIVE_BARRIER_LABELS = _labelled(
+    LIVE_INDICATORS, "close * 1.006::DOUBLE", "close * 0.997::DOUBLE", "symbol, bar_interval"
+)
 
 BAR_FEATURES = f"SELECT symbol, ts, {VALUES}, {FEATURE_LIST} FROM ({MINUTE_INDICATORS}) WHERE bar_no >= 120"
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barloom.functions.trading import should_trade
 from barloom.operators import feed, risk, signals
 from barloom.operators.signals import HELD_SCORE_COLUMNS, SIGNAL_COLUMNS, SIGNAL_SERIES
-from barloom.plans.signals import backfill, export_signals
+from barloom.plans.signals import backfill, backtest, export_signals
 from barloom.queries.inputs import engine_rules, served_model
 from barloom.scratch import materialize, scratch_folder
 from barloom.session import concurrently
@@ -63,6 +63,12 @@ def signal_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill(bars, engine_rules(spark, data_dir), served_model(spark, data_dir), out)
 
 
+def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each class of the history's signals was followed by a profit, a stop or neither."""
+    bars, out = load_table(spark, data_dir, "minute_bars"), scratch_folder(spark, "backtest")
+    return backtest(bars, engine_rules(spark, data_dir), served_model(spark, data_dir), out)
+
+
 def signal_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log's records, whatever their form, as one typed table."""
     records = typed_records(spread_out(load_table(spark, data_dir, "signal_lines")))

@@ -1,6 +1,6 @@
 """The batch signal queries' results in DuckDB SQL."""
 
-from barloom.queries.features_sql import LIVE_INDICATORS, MINUTE_INDICATORS
+from barloom.queries.features_sql import LIVE_BARRIER_LABELS, LIVE_INDICATORS, MINUTE_INDICATORS
 from barloom.queries.models_sql import SERVED_VERSION, scored
 from barloom.queries.shared_sql import json_document, json_number
 
@@ -103,6 +103,21 @@ FROM ({held_signals(_LIVE_SCORES, "ts")}) JOIN ({RISK_GATES}) USING (mode_name,
 WHERE passes AND {_TRADES}
 """
 
+SIGNAL_BACKTEST = f"""
+SELECT mode_name, symbol, bar_interval, signal, count(*) AS signals,
+       count(*) FILTER (target = 1) AS profits,
+       count(*) FILTER (bars_after >= 16 AND target = 0 AND stop_step IS NOT NULL) AS stops,
+       count(*) FILTER (bars_after >= 16 AND target = 0 AND stop_step IS NULL) AS timeouts,
+       count(*) FILTER (bars_after < 16) AS pending,
+       profits / nullif(signals - pending, 0) AS profit_rate, base_rate
+FROM ({SIGNAL_BACKFILL}) JOIN (
+    SELECT *, avg(target) FILTER (bars_after >= 16) OVER (PARTITION BY symbol, bar_interval) AS base_rate
+    FROM ({LIVE_BARRIER_LABELS})
+    WHERE bar_no >= 150
+) USING (symbol, bar_interval, ts)
+GROUP BY mode_name, symbol, bar_interval, signal, base_rate
+"""
+
 _NUMERIC_FIELDS = ("prob", "probability", "confidence", "confidence_pct", "price")
 
 _RECORDS = f"""

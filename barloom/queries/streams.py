@@ -1,11 +1,12 @@
 """The streaming jobs, each run over a replay of a stored table with a restart between deliveries."""
 
+import datetime
 from collections.abc import Sequence
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.plans.deploy import deploy, retrain
+from barloom.models.boosting import STANDARD_BOOSTING, Boosting
+from barloom.plans.deploy import deploy, replay_release
 from barloom.plans.ingest import IngestRun
 from barloom.queries.inputs import engine_rules, open_store, served_model
 from barloom.scratch import scratch_folder
@@ -28,21 +29,19 @@ def live_signal_engine(spark: SparkSession, data_dir: str) -> DataFrame:
     return _polls(spark, data_dir).play(engine)
 
 
-def retrain_and_deploy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The engine's signals across a release: first by the served model, then by one trained on the new files."""
-    polls, rules, folder, out = _polls(spark, data_dir), engine_rules(spark, data_dir), _folder(spark), _folder(spark)
-    registries, watchlist = (load_table(spark, data_dir, name) for name in ("model_registry", "watchlist"))
-    deliveries = polls.deliveries()
-
-    engine = deploy(registries, rules, folder, load_table(spark, data_dir, "model_trees"))
-    for _ in islice(deliveries, 1):
-        engine.catch_up(polls.stream)
-
-    IngestRun(spark, out).land_everything(load_table(spark, data_dir, "flatfile_lines"), f"{out}/landing")
-    engine = deploy(retrain(open_store(spark, data_dir), f"{out}/landing", watchlist, registries, out), rules, folder)
-    for _ in deliveries:
-        engine.catch_up(polls.stream)
-    return engine.result()
+def retrain_and_deploy(
+    spark: SparkSession,
+    data_dir: str,
+    release_at: datetime.datetime | None = None,
+    boosting: Boosting = STANDARD_BOOSTING,
+) -> DataFrame:
+    """The engine's decisions across a release: first by the served model, then by one trained on the new files."""
+    names = ("live_polls", "flatfile_lines", "watchlist", "model_registry", "model_trees")
+    (polls, lines, watchlist, registries, trees), out = (load_table(spark, data_dir, n) for n in names), _folder(spark)
+    engine = deploy(registries, engine_rules(spark, data_dir), f"{out}/engine", trees)
+    IngestRun(spark, out).land_everything(lines, f"{out}/landing")
+    store = open_store(spark, data_dir)
+    return replay_release(engine, polls, store, f"{out}/landing", watchlist, registries, out, release_at, boosting)
 
 
 def stream_bar_cache(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import datetime
 import inspect
+import json
+import os
 from pathlib import Path
 
 import pytest
@@ -9,10 +11,12 @@ import pytest
 from barloom import cli, commands
 from barloom.plans import health
 from barloom.plans.store import BarStore
+from barloom.sources.settings import Rule
 from barloom.streaming.feed import DashboardFeed
-from tests.builders import HEADER, bar, csv_line, file_lines, millis, overlapping_polls, poll, score, walk
+from tests import brute_force
+from tests.builders import HEADER, SMALL_MODEL, bar, csv_line, file_lines, millis, overlapping_polls, poll, score, walk
 from tests.compare import tuples
-from tests.odd_tables import write_tables
+from tests.odd_tables import odd_tables, write_tables
 
 
 @pytest.fixture
@@ -62,6 +66,59 @@ def test_from_provider_files_to_the_dashboard(spark, run, settings, tmp_path, ca
     assert "validation_auc" in shown and "|AAA   |2m" in shown
 
 
+def test_the_settings_file_chooses_symbols_model_and_minute_bars(spark, run, tmp_path, caplog, capsys):
+    polls = overlapping_polls(walk("AAA", 300), 0) + overlapping_polls(walk("BBB", 300), 1000)
+    tables = {name: odd_tables()[name] for name in ("model_registry", "model_trees")}
+    write_tables(spark, str(tmp_path), {**tables, "live_polls": polls, "minute_bars": walk("AAA", 9)})
+    config = {
+        "symbols": ["AAA"],
+        "model": {"registry_path": f"{tmp_path}/model_registry.parquet", "active_version": "v9.0"},
+        "modes": {"intraday": {"enabled": True, "derived_intervals": ["1m"], "prob_thresholds": {"by": 0.7}}},
+        "colour": "red",
+    }
+    (tmp_path / "engine.json").write_text(json.dumps(config))
+    given = "--settings @engine.json --trees @model_trees.parquet"
+    extras = "--alert-fields poll_id model_version desk=north price=withheld"
+    assert run(f"engine --inbox @live_polls.parquet {given} {extras} --out @engine --once") == 0
+
+    alerts = spark.read.json(f"{tmp_path}/engine/alert_log")
+    expected = brute_force.engine_signals(polls, [Rule("intraday", "1m")], lambda _: SMALL_MODEL)
+    assert tuples(alerts, "poll_id", "interval", "model_version", "desk", "price") == sorted(
+        (row["poll_id"], "1m", "v9.0", "north", "withheld") for row in expected if row["symbol"] == "AAA"
+    )
+    assert "ignored: modes.intraday.prob_thresholds.by, colour" in caplog.text
+    assert run("late-rows --out @engine") == 0 and "0 set aside" in capsys.readouterr().out
+    assert run(f"backfill-signals --bars @minute_bars.parquet {given} --out @history --backtest") == 0
+    assert "does not judge the intervals 1m" in caplog.text
+
+
+def test_training_settings_and_thresholds_can_be_chosen(spark, run, tmp_path):
+    write_tables(spark, str(tmp_path), {"minute_bars": walk("AAA", 600)})
+    train, served = "train --bars @minute_bars.parquet --out @lab", "--registry @lab/model_registry"
+    assert run(f"{train} --boosting colour=3") == 2
+    assert run(f"{train} --boosting trees=2 depth=1 max_fit_rows=200 --threshold 0") == 0
+    assert tuples(spark.read.parquet(f"{tmp_path}/lab/models/v1.0/trees").selectExpr("size(nodes) AS n")) == [(3,)] * 2
+    assert tuples(spark.read.json(f"{tmp_path}/lab/models/v1.0/metrics"), "tn", "fn") == [(0, 0)]
+
+    assert run(f"score --features @lab/feature_table {served} --threshold 1 --out @strict") == 0
+    assert tuples(spark.read.parquet(f"{tmp_path}/strict/scores").select("model_pred").distinct()) == [(0,)]
+    assert run(f"tune --bars @minute_bars.parquet {served} --out @tuned") == 0
+    assert {"threshold", "scores", "confusion_matrix", "class_report"} == set(os.listdir(tmp_path / "tuned"))
+
+
+def test_a_release_can_be_replayed_at_a_chosen_time(spark, run, settings, tmp_path):
+    polls = overlapping_polls(walk("AAA", 600, gaps=(1,)), 0)
+    tables = {name: odd_tables()[name] for name in ("model_registry", "model_trees", "watchlist")}
+    write_tables(spark, str(tmp_path), {**tables, "live_polls": polls, "minute_bars": walk("AAA", 600)})
+    inputs = "--polls @live_polls.parquet --store @store --landing @landing --watchlist @watchlist.parquet"
+    served = f"--settings {settings} --registry @model_registry.parquet --trees @model_trees.parquet"
+    assert run("update-store --store @store --history @minute_bars.parquet") == 0
+    assert run(f"replay-release {inputs} {served} --release-at 2024-03-04T08:00 --tree-count 2 --out @release") == 0
+    times = {each["poll_id"]: each["polled_at"] for each in polls}
+    decisions = tuples(spark.read.parquet(f"{tmp_path}/release/engine/decisions"), "poll_id", "model_version")
+    assert {(times[number].hour >= 8, version) for number, version in decisions} == {(False, "v10.0"), (True, "v11.0")}
+
+
 def test_the_ingest_stages_can_be_run_one_by_one(spark, run, tmp_path):
     write_tables(spark, str(tmp_path), {"flatfile_lines": file_lines("2024-03-04.csv.gz", HEADER, csv_line("AAA", 0))})
     days, into = "--start 2024-03-04 --end 2024-03-05", "--out @data --run-id 5"
