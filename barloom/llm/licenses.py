@@ -24,7 +24,7 @@ from barloom.scratch import materialize
 UNRECOGNISED = "NOASSERTION"
 MOST_INDEX_ENTRIES = 1_000_000
 
-_TERM = r"[0-9]+(?:\.[0-9]+)?|[a-zß-῿぀-퟿]+"
+_TERM = r"[0-9]+(?:\.[0-9]+)?|[a-z\u00df-\u1fff\u3040-\ud7ff]+"
 _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][^/.]*(?:\.[0-9])?)?(?:\.(?:txt|md|rst|lesser|lib))?$"
 _COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/\*|\*|--|;|%).*+\R?){2,}+"
 
@@ -41,8 +41,17 @@ class TemplateIndex:
         self.idf = {term: self.unknown_idf - math.log(1 + count) for term, count in frequencies.items()}
         self.vectors = [(name, self._unit_vector(bag)) for name, bag in bags if bag]
 
-    def key_terms(self, threshold: float) -> list[str]:
-        """Terms of which a match must hold one: what is left of each template is shorter than ``threshold``."""
+    def may_match(self, terms: Column, threshold: float) -> Column:
+        """Two cheap tests that no passage with a cosine of ``threshold`` can fail.
+
+        It needs a key term, as what is left of each template without those is shorter than ``threshold``. And its
+        terms that some template has must make up that much of its length, although ``(1 + ln tf)^2 <= tf * 4 / e``.
+        """
+
+        def is_mostly_known(unknown: Column) -> Column:
+            most_known = (F.size(terms) - F.size(unknown)) * (4 / math.e)
+            return most_known >= threshold**2 * (most_known + F.size(F.array_distinct(unknown)))
+
         needed = set()
         for _, vector in self.vectors:
             remaining = 1.0
@@ -50,7 +59,8 @@ class TemplateIndex:
                 if remaining >= threshold**2 - 1e-9:
                     needed.add(term)
                     remaining -= vector[term] ** 2
-        return sorted(needed)
+        has_key_term = F.exists(terms, lambda term: term.isin(sorted(needed)))
+        return has_key_term & let(F.filter(terms, lambda term: ~term.isin(sorted(self.idf))), is_mostly_known)
 
     def postings(self, spark: SparkSession) -> DataFrame:
         """A row per ``term``, with its ``idf`` and the ``templates`` that have it."""
@@ -82,8 +92,7 @@ def match_licenses(
     index = TemplateIndex(templates)
     passages = files.select("path", F.explode(_passages(F.col("path"), F.lower("text"))).alias("passage"))
     passages = with_costly_column(passages, "terms", matches("passage", _TERM))
-    key_terms = index.key_terms(threshold)
-    candidates = passages.where(F.exists("terms", lambda term: term.isin(key_terms)))
+    candidates = passages.where(index.may_match(F.col("terms"), threshold))
 
     # Notices repeat across files, so each distinct passage is scored once.
     candidates = materialize(candidates.select("path", "terms", F.xxhash64("terms").alias("passage")), "passages")
