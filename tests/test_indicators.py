@@ -81,7 +81,8 @@ def test_the_last_bar_of_a_long_history_needs_only_its_tail(table):
     history = walk("AAA", 14_000, gaps=(1,), damage=0)
     (expected,) = brute_force.features(history, len(history))
     newest = indicators.last_bar_features(table("minute_bars", history + walk("SHORT", 149, damage=0)), min_bars=150)
-    assert_same_rows(newest, [{name: expected[name] for name in ("symbol", "ts", "close", *FEATURES)}])
+    expected["bar_count"] = len(history)
+    assert_same_rows(newest, [{name: expected[name] for name in ("symbol", "ts", "bar_count", "close", *FEATURES)}])
 
 
 def test_pooled_moments_equal_the_exact_ones_for_any_window_length(table):
