@@ -39,36 +39,40 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def attach(
-    rows: DataFrame,
-    key: Column,
-    stored: DataFrame,
-    spread_by: Column,
-    broadcast_bytes: int = BROADCAST_BYTES,
-    rows_per_salt: int = ROWS_PER_SALT,
+    rows: DataFrame, key: Column, stored: DataFrame, spread_by: Column, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """Add the other columns of the row of ``stored`` whose first column equals ``key``. Null equals null.
 
-    ``stored`` is measured, and broadcast while it is small. Otherwise the join shuffles, and the rows of a
-    frequent key are dealt over copies of its entry by a hash of ``spread_by``.
+    ``stored`` is measured. While it is small it is broadcast, so that ``rows`` stay where they are.
     """
-    name, (stored_key, *values) = spare_name(rows, "entry"), stored.columns
-    entries = stored.select(F.struct(stored_key, *values).alias(name))
-    entry_key = F.col(name)[stored_key]
+    name = spare_name(rows, "entry")
+    entries = stored.select(F.struct("*").alias(name))
     (size,) = entries.agg(F.sum(F.octet_length(F.to_json(name)))).first()
-    if (size or 0) <= broadcast_bytes:
-        return _unpacked(rows.join(F.broadcast(entries), key.eqNullSafe(entry_key), "left"), name, values)
+    if (size or 0) > broadcast_bytes:
+        return attach_by_shuffle(rows, key, stored, spread_by)
+    joined = rows.join(F.broadcast(entries), key.eqNullSafe(F.col(name)[stored.columns[0]]), "left")
+    return _unpacked(joined, name, stored.columns[1:])
 
-    hot, salts, salt, copy = (spare_name(rows, stem) for stem in ("hot", "salts", "salt", "copy"))
-    needed = rows.groupBy(F.xxhash64(key).alias(hot)).agg(F.ceil(F.count("*") / rows_per_salt).alias(salts))
+
+def attach_by_shuffle(
+    rows: DataFrame, key: Column, stored: DataFrame, spread_by: Column, rows_per_salt: int = ROWS_PER_SALT
+) -> DataFrame:
+    """``attach`` for a table that grows with the corpus.
+
+    The rows of a frequent key are dealt over copies of its entry, by a hash of ``spread_by``.
+    """
+    name, hot, salts, salt, copy = (spare_name(rows, stem) for stem in ("entry", "hot", "salts", "salt", "copy"))
+    count, entry_key = F.coalesce(salts, F.lit(1)), F.col(name)[stored.columns[0]]
+    row_hash, entry_hash = (F.xxhash64(value.cast("string")) for value in (key, entry_key))
+    needed = rows.groupBy(row_hash.alias(hot)).agg(F.ceil(F.count("*") / rows_per_salt).alias(salts))
     hot_keys = F.broadcast(needed.where(F.col(salts) > 1).orderBy(F.desc(salts), hot).limit(MOST_HOT_KEYS))
-    count = F.coalesce(salts, F.lit(1))
-    entry_hash = F.xxhash64(entry_key.cast(rows.select(key).schema[0].dataType))
-    salted = rows.join(hot_keys, F.xxhash64(key) == F.col(hot), "left")
+
+    salted = rows.join(hot_keys, row_hash == F.col(hot), "left")
     salted = salted.withColumn(salt, F.pmod(F.xxhash64(spread_by), count)).drop(hot, salts)
-    copies = entries.join(hot_keys, entry_hash == F.col(hot), "left")
+    copies = stored.select(F.struct("*").alias(name)).join(hot_keys, entry_hash == F.col(hot), "left")
     copies = copies.select(name, F.explode(F.sequence(F.lit(0), count - 1)).alias(copy))
-    joined = salted.join(copies, key.eqNullSafe(entry_key) & (F.col(salt) == F.col(copy)), "left")
-    return _unpacked(joined.drop(salt, copy), name, values)
+    joined = salted.join(copies.hint("merge"), key.eqNullSafe(entry_key) & (F.col(salt) == F.col(copy)), "left")
+    return _unpacked(joined.drop(salt, copy), name, stored.columns[1:])
 
 
 def _unpacked(rows: DataFrame, struct: str, fields: list[str] | None = None) -> DataFrame:

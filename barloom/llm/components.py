@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.columns import attach
+from barloom.llm.columns import attach_by_shuffle
 from barloom.scratch import materialize, temporary_tables
 
 EDGES_PER_TASK = 1_000_000
@@ -72,11 +72,11 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame, smallest: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to its smallest one."""
-    joined = attach(edges, F.col("root"), smallest, spread_by=F.col("node"))
+    joined = attach_by_shuffle(edges, F.col("root"), smallest, spread_by=F.col("node"))
     return joined.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame, smallest: DataFrame) -> DataFrame:
     """Hand each node's smaller neighbours to its smallest one."""
-    joined = attach(edges, F.col("node"), smallest, spread_by=F.col("root"))
+    joined = attach_by_shuffle(edges, F.col("node"), smallest, spread_by=F.col("root"))
     return joined.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root").distinct()

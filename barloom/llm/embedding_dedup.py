@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.batches import offsets, scrambled
-from barloom.llm.columns import attach
+from barloom.llm.columns import attach_by_shuffle
 from barloom.llm.components import component_roots
 from barloom.llm.spherical_caps import CapFilters
 from barloom.llm.tiles import TILE_ROWS, Verifier, link_members
@@ -54,11 +54,11 @@ def near_duplicate_vectors(
         n_links = (F.col("weight") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
         rooted = store(rooted.select("content", "first_id", n_links, F.coalesce("root", "node").alias("root")))
         names = store(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
-        named = attach(rooted, F.col("root"), names, spread_by=F.col("content"))
+        named = attach_by_shuffle(rooted, F.col("root"), names, spread_by=F.col("content"))
         named = materialize(named.select("content", "n_links", "component_id"), "vector_groups")
 
     component = F.coalesce("component_id", "vec_id").cast("long")
-    return attach(keyed, F.col("content"), named, spread_by=F.col("vec_id")).select(
+    return attach_by_shuffle(keyed, F.col("content"), named, spread_by=F.col("vec_id")).select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),

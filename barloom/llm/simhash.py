@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from barloom.llm.batches import with_text_columns
-from barloom.llm.columns import attach
+from barloom.llm.columns import attach, attach_by_shuffle
 from barloom.llm.components import component_roots
 from barloom.llm.tiles import TILE_ROWS, Verifier, link_members
 from barloom.scratch import materialize, temporary_tables
@@ -125,9 +125,9 @@ def group_fingerprints(
         rooted = nodes.join(component_roots(links.select("node", "anchor")), "node", "left")
         rooted = store(rooted.withColumn("root", F.coalesce("root", "node")))
         names = store(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
-        named = attach(rooted, F.col("root"), names, spread_by=F.col("node"))
+        named = attach_by_shuffle(rooted, F.col("root"), names, spread_by=F.col("node"))
         named = materialize(named.select("node", "component_id"), "simhash_groups")
-    return attach(prints, F.col("fingerprint"), named, spread_by=F.col("doc_id"))
+    return attach_by_shuffle(prints, F.col("fingerprint"), named, spread_by=F.col("doc_id"))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:

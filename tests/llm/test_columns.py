@@ -1,18 +1,24 @@
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
-from barloom.llm.columns import attach
+from barloom.llm.columns import attach, attach_by_shuffle
 from tests.compare import tuples
 from tests.llm.corpus import plan_of, rows_table, with_clashes
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
-def test_attach_gives_the_same_rows_broadcast_or_salted(spark, broadcast_bytes):
+@pytest.mark.parametrize(
+    "join",
+    [attach, partial(attach, broadcast_bytes=0), partial(attach_by_shuffle, rows_per_salt=10)],
+    ids=["broadcast", "too large", "salted"],
+)
+def test_attach_gives_the_same_rows_broadcast_or_salted(spark, join):
     keys = ["hot"] * 50 + [None] * 30 + ["rare", "absent"]
     rows = with_clashes(rows_table(spark, list(enumerate(keys)), "id long, key string"), "value", "_hot", "_copy")
     values = {"hot": 1, None: 2, "rare": 3, "unused": 4}
     stored = rows_table(spark, list(values.items()), "name string, value long")
-    joined = attach(rows, F.col("key"), stored, F.col("id"), broadcast_bytes, rows_per_salt=10)
+    joined = join(rows, F.col("key"), stored, F.col("id"))
     assert joined.columns == rows.columns
     assert tuples(joined, "id", "value", "_salt") == [(n, values.get(key), "extra") for n, key in enumerate(keys)]
-    assert ("pmod" in plan_of(joined)) == (broadcast_bytes == 0)
+    assert ("pmod" in plan_of(joined)) == (join is not attach)
