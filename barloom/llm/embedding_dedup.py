@@ -107,7 +107,8 @@ def _shared_buckets(passes: DataFrame, nodes: DataFrame) -> DataFrame:
     listed = listed.agg(F.sort_array(F.collect_set(bucket)).alias("buckets")).join(nodes, "node")
     listed = listed.select("*", F.posexplode("buckets").alias("place", "entry"))
     earlier = F.slice("buckets.bucket", 1, F.col("place"))
-    return listed.select("entry.*", "node", "weight", "embedding", earlier.alias("earlier"))
+    members = listed.select("entry.*", "node", "weight", "embedding", earlier.alias("earlier"))
+    return members.selectExpr("*", "false AS has_met", "0 AS met_size")
 
 
 def _cosine_verifier(batch: pa.RecordBatch, threshold: float) -> Verifier:

@@ -137,15 +137,23 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """Keep the document with the smallest ``doc_id`` of each group, with all its columns.
+    """Keep exactly one row of each group, with all its columns: that with the smallest ``doc_id``.
 
-    Rows are judged by their id: those that share one stay or go together, and those without one stay.
+    A row without an id stays only if its whole group has none. Among equal ids a hash of the text decides,
+    and of rows that repeat both id and text, any one stays.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    surplus = groups.where("doc_id > component_id").groupBy("doc_id").agg(F.min("component_id").alias("kept_id"))
-    wrapped = docs.select("doc_id", F.struct("*").alias("row"))
-    judged = attach(wrapped, F.col("doc_id"), materialize(surplus, "near_duplicates"), spread_by=F.col("row.text"))
-    return judged.where(F.col("kept_id").isNull()).select("row.*")
+    key = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("content"))
+    prints = with_simhash(docs.select(key.alias("doc_id"), "text"), shingle_words).drop("text")
+    groups = group_fingerprints(materialize(prints, "simhashes"), max_distance)
+    counted = groups.groupBy("doc_id", (F.col("doc_id") == F.col("component_id")).alias("stays")).count()
+    verdicts = materialize(counted.where("NOT stays OR count > 1").drop("count"), "near_duplicates")
+
+    keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    judged = attach(keyed, F.col("key"), verdicts, spread_by=F.spark_partition_id())
+    kept = judged.where("stays IS NULL")
+    if not verdicts.where("stays").isEmpty():
+        kept = kept.union(judged.where("stays").dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def _shared_buckets(nodes: DataFrame, ring: Pigeonring) -> DataFrame:
@@ -155,6 +163,6 @@ def _shared_buckets(nodes: DataFrame, ring: Pigeonring) -> DataFrame:
         return F.struct(bucket.alias("bucket"), F.lit(start).alias("start"))
 
     keys = F.array(*(key(number, *spending) for number, spending in enumerate(ring.keys())))
-    members = nodes.select("node", F.lit(1).alias("weight"), F.inline(keys))
+    members = nodes.select("node", F.inline(keys))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("bucket_size")).where("bucket_size > 1")
-    return members.join(sizes, "bucket")
+    return members.join(sizes, "bucket").selectExpr("*", "1 AS weight", "false AS has_met", "0 AS met_size")

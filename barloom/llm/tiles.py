@@ -28,11 +28,17 @@ def link_members(
     """Rows ``(node, anchor, links)``: edges that connect what the links connect, and the partners' summed weights.
 
     ``members`` has a row per bucket and node, with the integers ``bucket``, ``bucket_size``, ``node`` and
-    ``weight``, and whatever ``verifier`` reads from a batch of such rows.
+    ``weight``, and whatever ``verifier`` reads from a batch of such rows. ``has_met`` marks members that have
+    all met in another bucket, and ``met_size`` counts them. Their blocks are not paired with each other.
     """
-    blocks = F.ceil(F.col("bucket_size") / tile_rows)
-    own, other = F.pmod(F.xxhash64("node"), blocks), F.col("_other_block")
-    tiles = members.withColumn("_other_block", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
+    is_cut = F.col("bucket_size") > tile_rows
+    has_met, met_size = is_cut & F.col("has_met"), F.when(is_cut, F.col("met_size")).otherwise(0)
+    open_blocks, met_blocks = F.ceil((F.col("bucket_size") - met_size) / tile_rows), F.ceil(met_size / tile_rows)
+    draw, other = F.xxhash64("node"), F.col("_other_block")
+    own = F.when(has_met, open_blocks + F.pmod(draw, met_blocks)).otherwise(F.pmod(draw, open_blocks))
+    partners = F.sequence(F.lit(0), F.when(has_met, open_blocks).otherwise(open_blocks + met_blocks) - 1)
+    tiles = members.where("met_size < bucket_size").withColumn("_other_block", F.explode(partners))
+    tiles = tiles.select(
         *members.columns,
         F.least(own, other).alias("_first_block"),
         F.greatest(own, other).alias("_second_block"),

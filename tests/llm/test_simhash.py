@@ -77,8 +77,9 @@ def test_the_query_matches_all_pairs(spark, data_root):
 def test_one_document_of_each_group_stays(spark):
     long = prose(1, 5000)
     rows = [(5, long), (3, long + " more"), (5, long), (None, long), (7, None), (8, " "), (9, "x"), (9, "x")]
-    docs = with_clashes(rows_table(spark, rows, DOCUMENTS), "fingerprint", "component_id", "kept_id")
+    rows += [(None, "y"), (None, "Y"), (5, "another text under a repeated id")]
+    docs = with_clashes(rows_table(spark, rows, DOCUMENTS), "fingerprint", "component_id", "stays")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert tuples(kept, "doc_id", "kept_id") == [(number, "extra") for number in (3, 7, 9, 9, None)]
+    assert tuples(kept, "doc_id", "stays") == [(number, "extra") for number in (3, 5, 7, 9, None)]
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
