@@ -78,8 +78,8 @@ def fit_toxicity(labelled: DataFrame, settings: FitSettings = FitSettings(), spa
         F.col("toxic").cast("boolean").alias("toxic"),
         annotated.cast("array<struct<start int, end int>>").alias("spans"),
     )
-    rows = rows.withColumn("content", F.xxhash64(*rows.columns))
     with temporary_tables(labelled.sparkSession) as store:
+        rows = store(rows.withColumn("content", F.xxhash64(*rows.columns)))
         families = store(_one_per_family(rows))
         totals = dict(families.groupBy("toxic").count().collect())
         sample = _listed(rows, store(_sample(families, settings))).dropDuplicates(["content"]).toArrow()
