@@ -35,6 +35,9 @@ def with_text_columns(
         for texts in batches:
             for part in text_slices(texts, slice_bytes):
                 yield pa.StructArray.from_arrays(kernel(texts[part]), struct.names)
+        # Spark keeps this worker for later tasks, and it should not sit on memory while it waits for one.
+        del kernel
+        pa.default_memory_pool().release_unused()
 
     return with_fields(rows, compute(text_or_empty(text)))
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from barloom.llm.batches import lists, offsets, places_in_runs, slices, with_text_columns
 from barloom.llm.vocabulary import Vocabulary
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 REMEMBERED_BYTES = 32 << 20
 # The query takes a step per merge over all of a word's rows, so its cost grows with the square of the length.
 LONGEST_QUERIED_WORD = 256
@@ -81,14 +81,15 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids"
 
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
-    """``decode(encode(docs))`` in one pass through Python."""
+    """``decode(encode(docs))`` in one pass through Python, with ``packed_ids``: little-endian 32-bit words."""
     tables = MergeTables(vocabulary)
 
     def start_task():
         codec = Codec(tables)
-        return lambda texts: [ids := codec.encode(texts), codec.decode(ids)]
+        return lambda texts: [ids := codec.encode(texts), _packed(ids), codec.decode(ids)]
 
-    return with_text_columns(docs, text, "token_ids array<int>, decoded binary", start_task, SLICE_BYTES)
+    schema = "token_ids array<int>, packed_ids binary, decoded binary"
+    return with_text_columns(docs, text, schema, start_task, SLICE_BYTES)
 
 
 class MergeTables:
@@ -182,6 +183,11 @@ class Codec:
         return pa.array([_merge_by_heap(tokens, self._pair_ranks) for tokens in spelled], pa.list_(pa.int32()))
 
 
+def _packed(ids: pa.ListArray) -> pa.Array:
+    words, bounds = ids.values.to_numpy().astype("<u4"), ids.offsets.to_pylist()
+    return pa.array([words[start:end].tobytes() for start, end in zip(bounds, bounds[1:])], pa.binary())
+
+
 def _merge_by_heap(tokens: list[int | None], ranks: dict[tuple[int, int], int]) -> list[int]:
     """The query's merges in the query's order, in n log n steps."""
     tokens = [None, *tokens, None]

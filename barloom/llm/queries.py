@@ -3,9 +3,6 @@
 Each query is a function ``(spark, data_dir) -> DataFrame`` that reads whole tables and whole texts.
 """
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,18 +85,12 @@ def standard_toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Toxi
 
 def with_tokens_and_digests(docs: DataFrame) -> DataFrame:
     """Add ``token_ids``, ``n_tokens``, and the SHA-256 of the ids as little-endian 32-bit words and of their bytes."""
-
-    @F.arrow_udf("string")
-    def digests(id_lists: pa.Array) -> pa.Array:
-        ids, bounds = id_lists.values.to_numpy().astype("<i4", copy=False), id_lists.offsets.to_pylist()
-        return pa.array([hashlib.sha256(ids[a:b]).hexdigest() for a, b in zip(bounds, bounds[1:])], pa.string())
-
     columns = {
         "n_tokens": F.size("token_ids").cast("long"),
-        "ids_sha256": digests("token_ids"),
+        "ids_sha256": F.sha2("packed_ids", 256),
         "decoded_sha256": F.sha2("decoded", 256),
     }
-    return bpe.round_trip(docs, Vocabulary.load()).withColumns(columns).drop("decoded")
+    return bpe.round_trip(docs, Vocabulary.load()).withColumns(columns).drop("packed_ids", "decoded")
 
 
 def _fold(folds: int) -> Column:
