@@ -17,7 +17,8 @@ Kernel = Callable[[pa.Array], Sequence[pa.Array]]
 
 
 def text_or_empty(text: Column | str) -> Column:
-    return F.coalesce(text, F.lit(""))
+    """A text that Python can decode: empty for null, and with U+FFFD for any bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
 def with_text_columns(

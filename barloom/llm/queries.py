@@ -53,8 +53,7 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity score and offending spans, with a third of the labels held out."""
-    docs = load_table(spark, data_dir, "documents")
-    scored = toxicity.with_toxicity(docs, standard_toxicity_model(docs, load_table(spark, data_dir, "labels")))
+    scored = toxicity.with_toxicity(load_table(spark, data_dir, "documents"), standard_toxicity_model(spark, data_dir))
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
     return scored.select("doc_id", _has_held_out_label().alias("held_out"), "score", predicted, "toxic_spans")
 
@@ -76,8 +75,9 @@ def standard_mix_plan(docs: DataFrame, size: Column) -> DataFrame:
     return mixing.plan_mix(docs, size, SOURCE_WEIGHTS, MIX_BUDGET, MAX_REPEATS)
 
 
-def standard_toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
-    """A model of the documents whose labels are not held out."""
+def standard_toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """A model of the folder's documents whose labels are not held out."""
+    docs, labels = (load_table(spark, data_dir, name) for name in ("documents", "labels"))
     known = labels.where(~_has_held_out_label() & F.col("toxic").isNotNull()).select("doc_id", "toxic")
     texts = docs.select("doc_id", "text").where(~_has_held_out_label())
     return toxicity.fit_toxicity(attach(texts, F.col("doc_id"), known, spread_by=F.col("text")))

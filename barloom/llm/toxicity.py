@@ -24,6 +24,8 @@ from barloom.scratch import temporary_tables
 
 PEAK_WORDS = 200
 _FAMILY_HASHES = 3
+# Multiples of this add up exactly, so that a text's score does not depend on its neighbours in a batch.
+_GRAIN = 2.0**-20
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,8 @@ class ToxicityModel:
         """Each text's score, and its runs of words that are more likely toxic than not."""
         words = Words.of(texts.to_pylist())
         marginals = self.tagger.marginals(words)
-        scores = _logistic(_evidence(words, marginals) @ self.score_weights) * (np.diff(words.bounds) > 0)
+        log_odds = (_evidence(words, marginals) * self.score_weights).sum(axis=1)
+        scores = _logistic(log_odds) * (np.diff(words.bounds) > 0)
 
         tagged = np.flatnonzero(marginals > 0.5)
         documents = words.documents[tagged]
@@ -195,7 +198,7 @@ def _evidence(words: Words, marginals: np.ndarray) -> np.ndarray:
 
     A word counts by the square of its marginal, or the faint doubt about every word would convict a long text.
     """
-    so_far, documents = np.append(0, np.cumsum(marginals**2)), words.documents
+    so_far, documents = np.append(0, np.cumsum(np.rint(marginals**2 / _GRAIN) * _GRAIN)), words.documents
     reach = np.minimum(np.arange(len(marginals)) + PEAK_WORDS, words.bounds[1:][documents])
     peaks = np.zeros(len(words.bounds) - 1)
     np.maximum.at(peaks, documents, so_far[reach] - so_far[:-1])

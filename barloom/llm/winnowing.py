@@ -70,17 +70,17 @@ def likeness(left: Column, right: Column) -> Column:
 def shared_grams(left: Column, right: Column) -> Column:
     """An array of ``(hash, left_position, right_position)``: where each shared hash first stands in either text."""
 
-    def first_position(fingerprint: Column, value: Column) -> Column:
-        return F.get(fingerprint, F.array_position(fingerprint["hash"], value).cast("int") - 1)["position"]
-
-    return F.transform(
-        F.array_intersect(left["hash"], right["hash"]),
-        lambda value: F.struct(
-            value.alias("hash"),
-            first_position(left, value).alias("left_position"),
-            first_position(right, value).alias("right_position"),
-        ),
-    )
+    def entries(fingerprint: Column, side: int) -> Column:
+        return F.transform(fingerprint, lambda x: x.withField("position", side * (x["position"] + 1)))
+
+    def if_shared(one: Column, following: Column) -> Column:
+        places = (-one["position"] - 1).alias("left_position"), (following["position"] - 1).alias("right_position")
+        sides_meet = (one["hash"] == following["hash"]) & (one["position"] < 0) & (following["position"] > 0)
+        return F.when(sides_meet, F.struct(one["hash"].alias("hash"), *places))
+
+    # With the left positions negated, sorting puts a hash's first places in the two texts side by side.
+    ordered = F.sort_array(F.concat(entries(left, -1), entries(right, 1)))
+    return let(ordered, lambda both: F.array_compact(F.zip_with(both, F.slice(both, 2, F.size(both)), if_shared)))
 
 
 def as_text(fingerprint: Column) -> Column:

@@ -18,7 +18,8 @@ SINGLE_BYTES = {bytes([value]): value for value in range(256)}
 def test_ids_match_tiktoken_and_decode_to_the_text(spark, vocabulary):
     long_words = ["a" * 255, "a" * 100_001, " " * 5000 + "x", prose(2, 9000).replace(" ", "")]
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(1, 200_000), *long_words]
-    docs, encoding = with_clashes(documents(spark, texts), "token_ids", "decoded"), library_encoding(vocabulary)
+    docs = with_clashes(documents(spark, texts), "token_ids", "packed_ids", "decoded")
+    encoding = library_encoding(vocabulary)
     expected = [(n, encoding.encode_ordinary(text or ""), (text or "").encode()) for n, text in enumerate(texts)]
     for both in (bpe.decode(bpe.encode(docs, vocabulary), vocabulary), bpe.round_trip(docs, vocabulary)):
         assert both.columns == docs.columns
@@ -46,6 +47,12 @@ def test_odd_id_lists(spark, vocabulary):
     assert bpe.round_trip(documents(spark, []), vocabulary).isEmpty()
 
 
+def test_bytes_that_are_not_utf8_become_replacement_characters(spark, vocabulary):
+    # A text that is corrupted on purpose.
+    corrupted = spark.range(1).selectExpr("string(X'61FF62') AS text")
+    assert tuples(bpe.round_trip(corrupted, vocabulary), "decoded") == [("a\N{REPLACEMENT CHARACTER}b".encode(),)]
+
+
 def test_a_vocabulary_must_cover_every_byte():
     with pytest.raises(ValueError, match="every byte"):
         Vocabulary({b"a": 0})

@@ -82,6 +82,11 @@ def test_clean_and_odd_documents_stay_with_their_columns(spark, model):
     assert drop_toxic(documents(spark, []), model, 0.7).isEmpty()
 
 
+def test_equal_texts_get_exactly_equal_scores_wherever_they_stand(spark, model):
+    scored = with_toxicity(documents(spark, [insulting(n % 7) for n in range(500)]).coalesce(2), model)
+    assert scored.select("text", "score").distinct().count() == 7
+
+
 def test_without_labels_nothing_is_toxic(spark):
     fitted = fit_toxicity(rows_table(spark, [], LABELLED))
     assert with_toxicity(documents(spark, [insulting(1)]), fitted).first().score < 0.05
