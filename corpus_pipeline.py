@@ -12,9 +12,8 @@ from barloom.sources.tables import load_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a model of the folder's labels does not reject. Empty texts stay."""
-    model = queries.standard_toxicity_model(docs, load_table(spark, sf_dir, "labels"))
-    return toxicity.drop_toxic(docs, model, queries.TOXIC_SCORE)
+    """The documents that a model of the folder's labelled documents does not reject. Empty texts stay."""
+    return toxicity.drop_toxic(docs, queries.standard_toxicity_model(spark, sf_dir), queries.TOXIC_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
