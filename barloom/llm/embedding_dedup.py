@@ -1,7 +1,8 @@
 """Near-duplicate embeddings: join on shared spherical-cap filters, then verify the cosine.
 
 Exact copies become one weighted node first. The filters are joined as bare numbers, and a vector travels
-only to those that another vector passes too, and only once to filters that have the same members.
+only to those that another vector passes too, and only once to filters that have the same members. A
+crowd of near copies is compared with itself in its largest filter, and elsewhere only with newcomers.
 """
 
 from collections.abc import Iterator
@@ -45,7 +46,7 @@ def near_duplicate_vectors(
     with temporary_tables(vectors.sparkSession) as store:
         nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()))
         passes = store(_filters_passed(nodes, threshold, recall, seed))
-        members = _shared_buckets(passes, nodes)
+        members = _members(store(_bucket_lists(passes)), nodes)
         links = store(link_members(members, lambda batch: _cosine_verifier(batch, threshold), tile_rows))
 
         degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
@@ -99,16 +100,29 @@ def _decoded(batch: pa.RecordBatch, filters: CapFilters, codebooks: list[np.ndar
         yield pa.record_batch({"node": nodes[rows], "filter": numbers ^ salt.view(np.int64)})
 
 
-def _shared_buckets(passes: DataFrame, nodes: DataFrame) -> DataFrame:
-    """A bucket is a set of nodes that share a filter. ``earlier`` lists a node's buckets with smaller numbers."""
+def _bucket_lists(passes: DataFrame) -> DataFrame:
+    """Each node's ``buckets``, the largest first. A bucket is a set of two or more nodes that share a filter."""
     buckets = passes.groupBy("filter").agg(F.bit_xor(F.xxhash64("node")).alias("members"), F.count("*").alias("size"))
-    bucket = F.struct(F.xxhash64("members", "size").alias("bucket"), F.col("size").alias("bucket_size"))
+    bucket = F.struct((-F.col("size")).alias("smallness"), F.xxhash64("members", "size").alias("bucket"))
     listed = passes.join(buckets.where("size > 1"), "filter").groupBy("node")
-    listed = listed.agg(F.sort_array(F.collect_set(bucket)).alias("buckets")).join(nodes, "node")
-    listed = listed.select("*", F.posexplode("buckets").alias("place", "entry"))
-    earlier = F.slice("buckets.bucket", 1, F.col("place"))
-    members = listed.select("entry.*", "node", "weight", "embedding", earlier.alias("earlier"))
-    return members.selectExpr("*", "false AS has_met", "0 AS met_size")
+    return listed.agg(F.sort_array(F.collect_set(bucket)).alias("buckets"))
+
+
+def _members(lists: DataFrame, nodes: DataFrame) -> DataFrame:
+    """A row per node and bucket, with its ``earlier`` buckets. Nodes with the same first bucket have met there."""
+    listed = lists.select("*", F.posexplode("buckets").alias("place", "entry")).selectExpr(
+        "node",
+        "entry.bucket",
+        "-entry.smallness AS bucket_size",
+        "IF(place > 0, buckets[0], NULL) AS home",
+        "slice(buckets.bucket, 1, place) AS earlier",
+    )
+    homes = listed.where("home IS NOT NULL").groupBy("bucket", "home").count()
+    usual = homes.groupBy("bucket").agg(F.max(F.struct("count", "home")).alias("usual"))
+    members = listed.join(usual, "bucket", "left").selectExpr(
+        *listed.drop("home").columns, "(home = usual.home) IS TRUE AS has_met", "coalesce(usual.count, 0) AS met_size"
+    )
+    return members.join(nodes.select("node", "weight", "embedding"), "node")
 
 
 def _cosine_verifier(batch: pa.RecordBatch, threshold: float) -> Verifier:
