@@ -124,7 +124,8 @@ def format_conversations(
     with ``train_on_end`` their closing markers too.
 
     A conversation of more than ``turns_per_part`` rows is cut by turn number, so that no task holds all of
-    it. It then takes several rows, whose texts, ids and masks add up to the whole in order of ``part``.
+    it. It then takes several rows that are marked ``is_cut``, and whose texts, ids and masks add up to the
+    whole in order of ``part``.
 
     A null role or text is empty. Null turn numbers come first, equal ones go by role and then text, and
     repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation. Other columns are
@@ -148,7 +149,7 @@ def format_conversations(
 
     turn = F.struct("turn", text_or_empty("role").alias("role"), text_or_empty("text").alias("text"))
     cut = _with_parts(turns.select("conv_id", "turn", "role", "text"), turns_per_part)
-    gathered = cut.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    gathered = cut.groupBy("conv_id", "part", "is_cut").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     return with_fields(gathered, format_all("turns", "part")).drop("turns")
 
 
@@ -174,7 +175,7 @@ def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     share = (F.col("turn").cast("double") - F.col("first")) / (F.col("last").cast("double") - F.col("first") + 1)
     part = F.coalesce(F.floor(share * F.col("parts")), F.lit(0))
     measured = attach(turns, F.col("conv_id"), long_ones, spread_by=F.col("turn"))
-    return measured.select(*turns.columns, part.alias("part"))
+    return measured.select(*turns.columns, part.alias("part"), F.isnotnull("parts").alias("is_cut"))
 
 
 def _text_bytes(conversations: pa.ListArray) -> np.ndarray:
