@@ -13,6 +13,9 @@ from barloom.llm.columns import with_fields
 
 SLICE_BYTES = 1 << 20
 
+# Spark's default of 64 MB a batch is held several times over, off the heap and in Python, by every task.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "6m"
+
 Kernel = Callable[[pa.Array], Sequence[pa.Array]]
 
 
@@ -26,8 +29,11 @@ def with_text_columns(
 ) -> DataFrame:
     """Add the columns of ``schema``, which a kernel computes from slices of whole texts.
 
-    ``start_task`` is called once in each task and returns that kernel. Only the texts travel to Python.
+    ``start_task`` is called once in each task and returns that kernel. Only the texts travel to Python, in
+    batches of a few megabytes unless the session has chosen a size.
     """
+    settings = rows.sparkSession.conf
+    settings.set(_BATCH_BYTES_SETTING, settings.get(_BATCH_BYTES_SETTING, _BATCH_BYTES))
     struct = StructType.fromDDL(schema)
 
     @F.arrow_udf(struct)

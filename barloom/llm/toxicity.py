@@ -168,7 +168,7 @@ def _cues(rows: DataFrame, totals: dict[bool, int], settings: FitSettings) -> np
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many texts, and toxic texts, each feature stands. The copies of a text share one vote."""
     for batch in batches:
-        for part in text_slices(batch["text"], 4 << 20):
+        for part in text_slices(batch["text"]):
             words = Words.of(batch["text"][part].to_pylist())
             lexical = words.features[:LEXICAL_FEATURES].T
             features, numbers = np.unique(lexical[lexical != 0], return_inverse=True)
