@@ -61,7 +61,9 @@ def slices(sizes: np.ndarray, limit: int) -> list[slice]:
 
 def offsets(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each of a row of items starts, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    bounds = np.zeros(len(sizes) + 1, np.int64)
+    bounds[1:] = sizes
+    return np.cumsum(bounds, out=bounds)
 
 
 def places_in_runs(sizes: np.ndarray) -> np.ndarray:

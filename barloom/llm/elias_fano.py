@@ -9,9 +9,12 @@ import numpy as np
 
 from barloom.llm.batches import run_starts
 
+# A value this wide fits into the eight bytes from its first one, wherever in that byte it starts.
+WIDEST = 56
+
 
 def pack_bits(values: np.ndarray, width: int) -> np.ndarray:
-    """The lowest ``width`` bits of each value, back to back."""
+    """The lowest ``width`` bits, at most ``WIDEST``, of each value, back to back."""
     words = np.zeros(len(values) * width // 64 + 2, np.uint64)
     if len(values):
         values, bits = values.astype(np.uint64) & (1 << width) - 1, np.arange(len(values), dtype=np.uint64) * width
@@ -24,9 +27,10 @@ def pack_bits(values: np.ndarray, width: int) -> np.ndarray:
 
 def read_bits(words: np.ndarray, width: int, indices: np.ndarray) -> np.ndarray:
     """The values at ``indices`` of what ``pack_bits`` made."""
-    bits = indices * width
-    places, shifts = bits >> 6, (bits & 63).view(np.uint64)
-    return ((words[places] >> shifts | words[places + 1] << 1 << (63 - shifts)) & (1 << width) - 1).view(np.int64)
+    bits, from_each_byte = indices * width, np.ndarray(words.nbytes - 7, "<i8", words, strides=1)
+    values = from_each_byte[bits >> 3]
+    values >>= np.bitwise_and(bits, 7, out=bits)
+    return np.bitwise_and(values, (1 << width) - 1, out=values)
 
 
 class EliasFano:
@@ -43,7 +47,7 @@ class EliasFano:
     @staticmethod
     def encode(values: np.ndarray) -> np.ndarray:
         length, largest = len(values), int(values.max(initial=0))
-        width = max((largest // max(length, 1)).bit_length() - 1, 0)
+        width = min(max((largest // max(length, 1)).bit_length() - 1, 0), WIDEST)
         high = np.zeros(((largest >> width) + length) // 64 * 64 + 64, bool)
         high[(values >> width) + np.arange(length)] = True
         low = pack_bits(values, width)

@@ -10,12 +10,14 @@ the context is complete and taken out of the longer n-grams' probabilities (Heaf
 That leaves a text's score as it is, and lets one shard answer for a token.
 
 Common words are numbered by rank, which keeps records short, and their n-grams are spread over all shards.
-Any other word is known by a 62-bit hash. Scores depend neither on that line nor on the number of shards.
+Any other word is known by a 62-bit hash. Pairs of the very commonest words are counted in advance, so that
+their trigrams can be spread too. Scores depend neither on these lines nor on the number of shards.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import astuple, dataclass
+from functools import cached_property
 from itertools import groupby
 from operator import itemgetter
 
@@ -27,13 +29,15 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from barloom.llm.batches import offsets, run_starts, scrambled, text_or_empty, text_slices
-from barloom.llm.ngram_trie import HASHED, Arrays, Columns, Trie, build_trie, map_arrays, renumbered, write_arrays
+from barloom.llm.mapped_files import Arrays, map_arrays, write_arrays
+from barloom.llm.ngram_trie import HASHED, Columns, Trie, build_trie, renumbered, rounded
 from barloom.llm.parcels import pack, parcel_schema, unpack
 from barloom.scratch import short_lived_shuffles, temporary_tables
 from barloom.session import parallelism
 from barloom.sources.files import OwnFolder, SharedPath, TaskFolder
 
 COMMON_WORDS = 1 << 20
+BUSY_WORDS = 256
 SHARD_TOKENS = 1_250_000
 BLOCK_BYTES = 6 << 20
 
@@ -41,7 +45,7 @@ BLOCK_BYTES = 6 << 20
 _BOUNDARY = 0
 # Sums are taken in integers of this unit, so their order does not matter.
 _UNIT = 2.0**-32
-_HEADER = "header"
+_HEADER, _BUSY_PAIRS = "header", "busy_pairs"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -85,6 +89,7 @@ def train(
     home = TaskFolder.at(OwnFolder(spark.sparkContext, folder))
     with short_lived_shuffles(spark):
         shards = _write_header(texts, home, smoothing, common_words, shard_tokens)
+        _write_busy_pairs(texts, home)
         by_context = _in_tasks(texts, home, _count_trigrams, parcel_schema(4))
         by_suffix = _in_tasks(_at_targets(by_context, shards), home, _add_context_counts, parcel_schema(6))
         empty_parcels = spark.range(shards).selectExpr("int(id)", "0", *["X''"] * 6)
@@ -122,33 +127,62 @@ def score(docs: DataFrame, folder: str) -> DataFrame:
 
 
 class _Model:
-    """What all shards share: totals, settings, and the table of common words."""
+    """What all shards share: totals, settings, and the counts of common words and busy pairs."""
 
     def __init__(self, home: TaskFolder):
         header = map_arrays(home, _HEADER)
         self.home, self.smoothing = home, Smoothing(*header["smoothing"].tolist())
         self.tokens, self.distinct, self.shards = header["totals"].tolist()
         self._hashes, self._ranks, self._counts = header["hashes"], header["ranks"], header["counts"]
-        self.ranked = len(self._counts)
+        self.ranked, self.busy = len(self._counts), min(len(self._counts), BUSY_WORDS)
 
     def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, Columns]:
         """The tokens per text; and every token's id, its predecessor's, and that one's predecessor's."""
         words, hashes, indices = _split(texts)
-        places = np.searchsorted(self._hashes, hashes).clip(max=len(self._hashes) - 1)
-        ids = np.where(self._hashes[places] == hashes, self._ranks[places], hashes)
+        ids, ascending = np.empty_like(hashes), np.argsort(hashes)
+        places = np.searchsorted(self._hashes[:-1], hashes := hashes[ascending])
+        ids[ascending] = np.where(self._hashes[places] == hashes, self._ranks[places], hashes)
         tokens = np.insert(ids[indices], np.cumsum(words), _BOUNDARY)
         previous = np.roll(tokens, 1)
         return words + 1, [tokens, previous, np.where(previous == _BOUNDARY, _BOUNDARY, np.roll(tokens, 2))]
 
-    def shard_of(self, word: np.ndarray, previous: np.ndarray) -> np.ndarray:
-        return (scrambled(word + np.where(word < HASHED, previous << 24, 0)) % self.shards).view(np.int64)
+    def shard_of(self, word: np.ndarray, previous: np.ndarray, third: np.ndarray) -> np.ndarray:
+        """Rows stay together just as far as their counts are not known in advance."""
+        key = word + (word < HASHED) * (previous << 24) + (np.maximum(word, previous) < self.busy) * (third << 40)
+        return (scrambled(key) % self.shards).view(np.int64)
 
-    def count_of(self, ids: np.ndarray, if_hashed: np.ndarray) -> np.ndarray:
+    def count_of(self, ids: np.ndarray, if_hashed: np.ndarray | int) -> np.ndarray:
         return np.where(ids < HASHED, self._counts.take(ids, mode="clip"), if_hashed)
 
     def unigram(self, counts: np.ndarray) -> np.ndarray:
         return (counts + 1) / (self.tokens + self.distinct + 1)
 
+    def bigram(self, word: np.ndarray, counts: Columns) -> tuple[np.ndarray, np.ndarray]:
+        """A pair's probability and its factor for back-off weights, from the counts of it and of its two words."""
+        pair_counts, previous_counts, word_counts = counts
+        weight = self.smoothing.bigram_weight(previous_counts)
+        next_weight = self.smoothing.trigram_weight(np.where(word == _BOUNDARY, 0, pair_counts))
+        probability = weight * pair_counts / previous_counts + (1 - weight) * self.unigram(word_counts)
+        return probability, (1 - next_weight) / (1 - weight)
+
+    def if_busy(self, word: np.ndarray, previous: np.ndarray, table: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
+        busy, chosen = np.flatnonzero(np.maximum(word, previous) < self.busy), otherwise.copy()
+        chosen[busy] = table[word[busy] * self.busy + previous[busy]]
+        return chosen
+
+    @cached_property
+    def busy_counts(self) -> np.ndarray:
+        return map_arrays(self.home, _BUSY_PAIRS)["counts"]
+
+    @cached_property
+    def busy_values(self) -> np.ndarray:
+        """What a trie holds for each busy pair. A shard that got none of the pair's trigrams lacks it."""
+        seen, values = np.flatnonzero(self.busy_counts), np.full(self.busy**2, np.nan)
+        word, previous = np.divmod(seen, self.busy)
+        probability, back_offs = self.bigram(word, [self.busy_counts[seen], self._counts[previous], self._counts[word]])
+        values[seen] = rounded(np.log10(probability * back_offs))
+        return values
+
     def order(self, ids: Columns) -> np.ndarray:
         """What sorts rows by three id columns."""
         hashes, numbers = renumbered(ids, self.ranked)
@@ -170,7 +204,7 @@ def _split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The words per text, the hashes of the distinct words, and which of those each word is."""
     pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     is_word = pc.binary_length(pieces.values).to_numpy() > 0
-    words = pieces.values.filter(is_word).dictionary_encode()
+    words = (pieces.values if is_word.all() else pieces.values.filter(is_word)).dictionary_encode()
     hashes = np.fromiter(map(xxh3_64_intdigest, words.dictionary.cast(pa.binary()).to_numpy(False)), np.uint64)
     return np.diff(offsets(is_word)[pieces.offsets]), (hashes >> 2).view(np.int64) | HASHED, words.indices.to_numpy()
 
@@ -197,6 +231,13 @@ def _write_header(
     return shards
 
 
+def _write_busy_pairs(texts: DataFrame, home: TaskFolder) -> None:
+    counted = _in_tasks(texts, home, _count_busy_pairs, "pair long, count long").groupBy("pair").sum("count")
+    (pairs, sums), counts = counted.toArrow().columns, np.zeros(_Model(home).busy ** 2, np.int64)
+    counts[pairs.to_numpy()] = sums.to_numpy()
+    write_arrays(home, _BUSY_PAIRS, {"counts": counts})
+
+
 def _in_tasks(rows: DataFrame, home: TaskFolder, step: Callable[..., Batches], schema: str, *settings) -> DataFrame:
     return rows.mapInArrow(lambda batches: step(_Model(home), batches, *settings), schema)
 
@@ -219,11 +260,20 @@ def _count_words(batches: Batches) -> Batches:
         yield pa.record_batch({"word": np.append(hashes, _BOUNDARY), "count": counts})
 
 
+def _count_busy_pairs(model: _Model, batches: Batches) -> Batches:
+    counts = np.zeros(model.busy**2, np.int64)
+    for block in _blocks(batches):
+        _, (word, previous, _) = model.trigrams(block["text"])
+        is_busy = np.maximum(word, previous) < model.busy
+        counts += np.bincount(word[is_busy] * model.busy + previous[is_busy], minlength=len(counts))
+    yield pa.record_batch({"pair": np.flatnonzero(counts), "count": counts[counts > 0]})
+
+
 def _count_trigrams(model: _Model, batches: Batches) -> Batches:
     for block in _blocks(batches):
         _, (word, previous, oldest) = model.trigrams(block["text"])
         counted = model.summed([[previous, oldest, word, np.ones_like(word)]])
-        yield pack(model.shard_of(*counted[:2]), counted)
+        yield pack(model.shard_of(*counted[:3]), counted)
 
 
 def _add_context_counts(model: _Model, batches: Batches) -> Batches:
@@ -235,9 +285,11 @@ def _add_context_counts(model: _Model, batches: Batches) -> Batches:
                 gathered = [model.summed(gathered)]
         previous, oldest, word, counts = model.summed(gathered)
         del gathered
-        context_counts = _spread(*_run_sums(counts, previous, oldest))
+        pair_counts = model.if_busy(previous, oldest, model.busy_counts, _spread(*_run_sums(counts, previous, oldest)))
+        context_counts = np.where(previous == _BOUNDARY, model.count_of(previous, 0), pair_counts)
         previous_counts = np.where(previous < HASHED, 0, _spread(*_run_sums(counts, previous)))
-        yield pack(model.shard_of(word, previous), [previous, oldest, word, counts, context_counts, previous_counts])
+        columns = [previous, oldest, word, counts, context_counts, previous_counts]
+        yield pack(model.shard_of(word, previous, oldest), columns)
 
 
 def _write_tries(model: _Model, batches: Batches) -> Batches:
@@ -252,20 +304,18 @@ def _write_tries(model: _Model, batches: Batches) -> Batches:
 
 def _interpolated_trie(model: _Model, columns: Columns) -> Arrays:
     previous, oldest, word, counts, context_counts, previous_counts = columns
-    smoothing = model.smoothing
     word_counts, word_bounds = _run_sums(counts, word)
-    bigram_counts, bigram_bounds = _run_sums(counts, word, previous)
+    pair_counts, bigram_bounds = _run_sums(counts, word, previous)
     words, bigrams = word_bounds[:-1], bigram_bounds[:-1]
     word_counts = model.count_of(word[words], word_counts)
-    previous_counts = model.count_of(previous[bigrams], previous_counts[bigrams])
-
-    bigram_weight, trigram_weight = smoothing.bigram_weight(previous_counts), smoothing.trigram_weight(context_counts)
-    unigram = _spread(model.unigram(word_counts), np.searchsorted(bigram_bounds, word_bounds))
-    bigram = bigram_weight * bigram_counts / previous_counts + (1 - bigram_weight) * unigram
+    counts_of_pairs = [
+        model.if_busy(word[bigrams], previous[bigrams], model.busy_counts, pair_counts),
+        model.count_of(previous[bigrams], previous_counts[bigrams]),
+        _spread(word_counts, np.searchsorted(bigram_bounds, word_bounds)),
+    ]
+    bigram, back_offs = model.bigram(word[bigrams], counts_of_pairs)
+    trigram_weight = model.smoothing.trigram_weight(context_counts)
     trigram = trigram_weight * counts / context_counts + (1 - trigram_weight) * _spread(bigram, bigram_bounds)
-
-    next_context_counts = np.where(word[bigrams] == _BOUNDARY, 0, bigram_counts)
-    back_offs = (1 - smoothing.trigram_weight(next_context_counts)) / (1 - bigram_weight)
     values = np.log10(bigram * back_offs), np.log10(trigram * _spread(back_offs, bigram_bounds) / (1 - trigram_weight))
     return build_trie([word, previous, oldest], [words, bigrams], word_counts, values, model.ranked)
 
@@ -273,7 +323,7 @@ def _interpolated_trie(model: _Model, columns: Columns) -> Arrays:
 def _request_trigrams(model: _Model, batches: Batches) -> Batches:
     for block in _blocks(batches):
         sizes, path = model.trigrams(block["text"])
-        yield pack(model.shard_of(*path[:2]), [np.repeat(block["doc_id"].to_numpy(), sizes), *path])
+        yield pack(model.shard_of(*path), [np.repeat(block["doc_id"].to_numpy(), sizes), *path])
 
 
 def _answer_requests(model: _Model, batches: Batches, adders: int) -> Batches:
@@ -283,6 +333,7 @@ def _answer_requests(model: _Model, batches: Batches, adders: int) -> Batches:
         for _, (documents, *path) in portions:
             counts, longest = trie.look_up(path)
             counts = model.count_of(path[0], counts)
+            longest = np.where(np.isnan(longest), model.if_busy(*path[:2], model.busy_values, longest), longest)
             base = np.log10(model.unigram(counts))
             start_weight = smoothing.trigram_weight(np.where(path[0] == _BOUNDARY, counts, 0))
             back_offs = np.log10((1 - smoothing.bigram_weight(counts)) * (1 - start_weight))

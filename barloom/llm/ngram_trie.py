@@ -6,16 +6,13 @@ ids, and their quantised log probabilities. Ids count from the last value before
 which makes a whole level one ascending sequence, and finding a word a successor search in it.
 """
 
-import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
-from pyarrow.fs import LocalFileSystem
 
-from barloom.llm.batches import lists, offsets
+from barloom.llm.batches import offsets
 from barloom.llm.elias_fano import EliasFano, pack_bits, read_bits
-from barloom.sources.files import TaskFolder
+from barloom.llm.mapped_files import Arrays
 
 # Word ids from here on are hashes, and a shard renumbers those that it holds. Smaller ones are ranks.
 HASHED = 1 << 62
@@ -25,7 +22,6 @@ VALUE_BITS = 12
 LEAST_VALUE, GREATEST_VALUE = -18.0, 6.0
 VALUE_STEP = (GREATEST_VALUE - LEAST_VALUE) / ((1 << VALUE_BITS) - 1)
 
-Arrays = Mapping[str, np.ndarray]
 Columns = Sequence[np.ndarray]
 
 
@@ -38,6 +34,11 @@ def renumbered(columns: Columns, ranked: int) -> tuple[np.ndarray, list[np.ndarr
     return hashes, np.split(stacked, len(columns))
 
 
+def rounded(values: np.ndarray) -> np.ndarray:
+    """Log10 values as they come back from a trie."""
+    return LEAST_VALUE + VALUE_STEP * _codes(values)
+
+
 def build_trie(path: Columns, starts: Columns, counts: np.ndarray, values: Columns, ranked: int) -> Arrays:
     """The arrays of a trie over distinct, sorted rows of ``path``: word, previous word and the one before.
 
@@ -52,8 +53,8 @@ def build_trie(path: Columns, starts: Columns, counts: np.ndarray, values: Colum
         **_level_arrays("bigrams", np.searchsorted(bigram_starts, word_starts), previous[bigram_starts]),
         **_level_arrays("trigrams", bigram_starts, oldest),
         "words.counts": EliasFano.encode(offsets(counts)),
-        "bigrams.values": _quantised(values[0]),
-        "trigrams.values": _quantised(values[1]),
+        "bigrams.values": pack_bits(_codes(values[0]), VALUE_BITS),
+        "trigrams.values": pack_bits(_codes(values[1]), VALUE_BITS),
     }
 
 
@@ -61,21 +62,25 @@ class Trie:
     """Looks up n-grams in what ``build_trie`` made."""
 
     def __init__(self, arrays: Arrays, ranked: int):
-        self._hashes, self._words, *self._contexts = (
-            _Level(arrays, name) for name in ("hashes", "words", "bigrams", "trigrams")
-        )
+        self._hashes, *self._levels = (_Level(arrays, name) for name in ("hashes", "words", "bigrams", "trigrams"))
         self._counts, self._ranked = EliasFano(arrays["words.counts"]), ranked
 
     def look_up(self, path: Columns) -> tuple[np.ndarray, np.ndarray]:
         """Each word's count, 0 if the shard lacks it, and the value of its longest known context, NaN if none."""
-        words, *context = (self._numbers(ids) for ids in path)
-        counts, values = np.zeros(len(words), np.int64), np.full(len(words), np.nan)
-        rows, nodes = self._words.find(np.zeros(1, np.int64), words)
-        counts[rows] = self._counts[nodes + 1] - self._counts[nodes]
-        for level, ids in zip(self._contexts, context):
-            found, nodes = level.find(nodes, ids[rows])
-            rows = rows[found]
-            values[rows] = level.values(nodes)
+        counts, values = np.zeros(len(path[0]), np.int64), np.full(len(path[0]), np.nan)
+        # The rows that still match, and which of the distinct nodes each has reached. A step is searched for once.
+        rows, reached, nodes = np.arange(len(counts)), np.zeros(len(counts), np.int64), np.zeros(1, np.int64)
+        for level, ids in zip(self._levels, path):
+            steps, taken = np.unique(reached << 32 | self._numbers(ids[rows]) + 1, return_inverse=True)
+            found, nodes = level.find(nodes[steps >> 32], (steps & 0xFFFFFFFF) - 1)
+            places = np.full(len(steps), -1)
+            places[found] = np.arange(len(found))
+            matching = np.flatnonzero(places[taken] >= 0)
+            rows, reached = rows[matching], places[taken[matching]]
+            if level is self._levels[0]:
+                counts[rows] = (self._counts[nodes + 1] - self._counts[nodes])[reached]
+            else:
+                values[rows] = level.values(nodes)[reached]
         return counts, values
 
     def _numbers(self, ids: np.ndarray) -> np.ndarray:
@@ -86,25 +91,6 @@ class Trie:
         return numbers
 
 
-def write_arrays(folder: TaskFolder, name: str, arrays: Arrays) -> None:
-    """Write an Arrow file that gets its name once it is complete, so a repeated task does no harm."""
-    files, root = folder.open()
-    batch = pa.record_batch({key: lists([len(array)], array) for key, array in arrays.items()})
-    unfinished = f"{root}/.{uuid.uuid4().hex}.partial"
-    with files.open_output_stream(unfinished) as stream, pa.ipc.new_file(stream, batch.schema) as writer:
-        writer.write(batch)
-    files.move(unfinished, f"{root}/{name}.arrow")
-
-
-def map_arrays(folder: TaskFolder, name: str) -> Arrays:
-    """Views of the file's memory map. A file in a store that cannot be mapped is read into memory instead."""
-    files, root = folder.open()
-    open_file = pa.memory_map if isinstance(files, LocalFileSystem) else files.open_input_file
-    with open_file(f"{root}/{name}.arrow") as source:
-        batch = pa.ipc.open_file(source).get_batch(0)
-    return {key: batch[key].values.to_numpy() for key in batch.schema.names}
-
-
 class _Level:
     def __init__(self, arrays: Arrays, name: str):
         self._pointers, self._ids = EliasFano(arrays[f"{name}.pointers"]), EliasFano(arrays[f"{name}.ids"])
@@ -131,5 +117,5 @@ def _level_arrays(name: str, first_children: np.ndarray, ids: np.ndarray) -> Arr
     return {f"{name}.pointers": EliasFano.encode(pointers), f"{name}.ids": EliasFano.encode(ascending)}
 
 
-def _quantised(values: np.ndarray) -> np.ndarray:
-    return pack_bits(np.rint((values.clip(LEAST_VALUE, GREATEST_VALUE) - LEAST_VALUE) / VALUE_STEP), VALUE_BITS)
+def _codes(values: np.ndarray) -> np.ndarray:
+    return np.rint((values.clip(LEAST_VALUE, GREATEST_VALUE) - LEAST_VALUE) / VALUE_STEP)

@@ -67,10 +67,10 @@ def _to_varints(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     places = offsets(widths)
     data, at = np.empty(places[-1], np.uint8), places[:-1]
     while len(values):
-        data[at] = values.astype(np.uint8) | 0x80
-        longer = np.flatnonzero(values > 0x7F)
+        is_longer = values > 0x7F
+        data[at] = values.astype(np.uint8) | is_longer.view(np.uint8) << 7
+        longer = np.flatnonzero(is_longer)
         values, at = values[longer] >> 7, at[longer] + 1
-    data[places[1:] - 1] &= 0x7F
     buffers = [None, pa.py_buffer(places[bounds].astype(np.int32)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
@@ -81,8 +81,10 @@ def _from_varints(column: pa.Array) -> np.ndarray:
     data = np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[len(column)]]
     at = np.flatnonzero(data < 0x80)
     values, longer = data[at].astype(np.uint64), np.arange(len(at))
+    partial = values
     while len(at):
-        continued = np.flatnonzero(data[at - 1] >= 0x80)
-        longer, at = longer[continued], at[continued] - 1
-        values[longer] = values[longer] << 7 | data[at] & 0x7F
+        before = data[np.subtract(at, 1, out=at)]
+        continued = np.flatnonzero(before >= 0x80)
+        longer, at, partial = longer[continued], at[continued], partial[continued] << 7 | before[continued] & 0x7F
+        values[longer] = partial
     return values.view(np.int64)

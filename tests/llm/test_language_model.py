@@ -80,6 +80,13 @@ def test_scores_match_the_plain_model_however_it_is_sharded(spark, tmp_path):
         assert row["score"] == pytest.approx(exact, abs=len(trigrams) * VALUE_STEP / 2)
 
 
+def test_the_neighbours_of_a_dominant_pair_are_spread_over_the_shards(spark, tmp_path):
+    texts = [" ".join(f"of the w{number}x{place}" for place in range(200)) for number in range(100)]
+    train(documents(spark, texts), f"{tmp_path}/model", shard_tokens=6000)
+    sizes = [path.stat().st_size for path in (tmp_path / "model").glob("shard-*.arrow")]
+    assert len(sizes) > 10 and max(sizes) < 1.2 * min(sizes)
+
+
 def test_odd_rows_and_empty_tables(spark, out):
     model = train(with_clashes(documents(spark, ["a b", "a c"]), "word", "target"), f"{out}/small")
     rows = with_clashes(rows_table(spark, [(1, "a b"), (2, "a b"), (2, "a b"), (None, None)], DOCUMENTS), "score")
