@@ -16,9 +16,10 @@ from barloom.llm.batches import places_in_runs
 # Few dimensions are embedded in this many, where a small cap is still wider than the angles of interest.
 _LEAST_DIMENSIONS = 48
 _MOST_WORDS = 256
-_PASSES_PER_CODE = 2
-_STRANGERS_PER_FILTER = 0.1
-_TRIAL_PAIRS = 4000
+# The filters that a vector passes within one code overlap, so many sparse codes need fewer rows than a few rich ones.
+_PASSES_PER_CODE = 0.5
+_STRANGERS_PER_FILTER = 0.05
+_TRIAL_PAIRS = 8000
 
 
 @dataclass(frozen=True)
