@@ -55,21 +55,29 @@ def attach(
 
 
 def attach_by_shuffle(
-    rows: DataFrame, key: Column, stored: DataFrame, spread_by: Column, rows_per_salt: int = ROWS_PER_SALT
+    rows: DataFrame,
+    key: Column,
+    stored: DataFrame,
+    spread_by: Column,
+    frequency: str | None = None,
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """``attach`` for a table that grows with the corpus.
 
-    The rows of a frequent key are dealt over copies of its entry, by a hash of ``spread_by``.
+    The rows of a frequent key are dealt over copies of its entry, by a hash of ``spread_by``. The keys are
+    counted first, unless the column ``frequency`` of ``stored`` has their counts.
     """
     name, hot, salts, salt, copy = (spare_name(rows, stem) for stem in ("entry", "hot", "salts", "salt", "copy"))
     count, entry_key = F.coalesce(salts, F.lit(1)), F.col(name)[stored.columns[0]]
     row_hash, entry_hash = (F.xxhash64(value.cast("string")) for value in (key, entry_key))
-    needed = rows.groupBy(row_hash.alias(hot)).agg(F.ceil(F.count("*") / rows_per_salt).alias(salts))
+    entries = stored.select(F.struct("*").alias(name))
+    counted = entries.select(entry_hash, F.col(name)[frequency]) if frequency else rows.groupBy(row_hash).count()
+    needed = counted.toDF(hot, salts).withColumn(salts, F.ceil(F.col(salts) / rows_per_salt))
     hot_keys = F.broadcast(needed.where(F.col(salts) > 1).orderBy(F.desc(salts), hot).limit(MOST_HOT_KEYS))
 
     salted = rows.join(hot_keys, row_hash == F.col(hot), "left")
     salted = salted.withColumn(salt, F.pmod(F.xxhash64(spread_by), count)).drop(hot, salts)
-    copies = stored.select(F.struct("*").alias(name)).join(hot_keys, entry_hash == F.col(hot), "left")
+    copies = entries.join(hot_keys, entry_hash == F.col(hot), "left")
     copies = copies.select(name, F.explode(F.sequence(F.lit(0), count - 1)).alias(copy))
     joined = salted.join(copies.hint("merge"), key.eqNullSafe(entry_key) & (F.col(salt) == F.col(copy)), "left")
     return _unpacked(joined.drop(salt, copy), name, stored.columns[1:])

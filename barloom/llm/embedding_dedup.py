@@ -5,7 +5,7 @@ only to those that another vector passes too, and only once to filters that have
 crowd of near copies is compared with itself in its largest filter, and elsewhere only with newcomers.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,8 @@ from barloom.scratch import materialize, temporary_tables
 
 _VECTORS_AT_ONCE = 2048
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def near_duplicate_vectors(
     vectors: DataFrame, threshold: float = 0.95, recall: float = 0.999, seed: int = 0, tile_rows: int = TILE_ROWS
@@ -46,7 +48,7 @@ def near_duplicate_vectors(
     with temporary_tables(vectors.sparkSession) as store:
         nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()))
         passes = store(_filters_passed(nodes, threshold, recall, seed))
-        members = _members(store(_bucket_lists(passes)), nodes)
+        members = _members(_bucket_lists(passes, store), nodes, store)
         links = store(link_members(members, lambda batch: _cosine_verifier(batch, threshold), tile_rows))
 
         degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
@@ -100,27 +102,27 @@ def _decoded(batch: pa.RecordBatch, filters: CapFilters, codebooks: list[np.ndar
         yield pa.record_batch({"node": nodes[rows], "filter": numbers ^ salt.view(np.int64)})
 
 
-def _bucket_lists(passes: DataFrame) -> DataFrame:
+def _bucket_lists(passes: DataFrame, store: Store) -> DataFrame:
     """Each node's ``buckets``, the largest first. A bucket is a set of two or more nodes that share a filter."""
     buckets = passes.groupBy("filter").agg(F.bit_xor(F.xxhash64("node")).alias("members"), F.count("*").alias("size"))
+    listed = attach_by_shuffle(passes, F.col("filter"), store(buckets.where("size > 1")), F.col("node"), "size")
     bucket = F.struct((-F.col("size")).alias("smallness"), F.xxhash64("members", "size").alias("bucket"))
-    listed = passes.join(buckets.where("size > 1"), "filter").groupBy("node")
-    return listed.agg(F.sort_array(F.collect_set(bucket)).alias("buckets"))
+    return store(listed.where("size > 1").groupBy("node").agg(F.sort_array(F.collect_set(bucket)).alias("buckets")))
 
 
-def _members(lists: DataFrame, nodes: DataFrame) -> DataFrame:
+def _members(lists: DataFrame, nodes: DataFrame, store: Store) -> DataFrame:
     """A row per node and bucket, with its ``earlier`` buckets. Nodes with the same first bucket have met there."""
     listed = lists.select("*", F.posexplode("buckets").alias("place", "entry")).selectExpr(
         "node",
         "entry.bucket",
         "-entry.smallness AS bucket_size",
-        "IF(place > 0, buckets[0], NULL) AS home",
+        "IF(place > 0, buckets[0].bucket, NULL) AS home",
         "slice(buckets.bucket, 1, place) AS earlier",
     )
-    homes = listed.where("home IS NOT NULL").groupBy("bucket", "home").count()
-    usual = homes.groupBy("bucket").agg(F.max(F.struct("count", "home")).alias("usual"))
-    members = listed.join(usual, "bucket", "left").selectExpr(
-        *listed.drop("home").columns, "(home = usual.home) IS TRUE AS has_met", "coalesce(usual.count, 0) AS met_size"
+    homes = listed.groupBy("bucket", "bucket_size", "home").agg(F.count("home").alias("size"))
+    usual = store(homes.groupBy("bucket", "bucket_size").agg(F.max(F.struct("size", "home")).alias("usual")))
+    members = attach_by_shuffle(listed, F.col("bucket"), usual, F.col("node"), "bucket_size").selectExpr(
+        *listed.drop("home").columns, "(home = usual.home) IS TRUE AS has_met", "usual.size AS met_size"
     )
     return members.join(nodes.select("node", "weight", "embedding"), "node")
 

@@ -121,7 +121,11 @@ def group_fingerprints(
     with temporary_tables(prints.sparkSession) as store:
         nodes = store(prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("first_id")))
         ring = Pigeonring(max_distance, chain_length or Pigeonring.sized_for(nodes.count(), max_distance).chain_length)
-        links = link_members(_shared_buckets(nodes, ring), ring.verifier, tile_rows)
+        members = _bucket_members(nodes, ring)
+        sizes = store(members.groupBy("bucket").agg(F.count("*").alias("bucket_size")).where("bucket_size > 1"))
+        members = attach_by_shuffle(members, F.col("bucket"), sizes, F.col("node"), frequency="bucket_size")
+        members = members.where("bucket_size > 1").selectExpr("*", "1 AS weight", "false AS has_met", "0 AS met_size")
+        links = link_members(members, ring.verifier, tile_rows)
         rooted = nodes.join(component_roots(links.select("node", "anchor")), "node", "left")
         rooted = store(rooted.withColumn("root", F.coalesce("root", "node")))
         names = store(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
@@ -156,13 +160,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     return kept.select("row.*")
 
 
-def _shared_buckets(nodes: DataFrame, ring: Pigeonring) -> DataFrame:
+def _bucket_members(nodes: DataFrame, ring: Pigeonring) -> DataFrame:
     def key(number: int, start: int, mask: int) -> Column:
         signed = F.lit(mask - (mask >> (BITS - 1) << BITS)).cast("long")
         bucket = F.xxhash64(F.lit(number), F.col("node").bitwiseAND(signed))
         return F.struct(bucket.alias("bucket"), F.lit(start).alias("start"))
 
     keys = F.array(*(key(number, *spending) for number, spending in enumerate(ring.keys())))
-    members = nodes.select("node", F.inline(keys))
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("bucket_size")).where("bucket_size > 1")
-    return members.join(sizes, "bucket").selectExpr("*", "1 AS weight", "false AS has_met", "0 AS met_size")
+    return nodes.select("node", F.inline(keys))
