@@ -89,7 +89,6 @@ _NAMES = {
 }
 
 _PHRASINGS = (
-    "{}",
     "Licensed under {}",
     "Released under {}",
     "Distributed under the terms of {}",
@@ -109,5 +108,6 @@ STANDARD_TEMPLATES = (
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     *((spdx, _GNU.format(name=name, version=version)) for spdx, (name, version) in _GNU_LICENSES.items()),
     *((spdx, phrasing.format(name)) for spdx, names in _NAMES.items() for name in names for phrasing in _PHRASINGS),
+    *((spdx, name.removeprefix("the ").removeprefix("a ")) for spdx, names in _NAMES.items() for name in names),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
 )

@@ -1,8 +1,8 @@
 """Licence scans by sparse TF-IDF cosine, with inheritance along directories, in DataFrame functions only.
 
-The passages of a file are its lines and its comment blocks, wherever they stand, and for a licence file
-also its paragraphs and its whole text. Each is compared with templates through an inverted index. A file
-without a match of its own takes the licence file of its nearest ancestor directory that has one.
+The passages of a file are its sentences, lines and comment blocks, wherever they stand, and for a licence
+file also its paragraphs and its whole text. Each is compared with templates through an inverted index. A
+file without a match of its own takes the licence file of its nearest ancestor directory that has one.
 
 Inverse document frequencies come from the templates, so a file's match never depends on the other files.
 """
@@ -26,6 +26,7 @@ MOST_INDEX_ENTRIES = 1_000_000
 
 _TERM = r"[0-9]+(?:\.[0-9]+)?|[a-z\u00df-\u1fff\u3040-\ud7ff]+"
 _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][^/.]*(?:\.[0-9])?)?(?:\.(?:txt|md|rst|lesser|lib))?$"
+_SENTENCE_END = r"[.!?] |\n"
 _COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/\*|\*|--|;|%).*+\R?){2,}+"
 
 
@@ -84,8 +85,9 @@ def match_licenses(
 ) -> DataFrame:
     """``path``, ``license`` and ``similarity`` for the rows ``(path, text)`` with a passage that reaches ``threshold``.
 
-    A passage takes its closest template. A file takes the passage that explains most, by cosine times the
-    template's terms, so a full licence beats the "All rights reserved" above it. Ties go to the first name.
+    A passage takes the closest template of whose terms it has over half, as one rare word is no notice. A
+    file takes the passage that explains most, by cosine times the template's terms, so a full licence beats
+    the "All rights reserved" above it. Ties go to the first name.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie in (0, 1]")
@@ -140,7 +142,8 @@ def scan_licenses(
 def _passages(path: Column, text: Column) -> Column:
     def cut(lowered: Column) -> Column:
         whole = F.when(path.rlike(_LICENSE_FILE), F.array_append(F.split(lowered, r"\n\s*\n"), lowered))
-        return F.concat(F.split(lowered, "\n"), matches(lowered, _COMMENT_BLOCK), F.coalesce(whole, F.array()))
+        short = F.array_union(F.split(lowered, "\n"), F.split(lowered, _SENTENCE_END))
+        return F.concat(short, matches(lowered, _COMMENT_BLOCK), F.coalesce(whole, F.array()))
 
     return let(text, cut)
 
@@ -153,7 +156,8 @@ def _closest_templates(passages: DataFrame, index: TemplateIndex, threshold: flo
     )
     lengths = weighted.groupBy("passage").agg(F.sqrt(F.sum(F.col("own") ** 2)).alias("length"))
     products = weighted.select("passage", "own", F.inline("templates")).groupBy("passage", "number", "license", "terms")
-    products = products.agg(F.sum(F.col("own") * F.col("weight")).alias("product")).join(lengths, "passage")
+    products = products.agg(F.sum(F.col("own") * F.col("weight")).alias("product"), F.count("*").alias("shared"))
+    products = products.where("2 * shared > terms").join(lengths, "passage")
     close = products.withColumn("similarity", F.round(F.col("product") / F.col("length"), 9))
     close = close.where(F.col("similarity") >= threshold)
     closest = F.min(F.struct(-F.col("similarity"), "license", "similarity", "terms"))

@@ -32,10 +32,12 @@ def test_cosines_match_dense_vectors(spark):
     for n in range(200):
         line = " ".join(draw.sample(templates[n % 8][1].split(), draw.randint(2, 12))) + " " + prose(n, n % 5)
         rows.append((f"{n:03}", f"unrelated\n{line}\n"))
-        cosine, name = max(
+        cosines = [
             (sum(weight * vector(text).get(term, 0) for term, weight in vector(line).items()), name)
             for name, text in templates
-        )
+            if 2 * len(vector(text).keys() & vector(line).keys()) > len(vector(text))
+        ]
+        cosine, name = max(cosines, default=(0, None))
         expected += [(f"{n:03}", name, pytest.approx(cosine))] if cosine >= 0.7 else []
     assert 40 < len(expected) < 160
     assert tuples(match_licenses(rows_table(spark, rows, FILES), templates, 0.7)) == expected
@@ -46,11 +48,13 @@ def test_headers_and_notices_are_told_apart_wherever_they_stand(spark):
         "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
         "This code is released under the MIT license": "MIT",
         "// SPDX-License-Identifier: LGPL-2.1": "LGPL-2.1",
+        "Some tale ends. Released under the ISC License. And then another tale begins": "ISC",
         "ALL RIGHTS RESERVED": "LicenseRef-All-Rights-Reserved",
     }
     rows = [(name, f"import x\n{commented(text)}\nx.run()") for name, text in TEXTS.items()]
     rows += [(notice, f"{prose(1, 50_000)}\n{notice}") for notice in notices]
-    rows += [("talk", "She lost her driving license under the bridge."), ("comments", "# a remark\n" * 50_000)]
+    rows += [("talk", "She lost her driving license under the bridge. Komm! Mit! The MIT.")]
+    rows += [("comments", "# a remark\n" * 50_000)]
     rows += [(f"odd{n}", text) for n, text in enumerate(ODD_TEXTS)]
     found = dict(tuples(match_licenses(rows_table(spark, rows, FILES)), "path", "license"))
     assert found == {name: name for name in TEXTS} | notices
