@@ -141,12 +141,16 @@ class CachedSeries:
                 return
         self._settle(self._complete(first, end))
 
+    def recent_bars(self) -> tuple[np.ndarray, np.ndarray]:
+        """Labels and values of the bars that are held in full."""
+        return self._starts[self._recent] + self._interval.label_offset, self._bins[:, self._recent]
+
     def spread_of_closes(self, bars: int) -> float | None:
         return _spread(self._bins[_CLOSE, self._recent[-bars:]]) if bars <= len(self._recent) else None
 
     def vector(self) -> dict:
         """The last bar's ``VECTOR_FIELDS``."""
-        bars, past = self._bins[:, self._recent], self._past
+        (labels, bars), past = self.recent_bars(), self._past
         _, highs, lows, closes, volumes = bars
         opened, high, low, close, _ = bars[:, -1].tolist()
         span, totals = (high - low) or EPSILON, past.then(_Totals.of(bars, past.close))
@@ -169,7 +173,7 @@ class CachedSeries:
 
         return {
             "bar_interval": self._interval.name,
-            "micros": self._starts[self._recent[-1]] + self._interval.label_offset,
+            "micros": labels[-1],
             "price": close,
             "uptop": high - close,
             "upbot": opened - low,

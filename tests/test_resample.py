@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from barloom.functions.intervals import LIVE_INTERVALS, RESEARCH_INTERVALS, WEEKLY, Interval
+from barloom.functions.intervals import ENGINE_INTERVALS, LIVE_INTERVALS, RESEARCH_INTERVALS, WEEKLY, Interval
 from barloom.operators.resample import resample
 from barloom.schemas import VALUES
 from barloom.streaming.live_features import MinuteCache
@@ -30,16 +30,16 @@ def test_live_bars_equal_a_loop(table, minutes):
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.tuples(_POLL, st.sets(st.sampled_from(LIVE_INTERVALS))), min_size=4), st.integers(1, 25))
+@given(st.lists(st.tuples(_POLL, st.sets(st.sampled_from(ENGINE_INTERVALS))), min_size=4), st.integers(1, 25))
 def test_the_live_cache_keeps_its_bars_in_step_with_merges_and_evictions(polls, size):
-    cache, minutes = MinuteCache(size), {}
+    cache, minutes = MinuteCache(np.array([millis(at(minute)) * 1000 for minute in range(-20, 21)]), size), {}
     for brought, intervals in polls:
         bars = [bar(minute, *values) for minute, values in brought]
         values = np.array([values for _, values in brought], float).T
         cache.merge(np.array([millis(each["ts"]) * 1000 for each in bars]), np.where(np.isinf(values), NAN, values))
         minutes = dict(sorted({**minutes, **{each["ts"]: each for each in bars}}.items())[-size:])
         for interval in intervals:
-            labels, built = cache.bars(interval)
+            labels, built = cache.series(interval).recent_bars()
             expected = brute_force.live_bars(list(minutes.values()), interval.name)
             assert labels.tolist() == [millis(row["ts"]) * 1000 for row in expected]
             assert built.T.tolist() == [[row[name] for name in VALUES] for row in expected]

@@ -157,14 +157,16 @@ class TestStandardFit:
         assert metrics["validation_auc"] == pytest.approx(exact)
         assert exact == pytest.approx(newton_boosting.area_under_roc(yardstick[0], targets), abs=0.03)
 
-    def test_a_fit_on_a_bounded_sample_is_as_good_and_still_scores_every_row(self, fitted, rows, yardstick, out):
+    def test_a_bounded_fit_matches_an_independent_one_on_as_many_rows_and_scores_all(self, fitted, rows, out):
         (train, held_out), bound = rows, len(rows[0]) // 2
         bounded = fit(fitted.split, fitted.features, Boosting(max_fit_rows=bound))
         (metrics,) = records(training.evaluate(bounded, bounded.save("bounded", out), out))
         root = bounded.ensemble.trees[0]._java_obj.rootNode()
         assert root.impurityStats().rawCount() == pytest.approx(0.8 * bound, rel=0.05)
         assert (metrics["train_rows"], bounded.positive_weight) == (len(train), fitted.positive_weight)
-        independent = newton_boosting.area_under_roc(yardstick[0], held_out["target"].to_numpy())
+        sample, names = train.sample(bound, random_state=0), list(FEATURES)
+        inputs = sample[names].to_numpy(), sample["target"].to_numpy(), held_out[names].to_numpy()
+        independent = newton_boosting.area_under_roc(newton_boosting.fit(*inputs)[0], held_out["target"].to_numpy())
         assert metrics["validation_auc"] == pytest.approx(independent, abs=0.03)
 
     def test_the_loss_curve_falls_and_ends_at_the_models_loss(self, fitted, rows, yardstick):
