@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.batches import lists, offsets, places_in_runs, slices, with_text_columns
-from barloom.llm.vocabulary import Vocabulary
+from barloom.llm.vocabulary import Vocabulary, newer_characters
 
 SLICE_BYTES = 2 << 20
 REMEMBERED_BYTES = 32 << 20
 # The query takes a step per merge over all of a word's rows, so its cost grows with the square of the length.
 LONGEST_QUERIED_WORD = 256
 _TOKENS_AT_ONCE = 1 << 18
+_NEVER_ASSIGNED = "\uffff"
 
 # A row is a token with the one after it. A merge removes the pair's first row, puts the new token into
 # its second, and tells the row before. Rows of a word without a pair are marked final and take no more steps.
@@ -106,7 +107,7 @@ class MergeTables:
         self.merges = pa.table(list(np.array(merges, np.int32).reshape(-1, 3).T), ["token", "next_token", "rank"])
         self.tokens = pa.table({"token": pa.array(ranks.values(), pa.int32()), "bytes": pa.array(list(ranks))})
         self.byte_tokens = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
-        self.pattern = vocabulary.pattern
+        self.pattern, self.newer_characters = vocabulary.pattern, newer_characters()
 
 
 class Codec:
@@ -125,7 +126,7 @@ class Codec:
         self._forget_words()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        split = pa.array((self._split.findall(text) for text in texts.to_pylist()), pa.list_(pa.binary()))
+        split = pa.array(self._words_of(texts), pa.list_(pa.binary()))
         words = split.flatten().dictionary_encode()
         encoded = self._encodings(words.dictionary).take(words.indices)
         return pa.ListArray.from_arrays(encoded.offsets.take(split.offsets), encoded.values)
@@ -140,6 +141,17 @@ class Codec:
                 decoded[document] = joined
         return pa.array(decoded, pa.binary())
 
+    def _words_of(self, texts: pa.Array) -> Iterator[list[str]]:
+        """Each text's words as tiktoken cuts them: a character that is too new for it is no letter or digit."""
+        newer = self._tables.newer_characters
+        has_newer = pc.match_substring_regex(texts, newer).to_pylist() if newer else [False] * len(texts)
+        for text, needs_mask in zip(texts.to_pylist(), has_newer):
+            if needs_mask:
+                masked = regex.sub(newer, _NEVER_ASSIGNED, text)
+                yield [text[word.start() : word.end()] for word in self._split.finditer(masked)]
+            else:
+                yield self._split.findall(text)
+
     def _forget_words(self) -> None:
         """Keep only the words that are tokens themselves, which are never merged from their bytes."""
         tokens = self._tables.tokens

@@ -2,8 +2,10 @@
 
 import base64
 import os
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 from pathlib import Path
 from typing import NamedTuple
 
@@ -41,6 +43,23 @@ class Vocabulary:
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
 
+@cache
+def newer_characters() -> str | None:
+    """A pattern for the characters that the ``regex`` package knows and tiktoken takes for unassigned, if any.
+
+    The two libraries bring their own Unicode tables, so tiktoken is asked: it encodes only what its pattern matches.
+    """
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    assigned = regex.sub(r"[\p{Cn}\p{Co}]+", "", everything)
+    single_bytes = {bytes([value]): value for value in range(256)}
+    probe = tiktoken.Encoding("unassigned", pat_str=r"\p{Cn}", mergeable_ranks=single_bytes, special_tokens={})
+    points = np.array([ord(character) for character in probe.decode(probe.encode_ordinary(assigned))])
+    if not len(points):
+        return None
+    runs = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
+    return "[" + "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs) + "]"
+
+
 class Encoded(NamedTuple):
     """Token ids and their spans. Tokens that share the bytes of one character each span that character."""
 

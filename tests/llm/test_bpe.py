@@ -1,8 +1,10 @@
 import hashlib
 import struct
+import sys
 
 import pyarrow as pa
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -35,6 +37,18 @@ def test_ties_and_out_of_order_ranks_merge_as_in_tiktoken(tokens, texts):
     assert ids.to_pylist() == [library_encoding(vocabulary).encode_ordinary(text) for text in texts]
 
 
+def test_every_character_is_split_as_in_tiktoken_whatever_its_unicode_version():
+    characters = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    # A letter, digit or sign merges with any byte after it, so the ids show where a word was cut.
+    pairs = [bytes([first, second]) for first in b"a1!" for second in range(256)]
+    vocabulary = Vocabulary(SINGLE_BYTES | {pair: 256 + rank for rank, pair in enumerate(pairs)})
+    lines = [f"a{character}\n1{character}\n!{character}\n" for character in characters]
+    texts = ["".join(lines[at : at + 500]) for at in range(0, len(lines), 500)]
+    ids = bpe.Codec(bpe.MergeTables(vocabulary)).encode(pa.array(texts)).to_pylist()
+    expected = map(library_encoding(vocabulary).encode_ordinary, texts)
+    assert [n for n, (found, wanted) in enumerate(zip(ids, expected, strict=True)) if found != wanted] == []
+
+
 def test_forgetting_words_changes_nothing(vocabulary, monkeypatch):
     monkeypatch.setattr(bpe, "REMEMBERED_BYTES", 0)
     codec, texts = bpe.Codec(bpe.MergeTables(vocabulary)), pa.array([prose(3, 300)])
