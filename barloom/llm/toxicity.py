@@ -1,8 +1,8 @@
 """Toxic spans and document scores from a linear-chain conditional random field.
 
 The field learns from labelled words. They come from annotated spans where there are any. Otherwise they
-come from the documents' labels: a word or stem that toxic documents hold far more often than chance
-allows is a cue, and a toxic document's cues are its toxic words. Forward-backward marginals then give
+come from the documents' labels: a word or stem that toxic documents hold, or repeat, far more often than
+chance allows is a cue, and a toxic document's cues are its toxic words. Forward-backward marginals then give
 each text's offending spans, and a logistic function of their sum and local peak gives its score.
 
 Cues are counted over all labelled documents. Only the final fit uses a bounded sample.
@@ -153,10 +153,14 @@ def _listed(rows: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def _cues(rows: DataFrame, totals: dict[bool, int], settings: FitSettings) -> np.ndarray:
-    """The hashes of the words and stems that mark toxic documents."""
+    """The hashes of the words and stems that mark toxic documents, by standing in them or by recurring in them.
+
+    The second test finds an insult that is spelled like a harmless word, which clean texts use now and then.
+    """
     rows = rows.select("text", "toxic", "copies")
-    counted = rows.mapInArrow(_count_features, "feature long, toxic double, seen double")
-    counted = counted.groupBy("feature").agg(*(F.round(F.sum(name)).alias(name) for name in ("toxic", "seen")))
+    counted = rows.mapInArrow(_count_features, "feature long, least int, toxic double, seen double")
+    sums = (F.round(F.sum(name)).alias(name) for name in ("toxic", "seen"))
+    counted = counted.groupBy("feature", "least").agg(*sums)
     toxic, clean, seen = F.col("toxic"), F.col("seen") - F.col("toxic"), F.col("seen")
     chance = (totals.get(True, 0) + 1) / (sum(totals.values()) + 2)
     evidence = toxic * F.log(toxic / seen / chance) + clean * F.log(F.greatest(clean, F.lit(1)) / seen / (1 - chance))
@@ -166,21 +170,23 @@ def _cues(rows: DataFrame, totals: dict[bool, int], settings: FitSettings) -> np
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts, and toxic texts, each feature stands. The copies of a text share one vote."""
+    """How many texts, and toxic texts, hold each feature at ``least`` once, and twice. Copies share one vote."""
     for batch in batches:
         for part in text_slices(batch["text"]):
             words = Words.of(batch["text"][part].to_pylist())
             lexical = words.features[:LEXICAL_FEATURES].T
             features, numbers = np.unique(lexical[lexical != 0], return_inverse=True)
             documents = np.repeat(words.documents, np.count_nonzero(lexical, axis=1))
-            pairs = np.sort(documents * len(features) + numbers)
-            documents, numbers = np.divmod(pairs[run_starts(pairs)], max(len(features), 1))
+            pairs, uses = np.unique(documents * len(features) + numbers, return_counts=True)
             votes = 1 / batch["copies"][part].to_numpy()
-            toxic, seen = (
-                np.bincount(numbers, share[documents], len(features)).astype(float)
-                for share in (votes * batch["toxic"][part].to_numpy(False), votes)
-            )
-            yield pa.record_batch({"feature": features.view(np.int64), "toxic": toxic, "seen": seen})
+            for least in (1, 2):
+                documents, numbers = np.divmod(pairs[uses >= least], max(len(features), 1))
+                toxic, seen = (
+                    np.bincount(numbers, share[documents], len(features)).astype(float)
+                    for share in (votes * batch["toxic"][part].to_numpy(False), votes)
+                )
+                keys = {"feature": features.view(np.int64), "least": np.full(len(features), least, np.int32)}
+                yield pa.record_batch({**keys, "toxic": toxic, "seen": seen}).filter(seen > 0)
 
 
 def _inside_spans(words: Words, annotations: list[list[dict] | None]) -> np.ndarray:

@@ -73,6 +73,16 @@ def test_annotated_spans_teach_whole_phrases(spark):
     assert offending(row) == [phrase] and fitted.tagger.transition > 1
 
 
+def test_an_insult_that_clean_texts_also_use_once_is_known_by_its_repeats(spark):
+    def using(seed: int, uses: int) -> str:
+        return " zorvax ".join(prose(10 * seed + piece, 60 // (uses + 1)) for piece in range(uses + 1))
+
+    rows = [(using(n, 3), 1, None) for n in range(30)] + [(using(n, int(n < 70)), 0, None) for n in range(30, 300)]
+    fitted = fit_toxicity(rows_table(spark, rows, LABELLED))
+    docs = documents(spark, [using(500, 3), using(501, 1), using(502, 0)])
+    assert tuples(drop_toxic(docs, fitted, 0.7), "doc_id") == [(1,), (2,)]
+
+
 def test_clean_and_odd_documents_stay_with_their_columns(spark, model):
     docs = with_clashes(documents(spark, [*ODD_TEXTS, insulting(77), insulting(77)]), "score", "toxic_spans")
     kept = drop_toxic(docs, model, 0.7)
@@ -97,5 +107,5 @@ def test_held_out_accuracy(spark, data_root):
     labels = load_table(spark, data_dir, "labels")
     judged = queries.toxicity_scores(spark, data_dir).where("held_out").join(labels, "doc_id")
     counts = {row[:2]: row[2] for row in judged.groupBy("toxic", "predicted").count().collect()}
-    assert counts[1, 1] > 0.85 * (counts[1, 1] + counts.get((1, 0), 0))
+    assert counts[1, 1] > 0.93 * (counts[1, 1] + counts.get((1, 0), 0))
     assert counts.get((0, 1), 0) < 0.01 * counts[0, 0]
