@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.functions.formulas import EARLIER, SO_FAR, WHOLE, over, with_formulas
+from barloom.functions.formulas import SO_FAR, WHOLE, over, with_formulas
 from barloom.functions.intervals import ENGINE_INTERVALS, Interval
 from barloom.functions.times import DAY, MINUTE, period_no
 from barloom.functions.trading import MIN_LIVE_BARS, should_trade
@@ -39,7 +39,7 @@ from barloom.streaming.state import PollLedger, after_state, symbol_scope
 
 CHUNK_BARS = 4_096
 
-_DAY_KEY = ("symbol", "_poll_day")
+_DAY_KEY = ("symbol", "_poll_day", "_bar_day")
 _DECISION_SCHEMA = """
     poll_id bigint, bar_interval string, mode_name string, symbol string, ts timestamp,
     signal string, prob double, price double, model_version string, emitted boolean
@@ -123,36 +123,41 @@ class LiveEngine(MicroBatchJob):
 
 
 def _day_routes(bars: DataFrame, cache_size: int, chunk_bars: int) -> DataFrame:
-    """Per symbol and day of polling: its chunk, the last chunk that its bars can reach, and the final one.
+    """Per symbol, day of polling and date of the bars: their chunk, and the last chunk that they can reach.
 
-    Days are packed into chunks by the bars that their polls brought. Once later days have brought
-    ``cache_size`` distinct minutes of their own, a day's bars have left the cache for good.
+    Days of polling are packed into chunks by the bars that they brought. Once ``cache_size`` distinct minutes
+    of later dates have come, a date's bars have left the cache for good, whatever the feed's clock says. Each
+    date counts with the minutes of the one day that brought most of them, so that none counts twice.
     """
-    own_minutes = F.collect_set(F.when(F.expr("is_new AND _bar_day = _poll_day"), period_no("ts", MINUTE)))
-    days = bars.groupBy(*_DAY_KEY).agg(F.count_if("is_new").alias("_bars"), F.size(own_minutes).alias("_minutes"))
-    in_order, so_far, earlier = (over(["symbol"], ["_poll_day"], frame) for frame in ("", SO_FAR, EARLIER))
+    minutes = F.size(F.collect_set(F.when(F.col("is_new"), period_no("ts", MINUTE))))
+    days = bars.groupBy(*_DAY_KEY).agg(F.count_if("is_new").alias("_bars"), minutes.alias("_minutes"))
+    earlier_days = over(["symbol"], ["_poll_day"], "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    days = with_formulas(days, _pack=f"coalesce(sum(_bars) {earlier_days}, 0) div {chunk_bars}")
+    days = with_formulas(days, _home=f"dense_rank() {over(['symbol'], ['_pack'])} - 1")
+
+    by_date = ["_bar_day", "_minutes DESC", "_poll_day"]
+    in_order, so_far, whole = (over(["symbol"], by_date, frame) for frame in ("", SO_FAR, WHOLE))
+    days = with_formulas(days, _counts=f"_minutes > 0 AND _bar_day IS DISTINCT FROM lag(_bar_day) {in_order}")
     days = with_formulas(
-        days, _pack=f"coalesce(sum(_bars) {earlier}, 0) div {chunk_bars}", _minutes=f"sum(_minutes) {so_far}"
+        days,
+        _counted=f"sum(IF(_counts, _minutes, 0)) {so_far}",
+        _next=f"coalesce(lead(IF(_counts, _home, NULL)) IGNORE NULLS {in_order}, max(_home) {whole})",
     )
-    days = with_formulas(days, _home=f"dense_rank() {over(['symbol'], ['_pack'])} - 1")
-    days = with_formulas(days, _next=f"coalesce(lead(_home) {in_order}, _home)")
-    while_cached = over(["symbol"], ["_minutes"], f"RANGE BETWEEN UNBOUNDED PRECEDING AND {cache_size} FOLLOWING")
-    whole = over(["symbol"], ["_minutes"], WHOLE)
-    return days.selectExpr(*_DAY_KEY, "_home", f"max(_next) {while_cached} AS _reach", f"max(_home) {whole} AS _final")
+    while_cached = over(["symbol"], ["_counted"], f"RANGE BETWEEN CURRENT ROW AND {cache_size} FOLLOWING")
+    return days.selectExpr(*_DAY_KEY, "_home", f"max(_next) {while_cached} AS _reach")
 
 
 def _poll_chunks(cached: DataFrame, polls: DataFrame, cache_size: int, chunk_bars: int) -> DataFrame:
     """Per chunk, the admitted bars of its polls (``_judged``) and the earlier bars that may be in its cache.
 
-    Of the earlier bars, each day passes on only its last version. A bar that is dated ahead of its poll may
-    stay in the cache for any time, so it goes to all later chunks.
+    Of the earlier bars, each day passes on only its last version.
     """
     bars = after_state(cached, admitted_bars(each_once(polls), "mode_name"))
     bars = bars.withColumns({"_poll_day": period_no("polled_at", DAY), "_bar_day": period_no("ts", DAY)})
     versions = last_per_key(bars, [*_DAY_KEY, "ts", "is_new"], ARRIVAL_ORDER)
     days = _day_routes(bars, cache_size, chunk_bars)
     first = "CASE WHEN _judged THEN _home WHEN is_new THEN _home + 1 ELSE 0 END"
-    last = "CASE WHEN _judged THEN _home WHEN _bar_day > _poll_day THEN _final ELSE _reach END"
+    last = "CASE WHEN _judged THEN _home ELSE _reach END"
     own, context = bars.where("is_new").selectExpr("*", "true AS _judged"), versions.selectExpr("*", "false AS _judged")
     routed = join_summaries(own.unionByName(context), days, _DAY_KEY).where(f"{first} <= {last}")
     chunk = F.expr(f"explode(sequence({first}, {last})) AS {CHUNK}")

@@ -4,10 +4,12 @@ The polls are made up for these tests.
 """
 
 import random
+from collections.abc import Callable
 from pathlib import Path
 
 import pytest
 
+from barloom.operators.series import CHUNK
 from barloom.sources import batch_table
 from barloom.sources.batch_table import BatchTable
 from barloom.sources.settings import Rule
@@ -29,6 +31,33 @@ def folders(path: str) -> list[str]:
     return sorted(child.name for child in Path(path).iterdir())
 
 
+def daily_polls(days: int, minutes_ahead: Callable[[int], int]) -> list[dict]:
+    """A poll a day with 100 bars, from a feed whose clock is ahead."""
+    starts = {day: day * 1440 + minutes_ahead(day) for day in range(days)}
+    return [poll(day, day * 1440, walk("AAA", 100, start, gaps=(1,))) for day, start in starts.items()]
+
+
+WRONG_CLOCKS = {
+    "always_ahead": lambda day: 400 * 1440 + 1400,
+    "set_right_later": lambda day: 6 * 1440 + 50 if day < 20 else 0,
+    "ahead_once": lambda day: 900 * 1440 if day == 3 else 0,
+    "erratic": lambda day: random.Random(day).randrange(5) * 1440 + day,
+}
+
+
+@pytest.mark.parametrize("clock", WRONG_CLOCKS)
+def test_a_wrong_clock_costs_each_chunk_about_one_cache_and_changes_no_decision(spark, table, out, monkeypatch, clock):
+    polls, played, build = daily_polls(40, WRONG_CLOCKS[clock]), [], engine_module._poll_vectors
+    monkeypatch.setattr(engine_module, "_poll_vectors", lambda rows, *rest: played.append(rows) or build(rows, *rest))
+    engine = LiveEngine(spark, out, RULES, SMALL_MODEL, cache_size=330, chunk_bars=100)
+    engine.process(table("live_polls", polls), 0)
+    expected = brute_force.engine_decisions(polls, RULES, lambda _: SMALL_MODEL, cache_size=330)
+    assert len(expected) > 40
+    assert_same_rows(engine.decisions.read(), expected)
+    context = tuples(played[0].where("NOT _judged").groupBy(CHUNK).count(), "count")
+    assert len(context) == 39 and max(context) <= (3 * 330,)
+
+
 def test_unpolled_symbols_are_neither_rewritten_nor_sent_to_python(spark, table, out, monkeypatch):
     engine = LiveEngine(spark, out, RULES, SMALL_MODEL, cache_size=200)
     filling = [poll(n, 200, walk(name, 200, gaps=(1,), damage=0), name) for n, name in enumerate(["AAA", "BBB"])]
