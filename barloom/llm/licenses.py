@@ -1,7 +1,7 @@
 """Licence scans by sparse TF-IDF cosine, with inheritance along directories, in DataFrame functions only.
 
-The passages of a file are its sentences, lines and comment blocks, wherever they stand, and for a licence
-file also its paragraphs and its whole text. Each is compared with templates through an inverted index. A
+The passages of any file are its sentences, lines, paragraphs and comment blocks, the runs of licence wording
+across them, and its whole text. Each is compared with templates through an inverted index. A
 file without a match of its own takes the licence file of its nearest ancestor directory that has one.
 
 Inverse document frequencies come from the templates, so a file's match never depends on the other files.
@@ -28,6 +28,10 @@ _TERM = r"[0-9]+(?:\.[0-9]+)?|[a-z\u00df-\u1fff\u3040-\ud7ff]+"
 _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][^/.]*(?:\.[0-9])?)?(?:\.(?:txt|md|rst|lesser|lib))?$"
 _SENTENCE_END = r"[.!?] |\n"
 _COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/\*|\*|--|;|%).*+\R?){2,}+"
+_COMMENT_DELIMITER = r"""/\*|\*/|<!--|-->|"{3}|'{3}"""
+_PARAGRAPH_END = r"\n\s*\n"
+# Nearly every text has these, so they are the last to be made key terms. They are scored like any other.
+_COMMON_WORDS = frozenset("a an and are as at be by for from in is it of on or that the this to was with".split())
 
 
 class TemplateIndex:
@@ -41,27 +45,40 @@ class TemplateIndex:
         self.unknown_idf = math.log(1 + len(bags)) + 1
         self.idf = {term: self.unknown_idf - math.log(1 + count) for term, count in frequencies.items()}
         self.vectors = [(name, self._unit_vector(bag)) for name, bag in bags if bag]
+        self.most_terms = max(bag.total() for _, bag in bags)
 
-    def may_match(self, terms: Column, threshold: float) -> Column:
-        """Two cheap tests that no passage with a cosine of ``threshold`` can fail.
-
-        It needs a key term, as what is left of each template without those is shorter than ``threshold``. And its
-        terms that some template has must make up that much of its length, although ``(1 + ln tf)^2 <= tf * 4 / e``.
-        """
+    def unknown(self, terms: Column) -> Column:
+        return F.filter(terms, lambda term: ~term.isin(sorted(self.idf)))
 
-        def is_mostly_known(unknown: Column) -> Column:
-            most_known = (F.size(terms) - F.size(unknown)) * (4 / math.e)
-            return most_known >= threshold**2 * (most_known + F.size(F.array_distinct(unknown)))
+    def has_key_term(self, terms: Column, threshold: float) -> Column:
+        """False only if no part of ``terms`` can match.
 
+        What is left of each template without key terms is shorter than ``threshold``, or at most half of its terms.
+        """
         needed = set()
         for _, vector in self.vectors:
-            remaining = 1.0
-            for term in sorted(vector, key=lambda term: (-len(term), term)):
+            remaining, rare_first = 1.0, sorted(vector, key=lambda term: (term in _COMMON_WORDS, -len(term), term))
+            for term in rare_first[: math.ceil(len(vector) / 2)]:
                 if remaining >= threshold**2 - 1e-9:
                     needed.add(term)
                     remaining -= vector[term] ** 2
-        has_key_term = F.exists(terms, lambda term: term.isin(sorted(needed)))
-        return has_key_term & let(F.filter(terms, lambda term: ~term.isin(sorted(self.idf))), is_mostly_known)
+        return F.exists(terms, lambda term: term.isin(sorted(needed)))
+
+    def may_match(self, terms: Column, threshold: float) -> Column:
+        """Two cheap tests that no passage with a cosine of ``threshold`` can fail.
+
+        It needs a key term. And its terms that some template has must make up that much of its length. They weigh
+        most if all have the highest idf and, since ``(1 + ln tf)^2`` is concave, are equally frequent.
+        """
+        idf_ratio = max(self.idf.values()) / self.unknown_idf
+
+        def is_mostly_known(unknown: Column) -> Column:
+            uses, kinds = F.size(terms) - F.size(unknown), F.size(F.array_except(terms, unknown))
+            most_known = let(kinds, lambda count: count * ((1 + F.log(F.try_divide(uses, count))) * idf_ratio) ** 2)
+            least_share = threshold**2 - 1e-9
+            return most_known * (1 - least_share) >= least_share * F.size(F.array_distinct(unknown))
+
+        return self.has_key_term(terms, threshold) & let(self.unknown(terms), is_mostly_known)
 
     def postings(self, spark: SparkSession) -> DataFrame:
         """A row per ``term``, with its ``idf`` and the ``templates`` that have it."""
@@ -92,9 +109,11 @@ def match_licenses(
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie in (0, 1]")
     index = TemplateIndex(templates)
-    passages = files.select("path", F.explode(_passages(F.col("path"), F.lower("text"))).alias("passage"))
-    passages = with_costly_column(passages, "terms", matches("passage", _TERM))
-    candidates = passages.where(index.may_match(F.col("terms"), threshold))
+    texts = files.select("path", F.lower("text").alias("text"))
+    texts = texts.where(index.has_key_term(matches("text", _TERM), threshold))
+    passages = texts.select("path", F.explode(_passages(F.col("text"))).alias("passage"))
+    passages = with_costly_column(passages, "terms", matches("passage", _TERM)).drop("passage")
+    candidates = passages.union(_runs(texts, index, threshold)).where(index.may_match(F.col("terms"), threshold))
 
     # Notices repeat across files, so each distinct passage is scored once.
     candidates = materialize(candidates.select("path", "terms", F.xxhash64("terms").alias("passage")), "passages")
@@ -139,13 +158,61 @@ def scan_licenses(
     return rows.select(row.alias("row")).select("row.*")
 
 
-def _passages(path: Column, text: Column) -> Column:
-    def cut(lowered: Column) -> Column:
-        whole = F.when(path.rlike(_LICENSE_FILE), F.array_append(F.split(lowered, r"\n\s*\n"), lowered))
-        short = F.array_union(F.split(lowered, "\n"), F.split(lowered, _SENTENCE_END))
-        return F.concat(short, matches(lowered, _COMMENT_BLOCK), F.coalesce(whole, F.array()))
+def _passages(text: Column) -> Column:
+    pieces = (F.split(text, end) for end in ("\n", _SENTENCE_END, _PARAGRAPH_END, _COMMENT_DELIMITER))
+    return F.array_distinct(F.concat(*pieces, matches(text, _COMMENT_BLOCK), F.array(text)))
+
+
+def _runs(texts: DataFrame, index: TemplateIndex, threshold: float) -> DataFrame:
+    """``path`` and the ``terms`` from the start of each block of wording to the end of it, and of each later one.
+
+    A run grows until even the longest template would be less than ``threshold ** 2`` of it. Texts are taken in
+    overlapping sections, so that the work is linear in their length.
+    """
+    reach = math.ceil(index.most_terms / threshold**2)
+
+    def sections(words: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(reach))
+        return F.transform(firsts, lambda first: F.slice(words, first, 2 * reach))
+
+    def places(flags: Column) -> Column:
+        return F.array_compact(F.transform(flags, lambda flag, at: F.when(flag, at + 1)))
+
+    words = F.col("words")
+    cut = texts.select("path", F.explode(let(_with_block_edges(F.col("text"), index), sections)).alias("words"))
+    cut = cut.where(index.has_key_term(words["term"], threshold))
+    opened = cut.withColumn("first", F.explode(places(F.slice(words["opens"], 1, reach))))
+    opened = opened.select("path", *(F.slice(words[name], "first", reach).alias(name) for name in ("term", "closes")))
+    closed = opened.select("path", "term", F.explode(places(F.col("closes"))).alias("length"))
+    return with_costly_column(closed, "terms", F.slice("term", 1, "length")).select("path", "terms")
+
+
+def _with_block_edges(text: Column, index: TemplateIndex) -> Column:
+    """Every ``term`` of a text, and whether it ``opens`` or ``closes`` a block of wording.
+
+    A line or sentence is wording if the templates know half of its terms. A block of them ends at a blank line,
+    at a comment's delimiter, or where code or prose follows without either.
+    """
+
+    def judged(terms: Column) -> Column:
+        is_wording = (F.size(terms) > 0) & (2 * F.size(index.unknown(terms)) <= F.size(terms))
+        return F.struct(terms.alias("terms"), is_wording.alias("is_wording"))
+
+    def marked(lines: Column) -> Column:
+        def of_line(line: Column, number: Column) -> Column:
+            def is_edge(step: int) -> Column:
+                return line["is_wording"] & ~F.get(lines, number + step)["is_wording"].eqNullSafe(True)
+
+            def of_term(term: Column, at: Column) -> Column:
+                opens, closes = (at == 0) & is_edge(-1), (at == F.size(line["terms"]) - 1) & is_edge(1)
+                return F.struct(term.alias("term"), opens.alias("opens"), closes.alias("closes"))
+
+            return F.transform(line["terms"], of_term)
+
+        return F.flatten(F.transform(lines, of_line))
 
-    return let(text, cut)
+    pieces = F.split(F.regexp_replace(text, _COMMENT_DELIMITER, "\n\n"), _SENTENCE_END)
+    return let(F.transform(F.transform(pieces, lambda piece: matches(piece, _TERM)), judged), marked)
 
 
 def _closest_templates(passages: DataFrame, index: TemplateIndex, threshold: float) -> DataFrame:

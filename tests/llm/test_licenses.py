@@ -2,11 +2,13 @@ import math
 import random
 import re
 from collections import Counter
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from barloom.llm.license_templates import STANDARD_TEMPLATES
-from barloom.llm.licenses import match_licenses, scan_licenses
+from barloom.llm.licenses import TemplateIndex, match_licenses, scan_licenses
 from tests.compare import tuples
 from tests.llm.corpus import ODD_TEXTS, plan_of, prose, rows_table, with_clashes
 
@@ -43,6 +45,12 @@ def test_cosines_match_dense_vectors(spark):
     assert tuples(match_licenses(rows_table(spark, rows, FILES), templates, 0.7)) == expected
 
 
+def test_everyday_words_make_no_candidate(spark):
+    lines = rows_table(spark, [("this is by the",), ("komm mit",), ("cc by 4.0",), ("mit license",)], "line string")
+    candidates = lines.where(TemplateIndex(STANDARD_TEMPLATES).may_match(F.split("line", " "), 0.8))
+    assert tuples(candidates) == [("cc by 4.0",), ("mit license",)]
+
+
 def test_headers_and_notices_are_told_apart_wherever_they_stand(spark):
     notices = {
         "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
@@ -60,6 +68,25 @@ def test_headers_and_notices_are_told_apart_wherever_they_stand(spark):
     assert found == {name: name for name in TEXTS} | notices
 
 
+def test_headers_need_no_comment_mark_on_each_line(spark):
+    layouts = {
+        "plain": "{before}\n\n{header}\n\n{after}",
+        "unspaced": "{before}\n{header}\n{after}",
+        "docstring": '"""{header}"""\nimport x\n{after}',
+        "markup": "<p>{before}</p><!-- {header} --><p>{after}</p>",
+        "block": "/*\n{header}\n*/\nint x;\n{after}",
+    }
+    rows, expected = [], {}
+    for (name, text), (kind, layout), gap in product(TEXTS.items(), layouts.items(), ("\n", "\n\n")):
+        if "\n" in text:
+            path, header = f"{name}/{kind}{len(gap)}", f"Copyright 2020 Nobody. All rights reserved.\n{text}"
+            around = {"before": prose(1, 7 * len(rows)), "after": prose(2, 900)}
+            rows.append((path, layout.format(header=header.replace("\n", gap), **around)))
+            expected[path] = name
+    assert len(rows) >= 110
+    assert dict(tuples(match_licenses(rows_table(spark, rows, FILES)), "path", "license")) == expected
+
+
 def test_files_inherit_from_the_nearest_licence_file_above(spark):
     rows = [
         ("a/LICENSE", TEXTS["MIT"], "MIT", "a/LICENSE"),
