@@ -1,4 +1,4 @@
-"""The wording of common licences by SPDX identifier: short full texts, standard headers and one-line notices."""
+"""The wording of common licences by SPDX identifier: short full texts, headers, titles and one-line notices."""
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -55,13 +55,27 @@ was not distributed with this file, You can obtain one at https://mozilla.org/MP
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 
 _GNU_LICENSES = {
+    "GPL-1.0": ("GNU General Public License", "1"),
     "GPL-2.0": ("GNU General Public License", "2"),
     "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"),
     "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
     "LGPL-3.0": ("GNU Lesser General Public License", "3"),
     "AGPL-3.0": ("GNU Affero General Public License", "3"),
 }
 
+# How the long licences begin. Their headers stand in an appendix, which some lack and many copies leave out.
+_TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "GPL-1.0": "GNU General Public License Version 1, February 1989",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+}
+
 _CREATIVE_COMMONS = {
     "BY": "Attribution",
     "BY-SA": "Attribution-ShareAlike",
@@ -107,6 +121,7 @@ STANDARD_TEMPLATES = (
     ("Unlicense", _UNLICENSE),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     *((spdx, _GNU.format(name=name, version=version)) for spdx, (name, version) in _GNU_LICENSES.items()),
+    *_TITLES.items(),
     *((spdx, phrasing.format(name)) for spdx, names in _NAMES.items() for name in names for phrasing in _PHRASINGS),
     *((spdx, name.removeprefix("the ").removeprefix("a ")) for spdx, names in _NAMES.items() for name in names),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),

@@ -3,6 +3,7 @@ import random
 import re
 from collections import Counter
 from itertools import product
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tests.llm.corpus import ODD_TEXTS, plan_of, prose, rows_table, with_clashes
 # The files and their copyright lines are made up for the tests.
 FILES = "path string, text string"
 TEXTS = dict(reversed(STANDARD_TEMPLATES))
+VERBATIM = Path("/usr/share/common-licenses")
 
 
 def commented(text: str) -> str:
@@ -87,6 +89,19 @@ def test_headers_need_no_comment_mark_on_each_line(spark):
     assert dict(tuples(match_licenses(rows_table(spark, rows, FILES)), "path", "license")) == expected
 
 
+@pytest.mark.skipif(not VERBATIM.is_dir(), reason="needs the system's copies of the long licences")
+def test_long_licences_are_known_with_and_without_their_appendix(spark):
+    names = {name: f"{name}.0" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")}
+    names |= {name: name for name in ("LGPL-2.1", "Apache-2.0", "MPL-2.0")} | {"GFDL-1.3": "NOASSERTION"}
+    rows, expected = [], {}
+    for file, name in names.items():
+        whole = (VERBATIM / file).read_text()
+        for folder, text in ((f"whole/{file}", whole), (f"terms/{file}", whole.partition("END OF TERMS")[0])):
+            rows += [(f"{folder}/COPYING", text), (f"{folder}/src/f.c", "int x;")]
+            expected |= {path: name for path, _ in rows[-2:]}
+    assert dict(tuples(scan_licenses(rows_table(spark, rows, FILES)), "path", "license")) == expected
+
+
 def test_files_inherit_from_the_nearest_licence_file_above(spark):
     rows = [
         ("a/LICENSE", TEXTS["MIT"], "MIT", "a/LICENSE"),
