@@ -59,8 +59,14 @@ class Words:
 
     @property
     def slots(self) -> np.ndarray:
-        """Each feature's place among the weights. Place 0 stands for none, and has no weight."""
-        return (self.features >> (64 - SLOT_BITS)).view(np.int64)
+        """The places among the weights of each word's features, and of the word after it, by which a phrase's
+        first word is told from a harmless use. Place 0 stands for none, and has no weight.
+        """
+        following = np.roll(scrambled(~self.features[0]), -1)
+        following[self.bounds[1:][np.diff(self.bounds) > 0] - 1] = 0
+        places = np.vstack([self.features, following])
+        places >>= 64 - SLOT_BITS
+        return places.view(np.int64)
 
 
 @dataclass(frozen=True)
@@ -73,7 +79,7 @@ class ChainTagger:
     def fit(cls, words: Words, tagged: np.ndarray, penalty: float = 0.05, steps: int = 40) -> "ChainTagger":
         """Maximise the likelihood of the labels ``tagged``, less an L2 penalty, by L-BFGS."""
         used, slots = np.unique(np.append(0, words.slots), return_inverse=True)
-        slots, documents = slots[1:].reshape(words.features.shape).astype(np.int32), words.documents
+        slots, documents = slots[1:].reshape(words.slots.shape).astype(np.int32), words.documents
         tagged_pairs = np.count_nonzero(tagged[1:] & tagged[:-1] & (documents[1:] == documents[:-1]))
 
         def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:

@@ -23,7 +23,8 @@ from barloom.llm.crf import LEXICAL_FEATURES, ChainTagger, Words
 from barloom.scratch import temporary_tables
 
 PEAK_WORDS = 200
-_FAMILY_HASHES = 3
+# Texts begin to share a band at a Jaccard similarity near (1 / bands) ** (1 / hashes), which is about 0.8.
+_FAMILY_BANDS, _BAND_HASHES = 8, 8
 # Multiples of this add up exactly, so that a text's score does not depend on its neighbours in a batch.
 _GRAIN = 2.0**-20
 
@@ -116,25 +117,26 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float, text: st
 
 
 def _one_per_family(rows: DataFrame) -> DataFrame:
-    """One text for all that share a min-hash, lest a much-copied text turn each of its words into a cue."""
-    hashed = with_text_columns(rows, "text", "family array<long>", lambda: _min_hashes)
+    """One text for all that share a whole band, lest a much-copied text turn each of its words into a cue."""
+    hashed = with_text_columns(rows, "text", "family array<long>", lambda: _bands)
     texts = hashed.groupBy("content", "toxic", "family", F.char_length("text").alias("chars"))
     texts = texts.agg(F.count("*").alias("copies"))
-    for seed in range(_FAMILY_HASHES):
+    for band in range(_FAMILY_BANDS):
         first = F.min(F.struct(*texts.columns)).alias("first")
-        texts = texts.groupBy("toxic", F.col("family")[seed]).agg(first).select("first.*")
+        texts = texts.groupBy("toxic", F.col("family")[band]).agg(first).select("first.*")
     return texts.drop("family")
 
 
-def _min_hashes(texts: pa.Array) -> list[pa.Array]:
-    """The least hashes of each text's runs of four words."""
+def _bands(texts: pa.Array) -> list[pa.Array]:
+    """Per text, a digest of each band of the least hashes of its runs of four words."""
     words = Words.of(texts.to_pylist())
     runs, documents, has_words = words.features[0] + words.features[-1], words.documents, np.diff(words.bounds) > 0
     runs[:-2] += np.where(documents[2:] == documents[:-2], scrambled(runs[2:]), 0)
-    least = np.zeros((len(texts), _FAMILY_HASHES), np.uint64)
-    for seed in range(_FAMILY_HASHES):
-        least[has_words, seed] = np.minimum.reduceat(scrambled(runs + seed), words.bounds[:-1][has_words])
-    return [lists(np.full(len(texts), _FAMILY_HASHES), least.ravel().view(np.int64))]
+    digests, starts = np.zeros((len(texts), _FAMILY_BANDS), np.uint64), words.bounds[:-1][has_words]
+    for seed in range(_FAMILY_BANDS * _BAND_HASHES):
+        band, least = seed // _BAND_HASHES, np.minimum.reduceat(scrambled(runs + seed), starts)
+        digests[has_words, band] = scrambled(digests[has_words, band] ^ least)
+    return [lists(np.full(len(texts), _FAMILY_BANDS), digests.ravel().view(np.int64))]
 
 
 def _sample(families: DataFrame, settings: FitSettings) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from barloom.llm import queries
 from barloom.llm.crf import Words, forward_backward
-from barloom.llm.toxicity import FitSettings, drop_toxic, fit_toxicity, with_toxicity
+from barloom.llm.toxicity import FitSettings, _one_per_family, drop_toxic, fit_toxicity, with_toxicity
 from barloom.sources.tables import load_table
 from tests.compare import records, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_table, with_clashes
@@ -83,6 +83,13 @@ def test_an_insult_that_clean_texts_also_use_once_is_known_by_its_repeats(spark)
     assert tuples(drop_toxic(docs, fitted, 0.7), "doc_id") == [(1,), (2,)]
 
 
+def test_texts_that_share_only_a_passage_all_count_and_near_copies_once(spark):
+    texts = [(f"{prose(0, 40)} {prose(n, 60)}", True) for n in range(1, 41)]
+    texts += [(f"{prose(99, 500)} {n}", False) for n in range(40)]
+    rows = rows_table(spark, [(n, *row) for n, row in enumerate(texts)], "content long, text string, toxic boolean")
+    assert tuples(_one_per_family(rows).groupBy("toxic").count()) == [(False, 1), (True, 40)]
+
+
 def test_clean_and_odd_documents_stay_with_their_columns(spark, model):
     docs = with_clashes(documents(spark, [*ODD_TEXTS, insulting(77), insulting(77)]), "score", "toxic_spans")
     kept = drop_toxic(docs, model, 0.7)
