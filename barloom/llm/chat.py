@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -22,10 +22,12 @@ from pyspark.sql.types import StructType
 from barloom.llm.batches import SLICE_BYTES, offsets, slices, text_or_empty
 from barloom.llm.columns import attach, with_fields
 from barloom.llm.vocabulary import Encoded, OffsetTokenizer, Vocabulary
+from barloom.operators.pieces import PIECE, with_balanced_pieces
 from barloom.scratch import materialize
 
 TURNS_PER_PART = 10_000
 
+_TURN_ORDER = ("turn", "role", "text")
 _FORMATTED = (
     "formatted string, turn_spans array<struct<role string, start int, end int>>, "
     "token_ids array<int>, loss_mask array<boolean>"
@@ -123,9 +125,9 @@ def format_conversations(
     ``turns`` has rows ``(conv_id, turn, role, text)``. The mask covers the texts of ``trained_roles``, and
     with ``train_on_end`` their closing markers too.
 
-    A conversation of more than ``turns_per_part`` rows is cut by turn number, so that no task holds all of
-    it. It then takes several rows that are marked ``is_cut``, and whose texts, ids and masks add up to the
-    whole in order of ``part``.
+    A conversation of more than ``turns_per_part`` rows is cut after every so many, whatever their turn
+    numbers, so that no task holds all of it. It then takes several rows that are marked ``is_cut``, and whose
+    texts, ids and masks add up to the whole in order of ``part``.
 
     A null role or text is empty. Null turn numbers come first, equal ones go by role and then text, and
     repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation. Other columns are
@@ -147,8 +149,8 @@ def format_conversations(
                 pairs = zip(conversations[some].to_pylist(), parts[some].to_pylist())
                 yield pa.array([format_one(tokenizer, *pair) for pair in pairs], to_arrow_type(schema))
 
-    turn = F.struct("turn", text_or_empty("role").alias("role"), text_or_empty("text").alias("text"))
-    cut = _with_parts(turns.select("conv_id", "turn", "role", "text"), turns_per_part)
+    turns = turns.select("conv_id", "turn", text_or_empty("role").alias("role"), text_or_empty("text").alias("text"))
+    cut, turn = _with_parts(turns, turns_per_part), F.struct(*_TURN_ORDER)
     gathered = cut.groupBy("conv_id", "part", "is_cut").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     return with_fields(gathered, format_all("turns", "part")).drop("turns")
 
@@ -168,14 +170,28 @@ def masked_texts(tokenizer: OffsetTokenizer, template: ChatTemplate, ids: np.nda
 
 
 def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    extents = turns.groupBy("conv_id").agg(
-        F.ceil(F.count("*") / turns_per_part).alias("parts"), F.min("turn").alias("first"), F.max("turn").alias("last")
-    )
-    long_ones = materialize(extents.where("parts > 1"), "long_conversations")
-    share = (F.col("turn").cast("double") - F.col("first")) / (F.col("last").cast("double") - F.col("first") + 1)
-    part = F.coalesce(F.floor(share * F.col("parts")), F.lit(0))
-    measured = attach(turns, F.col("conv_id"), long_ones, spread_by=F.col("turn"))
-    return measured.select(*turns.columns, part.alias("part"), F.isnotnull("parts").alias("is_cut"))
+    sizes = turns.groupBy("conv_id").agg(F.count("*").alias("size"))
+    long_ones = materialize(sizes.where(F.col("size") > turns_per_part), "long_conversations")
+    uncut = {"part": F.lit(0).cast("long"), "is_cut": F.lit(False)}
+    if long_ones.isEmpty():
+        return turns.withColumns(uncut)
+    measured = attach(turns, F.col("conv_id"), long_ones, spread_by=F.spark_partition_id())
+    ranked = _with_ranks(measured.where("size IS NOT NULL").drop("size"))
+    cut = ranked.withColumns({"part": F.expr(f"rank div {turns_per_part}"), "is_cut": F.lit(True)}).drop("rank")
+    return measured.where("size IS NULL").drop("size").withColumns(uncut).unionByName(cut)
+
+
+def _with_ranks(turns: DataFrame) -> DataFrame:
+    """Add each row's ``rank`` in its conversation, from 0: its place in a piece, after the rows of earlier pieces."""
+    # A stored serial number lets even equal rows fall into different pieces.
+    numbered = materialize(turns.withColumn("serial", F.monotonically_increasing_id()), "long_turns")
+    order = [*_TURN_ORDER, "serial"]
+    rows = with_balanced_pieces(numbered, ["conv_id", *order])
+    key, before = F.struct("conv_id", PIECE), F.sum("count").over(Window.partitionBy("conv_id").orderBy(PIECE))
+    pieces = rows.groupBy("conv_id", PIECE).count().select(key.alias("key"), (before - F.col("count")).alias("before"))
+    rows = attach(rows, key, materialize(pieces, "turn_pieces"), spread_by=F.col("serial"))
+    place = F.row_number().over(Window.partitionBy("conv_id", PIECE).orderBy(*order))
+    return rows.select(*turns.columns, (F.col("before") + place - 1).alias("rank"))
 
 
 def _text_bytes(conversations: pa.ListArray) -> np.ndarray:

@@ -69,3 +69,20 @@ def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark, vocabulary)
     assert len(parts) == 5
     for column in ("formatted", "token_ids", "loss_mask"):
         assert [item for part in parts for item in part[column]] == list(whole[column])
+
+
+def test_parts_have_equal_sizes_whatever_the_turn_numbers(spark, vocabulary):
+    conversations = {
+        1: [(n if n < 39 else 10**15, "user", prose(n, 5)) for n in range(40)],
+        2: [(7, ["user", "assistant", None][n % 3], prose(n, 5)) for n in range(40)],
+        None: [(None, "assistant", "again")] * 40,
+        3: [(n, "user", None) for n in range(8)],
+    }
+    turns = rows_table(spark, [(key, *turn) for key, rows in conversations.items() for turn in rows], TURNS)
+    cut = records(format_conversations(turns, vocabulary, turns_per_part=8).orderBy("part"))
+    for whole in records(format_conversations(turns, vocabulary)):
+        parts = [part for part in cut if part["conv_id"] == whole["conv_id"]]
+        count = len(conversations[whole["conv_id"]]) // 8
+        assert [(len(part["turn_spans"]), part["is_cut"]) for part in parts] == [(8, count > 1)] * count
+        for column in ("formatted", "token_ids", "loss_mask"):
+            assert [item for part in parts for item in part[column]] == list(whole[column])
