@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from barloom.functions.intervals import LIVE_INTERVALS
-from barloom.models import registry
+from barloom.models import boosting, registry
 from barloom.models.boosting import Boosting, fit
 from barloom.operators.labels import labelled_features
 from barloom.operators.matrix import stratified_split, training_matrix
@@ -217,6 +217,16 @@ def test_each_interval_with_enough_rows_gets_its_own_model(spark, table, out):
     assert spark.read.parquet(f"{out}/interval_models/2m/trees").count() == QUICK.trees
 
 
+@pytest.mark.parametrize(("most_tasks", "tasks"), [(None, 4), (6, 6)])
+def test_an_intervals_fit_sees_all_its_rows_in_a_few_tasks(table, out, monkeypatch, most_tasks, tasks):
+    examples, store = [], boosting.checkpointed
+    monkeypatch.setattr(boosting, "checkpointed", lambda rows: examples.append(store(rows)) or examples[-1])
+    bars = table("minute_bars", walk("AAA", 720, start=1, gaps=(1,), damage=0))
+    settings = Boosting(trees=1, depth=2, task_rows=10, most_tasks=most_tasks)
+    (metrics,) = records(training.train_per_interval(bars, out, LIVE_INTERVALS[:1], settings))
+    assert [(rows.rdd.getNumPartitions(), rows.count()) for rows in examples] == [(tasks, metrics["train_rows"])]
+
+
 @pytest.mark.parametrize(
     ("name", "key"),
     [
