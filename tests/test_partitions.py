@@ -46,3 +46,7 @@ def test_a_longer_history_is_stored_and_resampled_in_more_tasks(tasks, checked_p
     plans = checked_plans("resample_refresh")
     assert widest_shuffle(plans, "range.*, ts#") >= tasks
     assert widest_shuffle(plans, "_span") >= tasks
+
+
+def test_the_timeframes_of_a_longer_history_are_built_for_features_in_more_tasks(tasks, checked_plans):
+    assert widest_shuffle(checked_plans("timeframe_features"), "_span") >= tasks
