@@ -32,6 +32,13 @@ def test_a_split_tells_less_from_not_less_from_missing(spark):
     assert log_odds(spark, stump("absent", 1.0, -1, 1, missing=3), [0.5, 2.0]) == pytest.approx([3, 3])
 
 
+def test_rows_reach_leaves_at_any_depth_of_a_lopsided_tree(spark):
+    rungs = [(Node("x", step + 0.5, 2 * step + 1, 2 * step + 2, 1, None), leaf(step / 100)) for step in range(200)]
+    tree = (*(node for rung in rungs for node in rung), leaf(-1.0))
+    assert log_odds(spark, tree, [1.0, 150.0, 999.0, None]) == pytest.approx([0.01, 1.5, -1, 0])
+    assert log_odds(spark, (leaf(0.5),), [1.0, None]) == pytest.approx([0.5, 0.5])
+
+
 @pytest.mark.parametrize("dead_end", [0, 2, 9, -1, None], ids=["loop", "no value", "beyond", "negative", "null"])
 def test_a_broken_path_is_an_error_only_for_rows_that_take_it(spark, dead_end):
     tree = (Node("x", 1.0, 1, dead_end, dead_end, None), leaf(0.5), leaf(None))

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from barloom.functions.intervals import LIVE_INTERVALS
 from barloom.models import boosting, registry
 from barloom.models.boosting import Boosting, fit
+from barloom.models.trees import TreeModel
 from barloom.operators.labels import labelled_features
 from barloom.operators.matrix import stratified_split, training_matrix
-from barloom.plans import training
+from barloom.plans import scoring, training
 from barloom.plans.features import build_feature_table
 from barloom.queries import features as queries
 from barloom.queries.catalog import QUERIES
@@ -207,6 +208,19 @@ def test_training_registers_a_model_that_can_be_served(spark, table, out):
     assert len(registry.load_served_model(registered).trees) == QUICK.trees
 
 
+def test_training_scores_each_row_once_and_still_bootstraps_the_whole_table(spark, table, out, monkeypatch):
+    scored, score = [], TreeModel.score
+    monkeypatch.setattr(TreeModel, "score", lambda *given: scored.append(given[1].count()) or score(*given))
+    registries = table("model_registry", [registry_row("main", "v9.0", ["v9.0"])])
+    training.train_and_register(table("minute_bars", walk("AAA", 600)), registries, out, boosting=QUICK)
+    features = spark.read.parquet(f"{out}/feature_table")
+    assert sum(scored) == features.count()
+
+    model = registry.load_served_model(registry.read_registry(spark, f"{out}/model_registry"))
+    scoring.bootstrap_report(model, features, f"{out}/whole")
+    assert_same_rows(*(spark.read.parquet(f"{out}/{folder}/bootstrap_runs") for folder in ("models/v10.0", "whole")))
+
+
 def test_each_interval_with_enough_rows_gets_its_own_model(spark, table, out):
     bars = table("minute_bars", walk("AAA", 720, start=1, gaps=(1,), damage=0))
     metrics = training.train_per_interval(bars, out, LIVE_INTERVALS, QUICK)
