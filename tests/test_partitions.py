@@ -50,3 +50,7 @@ def test_a_longer_history_is_stored_and_resampled_in_more_tasks(tasks, checked_p
 
 def test_the_timeframes_of_a_longer_history_are_built_for_features_in_more_tasks(tasks, checked_plans):
     assert widest_shuffle(checked_plans("timeframe_features"), "_span") >= tasks
+
+
+def test_the_bars_behind_the_latest_features_are_built_in_more_tasks(tasks, checked_plans):
+    assert widest_shuffle(checked_plans("latest_features"), "_span") >= tasks
