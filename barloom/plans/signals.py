@@ -11,6 +11,7 @@ from barloom.models.trees import TreeModel
 from barloom.operators import risk
 from barloom.operators.indicators import feature_chunks
 from barloom.operators.labels import barrier_outcomes
+from barloom.operators.partitions import partitioned
 from barloom.operators.pieces import PIECE
 from barloom.operators.resample import stored_resample
 from barloom.operators.series import BY_INTERVAL, CHUNK, Series
@@ -60,7 +61,9 @@ def backtest(
     rate = F.expr("try_divide(count_if(outcome = 'profit'), count_if(outcome != 'pending'))")
     names = {"profit": "profits", "stop": "stops", "timeout": "timeouts", "pending": "pending"}
     counts = (F.count_if(F.col("outcome") == outcome).alias(name) for outcome, name in names.items())
-    classes = signals.join(outcomes, list(INTERVAL_BAR_KEY)).groupBy(*SIGNAL_SERIES, "signal")
+    row_count = max(signals.count(), outcomes.count())
+    sent, followed = (partitioned(rows, row_count, *INTERVAL_BAR_KEY) for rows in (signals, outcomes))
+    classes = sent.join(followed, list(INTERVAL_BAR_KEY)).groupBy(*SIGNAL_SERIES, "signal")
     classes = classes.agg(F.count("*").alias("signals"), *counts, rate.alias("profit_rate"))
     report = classes.join(outcomes.groupBy(*keys).agg(rate.alias("base_rate")), keys)
     return write_table(report.select(*classes.columns, "base_rate"), out, "backtest")

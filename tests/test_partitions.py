@@ -63,3 +63,9 @@ def test_a_longer_history_is_resampled_in_more_tasks(tasks, checked_plans, name)
 
 def test_the_bars_behind_the_risk_gates_are_built_in_more_tasks(tasks, checked_plans):
     assert widest_shuffle(checked_plans("risk_gates"), "_span") >= tasks
+
+
+def test_more_signals_meet_their_outcomes_in_more_tasks(tasks, checked_plans):
+    plans = checked_plans("signal_backtest")
+    assert widest_shuffle(plans, "_span") >= tasks
+    assert widest_shuffle(plans, "hash.*, ts#") > tasks // 2
