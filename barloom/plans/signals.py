@@ -81,5 +81,5 @@ def _signals(judged: DataFrame, rules: Sequence[Rule], model: TreeModel, series:
     vectors = risk.with_close_spreads(chunks, rules).own_rows(MIN_LIVE_BARS)
     vectors = vectors.selectExpr(*INTERVAL_BAR_KEY, *FEATURES, "close AS price", "close_spreads", f"{CHUNK} AS {PIECE}")
     decisions = risk.with_gates(classify(with_rules(model.score(vectors, FEATURES), rules)))
-    held = hold_sides(decisions.select(*DECISION_COLUMNS, PIECE), ["ts"])
+    held = hold_sides(decisions.select(*DECISION_COLUMNS, PIECE), ["ts"], judged.count())
     return tradable(held).where("passes").select(*SIGNAL_COLUMNS)

@@ -69,3 +69,9 @@ def test_more_signals_meet_their_outcomes_in_more_tasks(tasks, checked_plans):
     plans = checked_plans("signal_backtest")
     assert widest_shuffle(plans, "_span") >= tasks
     assert widest_shuffle(plans, "hash.*, ts#") > tasks // 2
+
+
+def test_the_sides_of_more_signals_are_held_in_more_tasks(tasks, checked_plans):
+    plans = checked_plans("signal_backfill")
+    assert widest_shuffle(plans, "_span") >= tasks
+    assert widest_shuffle(plans, "_piece") > tasks // 2
