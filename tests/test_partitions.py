@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from barloom.operators import partitions
+from barloom.operators import partitions, series
 from barloom.queries.catalog import QUERIES
 from barloom.session import parallelism
 from barloom.sources.tables import load_table
@@ -20,6 +20,14 @@ def tasks(spark, odd_dir, monkeypatch) -> int:
     return tasks
 
 
+@pytest.fixture
+def routed_tasks(tasks, monkeypatch) -> int:
+    """Like ``tasks``, and also for the chunks of interval bars, whose routes become too large to broadcast."""
+    monkeypatch.setattr(series, "CHUNKS_PER_TASK", partitions.TASK_ROWS / series.BY_INTERVAL.chunk_bars)
+    monkeypatch.setitem(vars(series.BY_INTERVAL), "broadcast_bytes", 0)
+    return tasks
+
+
 @pytest.fixture
 def checked_plans(spark, odd_dir, monkeypatch):
     """Holds a query to its SQL, and gives the plans of its result and of all that it wrote."""
@@ -52,6 +60,10 @@ def test_the_timeframes_of_a_longer_history_are_built_for_features_in_more_tasks
     assert widest_shuffle(checked_plans("timeframe_features"), "_span") >= tasks
 
 
+def test_more_timeframe_bars_meet_their_routes_in_more_tasks(routed_tasks, checked_plans):
+    assert widest_shuffle(checked_plans("timeframe_features"), "_slice") >= routed_tasks
+
+
 def test_the_bars_behind_the_latest_features_are_built_in_more_tasks(tasks, checked_plans):
     assert widest_shuffle(checked_plans("latest_features"), "_span") >= tasks
 
