@@ -68,6 +68,10 @@ def test_the_bars_behind_the_latest_features_are_built_in_more_tasks(tasks, chec
     assert widest_shuffle(checked_plans("latest_features"), "_span") >= tasks
 
 
+def test_the_bars_behind_the_latest_features_meet_their_routes_in_more_tasks(routed_tasks, checked_plans):
+    assert widest_shuffle(checked_plans("latest_features"), "_slice") >= routed_tasks
+
+
 @pytest.mark.parametrize("name", ["live_interval_bars", "resample_timeframes"])
 def test_a_longer_history_is_resampled_in_more_tasks(tasks, checked_plans, name):
     assert widest_shuffle(checked_plans(name), "_span") >= tasks
