@@ -81,6 +81,10 @@ def test_the_bars_behind_the_risk_gates_are_built_in_more_tasks(tasks, checked_p
     assert widest_shuffle(checked_plans("risk_gates"), "_span") >= tasks
 
 
+def test_the_bars_behind_the_risk_gates_meet_their_routes_in_more_tasks(routed_tasks, checked_plans):
+    assert widest_shuffle(checked_plans("risk_gates"), "_slice") >= routed_tasks
+
+
 def test_more_signals_meet_their_outcomes_in_more_tasks(tasks, checked_plans):
     plans = checked_plans("signal_backtest")
     assert widest_shuffle(plans, "_span") >= tasks
