@@ -1,12 +1,13 @@
 """Steps that hold a partition in memory get more tasks for more rows, and still give the rows of their SQL."""
 
 import re
+from functools import partial
 
 import pytest
 
 from barloom.operators import partitions, series
 from barloom.queries.catalog import QUERIES
-from barloom.session import parallelism
+from barloom.session import concurrently, parallelism
 from barloom.sources.tables import load_table
 from tests.compare import assert_same_rows, physical_plan, run_sql
 from tests.test_queries_match_sql import STATEMENTS
@@ -28,6 +29,13 @@ def routed_tasks(tasks, monkeypatch) -> int:
     return tasks
 
 
+@pytest.fixture
+def combining_tasks(tasks, monkeypatch) -> int:
+    """Like ``tasks``, and also for the aggregates that combine before their shuffle."""
+    monkeypatch.setitem(vars(partitions), "COMBINING_TASK_ROWS", partitions.TASK_ROWS)
+    return tasks
+
+
 @pytest.fixture
 def checked_plans(spark, odd_dir, monkeypatch):
     """Holds a query to its SQL, and gives the plans of its result and of all that it wrote."""
@@ -85,6 +93,13 @@ def test_the_bars_behind_the_risk_gates_meet_their_routes_in_more_tasks(routed_t
     assert widest_shuffle(checked_plans("risk_gates"), "_slice") >= routed_tasks
 
 
+@pytest.mark.parametrize("name", ["latest_features", "risk_gates"])
+def test_the_slices_of_a_longer_history_are_summed_and_located_in_more_tasks(combining_tasks, checked_plans, name):
+    plans = checked_plans(name)
+    assert widest_shuffle(plans, "_slice") >= combining_tasks
+    assert widest_shuffle(plans, r"\(bar_interval#\d+, symbol#\d+$") >= combining_tasks
+
+
 def test_more_signals_meet_their_outcomes_in_more_tasks(tasks, checked_plans):
     plans = checked_plans("signal_backtest")
     assert widest_shuffle(plans, "_span") >= tasks
@@ -95,3 +110,22 @@ def test_the_sides_of_more_signals_are_held_in_more_tasks(tasks, checked_plans):
     plans = checked_plans("signal_backfill")
     assert widest_shuffle(plans, "_span") >= tasks
     assert widest_shuffle(plans, "_piece") > tasks // 2
+
+
+@pytest.mark.parametrize("has_own_settings", [False, True])
+def test_sized_tasks_leave_the_session_as_it_was(spark, tasks, monkeypatch, has_own_settings):
+    monkeypatch.setattr(partitions, "COMBINING_TASK_ROWS", 1)
+    session, own = spark.newSession(), str(tasks + 1) if has_own_settings else None
+    for name in partitions.PARTITION_SETTINGS if own else ():
+        session.conf.set(name, own)
+
+    def planned_partitions(row_count: int) -> int:
+        rows = session.range(row_count).selectExpr("id % 7 AS key")
+        with partitions.tasks_sized_for(rows):
+            return widest_shuffle(physical_plan(rows.distinct()), "key")
+
+    planned = concurrently(session, *(partial(planned_partitions, times * tasks) for times in (1, 2, 3)))
+    assert planned == [int(own or tasks), 2 * tasks, 3 * tasks]
+    with pytest.raises(OSError), partitions.tasks_sized_for(session.range(4 * tasks)):
+        raise OSError("the write failed")
+    assert [session.conf.get(name, None) for name in partitions.PARTITION_SETTINGS] == [own, own]
