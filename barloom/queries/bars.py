@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.functions.intervals import RIGHT_CLOSED_INTERVALS, WEEKLY
 from barloom.operators import summaries
-from barloom.operators.resample import resample
+from barloom.operators.resample import resample, stored_resample
 from barloom.plans.ingest import IngestRun
 from barloom.plans.store import FROM_HISTORY
 from barloom.queries.inputs import open_store
@@ -28,7 +28,7 @@ def live_interval_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars for weeks that end on Sunday."""
-    return resample(load_table(spark, data_dir, "minute_bars"), [WEEKLY])
+    return stored_resample(load_table(spark, data_dir, "minute_bars"), [WEEKLY])
 
 
 def recent_bars(spark: SparkSession, data_dir: str) -> DataFrame:

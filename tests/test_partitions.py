@@ -100,6 +100,11 @@ def test_the_slices_of_a_longer_history_are_summed_and_located_in_more_tasks(com
     assert widest_shuffle(plans, r"\(bar_interval#\d+, symbol#\d+$") >= combining_tasks
 
 
+@pytest.mark.parametrize("name", ["risk_gates", "latest_features", "weekly_bars"])
+def test_the_weeks_of_a_longer_history_are_built_in_more_tasks(combining_tasks, checked_plans, name):
+    assert widest_shuffle(checked_plans(name), "_bin") >= combining_tasks
+
+
 def test_more_signals_meet_their_outcomes_in_more_tasks(tasks, checked_plans):
     plans = checked_plans("signal_backtest")
     assert widest_shuffle(plans, "_span") >= tasks
