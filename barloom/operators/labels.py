signal_backtest: locate the bars once for signals and outcomes

Symptom: The backtest read its interval bars seven times, because signals and outcomes each counted, sliced and routed the same bars.
Evidence: On 2.4 million minute bars it read 54.6 million rows in 47 stages, with two slice aggregates over 4.2 million rows each.
Fix: Outcomes follow the routes stored for the features, cut down to their own 15 bars of context, and the routes' bar total sizes the later shuffles.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2486 -> 2392 s, shuffle 6.78 -> 6.74 GB, spill 0.00 -> 0.00 GB, read 5.72 -> 3.80 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 10720 -> 10856 s, shuffle 41.21 -> 41.06 GB, spill 1.98 -> 1.84 GB, read 31.17 -> 20.98 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 2419 -> 2176 s, shuffle 6.78 -> 6.74 GB, spill 0.00 -> 0.00 GB, read 5.72 -> 3.80 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from barloom.functions.formulas import with_formulas
 from barloom.operators.indicators import STANDARD, FeatureSettings, feature_chunks, usable_bars, with_atr
-from barloom.operators.series import BARS_AFTER, BY_SYMBOL, Chunks, Series
+from barloom.operators.series import BARS_AFTER, BY_SYMBOL, Chunks, Routes, Series
 from barloom.schemas import FEATURES, PRICES, VALUES, require_columns
 
 # A volatility-scaled level is an inexact sum, so a price this close to it counts as reaching it.
@@ -36,10 +36,18 @@ def barrier_labels(bars: DataFrame, series: Series = BY_SYMBOL, barriers: Barrie
 
 
 def barrier_outcomes(
-    bars: DataFrame, first_bar: int, series: Series = BY_SYMBOL, barriers: Barriers = FRACTIONS_OF_CLOSE
+    bars: DataFrame,
+    first_bar: int,
+    series: Series = BY_SYMBOL,
+    barriers: Barriers = FRACTIONS_OF_CLOSE,
+    routes: Routes | None = None,
 ) -> DataFrame:
-    """What followed each bar from position ``first_bar`` on. A series' last ``horizon + 1`` bars are pending."""
-    chunks = _with_fixed_barriers(series.split(usable_bars(bars), before=0, after=barriers.horizon), barriers)
+    """What followed each bar from position ``first_bar`` on. A series' last ``horizon + 1`` bars are pending.
+
+    With the ``routes`` of these bars' ``feature_chunks``, the bars are read only once.
+    """
+    chunks = series.split(usable_bars(bars), before=0, after=barriers.horizon, routes=routes)
+    chunks = _with_fixed_barriers(chunks, barriers)
     outcome = f"""CASE WHEN {BARS_AFTER} <= {barriers.horizon} THEN 'pending' WHEN target = 1 THEN 'profit'
                   WHEN stop_step IS NOT NULL THEN 'stop' ELSE 'timeout' END AS outcome"""
     return chunks.own_rows(first_bar).selectExpr(*series.keys, "ts", outcome)

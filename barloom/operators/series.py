@@ -12,7 +12,8 @@ into chunks of about the same number of bars instead, and each chunk gets a copy
 
 The routes of step 2 are stored and measured. While they are small enough to broadcast, the bars are shuffled
 once, into their chunks. Beyond that they first meet their routes in a shuffle by slice. Both shuffles get
-more tasks for more bars, as do those of steps 1 and 2, for which the bars are counted first.
+more tasks for more bars, as do those of steps 1 and 2, for which the bars are counted first. A second
+split of the same bars can follow the routes of the first, and starts at step 3.
 """
 
 import math
@@ -39,6 +40,20 @@ CHUNKS_PER_TASK = 8
 BARS_AFTER = "series_bars - bar_no"
 
 
+@dataclass(frozen=True)
+class Routes:
+    """The stored table that leads slices to their chunks, with its measures.
+
+    ``bars`` is how many bars it leads there, copies included, and ``reach`` how many bars of context a chunk gets.
+    """
+
+    rows: DataFrame
+    count: int
+    key_bytes: int
+    bars: int
+    reach: int
+
+
 @dataclass(frozen=True)
 class Chunks:
     """Bars arranged for windows: each chunk holds its own bars and the context they need.
@@ -50,6 +65,7 @@ class Chunks:
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...] = ("ts",)
+    routes: Routes | None = None
 
     def over(self, frame: str = "") -> str:
         """The window clause that runs along a chunk."""
@@ -82,15 +98,26 @@ class Series:
     broadcast_bytes: int = BROADCAST_BYTES
     store: Callable[[DataFrame], DataFrame] | None = None
 
-    def split(self, bars: DataFrame, before: int, after: int = 0, totals: Formulas | None = None) -> Chunks:
+    def split(
+        self, bars: DataFrame, before: int, after: int = 0, totals: Formulas | None = None, routes: Routes | None = None
+    ) -> Chunks:
         """Chunks in which every own bar sees the ``before`` bars before it and the ``after`` after it.
 
         Each entry of ``totals`` becomes a column that sums its formula from the series' first bar.
+        With the ``routes`` of this series' earlier split of the same bars, slices are not summed again. That split
+        must have had these totals and at least as much context.
         """
-        totals = totals or {}
+        totals, reach = totals or {}, before + after
         sliced, slices = self._slices(bars, totals)
-        routes = route_slices(slices, self.chunk_bars, before + after)
-        chunks = self._gather(sliced, routes, totals)
+        needed = route_slices(slices, self.chunk_bars, reach)
+        if routes is None:
+            routes = self._stored_routes(sliced, needed, reach)
+        elif reach <= routes.reach:
+            near = routes.rows.where(f"{CHUNK} <= (_bars_before + _bars + {reach}) div {self.chunk_bars}")
+            routes = replace(routes, rows=near.select(*needed.columns), reach=reach)
+        else:
+            raise ValueError(f"the routes give {routes.reach} bars of context, but {reach} are needed")
+        chunks = replace(self._gather(sliced, routes, totals), routes=routes)
         if not after:
             return chunks.add(_own="_at_home")
         # A bar belongs to the home of the last bar it looks at, so context is only ever copied forwards.
@@ -107,7 +134,8 @@ class Series:
         totals = totals or {}
         sliced, slices = self._slices(bars, totals)
         routes = slices.where(f"_bars_before + _bars > series_bars - {count + before}")
-        chunks = self._gather(sliced, routes.withColumn(CHUNK, F.col("series_bars")), totals, lazy)
+        routes = routes.withColumn(CHUNK, F.col("series_bars"))
+        chunks = self._gather(sliced, routes if lazy else self._stored_routes(sliced, routes, before), totals)
         return chunks.add(_own=f"{BARS_AFTER} < {count}")
 
     def _slices(self, bars: DataFrame, totals: Formulas) -> tuple[DataFrame, DataFrame]:
@@ -119,14 +147,20 @@ class Series:
         slices = sliced.groupBy(*self.keys, SLICE).agg(F.expr("count(*) AS _bars"), *sums)
         return sliced, locate_slices(slices, self.keys, [f"_{name}" for name in totals])
 
-    def _gather(self, sliced: DataFrame, routes: DataFrame, totals: Formulas, lazy: bool = False) -> Chunks:
+    def _stored_routes(self, sliced: DataFrame, routes: DataFrame, reach: int) -> Routes:
+        with tasks_sized_for(sliced):
+            routes = self.store(routes) if self.store else materialize(routes, "routes")
+        measures = routes.agg(F.count("*"), F.sum(F.octet_length(F.concat_ws("", *self.keys))), F.sum("_bars"))
+        count, key_bytes, bars = (total or 0 for total in measures.first())
+        return Routes(routes, count, key_bytes, bars, reach)
+
+    def _gather(self, sliced: DataFrame, routes: Routes | DataFrame, totals: Formulas) -> Chunks:
         key, tasks, size = [*self.keys, SLICE], parallelism(sliced.sparkSession), math.inf
+        lazy = not isinstance(routes, Routes)
         if not lazy:
-            with tasks_sized_for(sliced):
-                routes = self.store(routes) if self.store else materialize(routes, "routes")
-            row_bytes = F.octet_length(F.concat_ws("", *self.keys)) + 8 * len(routes.columns)
-            size, bars = (total or 0 for total in routes.agg(F.sum(row_bytes), F.sum("_bars")).first())
-            tasks = max(tasks, math.ceil(bars / (CHUNKS_PER_TASK * self.chunk_bars)))
+            size = routes.key_bytes + 8 * len(routes.rows.columns) * routes.count
+            tasks = max(tasks, math.ceil(routes.bars / (CHUNKS_PER_TASK * self.chunk_bars)))
+            routes = routes.rows
         is_small = size <= self.broadcast_bytes
         if not is_small and not lazy:
             # A task of this join hashes all its routes and buffers all its bars for the next shuffle.

@@ -14,7 +14,7 @@ from barloom.operators.labels import barrier_outcomes
 from barloom.operators.partitions import partitioned
 from barloom.operators.pieces import PIECE
 from barloom.operators.resample import stored_resample
-from barloom.operators.series import BY_INTERVAL, CHUNK, Series
+from barloom.operators.series import BY_INTERVAL, CHUNK, Chunks, Series
 from barloom.operators.signals import (
     DECISION_COLUMNS,
     SIGNAL_COLUMNS,
@@ -41,7 +41,8 @@ def backfill(
     signal, so they are only dropped after sides have been held.
     """
     judged = stored_resample(bars, judged_intervals(rules))
-    return write_table(_signals(judged, rules, model, series), out, "signals")
+    chunks = _judged_chunks(judged, rules, series)
+    return write_table(_signals(chunks, rules, model, judged.count()), out, "signals")
 
 
 def backtest(
@@ -53,15 +54,17 @@ def backtest(
     judged bars of the series. Sell signals meet the same barriers, so good ones have few profits.
     """
     judged, keys = stored_resample(bars, judged_intervals(rules)), ["symbol", "bar_interval"]
+    chunks = _judged_chunks(judged, rules, series)
     signals, outcomes = concurrently(
         bars.sparkSession,
-        lambda: write_table(_signals(judged, rules, model, series), out, "signals"),
-        lambda: materialize(barrier_outcomes(judged, MIN_LIVE_BARS, series), "outcomes"),
+        lambda: write_table(_signals(chunks, rules, model, chunks.routes.bars), out, "signals"),
+        lambda: materialize(barrier_outcomes(judged, MIN_LIVE_BARS, series, routes=chunks.routes), "outcomes"),
     )
     rate = F.expr("try_divide(count_if(outcome = 'profit'), count_if(outcome != 'pending'))")
     names = {"profit": "profits", "stop": "stops", "timeout": "timeouts", "pending": "pending"}
     counts = (F.count_if(F.col("outcome") == outcome).alias(name) for outcome, name in names.items())
-    row_count = max(signals.count(), outcomes.count())
+    # A bar has one outcome at most, but may have a signal in every mode.
+    row_count = max(signals.count(), chunks.routes.bars)
     sent, followed = (partitioned(rows, row_count, *INTERVAL_BAR_KEY) for rows in (signals, outcomes))
     classes = sent.join(followed, list(INTERVAL_BAR_KEY)).groupBy(*SIGNAL_SERIES, "signal")
     classes = classes.agg(F.count("*").alias("signals"), *counts, rate.alias("profit_rate"))
@@ -76,10 +79,13 @@ def export_signals(signals: DataFrame, out: str, run_mode: str) -> None:
     concurrently(signals.sparkSession, *writes)
 
 
-def _signals(judged: DataFrame, rules: Sequence[Rule], model: TreeModel, series: Series) -> DataFrame:
-    chunks = feature_chunks(judged, series, before=max(risk.gate_windows(rules), default=0))
+def _judged_chunks(judged: DataFrame, rules: Sequence[Rule], series: Series) -> Chunks:
+    return feature_chunks(judged, series, before=max(risk.gate_windows(rules), default=0))
+
+
+def _signals(chunks: Chunks, rules: Sequence[Rule], model: TreeModel, bar_count: int) -> DataFrame:
     vectors = risk.with_close_spreads(chunks, rules).own_rows(MIN_LIVE_BARS)
     vectors = vectors.selectExpr(*INTERVAL_BAR_KEY, *FEATURES, "close AS price", "close_spreads", f"{CHUNK} AS {PIECE}")
     decisions = risk.with_gates(classify(with_rules(model.score(vectors, FEATURES), rules)))
-    held = hold_sides(decisions.select(*DECISION_COLUMNS, PIECE), ["ts"], judged.count())
+    held = hold_sides(decisions.select(*DECISION_COLUMNS, PIECE), ["ts"], bar_count)
     return tradable(held).where("passes").select(*SIGNAL_COLUMNS)
