@@ -1,6 +1,7 @@
 """Trade signals in batch: over the whole stored history, and from stored scores into the logs."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -40,9 +41,8 @@ def backfill(
     A bar is scored once, however many modes judge it. Blocked and untraded bars still set the previous
     signal, so they are only dropped after sides have been held.
     """
-    judged = stored_resample(bars, judged_intervals(rules))
-    chunks = _judged_chunks(judged, rules, series)
-    return write_table(_signals(chunks, rules, model, judged.count()), out, "signals")
+    _, chunks = _judged_bars(bars, rules, series)
+    return write_table(_signals(chunks, rules, model), out, "signals")
 
 
 def backtest(
@@ -53,11 +53,11 @@ def backtest(
     ``profit_rate`` leaves out the signals that are still pending, and ``base_rate`` is the same rate over all
     judged bars of the series. Sell signals meet the same barriers, so good ones have few profits.
     """
-    judged, keys = stored_resample(bars, judged_intervals(rules)), ["symbol", "bar_interval"]
-    chunks = _judged_chunks(judged, rules, series)
+    keys = ["symbol", "bar_interval"]
+    judged, chunks = _judged_bars(bars, rules, series)
     signals, outcomes = concurrently(
         bars.sparkSession,
-        lambda: write_table(_signals(chunks, rules, model, chunks.routes.bars), out, "signals"),
+        lambda: write_table(_signals(chunks, rules, model), out, "signals"),
         lambda: materialize(barrier_outcomes(judged, MIN_LIVE_BARS, series, routes=chunks.routes), "outcomes"),
     )
     rate = F.expr("try_divide(count_if(outcome = 'profit'), count_if(outcome != 'pending'))")
@@ -79,13 +79,18 @@ def export_signals(signals: DataFrame, out: str, run_mode: str) -> None:
     concurrently(signals.sparkSession, *writes)
 
 
-def _judged_chunks(judged: DataFrame, rules: Sequence[Rule], series: Series) -> Chunks:
-    return feature_chunks(judged, series, before=max(risk.gate_windows(rules), default=0))
+def _judged_bars(bars: DataFrame, rules: Sequence[Rule], series: Series) -> tuple[DataFrame, Chunks]:
+    """The stored bars of the judged intervals, and their chunks with all features."""
+    intervals, minute_count = judged_intervals(rules), bars.count()
+    judged = stored_resample(bars, intervals, minute_count)
+    # A minute lies in one bar of each interval, which bounds their number.
+    series = replace(series, expected_bars=minute_count * len(intervals))
+    return judged, feature_chunks(judged, series, before=max(risk.gate_windows(rules), default=0))
 
 
-def _signals(chunks: Chunks, rules: Sequence[Rule], model: TreeModel, bar_count: int) -> DataFrame:
+def _signals(chunks: Chunks, rules: Sequence[Rule], model: TreeModel) -> DataFrame:
     vectors = risk.with_close_spreads(chunks, rules).own_rows(MIN_LIVE_BARS)
     vectors = vectors.selectExpr(*INTERVAL_BAR_KEY, *FEATURES, "close AS price", "close_spreads", f"{CHUNK} AS {PIECE}")
     decisions = risk.with_gates(classify(with_rules(model.score(vectors, FEATURES), rules)))
-    held = hold_sides(decisions.select(*DECISION_COLUMNS, PIECE), ["ts"], bar_count)
+    held = hold_sides(decisions.select(*DECISION_COLUMNS, PIECE), ["ts"], chunks.routes.bars)
     return tradable(held).where("passes").select(*SIGNAL_COLUMNS)

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from barloom.operators.series import CHUNK, Series
-from barloom.plans.signals import backtest
+from barloom.plans.signals import backfill, backtest
 from barloom.queries.catalog import QUERIES
 from barloom.sources.settings import Rule
 from tests.builders import SMALL_MODEL, bar, walk
@@ -45,10 +45,15 @@ def scans(spark, odd_dir, monkeypatch):
 
 def test_the_backtest_locates_its_bars_once_for_signals_and_outcomes(scans):
     read = scans("signal_backtest")
-    assert read["interval_bars"] <= 4
+    assert read["interval_bars"] == 3
     assert (read["routes"], read["outcomes"]) == (3, 1)
 
 
+def test_the_backfill_counts_its_minutes_once_and_its_interval_bars_never(scans):
+    read = scans("signal_backfill")
+    assert (read["minute_bars"], read["interval_bars"]) == (2, 2)
+
+
 @pytest.mark.parametrize("sizes", [(50, 20, 1 << 20), (7, 40, 0)])
 def test_a_split_along_earlier_routes_has_the_rows_of_a_fresh_one(table, sizes):
     series, bars = Series(("symbol",), *sizes), table("minute_bars", BARS + STRAY_BARS)
@@ -69,6 +74,13 @@ def test_the_backtest_passes_over_stray_bars_and_counts_a_repeated_rule_twice(ta
     assert_same_rows(backtest(table("minute_bars", BARS + STRAY_BARS), [RULE] * 2, SMALL_MODEL, out), doubled)
 
 
+def test_the_backfill_passes_over_stray_bars_and_signals_twice_for_a_repeated_rule(table, out):
+    plain = records(backfill(table("minute_bars", BARS), [RULE], SMALL_MODEL, out))
+    assert plain
+    assert_same_rows(backfill(table("minute_bars", BARS + STRAY_BARS), [RULE] * 2, SMALL_MODEL, out), plain * 2)
+
+
+@pytest.mark.parametrize("job", [backfill, backtest])
 @pytest.mark.parametrize(("bars", "rules"), [([], [RULE]), (BARS, [])])
-def test_a_backtest_without_bars_or_rules_is_empty(table, out, bars, rules):
-    assert backtest(table("minute_bars", bars), rules, SMALL_MODEL, out).isEmpty()
+def test_there_are_no_signals_without_bars_or_rules(table, out, job, bars, rules):
+    assert job(table("minute_bars", bars), rules, SMALL_MODEL, out).isEmpty()
