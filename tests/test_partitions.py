@@ -93,7 +93,7 @@ def test_the_bars_behind_the_risk_gates_meet_their_routes_in_more_tasks(routed_t
     assert widest_shuffle(checked_plans("risk_gates"), "_slice") >= routed_tasks
 
 
-@pytest.mark.parametrize("name", ["latest_features", "risk_gates", "signal_backfill"])
+@pytest.mark.parametrize("name", ["latest_features", "risk_gates", "signal_backfill", "timeframe_features"])
 def test_the_slices_of_a_longer_history_are_summed_and_located_in_more_tasks(combining_tasks, checked_plans, name):
     plans = checked_plans(name)
     assert widest_shuffle(plans, "_slice") >= combining_tasks

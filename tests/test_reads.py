@@ -5,7 +5,11 @@ from collections import Counter
 
 import pytest
 
-from barloom.operators.series import CHUNK, Series
+from barloom.functions.intervals import RESEARCH_INTERVALS
+from barloom.operators.indicators import bar_features
+from barloom.operators.resample import stored_resample
+from barloom.operators.series import BY_INTERVAL, CHUNK, Series
+from barloom.plans.features import build_timeframe_features
 from barloom.plans.signals import backfill, backtest
 from barloom.queries.catalog import QUERIES
 from barloom.sources.settings import Rule
@@ -54,6 +58,11 @@ def test_the_backfill_counts_its_minutes_once_and_its_interval_bars_never(scans)
     assert (read["minute_bars"], read["interval_bars"]) == (2, 2)
 
 
+def test_timeframe_features_count_their_minutes_once_and_their_timeframes_never(scans):
+    read = scans("timeframe_features")
+    assert (read["minute_bars"], read["interval_bars"]) == (2, 2)
+
+
 @pytest.mark.parametrize("sizes", [(50, 20, 1 << 20), (7, 40, 0)])
 def test_a_split_along_earlier_routes_has_the_rows_of_a_fresh_one(table, sizes):
     series, bars = Series(("symbol",), *sizes), table("minute_bars", BARS + STRAY_BARS)
@@ -84,3 +93,12 @@ def test_the_backfill_passes_over_stray_bars_and_signals_twice_for_a_repeated_ru
 @pytest.mark.parametrize(("bars", "rules"), [([], [RULE]), (BARS, [])])
 def test_there_are_no_signals_without_bars_or_rules(table, out, job, bars, rules):
     assert job(table("minute_bars", bars), rules, SMALL_MODEL, out).isEmpty()
+
+
+@pytest.mark.parametrize("rows", [[], BARS + STRAY_BARS])
+def test_timeframe_features_equal_those_of_counted_bars(table, out, rows):
+    bars = table("minute_bars", rows)
+    features = build_timeframe_features(bars, out)
+    counted = bar_features(stored_resample(bars, RESEARCH_INTERVALS), BY_INTERVAL)
+    assert features.isEmpty() == (not rows)
+    assert_same_rows(features, counted.select(*features.columns))
